@@ -1,0 +1,74 @@
+"""A Parquet table that takes numbered batches of changes without being rewritten for each one."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from keepline.sources.storage import Location, Version, publishing, versions
+
+_PREFIX = "batch"
+
+
+class IncrementalTable:
+    """The union of some published folders, passed through ``combine``.
+
+    ``combine`` settles rows that share a key, for example by keeping the newest or adding up their
+    counts. It must not matter in which groups rows reach it. Without one, batches are appended.
+
+    So that folders do not pile up, every second batch takes in the one before it, every fourth the
+    three before it, and so on. After n batches a reader opens at most log2(n) + 2 folders, and no
+    row has been written more often than that. Batch 0 is never rewritten, which suits a first load.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame] | None = None
+    ):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self._combine = combine or (lambda rows: rows)
+        self._written_here: list[Version] = []
+
+    def last_batch(self) -> int | None:
+        """The number of the newest batch, or None before the first."""
+        return max((version.number for version in self._live()), default=None)
+
+    def read(self) -> DataFrame:
+        """The table as of its newest complete batch."""
+        live = self._live()
+        if not live:
+            return self.spark.createDataFrame([], self.schema)
+        return self._scan(live) if len(live) == 1 else self._combine(self._scan(live))
+
+    def apply(self, changes: DataFrame, batch: int) -> None:
+        """Add a batch in one step. A number that comes a second time is still counted once."""
+        earlier = self._live(up_to=batch - 1)
+        taken_in = [version for version in earlier if version.number > _last_left_out(batch)]
+        rows = self._scan(taken_in).unionByName(changes) if taken_in else changes
+        with publishing(self.spark, self.path, prefix=_PREFIX, number=batch) as folder:
+            self._combine(rows).write.parquet(folder)
+        self._written_here.append(Version(batch, folder))
+        self._remove_own_folders(before=batch, still_read={version.number for version in earlier})
+
+    def _live(self, up_to: int | None = None) -> list[Version]:
+        live = []
+        for version in reversed(versions(self.spark, self.path, _PREFIX)):
+            if up_to is None or version.number <= up_to:
+                live.append(version)
+                up_to = _last_left_out(version.number)
+        return live
+
+    def _scan(self, chosen: list[Version]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*[version.folder for version in chosen])
+
+    def _remove_own_folders(self, before: int, still_read: set[int]) -> None:
+        """Remove what this object wrote and later took in, once readers have had a batch to finish."""
+        for version in list(self._written_here):
+            if version.number < before and version.number not in still_read:
+                Location(self.spark, version.folder).remove()
+                self._written_here.remove(version)
+
+
+def _last_left_out(batch: int) -> int:
+    """The highest batch number that the folder of ``batch`` does not cover."""
+    return batch & (batch - 1) if batch else -1
