@@ -1,0 +1,99 @@
+"""The two studies: exploring the clean table, and what a new model is worth to retention."""
+
+from collections.abc import Callable, Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from keepline.functions.features import engagement_score
+from keepline.model.boosting import TrainingSettings
+from keepline.model.churn_model import INPUTS
+from keepline.model.explanations import summarise_effects, waterfalls
+from keepline.operators import churn_rates, correlation, distributions
+from keepline.operators.economics import Campaign, most_profitable_first, project_campaign, sweep_thresholds
+from keepline.operators.evaluation import known_outcomes, precision_recall_curve
+from keepline.operators.retention import check_tier_order, summarise_tiers
+from keepline.plans.clean import locate_clean, read_clean
+from keepline.plans.train import run_training
+from keepline.schema import CLEAN_NUMBERS, KEY, KEY_MEASURES, LABEL, OUTCOME, PROBABILITY, SEGMENT, TENURE
+from keepline.session import run_together
+from keepline.sources.storage import publishing, write_table
+
+
+def tenure_by_class(customers: DataFrame) -> DataFrame:
+    """The tenure of those who left beside that of those who stayed."""
+    names = {name: f"{name}_tenure" for name in ("mean", "median", "std")}
+    return distributions.statistics_by_class(customers, TENURE).withColumnsRenamed(names)
+
+
+def key_densities(clean: DataFrame) -> DataFrame:
+    """Density curves of the key measures, and of engagement for each churn class."""
+    return distributions.densities(clean.withColumn("engagement", engagement_score()), KEY_MEASURES, ["engagement"])
+
+
+EXPLORATION_TABLES: Mapping[str, Callable[[DataFrame], DataFrame]] = {
+    "class_distribution": churn_rates.class_shares,
+    "numeric_histograms": partial(distributions.histograms, columns=KEY_MEASURES),
+    "density_curves": key_densities,
+    "box_stats": partial(distributions.boxes_by_class, columns=KEY_MEASURES),
+    "tenure_stats_by_class": tenure_by_class,
+    "churn_by_tenure_band": churn_rates.churn_by_tenure,
+    "churn_rate_by_dimension": churn_rates.rank_churn_rates,
+    "correlation_matrix": partial(correlation.correlations, columns=CLEAN_NUMBERS),
+    "rank_target_correlation": partial(correlation.rank_by_correlation, columns=CLEAN_NUMBERS, target=LABEL),
+    "churn_pivot": churn_rates.pivot_churn_rates,
+}
+
+
+def run_exploration(spark: SparkSession, clean_path: str, report_path: str) -> dict[str, DataFrame]:
+    """Publish the table behind every exploratory chart, all from one version of the clean table."""
+    source = locate_clean(spark, clean_path)
+    clean = read_clean(spark, source)
+    with publishing(spark, report_path, source) as folder:
+        return _write_reports(spark, folder, {name: partial(make, clean) for name, make in EXPLORATION_TABLES.items()})
+
+
+def run_retention_study(
+    spark: SparkSession,
+    features_path: str,
+    model_path: str,
+    report_path: str,
+    settings: TrainingSettings = TrainingSettings(),
+    campaign: Campaign = Campaign(),
+) -> dict[str, DataFrame]:
+    """Train and save a model, and publish its explanations, tiers and campaign value.
+
+    Every table is about the test side alone. Customers that the model has seen would flatter it.
+    """
+    model, scored, _ = run_training(spark, features_path, model_path, settings, cross_validate=False)
+    held_out = scored.where("split = 'test'").withColumnRenamed(LABEL, OUTCOME)
+    with publishing(spark, report_path) as folder:
+        columns = [KEY, *model.features, OUTCOME, "margin", PROBABILITY, SEGMENT]
+        test = write_table(held_out.select(columns), f"{folder}/scored_test")
+        outcomes = known_outcomes(test, score=PROBABILITY)
+        with_inputs = test.withColumn(INPUTS, F.array(*model.features).cast("array<double>"))
+        riskiest = with_inputs.orderBy(F.desc("margin"), KEY).limit(1)
+        reports = {
+            "thresholds": lambda: _mark_best(sweep_thresholds(outcomes, campaign), test.count()),
+            "precision_recall": lambda: precision_recall_curve(outcomes),
+            "shapley_summary": lambda: summarise_effects(model.explain(with_inputs), model.features),
+            "shapley_waterfall": lambda: waterfalls(model.explain(riskiest), model.features),
+            "tiers": lambda: summarise_tiers(outcomes),
+            "tier_order": lambda: check_tier_order(summarise_tiers(outcomes)),
+            "impact": lambda: project_campaign(outcomes, campaign),
+        }
+        return {"scored_test": test, **_write_reports(spark, folder, reports)}
+
+
+def _mark_best(sweep: DataFrame, test_rows: int) -> DataFrame:
+    is_best = F.row_number().over(Window.orderBy(most_profitable_first())) == 1
+    sizes = [F.expr(f"{test_rows}L AS test_rows"), F.expr("tp + fn AS test_churners")]
+    return sweep.select("threshold", *sizes, *sweep.drop("threshold").columns, is_best.alias("is_best"))
+
+
+def _write_reports(spark: SparkSession, folder: str, reports: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    def write(name: str) -> DataFrame:
+        return write_table(reports[name](), f"{folder}/{name}")
+
+    return dict(zip(reports, run_together(spark, [partial(write, name) for name in reports])))

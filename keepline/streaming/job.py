@@ -1,0 +1,81 @@
+"""What the streaming jobs share: their source, their folder layout and how they are started."""
+
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+
+from keepline.schema import ddl
+from keepline.sources.storage import Location, locate
+
+# Requests are redelivered months later, so the ids seen so far never expire. RocksDB keeps them on
+# disk rather than on the heap, and uploads only what each batch changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes at most ``files_per_batch`` new files at a time, or all of them for None."""
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, types: Mapping[str, str], files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that land in a folder, or a single file, as a stream with a declared schema."""
+    path = locate(spark, path, "the files to stream")
+    if Location(spark, path).is_file():
+        # The file source takes a folder or a glob, so the file is named by a glob that matches only it.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    return stream_reader(spark, files_per_batch).schema(ddl(types)).parquet(path)
+
+
+class StreamJob(ABC):
+    """A streaming job whose tables and checkpoint live together under ``root``.
+
+    Starting it again with the same ``root`` resumes it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The job's result as of its last complete batch."""
+
+    @abstractmethod
+    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        """The job's transformations and sink."""
+
+    def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Run a batch ``every`` so often, such as ``"1 minute"``, or stop after what has arrived by now."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self._writer(arrivals).option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger)
+        with _unless_configured(self.spark, STATE_SETTINGS):
+            return writer.start()
+
+    def catch_up(self, arrivals: DataFrame) -> DataFrame:
+        """Work through everything that has arrived, and return the result."""
+        self.start(arrivals).awaitTermination()
+        return self.read()
+
+
+@contextmanager
+def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so these need not outlast the start."""
+    added = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
