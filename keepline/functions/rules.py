@@ -65,20 +65,24 @@ def rule_probability() -> Column:
     return F.least(F.greatest(rule_points(), F.lit(0)), F.lit(100)) / 100
 
 
-def reasons() -> Column:
-    """The reasons that hold, in order, as an array of ``(reason, observed, wording)``. Never empty."""
-    candidates = ", ".join(f"IF({reason.condition}, {_described(reason)}, NULL)" for reason in REASONS)
-    any_holds = " OR ".join(f"({reason.condition})" for reason in REASONS)
-    return F.expr(f"IF({any_holds}, array_compact(array({candidates})), array({_described(NO_REASON)}))")
-
-
 def reason_names() -> Column:
     """The names of the reasons that hold, in order and separated by commas."""
-    names = ", ".join(f"IF({reason.condition}, '{reason.name}', NULL)" for reason in REASONS)
-    return F.expr(f"coalesce(nullif(concat_ws(',', {names}), ''), '{NO_REASON.name}')")
+    return _joined(",", [f"'{reason.name}'" for reason in REASONS], NO_REASON.name)
+
 
+def reason_wording() -> Column:
+    """The reasons that hold, in order and in words."""
+    texts = [f"format_string('{reason.wording}', int({reason.observed or 'NULL'}))" for reason in REASONS]
+    return _joined("; ", texts, NO_REASON.wording)
 
-def _described(reason: Reason) -> str:
-    observed = f"int({reason.observed or 'NULL'})"
-    wording = f"format_string('{reason.wording}', {observed})"
-    return f"struct('{reason.name}' AS reason, {observed} AS observed, {wording} AS wording)"
+
+def observed_value(reason_name: str) -> Column:
+    """The number behind the reason that the column ``reason_name`` holds, null if there is none."""
+    cases = " ".join(f"WHEN '{reason.name}' THEN {reason.observed}" for reason in REASONS if reason.observed)
+    return F.expr(f"CASE {reason_name} {cases} END")
+
+
+def _joined(separator: str, texts: list[str], if_none: str) -> Column:
+    holding = ", ".join(f"IF({reason.condition}, {text}, NULL)" for reason, text in zip(REASONS, texts))
+    any_holds = " OR ".join(f"({reason.condition})" for reason in REASONS)
+    return F.expr(f"IF({any_holds}, concat_ws('{separator}', {holding}), '{if_none}')")

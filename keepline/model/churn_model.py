@@ -12,7 +12,7 @@ from keepline.functions.tiers import DECISION_THRESHOLD, risk_segment
 from keepline.model import shapley, trees
 from keepline.operators.encoding import Encoder
 from keepline.schema import KEY, PROBABILITY, PROFILE, SEGMENT, UNLIMITED
-from keepline.sources.storage import locate, read_tables
+from keepline.sources.storage import is_published, locate, read_tables
 
 INPUTS = "inputs"
 CONTRIBUTIONS = "contributions"
@@ -31,17 +31,19 @@ class ChurnModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ChurnModel":
-        """Load what training saved at ``path``. The training data is not needed."""
-        parts = read_tables(spark, locate(spark, path, "the model", made_by="train"), SAVED_PARTS)
-        features = [feature for _, feature in sorted(parts["feature_order"].select("slot", "feature").collect())]
-        encoder = Encoder.from_tables(parts["vocabulary"], parts["scaler"], features)
-        return cls(encoder, trees.read_ensemble(parts["nodes"], features))
-
-    @classmethod
-    def load_imported(cls, spark: SparkSession, folder: str) -> "ChurnModel":
-        """Load a model that was fitted elsewhere, from the tables ``model_inputs`` and ``model_nodes``."""
-        model_inputs, nodes = read_tables(spark, folder, IMPORTED_PARTS).values()
-        encoder = Encoder.from_model_inputs(model_inputs)
+        """Load the model that training published at ``path``. The training data is not needed.
+
+        A folder without published runs is read as a model that was fitted elsewhere, which comes as
+        the two tables ``model_inputs`` and ``model_nodes``.
+        """
+        folder = locate(spark, path, "the model", made_by="train")
+        if not is_published(spark, folder):
+            model_inputs, nodes = read_tables(spark, folder, IMPORTED_PARTS).values()
+            encoder = Encoder.from_model_inputs(model_inputs)
+        else:
+            vocabulary, scaler, order, nodes = read_tables(spark, folder, SAVED_PARTS).values()
+            features = [feature for _, feature in sorted(order.select("slot", "feature").collect())]
+            encoder = Encoder.from_tables(vocabulary, scaler, features)
         return cls(encoder, trees.read_ensemble(nodes, encoder.features))
 
     @property

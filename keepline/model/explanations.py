@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keepline.model.churn_model import CONTRIBUTIONS, INPUTS
 from keepline.operators.rows import top_ranked
 from keepline.schema import KEY, PROBABILITY
+from keepline.sources.scratch import pin
 
 
 def rank_by_gain(nodes: DataFrame, features: DataFrame, count: int = 15) -> DataFrame:
@@ -50,6 +51,11 @@ def summarise_effects(explained: DataFrame, features: Sequence[str], count: int
     return ranked.select("feature", "effect_rank", "mean_abs_effect", "direction")
 
 
+def highest_margin(scored: DataFrame, tie_break: str = KEY) -> DataFrame:
+    """The riskiest customer's key and inputs. Pinning the one row keeps Spark from sorting all the others."""
+    return pin(scored.orderBy(F.desc("margin"), tie_break).limit(1).select(KEY, INPUTS))
+
+
 def waterfalls(explained: DataFrame, features: Sequence[str], shown: int = 7) -> DataFrame:
     """For each customer, the steps from the base value through the largest contributions to the margin."""
     rest = f"aggregate(slice(ranked, {shown + 1}, {len(features)}), 0D, (total, step) -> total + step.contribution)"

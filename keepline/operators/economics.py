@@ -15,7 +15,7 @@ from keepline.operators.evaluation import (
     count_where,
     precision_recall_curve,
 )
-from keepline.operators.rows import listed, long_form
+from keepline.operators.rows import aggregate_to_rows, listed, long_form
 from keepline.schema import SCORE
 
 THRESHOLDS = (0.3, 0.4, 0.5, 0.6, 0.7, 0.8)
@@ -56,9 +56,8 @@ def sweep_thresholds(
     outcomes: DataFrame, campaign: Campaign = Campaign(), thresholds: Sequence[float] = THRESHOLDS
 ) -> DataFrame:
     """Price a campaign that targets everybody from each threshold on, all in one aggregation."""
-    cuts = ", ".join(f"struct({cut}D AS threshold, {confusion_fields(f'{SCORE} >= {cut}D')})" for cut in thresholds)
-    counts = outcomes.selectExpr(f"array({cuts}) AS cuts").selectExpr("inline(cuts)")
-    return price_targeting(counts, campaign).selectExpr(
+    cuts = [F.expr(f"struct({cut}D AS threshold, {confusion_fields(f'{SCORE} >= {cut}D')})") for cut in thresholds]
+    return price_targeting(aggregate_to_rows(outcomes, cuts), campaign).selectExpr(
         "threshold",
         "n_targeted",
         "tp",

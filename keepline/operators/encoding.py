@@ -10,7 +10,7 @@ from keepline.errors import require_columns
 from keepline.functions.values import percentage, quoted
 from keepline.operators.lookup import MAX_INLINE_ENTRIES, InlineLookup, Lookup, TableLookup
 from keepline.operators.ordering import OrderedRows
-from keepline.operators.rows import as_text, long_form
+from keepline.operators.rows import aggregate_to_rows, as_text, long_form
 from keepline.schema import ENCODED, FEATURES, KEY, SCALED
 from keepline.sources.scratch import pin
 
@@ -36,7 +36,7 @@ def fit_scaler(rows: DataFrame, columns: Sequence[str] = SCALED) -> DataFrame:
                 F.expr(f"IF({constant}, 1D, stddev_pop({value})) AS spread"),
             )
         )
-    return rows.agg(F.array(*statistics).alias("statistics")).selectExpr("inline(statistics)")
+    return aggregate_to_rows(rows, statistics)
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keepline.functions.tiers import DECISION_THRESHOLD, is_probability
 from keepline.functions.values import share_or_zero, utc_date
 from keepline.operators.ordering import OrderedRows
-from keepline.operators.rows import as_text, long_form
+from keepline.operators.rows import aggregate_to_rows, as_text, long_form
 from keepline.schema import OUTCOME, SCORE
 
 # Evaluation predicts churn above the threshold, and scoring from the threshold on.
@@ -53,8 +53,8 @@ def confusion_fields(predicted: str) -> str:
 
 def confusion(outcomes: DataFrame) -> DataFrame:
     """Right and wrong predictions under each of the two ``CUT_RULES``."""
-    rules = ", ".join(f"struct('{name}' AS cut_rule, {confusion_fields(rule)})" for name, rule in CUT_RULES.items())
-    return outcomes.selectExpr(f"array({rules}) AS rules").selectExpr("inline(rules)")
+    rules = [F.expr(f"struct('{name}' AS cut_rule, {confusion_fields(rule)})") for name, rule in CUT_RULES.items()]
+    return aggregate_to_rows(outcomes, rules)
 
 
 def class_report(outcomes: DataFrame) -> DataFrame:

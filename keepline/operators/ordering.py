@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from keepline.functions.values import quoted
 from keepline.sources.scratch import pin_and_count
 
-MIN_SLICE_ROWS = 50_000
+# There is a slice for each shuffle partition, as far as that keeps a slice within these sizes.
+MIN_SLICE_ROWS = 75_000
+MAX_SLICE_ROWS = 10_000_000
 MAX_SLICES = 16_384
-SLICES_PER_TASK = 4
-SAMPLES_PER_SLICE = 32
+SAMPLES_PER_SLICE = 64
 
 
 class OrderedRows:
@@ -34,9 +35,9 @@ class OrderedRows:
         self._rows, self.count = pin_and_count(rows.selectExpr("*", "0 AS _slice", "true AS _everything"))
         self._cut_groups: list[int] = []
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slices = min(math.ceil(self.count / MIN_SLICE_ROWS), tasks * SLICES_PER_TASK, MAX_SLICES)
-        if slices > 1:
-            self._cut_into(slices)
+        self._slices = min(max(tasks, math.ceil(self.count / MAX_SLICE_ROWS)), self.count // MIN_SLICE_ROWS, MAX_SLICES)
+        if self._slices > 1:
+            self._cut_into(self._slices)
 
     @property
     def rows(self) -> DataFrame:
@@ -62,7 +63,8 @@ class OrderedRows:
         in_slice = Window.partitionBy("_slice", *self._groups).orderBy(*map(F.expr, self._order_by))
         so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        result = self._rows.withColumns(
+        sliced = self._rows.repartitionById(self._slices, "_slice") if self._cut_groups else self._rows
+        result = sliced.withColumns(
             {name: F.expr(f"sum({value})").over(so_far) for name, value in running.items()}
             | {name: F.expr(f"sum({value})").over(whole) for name, value in totals.items()}
             | {name: F.lead(F.expr(value)).over(in_slice) for name, value in following.items()}

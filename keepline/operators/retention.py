@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepline.functions.rules import LOW_SATISFACTION, MANY_COMPLAINTS, NEWCOMER, PREPAID, reasons
+from keepline.functions.rules import (
+    LOW_SATISFACTION,
+    MANY_COMPLAINTS,
+    NEWCOMER,
+    PREPAID,
+    observed_value,
+    reason_names,
+    reason_wording,
+)
 from keepline.functions.tiers import (
     HIGH,
     LOW,
@@ -54,8 +62,8 @@ def recommend(scores: DataFrame, customers: DataFrame) -> DataFrame:
 
 def list_reasons(clean: DataFrame) -> DataFrame:
     """One row for each reason for concern about each customer, with the value that raised it."""
-    found = clean.select(KEY, F.posexplode(reasons()).alias("place", "found"))
-    return found.selectExpr(KEY, "found.reason", "place + 1 AS reason_no", "found.observed")
+    found = clean.select("*", F.posexplode(F.split(reason_names(), ",")).alias("place", "reason"))
+    return found.select(KEY, "reason", F.expr("place + 1 AS reason_no"), observed_value("reason").alias("observed"))
 
 
 def brief_agents(scored_profiles: DataFrame) -> DataFrame:
@@ -66,7 +74,7 @@ def brief_agents(scored_profiles: DataFrame) -> DataFrame:
         SEGMENT,
         advice().alias("advice"),
         needs_escalation().alias("escalate"),
-        F.array_join(reasons().getField("wording"), "; ").alias("concerns"),
+        reason_wording().alias("concerns"),
     )
 
 

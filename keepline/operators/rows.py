@@ -38,6 +38,11 @@ def long_form(
     return wide.unpivot(list(kept), None, name_column, value_column).withColumnsRenamed(kept)
 
 
+def aggregate_to_rows(rows: DataFrame, structs: Sequence[Column]) -> DataFrame:
+    """One row for each struct of aggregates. They share one pass, and exist even if ``rows`` is empty."""
+    return rows.agg(F.array(*structs).alias("structs")).selectExpr("inline(structs)")
+
+
 def as_text(columns: Sequence[str]) -> dict[str, Column]:
     """The columns as text, for ``long_form``."""
     return {name: F.col(name).cast("string") for name in columns}

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepline.functions.values import clip, fences, finite, nan_as_null
-from keepline.operators.rows import listed, long_form
+from keepline.operators.rows import aggregate_to_rows
 from keepline.schema import SCORE
 from keepline.sources.scratch import pin
 
 # A quantile sketch misplaces a value by at most one row in this many.
-QUANTILE_ACCURACY = 10_000
-# The relative standard error of a distinct count.
-DISTINCT_ERROR = 0.01
+QUANTILE_ACCURACY = 5_000
+# A distinct count keeps 2**14 hashes, for a relative standard error of 0.8%.
+DISTINCT_SKETCH_BITS = 14
 # Evenly spaced quantiles that stand in for the scores of one class.
 POINTS_PER_CLASS = 2_000
 
@@ -28,22 +28,30 @@ def estimate_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
         for name in columns
     ]
-    per_column = rows.agg(F.array(*sketches).alias("sketches")).selectExpr("inline(sketches)")
+    per_column = aggregate_to_rows(rows, sketches)
     return per_column.selectExpr("*", "posexplode(array(25, 50, 75)) AS (place, quantile_pct)").selectExpr(
         "column_name", "quantile_pct", "n", "estimates[place] AS estimate"
     )
 
 
 def estimate_distinct(rows: DataFrame) -> DataFrame:
-    """Per column, the exact number of values and a HyperLogLog++ estimate of the distinct ones."""
-    values = {name: nan_as_null(name, kind) for name, kind in rows.dtypes}
-    hashes = long_form(rows, {name: F.when(F.isnotnull(value), F.xxhash64(value)) for name, value in values.items()})
-    names = listed(rows.sparkSession, "column_name", rows.columns)
-    return (
-        hashes.unionByName(names, allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(F.expr("count(value) AS n"), F.approx_count_distinct("value", DISTINCT_ERROR).alias("estimate"))
-    )
+    """Per column, the exact number of values and an estimate of the distinct ones.
+
+    A theta sketch keeps the smallest hashes that it has seen. Its estimate therefore depends on the
+    set of values alone, not on their order or repeats, and is exact while they all fit.
+    """
+    sketches = []
+    for name, kind in rows.dtypes:
+        value = nan_as_null(name, kind)
+        sketch = F.theta_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), DISTINCT_SKETCH_BITS)
+        sketches.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.count(value).alias("n"),
+                F.theta_sketch_estimate(sketch).alias("estimate"),
+            )
+        )
+    return aggregate_to_rows(rows, sketches)
 
 
 def cap_by_estimated_quartiles(rows: DataFrame, column: str, capped_column: str) -> DataFrame:
@@ -68,7 +76,7 @@ def estimate_auc(outcomes: DataFrame) -> DataFrame:
 
     Each class is replaced by evenly spaced quantiles of its scores. That moves its distribution by
     at most 1 / (2 * POINTS_PER_CLASS) + 1 / QUANTILE_ACCURACY, however the scores are spread or
-    tied, and the area by at most the sum for both classes, 0.0007.
+    tied, and the area by at most the sum for both classes, 0.0009.
     """
     shares = [(point + 0.5) / POINTS_PER_CLASS for point in range(POINTS_PER_CLASS)]
     sketched = outcomes.agg(

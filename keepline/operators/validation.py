@@ -8,6 +8,7 @@ from pyspark.sql.types import NumericType
 
 from keepline.errors import InvalidInputError, require_columns
 from keepline.functions.values import nan_as_null, quoted
+from keepline.operators.rows import aggregate_to_rows
 from keepline.schema import CLEAN_TYPES, FEE, KEY, LABEL, QUOTA, SCALED, UNLIMITED
 
 # How far the mean and deviation of a standardised column may be from 0 and 1.
@@ -35,9 +36,8 @@ def check_clean_table(clean: DataFrame, upper_fee: float | None) -> DataFrame:
         "label_binary": F.expr(f"count_if(({LABEL} IN (0, 1)) IS NOT TRUE)"),
     }
     per_key = clean.groupBy(KEY).agg(*[count.alias(name) for name, count in offences.items()])
-    checks = ", ".join(f"struct('{name}' AS check_name, coalesce(sum({name}), 0) AS observed)" for name in offences)
-    observed = per_key.selectExpr(f"array({checks}) AS checks").selectExpr("inline(checks)")
-    return observed.selectExpr("*", "observed = 0 AS passed")
+    checks = [F.expr(f"struct('{name}' AS check_name, coalesce(sum({name}), 0) AS observed)") for name in offences]
+    return aggregate_to_rows(per_key, checks).selectExpr("*", "observed = 0 AS passed")
 
 
 def check_feature_table(features: DataFrame, scaled: Sequence[str] = SCALED) -> DataFrame:
@@ -57,5 +57,5 @@ def check_feature_table(features: DataFrame, scaled: Sequence[str] = SCALED) ->
                 F.expr(f"{standardised} AS is_standardised"),
             )
         )
-    columns = features.agg(F.array(*checks).alias("checks")).selectExpr("inline(checks)")
+    columns = aggregate_to_rows(features, checks)
     return columns.selectExpr("*", "is_numeric AND missing = 0 AND is_standardised IS NOT FALSE AS passed")

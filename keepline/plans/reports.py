@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from keepline.functions.features import engagement_score
 from keepline.model.boosting import TrainingSettings
 from keepline.model.churn_model import INPUTS
-from keepline.model.explanations import summarise_effects, waterfalls
+from keepline.model.explanations import highest_margin, summarise_effects, waterfalls
 from keepline.operators import churn_rates, correlation, distributions
 from keepline.operators.economics import Campaign, most_profitable_first, project_campaign, sweep_thresholds
 from keepline.operators.evaluation import known_outcomes, precision_recall_curve
@@ -73,12 +73,11 @@ def run_retention_study(
         test = write_table(held_out.select(columns), f"{folder}/scored_test")
         outcomes = known_outcomes(test, score=PROBABILITY)
         with_inputs = test.withColumn(INPUTS, F.array(*model.features).cast("array<double>"))
-        riskiest = with_inputs.orderBy(F.desc("margin"), KEY).limit(1)
         reports = {
             "thresholds": lambda: _mark_best(sweep_thresholds(outcomes, campaign), test.count()),
             "precision_recall": lambda: precision_recall_curve(outcomes),
             "shapley_summary": lambda: summarise_effects(model.explain(with_inputs), model.features),
-            "shapley_waterfall": lambda: waterfalls(model.explain(riskiest), model.features),
+            "shapley_waterfall": lambda: waterfalls(model.explain(highest_margin(with_inputs)), model.features),
             "tiers": lambda: summarise_tiers(outcomes),
             "tier_order": lambda: check_tier_order(summarise_tiers(outcomes)),
             "impact": lambda: project_campaign(outcomes, campaign),

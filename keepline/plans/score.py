@@ -1,13 +1,15 @@
-"""Scoring in bulk: the customer base and submitted forms."""
+"""Scoring in bulk: the customer base, the contact lists that follow from its scores, and submitted forms."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keepline.errors import require_columns
 from keepline.model.churn_model import ChurnModel
 from keepline.operators.requests import REJECTED, SCORED, answers_for_storage, check_forms, drop_redeliveries
-from keepline.schema import KEY, PROBABILITY, REQUEST, SEGMENT
+from keepline.operators.retention import build_audiences
+from keepline.schema import KEY, PROBABILITY, REQUEST, SCORE, SEGMENT
 from keepline.sources.storage import publish_table
 
 
@@ -24,6 +26,13 @@ def score_base(clean: DataFrame, model: ChurnModel, scores_path: str, source: st
     return publish_table(scores, scores_path, source=source)
 
 
+def publish_audiences(clean: DataFrame, scores: DataFrame, path: str, score: str = SCORE) -> DataFrame:
+    """Publish the ranked contact lists, each programme's in a partition of its own."""
+    require_columns(scores, [KEY, score], "the scores")
+    audiences = build_audiences(clean, scores.select(KEY, F.col(score).alias(SCORE)))
+    return publish_table(audiences, path, partition_by=["programme"])
+
+
 def separate_requests(requests: DataFrame, path: str) -> DataFrame:
     """Publish each request once with its violations, valid and rejected ones in partitions of their own."""
     return publish_table(check_forms(drop_redeliveries(requests)), path, partition_by=["is_valid"])

@@ -6,3 +6,32 @@ so in a fresh folder under ``spark.checkpoint.dir``; use ``keepline.plans`` to c
 Beside each module, one ending in ``_sql`` states the same results in DuckDB's SQL. The tests compare
 the two.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from keepline.queries import (
+    evaluation,
+    exploration,
+    features,
+    preparation,
+    profiling,
+    retention,
+    scoring,
+    streams,
+    training,
+)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by its name."""
+    return {
+        name: query
+        for module in (preparation, profiling, exploration, features, training, scoring, evaluation, retention, streams)
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }

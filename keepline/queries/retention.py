@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keepline.functions.rules import RULE_COLUMNS
 from keepline.operators import economics, retention
+from keepline.plans.score import publish_audiences
 from keepline.queries import tables
 from keepline.schema import KEY, LABEL, OUTCOME, PROFILE, SCORE
 from keepline.sources.scratch import fresh_folder
-from keepline.sources.storage import publish_table
 
 
 def attach_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,8 +33,7 @@ def top_risk_customers(spark: SparkSession, folder: str, count: int = 100) -> Da
 def campaign_audiences(spark: SparkSession, folder: str) -> DataFrame:
     """Store the contact list of each retention programme, riskiest customers first."""
     clean = tables.clean(spark, folder, [KEY, LABEL, *RULE_COLUMNS])
-    audiences = retention.build_audiences(clean, tables.scores(spark, folder))
-    return publish_table(audiences, fresh_folder(spark, "audiences"), partition_by=["programme"])
+    return publish_audiences(clean, tables.scores(spark, folder), fresh_folder(spark, "audiences"))
 
 
 def segment_summary(spark: SparkSession, folder: str) -> DataFrame:

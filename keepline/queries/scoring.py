@@ -40,7 +40,7 @@ def score_customer_base(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Give every valid form a probability, tier, action and reasons, and quarantine the others."""
-    model = ChurnModel.load_imported(spark, folder)
+    model = ChurnModel.load(spark, folder)
     return score_forms(tables.read(spark, folder, "form_requests"), model, fresh_folder(spark, "answers")).scored
 
 
@@ -78,7 +78,7 @@ def shapley_summary(spark: SparkSession, folder: str) -> DataFrame:
 def shapley_waterfall(spark: SparkSession, folder: str) -> DataFrame:
     """The riskiest customer's score, from the base value through the seven largest contributions."""
     model, clean = tables.model_and_clean(spark, folder, [*CLEAN_COLUMNS, SEQUENCE])
-    riskiest = model.score_customers(clean).orderBy(F.desc("margin"), SEQUENCE).limit(1)
+    riskiest = explanations.highest_margin(model.score_customers(clean), tie_break=SEQUENCE)
     return explanations.waterfalls(model.explain(riskiest), model.features)
 
 

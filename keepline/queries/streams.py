@@ -18,20 +18,20 @@ def ingest_export_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_request_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Score forms as they arrive, answering each request exactly once."""
-    job = RequestScoring(spark, fresh_folder(spark, "request-scoring"), ChurnModel.load_imported(spark, folder))
+    job = RequestScoring(spark, fresh_folder(spark, "request-scoring"), ChurnModel.load(spark, folder))
     answers = job.catch_up(_requests(spark, folder))
     return answers.select(REQUEST, KEY, "status", "violations", PROBABILITY, SEGMENT, "next_action", "reasons")
 
 
 def latest_risk_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a table of current risk, rescoring a customer whenever newer details arrive."""
-    job = LatestRisk(spark, fresh_folder(spark, "latest-risk"), ChurnModel.load_imported(spark, folder))
+    job = LatestRisk(spark, fresh_folder(spark, "latest-risk"), ChurnModel.load(spark, folder))
     return job.catch_up(_requests(spark, folder))
 
 
 def daily_risk_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Keep daily counts of requests in each risk tier, correcting past days when late requests arrive."""
-    job = DailyRiskCounts(spark, fresh_folder(spark, "daily-counts"), ChurnModel.load_imported(spark, folder))
+    job = DailyRiskCounts(spark, fresh_folder(spark, "daily-counts"), ChurnModel.load(spark, folder))
     return job.catch_up(_requests(spark, folder))
 
 

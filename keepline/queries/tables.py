@@ -41,7 +41,7 @@ def model_and_clean(
     spark: SparkSession, folder: str, columns: Sequence[str] = CLEAN_COLUMNS
 ) -> tuple[ChurnModel, DataFrame]:
     """The stored model and the clean table. The model comes first, so that its absence shows at once."""
-    return ChurnModel.load_imported(spark, folder), clean(spark, folder, columns)
+    return ChurnModel.load(spark, folder), clean(spark, folder, columns)
 
 
 def stored_features(spark: SparkSession, folder: str) -> FeatureSet:

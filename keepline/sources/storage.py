@@ -81,6 +81,11 @@ def publishing(
     Location(spark, f"{folder}/{MARKER}").write_note(source)
 
 
+def is_published(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is a complete version of an output, rather than plain files."""
+    return bool(Location(spark, f"{folder}/{MARKER}").matches())
+
+
 def is_made_from(spark: SparkSession, path: str, source: str) -> bool:
     """Whether an output has a current version, and that was made from ``source``."""
     published = versions(spark, path)

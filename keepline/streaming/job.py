@@ -11,12 +11,14 @@ from keepline.schema import ddl
 from keepline.sources.storage import Location, locate
 
 # Requests are redelivered months later, so the ids seen so far never expire. RocksDB keeps them on
-# disk rather than on the heap, and uploads only what each batch changed.
+# disk rather than on the heap, and uploads only what each batch changed. Counting the stored ids
+# would cost a second lookup for every new one.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -15,7 +15,7 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         for table in Path(folder).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
