@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 MAX_INLINE_ENTRIES = 64
 MAX_BROADCAST_BYTES = 32 * 2**20
 BYTES_PER_ENTRY = 64
+# Salts reach their tasks by hash, so there must be several per task to fill the tasks evenly.
+SALTS_PER_TASK = 16
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: Sequence[str], how: str = "left") -> DataFrame:
@@ -24,7 +26,7 @@ def join_lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: Sequence[
         # A stream cannot list its keys beforehand. The size of a micro-batch bounds its skew.
         return rows.join(table, on, how)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(tasks)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(tasks * SALTS_PER_TASK)))
     copies = salted.select(on, "_salt").distinct().join(table, on)
     return salted.join(copies, [on, "_salt"], how).drop("_salt")
 

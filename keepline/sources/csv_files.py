@@ -6,9 +6,16 @@ from pyspark.sql import functions as F
 from keepline.functions.values import nan_as_null
 from keepline.sources.storage import locate, publishing
 
-# Quotes are doubled, so that a backslash is an ordinary character. Naming the line separator stops
-# the reader from rewriting the line breaks inside a value.
-_DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"', "lineSep": "\n"}
+# Quotes are escaped by doubling alone, so that backslash and NUL are ordinary characters. Naming
+# the line separator stops the reader from rewriting the line breaks inside a value.
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "quote": '"',
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+}
 
 
 def write_csv(rows: DataFrame, path: str) -> str:

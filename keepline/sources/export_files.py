@@ -15,9 +15,7 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
 
 def with_file_position(text: DataFrame) -> DataFrame:
     """Put beside each line of a text source its file, and the split of that file that holds it."""
-    return text.selectExpr(
-        "_metadata.file_path", "_metadata.file_name", "_metadata.file_block_start", "value AS line_text"
-    )
+    return text.selectExpr("_metadata.file_path", "_metadata.file_block_start", "value AS line_text")
 
 
 def number_lines(positioned: DataFrame, first_id: int = 1) -> DataFrame:
@@ -31,7 +29,10 @@ def number_lines(positioned: DataFrame, first_id: int = 1) -> DataFrame:
     sizes = lines.groupBy(split).agg(F.expr("count(*) AS size"), F.expr("max(read_no) AS last_read_no"))
     in_file = Window.partitionBy("file_path").orderBy("file_block_start")
     ends = OrderedRows(sizes.withColumn("last_line_no", F.sum("size").over(in_file)), order_by=split)
-    return lines.join(pin_as_parquet(ends.accumulate({"lines_so_far": "size"})), split).selectExpr(
+    # The path is a URI, in which a plus sign is just that.
+    file_name = F.expr("url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))")
+    splits = pin_as_parquet(ends.accumulate({"lines_so_far": "size"}).withColumn("file_name", file_name))
+    return lines.join(splits, split).selectExpr(
         f"{first_id - 1}L + lines_so_far - (last_read_no - read_no) AS line_id",
         "file_name",
         "int(last_line_no - (last_read_no - read_no)) AS line_no",

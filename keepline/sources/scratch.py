@@ -28,7 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     with _choosing_folder:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(configured or _temporary_folder(context.master))
+            folder = configured or _temporary_folder(context.master)
+            context.setCheckpointDir(folder)
     return configured or context.getCheckpointDir()
 
 

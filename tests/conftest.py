@@ -1,5 +1,5 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import pytest
 from pyspark.sql import SparkSession
@@ -26,6 +26,21 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def settings(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None]]:
+    """A function that changes session settings until the test ends."""
+    changed = []
+
+    def change(values: Mapping[str, str]) -> None:
+        changed.extend(values)
+        for name, value in values.items():
+            spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     """About 1,200 customers."""

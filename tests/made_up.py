@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keepline import schema
 from keepline.functions.forms import CHOICES
+from keepline.operators.evaluation import known_outcomes
 
 NAN, INF = math.nan, math.inf
 
@@ -68,6 +69,11 @@ def frame(spark: SparkSession, rows: Sequence[Mapping], types: Mapping[str, str]
     return spark.createDataFrame(arrow_table(rows, types))
 
 
+def outcomes_of(spark: SparkSession, scores_and_labels: Sequence[tuple[float | None, int | None]]) -> DataFrame:
+    rows = [{"score": score, "actual_churn": left} for score, left in scores_and_labels]
+    return known_outcomes(frame(spark, rows, {"score": "double", "actual_churn": "int"}))
+
+
 def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
     for name, rows in tables.items():
         pq.write_table(arrow_table(rows, TABLE_TYPES[name]), folder / f"{name}.parquet", write_statistics=False)
@@ -147,7 +153,7 @@ def random_trees(chance: random.Random, features: Sequence[str], depths: Sequenc
         node = {"node_id": own, "tree_no": tree_no, "node_depth": depth}
         if depth == depths[tree_no] or (depth and chance.random() < stop):
             node |= {"is_leaf": True, "feature": "", "threshold": 0.0, "yes_id": own, "no_id": own, "missing_id": own}
-            node |= {"leaf_value": chance.uniform(-0.6, 0.6), "gain": 0.0, "cover": chance.uniform(1, 50)}
+            node |= {"leaf_value": chance.uniform(-1.0, 1.2), "gain": 0.0, "cover": chance.uniform(1, 50)}
         else:
             yes, no = grow(tree_no, depth + 1), grow(tree_no, depth + 1)
             node |= {"is_leaf": False, "feature": chance.choice(features), "threshold": chance.randint(-2, 5) / 2}
