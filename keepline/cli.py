@@ -118,7 +118,8 @@ def _audiences(spark: SparkSession, given: Namespace) -> None:
 
 def _evaluate(spark: SparkSession, given: Namespace) -> None:
     """Write the metrics of a table of scores and outcomes."""
-    run_evaluation(read_table(spark, given.scores, "the scores"), given.output, given.score_column, given.outcome_column)
+    scores = read_table(spark, given.scores, "the scores")
+    run_evaluation(scores, given.output, given.score_column, given.outcome_column)
 
 
 def _stream_exports(spark: SparkSession, given: Namespace) -> None:
@@ -209,7 +210,7 @@ def build_parser() -> argparse.ArgumentParser:
         add(_stream_alerts, "requests", "clean", "output"),
     ):
         stream.add_argument("--every", help='keep running, with a batch this often, such as "1 minute"')
-        stream.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
+        stream.add_argument("--files-per-batch", type=int, help="default: as many as suit the cluster")
 
     purposes = "\n".join(f"  {name}\n      {inspect.getdoc(query)}" for name, query in all_queries().items())
     query = add(_query, epilog=f"queries:\n{purposes}", formatter_class=argparse.RawDescriptionHelpFormatter)

@@ -9,6 +9,7 @@ from keepline.functions.rules import LOW_SATISFACTION, MANY_COMPLAINTS
 from keepline.functions.values import quoted
 from keepline.schema import (
     COMPLAINT_FLAG,
+    COMPLAINTS,
     ENGAGEMENT,
     FEE,
     LOGINS,
@@ -48,6 +49,8 @@ COMPLAINT_BANDS = Bands((0, 0, 1, 2, 100), ("0", "1", "2", "3+"))
 # What one login, one gigabyte and one point of satisfaction add to the engagement score.
 ENGAGEMENT_WEIGHTS = {LOGINS: 0.4, USAGE: 0.01, SATISFACTION: 2.0}
 
+DERIVED_FROM = (TENURE, FEE, COMPLAINTS, SATISFACTION, USAGE, LOGINS)
+
 
 def risk_flags() -> dict[str, Column]:
     """Flags for repeated complaints and low satisfaction. A missing value gives 0."""

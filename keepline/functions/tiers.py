@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from keepline.functions.rules import NEWCOMER
-from keepline.functions.values import quoted
+from keepline.functions.values import quoted, translate
 from keepline.schema import PROBABILITY, SEGMENT
 
 
@@ -53,6 +53,11 @@ def probability_or_null(name: str) -> Column:
     return F.when(is_probability(name), F.col(name))
 
 
+def prediction() -> Column:
+    """1 if a row's ``churn_probability`` reaches the decision threshold, else 0."""
+    return F.expr(f"int({PROBABILITY} >= {DECISION_THRESHOLD}D)")
+
+
 def risk_segment(probability: str = PROBABILITY) -> Column:
     """The name of a probability's tier, null for null."""
     cases = " ".join(f"WHEN {quoted(probability)} >= {tier.floor}D THEN '{tier.name}'" for tier in TIERS)
@@ -61,18 +66,14 @@ def risk_segment(probability: str = PROBABILITY) -> Column:
 
 def next_action() -> Column:
     """The short name of the action for a row's ``risk_segment``."""
-    return _by_segment({tier.name: tier.action for tier in TIERS})
+    return translate(SEGMENT, {tier.name: tier.action for tier in TIERS})
 
 
 def advice() -> Column:
     """The action for a row's ``risk_segment``, worded for the agent who carries it out."""
-    return _by_segment({tier.name: tier.advice for tier in TIERS})
+    return translate(SEGMENT, {tier.name: tier.advice for tier in TIERS})
 
 
 def needs_escalation() -> Column:
     """Whether the senior retention team takes over: a newcomer who is already at high risk."""
     return F.expr(f"coalesce({SEGMENT} = '{HIGH.name}' AND {NEWCOMER}, false)")
-
-
-def _by_segment(texts: dict[str, str]) -> Column:
-    return F.try_element_at(F.map_from_arrays(F.lit(list(texts)), F.lit(list(texts.values()))), SEGMENT)

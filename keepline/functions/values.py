@@ -1,5 +1,8 @@
 """Expressions for missing values, bounds, dates and repeatable randomness."""
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,6 +50,14 @@ def share_or_zero(part: str, whole: str) -> Column:
     return F.expr(f"coalesce(try_divide(double({part}), {whole}), 0D)")
 
 
+def translate(name: str, entries: Mapping[str, int | float | str]) -> Column:
+    """The entry for a text column's value, null without one. The entries become one constant of the plan."""
+    if not entries:
+        return F.lit(None)
+    kind = {int: "int", float: "double", str: "string"}[type(next(iter(entries.values())))]
+    return F.try_element_at(F.from_json(F.lit(json.dumps(dict(entries))), f"map<string, {kind}>"), name)
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone is."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))

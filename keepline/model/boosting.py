@@ -4,6 +4,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +34,7 @@ class TrainingSettings:
     max_depth: int = 5
     learning_rate: float = 0.05
     max_bins: int = 128
-    min_leaf_rows: int = 5
+    min_leaf_rows: int = 20
     seed: int = SEED
     test_share: float = TEST_SHARE
     folds: int = FOLDS
@@ -71,43 +73,46 @@ def tasks_for(spark: SparkSession, rows: int, fits_at_once: int = 1) -> int:
 def node_table(spark: SparkSession, model: GBTClassificationModel, features: Sequence[str]) -> DataFrame:
     """Convert an MLlib model, by way of the Parquet that it saves.
 
-    MLlib predicts half the log-odds and splits at "at most". Its gain is the fall in variance per
-    unit of weight, of labels in the first tree and of gradients twice their size in the others.
+    MLlib predicts half the log-odds. Its gain is the fall in variance per unit of weight: that of
+    the labels in the first tree, and of gradients twice their size in the others.
     """
     folder = fresh_folder(spark, "mllib-model")
     model.write().save(folder)
-    saved = spark.read.parquet(f"{folder}/data").selectExpr(
-        "treeID AS tree_no",
-        "nodeData.*",
-        "nodeData.leftChild < 0 AS is_leaf",
-        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS at_most",
-        f"array({', '.join(f'{weight}D' for weight in model.treeWeights)})[treeID] AS tree_weight",
+    saved = spark.read.parquet(f"{folder}/data").select(
+        F.col("treeID").alias("tree_no"),
+        F.get(F.lit(model.treeWeights), "treeID").alias("tree_weight"),
+        *[f"nodeData.{name}" for name in ("id", "leftChild", "rightChild", "prediction", "gain")],
+        F.expr("nodeData.leftChild < 0 AS is_leaf"),
+        F.expr("nodeData.impurityStats[0] AS cover"),
+        F.get(F.lit(list(features)), "nodeData.split.featureIndex").alias("feature"),
+        F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
+        F.lit(0).alias("node_depth"),
     )
+    placed = saved.groupBy("tree_no").applyInPandas(_with_depths_and_strict_thresholds, saved.schema)
 
-    def number(node: str) -> str:
-        return f"shiftleft(bigint(tree_no), 32) + IF(is_leaf, id, {node})"
+    def link_to(child: str) -> str:
+        return f"shiftleft(bigint(tree_no), 32) + IF(is_leaf, id, {child})"
 
-    # Parents are numbered before their children, so one sweep down the numbers climbs to the root.
-    links = "sort_array(collect_list(struct(id, leftChild, rightChild)) OVER (PARTITION BY tree_no), false)"
-    climb = "IF(at.node IN (link.leftChild, link.rightChild), struct(link.id AS node, at.steps + 1 AS steps), at)"
-    names = ", ".join(f"'{name}'" for name in features)
-    nodes = saved.selectExpr("*", f"{links} AS links").selectExpr(
-        f"{number('id')} AS node_id",
+    nodes = placed.selectExpr(
+        f"{link_to('id')} AS node_id",
         "tree_no",
-        f"aggregate(links, struct(id AS node, 0 AS steps), (at, link) -> {climb}).steps AS node_depth",
+        "node_depth",
         "is_leaf",
-        f"IF(is_leaf, '', get(array({names}), split.featureIndex)) AS feature",
-        f"IF(is_leaf, 0D, {_next_double('at_most')}) AS threshold",
-        f"{number('leftChild')} AS yes_id",
-        f"{number('rightChild')} AS no_id",
-        f"{number('leftChild')} AS missing_id",
+        "IF(is_leaf, '', feature) AS feature",
+        "IF(is_leaf, 0D, threshold) AS threshold",
+        f"{link_to('leftChild')} AS yes_id",
+        f"{link_to('rightChild')} AS no_id",
+        f"{link_to('leftChild')} AS missing_id",
         "IF(is_leaf, 2 * tree_weight * prediction, 0D) AS leaf_value",
-        "IF(is_leaf, 0D, gain * impurityStats[0] / IF(tree_no = 0, 1, 4)) AS gain",
-        "impurityStats[0] AS cover",
+        "IF(is_leaf, 0D, gain * cover / IF(tree_no = 0, 1, 4)) AS gain",
+        "cover",
     )
     return pin(nodes)
 
 
-def _next_double(value: str) -> str:
-    """Adding between a half and one and a half units in the last place rounds to the next double."""
-    return f"{value} + greatest(abs({value}) * {1.25 * 2.0**-53}D, {math.ulp(0.0)}D)"
+def _with_depths_and_strict_thresholds(tree: pd.DataFrame) -> pd.DataFrame:
+    """MLlib numbers parents before their children, and splits at "at most" rather than "below"."""
+    depths = {0: 0}
+    for split in tree[~tree.is_leaf].sort_values("id").itertuples():
+        depths[split.leftChild] = depths[split.rightChild] = depths[split.id] + 1
+    return tree.assign(node_depth=tree.id.map(depths), threshold=np.nextafter(tree.threshold, np.inf))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from keepline.errors import require_columns
 from keepline.functions.features import derived_features
-from keepline.functions.tiers import DECISION_THRESHOLD, risk_segment
+from keepline.functions.tiers import prediction, risk_segment
 from keepline.model import shapley, trees
 from keepline.operators.encoding import Encoder
 from keepline.schema import KEY, PROBABILITY, PROFILE, SEGMENT, UNLIMITED
@@ -64,7 +64,7 @@ class ChurnModel:
         return (
             rows.withColumn("margin", trees.margin(self.ensemble, INPUTS))
             .withColumn(PROBABILITY, trees.probability("margin"))
-            .withColumns({SEGMENT: risk_segment(), "prediction": F.expr(f"int({PROBABILITY} >= {DECISION_THRESHOLD}D)")})
+            .withColumns({SEGMENT: risk_segment(), "prediction": prediction()})
         )
 
     def explain(self, scored: DataFrame) -> DataFrame:
@@ -77,6 +77,11 @@ class ChurnModel:
         )
 
 
+def with_inputs(encoded: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the array of ``inputs`` to rows whose features are encoded and scaled already."""
+    return encoded.withColumn(INPUTS, F.array(*features).cast("array<double>"))
+
+
 def feature_order(spark: SparkSession, features: Sequence[str]) -> DataFrame:
     """The table ``slot, feature`` that records the order of a model's inputs."""
     return spark.range(1, numPartitions=1).select(F.posexplode(F.lit(list(features))).alias("slot", "feature"))

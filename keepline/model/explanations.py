@@ -1,6 +1,6 @@
 """Reports on why a model scores as it does, over the whole base and for single customers."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,38 +58,41 @@ def highest_margin(scored: DataFrame, tie_break: str = KEY) -> DataFrame:
 
 def waterfalls(explained: DataFrame, features: Sequence[str], shown: int = 7) -> DataFrame:
     """For each customer, the steps from the base value through the largest contributions to the margin."""
-    rest = f"aggregate(slice(ranked, {shown + 1}, {len(features)}), 0D, (total, step) -> total + step.contribution)"
     steps = f"""
         concat(
             array(struct('base' AS feature, base_value AS contribution)),
-            transform(slice(ranked, 1, {shown}), step -> struct(step.feature AS feature, step.contribution AS contribution)),
-            array(struct('other' AS feature, {rest} AS contribution)))
+            slice(ranked, 1, {shown}),
+            array(struct('other' AS feature, {_total(f"slice(ranked, {shown + 1}, size(ranked))")} AS contribution)))
     """
+    running_total = f"{_total('slice(steps, 1, step_no + 1)')} AS running_total"
     return (
-        explained.withColumn("ranked", _largest_first(features, size="abs(contribution)"))
+        _rank_contributions(explained, features, F.abs)
         .selectExpr(KEY, f"{steps} AS steps")
         .selectExpr("*", "posexplode_outer(steps) AS (step_no, step)")
-        .selectExpr(
-            "step_no",
-            KEY,
-            "step.feature",
-            "step.contribution",
-            "aggregate(slice(steps, 1, step_no + 1), 0D, (total, done) -> total + done.contribution) AS running_total",
-        )
+        .selectExpr("step_no", KEY, "step.feature", "step.contribution", running_total)
     )
 
 
 def strongest_pushes(explained: DataFrame, features: Sequence[str], count: int = 3) -> DataFrame:
     """For each customer, the features that raise the score most."""
-    ranked = explained.withColumn("ranked", _largest_first(features, size="contribution"))
     pushes = f"filter(slice(ranked, 1, {count}), push -> push.contribution > 0)"
-    return ranked.selectExpr(KEY, PROBABILITY, f"posexplode({pushes}) AS (place, push)").selectExpr(
-        KEY, "place + 1 AS driver_rank", "push.feature", "push.contribution", PROBABILITY
+    return (
+        _rank_contributions(explained, features, F.positive)
+        .selectExpr(KEY, PROBABILITY, f"posexplode({pushes}) AS (place, push)")
+        .selectExpr(KEY, "place + 1 AS driver_rank", "push.feature", "push.contribution", PROBABILITY)
     )
 
 
-def _largest_first(features: Sequence[str], size: str) -> Column:
-    """A customer's contributions by falling ``size`` and then by name. Sorting within the row needs no shuffle."""
-    names = ", ".join(f"'{name}'" for name in features)
-    entry = f"struct(-{size} AS place, feature AS feature, contribution AS contribution)"
-    return F.expr(f"sort_array(zip_with({CONTRIBUTIONS}, array({names}), (contribution, feature) -> {entry}))")
+def _rank_contributions(explained: DataFrame, features: Sequence[str], size: Callable[[Column], Column]) -> DataFrame:
+    """Add ``ranked``: a customer's contributions by falling ``size`` and then by name. This needs no shuffle."""
+
+    def sortable(contribution: Column, feature: Column) -> Column:
+        entry = F.struct(feature.alias("feature"), contribution.alias("contribution"))
+        return F.struct(-size(contribution), entry.alias("entry"))
+
+    in_order = F.sort_array(F.zip_with(CONTRIBUTIONS, F.lit(list(features)), sortable))
+    return explained.withColumn("ranked", in_order.getField("entry"))
+
+
+def _total(steps: str) -> str:
+    return f"aggregate({steps}, 0D, (total, entry) -> total + entry.contribution)"

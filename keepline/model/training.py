@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keepline.errors import InvalidInputError, require_columns
 from keepline.model import trees
 from keepline.model.boosting import TrainingSettings, fit_trees, tasks_for
-from keepline.model.churn_model import INPUTS
+from keepline.model.churn_model import INPUTS, with_inputs
 from keepline.operators.evaluation import area_under_curve, known_outcomes
 from keepline.operators.rows import listed
 from keepline.operators.sampling import ClassSizes, Strata, class_weight
@@ -43,11 +43,11 @@ class Experiment:
             raise InvalidInputError("The feature table has no labelled rows to train on. Check the features stage.")
         logger.info("Split %s", self.strata.describe())
         stored = pin_as_parquet(self.strata.rows.select(*table.columns, "split", "fold"))
-        self.examples = stored.withColumn(INPUTS, F.array(*features).cast("array<double>"))
+        self.examples = with_inputs(stored, features)
 
-    def fit(self) -> DataFrame:
+    def fit(self, fits_at_once: int = 1) -> DataFrame:
         """The node table of a model fitted on the train side."""
-        return self._fit("split = 'train'", self.strata.train_sizes)
+        return self._fit("split = 'train'", self.strata.train_sizes, fits_at_once)
 
     def cross_validate(self) -> DataFrame:
         """The area under the curve on each held-out fold, with the mean and deviation over the folds."""
@@ -55,7 +55,7 @@ class Experiment:
 
     def fit_and_cross_validate(self) -> tuple[DataFrame, DataFrame]:
         """The results of ``fit`` and ``cross_validate``, with the fits of both running side by side."""
-        nodes, *fold_nodes = self._run([partial(self._fit, "split = 'train'", self.strata.train_sizes), *self._fold_fits()])
+        nodes, *fold_nodes = self._run([self.fit, *self._fold_fits()])
         return nodes, self._judge_folds(fold_nodes)
 
     def learning_curve(self, nodes: DataFrame, every: int = 10) -> DataFrame:
@@ -76,7 +76,7 @@ class Experiment:
             F.col("auc").alias("test_auc"),
         )
 
-    def _fit(self, chosen: str, weighed_by: ClassSizes, fits_at_once: int = 1) -> DataFrame:
+    def _fit(self, chosen: str, weighed_by: ClassSizes, fits_at_once: int) -> DataFrame:
         tasks = tasks_for(self.spark, sum(self.strata.sizes.values()), fits_at_once)
         return fit_trees(self.examples.where(chosen), self.features, class_weight(weighed_by), self.settings, tasks)
 

@@ -99,5 +99,5 @@ def pivot_churn_rates(clean: DataFrame) -> DataFrame:
     """The churn rate with a row per complaint band and a column per satisfaction score."""
     banded = labelled(clean).withColumn("complaint_band", COMPLAINT_BANDS.label(COMPLAINTS))
     on_scale = banded.where(f"complaint_band IS NOT NULL AND {SATISFACTION} IN {SATISFACTION_SCALE}")
-    cells = [f"100 * avg({LABEL}) FILTER (WHERE {SATISFACTION} = {score}) AS csat_{score}" for score in SATISFACTION_SCALE]
+    cells = [f"100 * avg({LABEL}) FILTER (WHERE {SATISFACTION} = {n}) AS csat_{n}" for n in SATISFACTION_SCALE]
     return on_scale.groupBy("complaint_band").agg(*map(F.expr, cells))

@@ -6,7 +6,7 @@ get medians, and extreme fees are capped. No customer is dropped.
 Fitting the medians and bounds takes one pass over four columns. Applying them is a projection.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +23,11 @@ from keepline.sources.scratch import pin
 
 FITTED_COLUMNS = (SATISFACTION, USAGE, FEE)
 
+# Up to this many columns, keeping the deduplicated rows costs less than deduplicating once more.
+MAX_PINNED_COLUMNS = 12
+
+_ALSO_NEEDS = {SATISFACTION: PLAN, UNLIMITED: QUOTA}
+
 
 @dataclass(frozen=True)
 class CleaningStatistics:
@@ -42,19 +47,26 @@ def first_records(raw: DataFrame) -> DataFrame:
 
 
 def clean_customers(raw: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
-    """The clean table, or some of its columns. Only the statistics that these need are fitted."""
-    customers = first_records(raw)
-    return apply_cleaning(customers, fit_cleaning(customers, columns)).select(*columns)
+    """The clean table, or some of its columns. Only the statistics that these need are fitted.
 
+    A few columns are deduplicated once and checkpointed. For a wide table, fitting deduplicates its
+    own four columns instead, so that no full copy is written.
+    """
+    needed = {KEY, *columns, *(_ALSO_NEEDS.get(name) for name in columns)}
+    customers = first_records(raw).drop(*(set(raw.columns) - needed))
+    if len(customers.columns) <= MAX_PINNED_COLUMNS:
+        customers = pin(customers)
+    return apply_cleaning(customers, fit_cleaning(customers)).select(*columns)
 
-def fit_cleaning(customers: DataFrame, columns: Collection[str] = FITTED_COLUMNS) -> CleaningStatistics:
-    """Find the exact medians and fee bounds of deduplicated customers, as far as ``columns`` need them."""
-    wanted = {name: finite(name) for name in FITTED_COLUMNS if name in columns}
+
+def fit_cleaning(customers: DataFrame) -> CleaningStatistics:
+    """Find the exact medians and fee bounds of deduplicated customers, for the columns that they have."""
+    wanted = {name: finite(name) for name in FITTED_COLUMNS if name in customers.columns}
     if not wanted:
         return CleaningStatistics()
-    plan_if_needed = F.expr(f"IF(column_name = '{SATISFACTION}', {PLAN}, NULL)")
-    values = long_form(customers, wanted, keep=[PLAN]).withColumn(PLAN, plan_if_needed)
-    frequencies = Frequencies.count(values, ["column_name", PLAN])
+    plan = f"IF(column_name = '{SATISFACTION}', {PLAN}, NULL)" if SATISFACTION in wanted else "string(NULL)"
+    values = long_form(customers, wanted, keep=[PLAN] if SATISFACTION in wanted else [])
+    frequencies = Frequencies.count(values.withColumn(PLAN, F.expr(plan)), ["column_name", PLAN])
     summary = frequencies.summary().where("n > 0").withColumns(fences(floor_at_zero=True))
 
     # Series without a plan sort first, so these rows hold them all, and all plans if there are few.
@@ -83,41 +95,55 @@ def _median_after_filling(frequencies: Frequencies, by_plan: Lookup) -> float |
 
 
 def apply_cleaning(customers: DataFrame, statistics: CleaningStatistics) -> DataFrame:
-    """Clean each record. The struct ``original`` keeps the values from before, for the audit."""
-    rows, plan_median = statistics.plan_satisfaction.find(customers, PLAN, spread_by=[KEY])
-    satisfaction, usage, fee = finite(SATISFACTION), finite(USAGE), finite(FEE)
-    original = {"quota": F.col(QUOTA), "satisfaction": satisfaction, "usage": usage, "fee": fee}
-    cleaned = {
-        **export_quota(),
-        SATISFACTION: F.coalesce(satisfaction, plan_median, F.lit(statistics.satisfaction)).try_cast("int"),
-        USAGE: F.coalesce(usage, F.lit(statistics.usage)),
-        FEE: clip(fee, statistics.lower_fee, statistics.upper_fee),
-        "original": F.struct(*[value.alias(name) for name, value in original.items()]),
+    """Clean those of the columns that ``customers`` has, and add the unlimited flag to a quota."""
+    rows, cleaned = customers, {}
+    if QUOTA in customers.columns:
+        cleaned |= export_quota()
+    if SATISFACTION in customers.columns:
+        rows, plan_median = statistics.plan_satisfaction.find(rows, PLAN, spread_by=[KEY])
+        filled = F.coalesce(finite(SATISFACTION), plan_median, F.lit(statistics.satisfaction))
+        cleaned[SATISFACTION] = filled.try_cast("int")
+    if USAGE in customers.columns:
+        cleaned[USAGE] = F.coalesce(finite(USAGE), F.lit(statistics.usage))
+    if FEE in customers.columns:
+        cleaned[FEE] = clip(finite(FEE), statistics.lower_fee, statistics.upper_fee)
+    return rows.withColumns(cleaned).drop(*(set(rows.columns) - set(customers.columns)))
+
+
+def clean_with_audit(raw: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The clean rows with extra columns that count their changes, and the aggregates that make these an audit."""
+    customers = first_records(raw)
+    statistics = fit_cleaning(customers)
+    before = {
+        "raw_quota": F.col(QUOTA),
+        "raw_satisfaction": finite(SATISFACTION),
+        "raw_usage": finite(USAGE),
+        "raw_fee": finite(FEE),
     }
-    return rows.withColumns(cleaned).select(*customers.columns, UNLIMITED, "original")
-
-
-def audit_measures(statistics: CleaningStatistics, rows_before: int) -> list[Column]:
-    """Aggregates over the result of ``apply_cleaning`` that account for everything it changed."""
-    null_cells = " + ".join(f"int({name} IS NULL)" for name in CLEAN_COLUMNS)
-    lower, upper = (F.lit(bound).cast("double") for bound in (statistics.lower_fee, statistics.upper_fee))
-    return [
+    changes = {
+        "quota_unreadable": f"raw_quota IS NOT NULL AND {QUOTA} IS NULL",
+        "csat_imputed": f"raw_satisfaction IS NULL AND {SATISFACTION} IS NOT NULL",
+        "usage_imputed": f"raw_usage IS NULL AND {USAGE} IS NOT NULL",
+        "nulls_left": " + ".join(f"int({name} IS NULL)" for name in CLEAN_COLUMNS),
+        "fees_capped": f"raw_fee != {FEE}",
+    }
+    cleaned = apply_cleaning(customers.withColumns(before), statistics)
+    counted = cleaned.selectExpr(*CLEAN_COLUMNS, *[f"int({change}) AS {name}" for name, change in changes.items()])
+    *filling, capping = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in changes)
+    rows_before = raw.count()
+    return counted, [
         F.expr(f"{rows_before}L AS rows_before"),
         F.expr("count(*) AS rows_after"),
         F.expr(f"{rows_before}L - count(*) AS duplicates_removed"),
         percentage(f"sum({UNLIMITED})", "count(*)").alias("unlimited_pct"),
-        F.expr(f"count_if(original.quota IS NOT NULL AND {QUOTA} IS NULL) AS quota_unreadable"),
-        F.expr(f"count_if(original.satisfaction IS NULL AND {SATISFACTION} IS NOT NULL) AS csat_imputed"),
-        F.expr(f"count_if(original.usage IS NULL AND {USAGE} IS NOT NULL) AS usage_imputed"),
-        F.expr(f"coalesce(sum({null_cells}), 0) AS nulls_left"),
-        lower.alias("lower_bound"),
-        upper.alias("upper_bound"),
-        F.count_if(~F.col("original.fee").between(lower, upper)).alias("fees_capped"),
+        *filling,
+        F.lit(statistics.lower_fee).cast("double").alias("lower_bound"),
+        F.lit(statistics.upper_fee).cast("double").alias("upper_bound"),
+        capping,
     ]
 
 
 def audit_cleaning(raw: DataFrame) -> DataFrame:
     """One row on what cleaning ``raw`` removes, fills and caps, and what it leaves missing."""
-    customers = first_records(raw)
-    statistics = fit_cleaning(customers)
-    return apply_cleaning(customers, statistics).agg(*audit_measures(statistics, raw.count()))
+    rows, audit = clean_with_audit(raw)
+    return rows.agg(*audit)

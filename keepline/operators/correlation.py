@@ -19,6 +19,8 @@ from keepline.operators.rows import listed, top_ranked
 # A correlation closer to zero than this is rounding noise.
 NOISE = 1e-9
 
+_PAIR = ("group_id", "column_a", "column_b")
+
 
 class _Moments(NamedTuple):
     """Square matrices. Entry [a, b] describes column a over the rows that also have column b."""
@@ -38,77 +40,63 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     everything = listed(rows.sparkSession, "everything", [0])
     pairs = _correlate(rows.withColumn("everything", F.lit(0)), columns, everything)
-    return pairs.select("column_a", "column_b", "pair_rows", "correlation")
+    both_ways = "array(struct(column_a, column_b), struct(column_b AS column_a, column_a AS column_b))"
+    return pairs.selectExpr(f"inline(array_distinct({both_ways}))", "pair_rows", "correlation")
 
 
 def correlations_by_group(rows: DataFrame, columns: Sequence[str], groups: DataFrame) -> DataFrame:
-    """Like ``correlations``, with each pair once, for every group whether it has rows or not.
+    """Like ``correlations``, with each two columns once, for every group whether it has rows or not.
 
     ``groups`` has one integer column, which ``rows`` has too.
     """
-    pairs = _correlate(rows, columns, groups).where("a < b")
-    return pairs.selectExpr(
-        f"group_id AS {groups.columns[0]}",
-        "column_a",
-        "column_b",
-        "pair_rows",
-        f"IF(abs(correlation) <= {NOISE}D, 0D, correlation) AS correlation",
-    )
+    pairs = _correlate(rows, columns, groups).where("column_a != column_b")
+    denoised = pairs.withColumn("correlation", F.expr(f"IF(abs(correlation) <= {NOISE}D, 0D, correlation)"))
+    return denoised.withColumnRenamed("group_id", groups.columns[0])
 
 
 def rank_by_correlation(rows: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
-    """The other columns, ranked by the strength of their correlation with ``target``."""
+    """The other columns by the strength of their correlation with ``target``. Noise breaks no tie."""
     with_target = correlations(rows, columns).where((F.col("column_b") == target) & (F.col("column_a") != target))
-    strongest_first = [F.abs("correlation").desc_nulls_last(), F.col("feature")]
+    strongest_first = [F.round(F.abs("correlation"), 13).desc_nulls_last(), F.col("feature")]
     features = with_target.selectExpr("column_a AS feature", "correlation")
     return top_ranked(features, strongest_first, len(columns), "strength_rank")
 
 
 def _correlate(rows: DataFrame, columns: Sequence[str], groups: DataFrame) -> DataFrame:
     group_id = f"bigint({quoted(groups.columns[0])}) AS group_id"
-    width = len(columns)
     matrices = ", ".join(f"{name} array<double>" for name in _Moments._fields)
     numbers = rows.selectExpr(group_id, *[f"double({quoted(name)})" for name in columns])
     per_task = numbers.mapInArrow(_summarise_task, f"group_id bigint, {matrices}")
-
-    ab, ba = f"[a * {width} + b]", f"[b * {width} + a]"
-    parts = (
-        per_task.unionByName(groups.selectExpr(group_id), allowMissingColumns=True)
-        .selectExpr("*", f"explode(sequence(0, {width * width - 1})) AS cell")
-        .selectExpr("*", f"int(cell div {width}) AS a", f"cell % {width} AS b")
-        .selectExpr(
-            "group_id",
-            "a",
-            "b",
-            f"n{ab} AS n",
-            f"products{ab} AS products",
-            *[
-                f"{name}{entry} AS {name}_{side}"
-                for name in ("mean", "squares", "lowest", "highest")
-                for side, entry in (("a", ab), ("b", ba))
-            ],
-        )
-    )
-    # A pair has one row per task. Each task's mean is measured from the pooled mean.
-    pair = "OVER (PARTITION BY group_id, a, b)"
-    offsets = [f"mean_{side} - try_divide(sum(n * mean_{side}) {pair}, sum(n) {pair}) AS offset_{side}" for side in "ab"]
-    spread_a, spread_b = (f"sqrt(sum(squares_{side} + n * offset_{side} * offset_{side}))" for side in "ab")
-    ratio = f"try_divide(sum(products + n * (offset_a * offset_b)), {spread_a} * {spread_b})"
+    every_group = per_task.unionByName(groups.selectExpr(group_id), allowMissingColumns=True)
+    return _pool_tasks(_by_pair(every_group, columns))
+
+
+def _by_pair(moments: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn flattened matrices into a row for each entry on or above their diagonal."""
+    width, names = len(columns), F.lit(list(columns))
+    entries = moments.selectExpr("*", f"explode(sequence(0, {width - 1})) AS a")
+    entries = entries.selectExpr("*", f"explode(sequence(a, {width - 1})) AS b")
+    entry = {"a": f"[a * {width} + b]", "b": f"[b * {width} + a]"}
+    shared = [f"{name}{entry['a']} AS {name}" for name in ("n", "products")]
+    sided = [f"{name}{entry[x]} AS {name}_{x}" for name in ("mean", "squares", "lowest", "highest") for x in "ab"]
+    named = entries.withColumns({"column_a": F.get(names, "a"), "column_b": F.get(names, "b")})
+    return named.selectExpr(*_PAIR, *shared, *sided)
+
+
+def _pool_tasks(parts: DataFrame) -> DataFrame:
+    """Pool the rows of a pair, one from each task, by measuring their means from the common mean."""
+    pair = f"OVER (PARTITION BY {', '.join(_PAIR)})"
+    offsets = [f"mean_{x} - try_divide(sum(n * mean_{x}) {pair}, sum(n) {pair}) AS offset_{x}" for x in "ab"]
+    spread_a, spread_b = (f"sqrt(sum(squares_{x} + n * offset_{x} * offset_{x}))" for x in "ab")
+    ratio = f"try_divide(sum(products + n * offset_a * offset_b), {spread_a} * {spread_b})"
+    within_range = f"IF(column_a = column_b OR abs({ratio}) > 1, sign({ratio}), {ratio})"
     both_vary = "min(lowest_a) < max(highest_a) AND min(lowest_b) < max(highest_b)"
-    names = F.lit(list(columns))
     return (
         parts.selectExpr("*", *offsets)
-        .groupBy("group_id", "a", "b")
+        .groupBy(*_PAIR)
         .agg(
             F.expr("coalesce(bigint(sum(n)), 0) AS pair_rows"),
-            F.expr(f"IF({both_vary}, IF(a = b, 1D, {ratio}), NULL) AS correlation"),
-        )
-        .withColumns(
-            {
-                "column_a": F.get(names, "a"),
-                "column_b": F.get(names, "b"),
-                "correlation": F.expr("IF(abs(correlation) > 1, sign(correlation), correlation)"),
-            }
+            F.expr(f"IF({both_vary}, {within_range}, NULL) AS correlation"),
         )
     )
 

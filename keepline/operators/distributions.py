@@ -1,12 +1,11 @@
 """The tables behind histograms, density curves and box plots."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keepline.functions.values import fences, finite
+from keepline.functions.values import fences, finite, translate
 from keepline.operators.frequencies import ColumnFrequencies
 from keepline.operators.rows import long_form
 from keepline.schema import LABEL
@@ -39,16 +38,16 @@ def histogram_by_class(rows: DataFrame, column: str, bins: int | None = None) ->
     by_class = ColumnFrequencies.of(rows, [column], by_class=True)
     together = ColumnFrequencies(
         by_class.table.groupBy("column_name", "value").agg(
-            F.expr("sum(occurrences) AS occurrences"), F.expr(f"sum(occurrences * {LABEL}) AS left_us")
+            F.expr("sum(occurrences) AS occurrences"), F.expr(f"sum(occurrences * {LABEL}) AS leavers")
         ),
         ("column_name",),
         by_class.size,
     )
-    binned = _count_in_bins(together, {"stayers": "occurrences - left_us", "churners": "left_us"}, bins)
+    binned = _count_in_bins(together, {"stayers": "occurrences - leavers", "churners": "leavers"}, bins)
     return binned.select("bin_no", "bin_start", "bin_end", "stayers", "churners")
 
 
-def _count_in_bins(frequencies: ColumnFrequencies, counts: dict[str, str], bins: int | None) -> DataFrame:
+def _count_in_bins(frequencies: ColumnFrequencies, counts: Mapping[str, str], bins: int | None) -> DataFrame:
     layout = frequencies.summary().where("n > 0")
     layout = layout.selectExpr(
         "column_name", "mean_value", "min_value", "max_value - min_value AS span", f"{bins or _BIN_COUNT} AS bins"
@@ -83,42 +82,52 @@ def densities(
             axes[f"{name}_{churn}"] = name
             values[f"{name}_{churn}"] = F.when(F.col(LABEL) == churn, finite(name))
     frequencies = ColumnFrequencies.count(long_form(rows, values).where("value IS NOT NULL"), ["column_name"])
+    curves = pin(_lay_out_curves(frequencies, axes, points))
+    density = "kernel_sum / n * peak"
+    return (
+        curves.selectExpr("*", f"explode(sequence(0, {points - 1})) AS point_no")
+        .join(F.broadcast(_sum_kernels(frequencies, curves, points)), ["column_name", "point_no"], "left")
+        .selectExpr(
+            "column_name AS series",
+            "point_no",
+            "start + point_no * step AS x",
+            f"IF({density} >= {SMALLEST_DENSITY}D, {density}, 0D) AS density",
+            "bandwidth",
+        )
+    )
+
 
-    axis = F.element_at(F.map_from_arrays(F.lit(list(axes)), F.lit(list(axes.values()))), F.col("column_name"))
-    same_axis = Window.partitionBy(axis)
-    curves = (
+def _lay_out_curves(frequencies: ColumnFrequencies, axes: Mapping[str, str], points: int) -> DataFrame:
+    """For each series that varies: where its points lie, and the width and ``peak`` of its kernel."""
+    same_axis = Window.partitionBy(translate("column_name", axes))
+    bandwidth = "std_dev * pow(n, -0.2D)"
+    return (
         frequencies.with_deviation(frequencies.extent())
         .withColumns({"start": F.min("min_value").over(same_axis), "stop": F.max("max_value").over(same_axis)})
         .where("min_value < max_value")
         .selectExpr(
-            "column_name", "n", "start", f"(stop - start) / {points - 1} AS step", "std_dev * pow(n, -0.2D) AS bandwidth"
+            "column_name",
+            "n",
+            "start",
+            f"(stop - start) / {points - 1} AS step",
+            f"{bandwidth} AS bandwidth",
+            f"1 / ({bandwidth} * sqrt(2 * pi())) AS peak",
         )
     )
-    curves = pin(curves)
 
-    peak = f"1 / (bandwidth * {math.sqrt(2 * math.pi)}D)"
-    reach = f"bandwidth * sqrt(2 * greatest(ln({peak} / {_BELOW_LAST_BIT}D), 0))"
+
+def _sum_kernels(frequencies: ColumnFrequencies, curves: DataFrame, points: int) -> DataFrame:
+    """At most one row per series and point. Kernels are added up in the task that evaluates them."""
+    reach = f"bandwidth * sqrt(2 * greatest(ln(peak / {_BELOW_LAST_BIT}D), 0))"
     first_point = f"int(greatest(floor((value - {reach} - start) / step), 0))"
     last_point = f"int(least(ceil((value + {reach} - start) / step), {points - 1}))"
     distance = "((start + point_no * step - value) / bandwidth)"
-    kernel_sums = (
+    return (
         frequencies.beside(curves)
         .selectExpr("*", f"explode(sequence({first_point}, {last_point})) AS point_no")
         .groupBy("column_name", "point_no")
         .agg(F.expr(f"sum(occurrences * exp(-0.5D * {distance} * {distance})) AS kernel_sum"))
     )
-    density = f"kernel_sum / n * {peak}"
-    return (
-        curves.selectExpr("*", f"explode(sequence(0, {points - 1})) AS point_no")
-        .join(F.broadcast(kernel_sums), ["column_name", "point_no"], "left")
-        .selectExpr(
-            "column_name AS series",
-            "point_no",
-            "start + point_no * step AS x",
-            f"IF({density} >= {SMALLEST_DENSITY}D, {density}, 0D) AS density",
-            "bandwidth",
-        )
-    )
 
 
 def boxes_by_class(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

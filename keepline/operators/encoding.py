@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepline.errors import require_columns
-from keepline.functions.values import percentage, quoted
+from keepline.functions.values import percentage, quoted, translate
 from keepline.operators.lookup import MAX_INLINE_ENTRIES, InlineLookup, Lookup, TableLookup
 from keepline.operators.ordering import OrderedRows
 from keepline.operators.rows import aggregate_to_rows, as_text, long_form
@@ -116,13 +116,12 @@ def count_unseen(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     counts = pin(values.groupBy("feature", "category").agg(F.expr("count(*) AS row_count")))
     all_rows = counts.selectExpr(f"sum(row_count) div {len(fallbacks)}").scalar()
     unseen = counts.join(vocabulary, ["feature", "category"], "left_anti").withColumn("all_rows", all_rows)
-    unseen, fallback = InlineLookup(fallbacks).find(unseen, "feature", spread_by=[])
     return unseen.select(
         "feature",
         "category",
         "row_count",
         percentage("row_count", "all_rows").alias("share_pct"),
-        fallback.alias("mapped_to"),
+        translate("feature", fallbacks).alias("mapped_to"),
     )
 
 

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keepline.functions.values import translate
+
 MAX_INLINE_ENTRIES = 64
 MAX_BROADCAST_BYTES = 32 * 2**20
 BYTES_PER_ENTRY = 64
@@ -35,14 +37,11 @@ def join_lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: Sequence[
 class InlineLookup:
     """A handful of entries, written into the plan so that no join is needed."""
 
-    entries: Mapping[str, float | str]
+    entries: Mapping[str, int | float]
 
     def find(self, rows: DataFrame, column: str, spread_by: Sequence[str]) -> tuple[DataFrame, Column]:
         """Return ``rows``, and an expression for the value of ``column``'s entry, null without one."""
-        if not self.entries:
-            return rows, F.lit(None)
-        entries = F.map_from_arrays(F.lit(list(self.entries)), F.lit(list(self.entries.values())))
-        return rows, F.try_element_at(entries, column)
+        return rows, translate(column, self.entries)
 
 
 @dataclass(frozen=True)

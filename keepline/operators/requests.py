@@ -130,10 +130,10 @@ def raise_alerts(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     candidates = requests.where(f"{KEY} IS NOT NULL").selectExpr(
         KEY, REQUEST, "received_at", f"stack({len(ALERTS)}, {crossings}) AS (alert, new_value)"
     )
-    within = " ".join(f"WHEN alert = '{name}' AND NOT ({rule}) THEN {column}" for name, (column, rule) in ALERTS.items())
+    within = " ".join(f"WHEN '{name}' THEN IF({rule}, NULL, {column})" for name, (column, rule) in ALERTS.items())
     return (
         earliest_per_alert(candidates.where("new_value IS NOT NULL"))
         .join(profiles, KEY)
-        .selectExpr(KEY, "alert", REQUEST, f"CASE {within} END AS stored_value", "new_value", "received_at")
+        .selectExpr(KEY, "alert", REQUEST, f"CASE alert {within} END AS stored_value", "new_value", "received_at")
         .where("stored_value IS NOT NULL")
     )

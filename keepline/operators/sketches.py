@@ -61,7 +61,8 @@ def cap_by_estimated_quartiles(rows: DataFrame, column: str, capped_column: str)
     """
     rows = pin(rows.withColumn(column, finite(column)))
     sketch = rows.agg(_quantiles(F.col(column), [0.25, 0.75]).alias("estimates"))
-    found = sketch.selectExpr("estimates[0] AS q1", "estimates[1] AS q3").withColumns(fences(floor_at_zero=True)).first()
+    quartiles = sketch.selectExpr("estimates[0] AS q1", "estimates[1] AS q3")
+    found = quartiles.withColumns(fences(floor_at_zero=True)).first()
     return rows.withColumns(
         {
             "q1": F.lit(found.q1).cast("double"),

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from keepline.operators.cleaning import apply_cleaning, audit_measures, first_records, fit_cleaning
+from keepline.operators.cleaning import clean_with_audit
 from keepline.operators.validation import require_clean_schema
 from keepline.schema import CLEAN_COLUMNS
 from keepline.sources.csv_files import write_csv
@@ -24,12 +24,9 @@ class Cleaned(NamedTuple):
 def run_cleaning(spark: SparkSession, raw_path: str, clean_path: str, csv_path: str | None = None) -> Cleaned:
     """Publish the clean table, and a CSV copy if ``csv_path`` is given. The audit rides on the write."""
     source = locate(spark, raw_path, "the raw table", made_by="ingest")
-    raw = spark.read.parquet(source)
-    customers = first_records(raw)
-    statistics = fit_cleaning(customers)
+    cleaned, measures = clean_with_audit(spark.read.parquet(source))
     audit = Observation()
-    cleaned = apply_cleaning(customers, statistics).observe(audit, *audit_measures(statistics, raw.count()))
-    table = publish_table(cleaned.select(*CLEAN_COLUMNS), clean_path, source=source)
+    table = publish_table(cleaned.observe(audit, *measures).select(*CLEAN_COLUMNS), clean_path, source=source)
     if csv_path:
         write_csv(table, csv_path)
 

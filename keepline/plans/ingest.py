@@ -51,7 +51,7 @@ def store_customers(raw: DataFrame, path: str) -> None:
     """Start the customer table with the first raw record of every customer."""
     table = customer_table(raw.sparkSession, path)
     if table.last_batch():
-        raise InvalidInputError(f"Exports have been merged into the customer table at {path}. Start a new one elsewhere.")
+        raise InvalidInputError(f"Exports have been merged into the customer table at {path}. Choose a new location.")
     values = [nan_as_null(name, kind).alias(name) for name, kind in RECORD_TYPES.items()]
     table.apply(first_records(raw).select(*values, F.lit("stored").alias("origin")), batch=0)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from keepline.functions.features import engagement_score
 from keepline.model.boosting import TrainingSettings
-from keepline.model.churn_model import INPUTS
+from keepline.model.churn_model import with_inputs
 from keepline.model.explanations import highest_margin, summarise_effects, waterfalls
 from keepline.operators import churn_rates, correlation, distributions
 from keepline.operators.economics import Campaign, most_profitable_first, project_campaign, sweep_thresholds
@@ -72,12 +72,12 @@ def run_retention_study(
         columns = [KEY, *model.features, OUTCOME, "margin", PROBABILITY, SEGMENT]
         test = write_table(held_out.select(columns), f"{folder}/scored_test")
         outcomes = known_outcomes(test, score=PROBABILITY)
-        with_inputs = test.withColumn(INPUTS, F.array(*model.features).cast("array<double>"))
+        examples = with_inputs(test, model.features)
         reports = {
             "thresholds": lambda: _mark_best(sweep_thresholds(outcomes, campaign), test.count()),
             "precision_recall": lambda: precision_recall_curve(outcomes),
-            "shapley_summary": lambda: summarise_effects(model.explain(with_inputs), model.features),
-            "shapley_waterfall": lambda: waterfalls(model.explain(highest_margin(with_inputs)), model.features),
+            "shapley_summary": lambda: summarise_effects(model.explain(examples), model.features),
+            "shapley_waterfall": lambda: waterfalls(model.explain(highest_margin(examples)), model.features),
             "tiers": lambda: summarise_tiers(outcomes),
             "tier_order": lambda: check_tier_order(summarise_tiers(outcomes)),
             "impact": lambda: project_campaign(outcomes, campaign),
@@ -91,7 +91,9 @@ def _mark_best(sweep: DataFrame, test_rows: int) -> DataFrame:
     return sweep.select("threshold", *sizes, *sweep.drop("threshold").columns, is_best.alias("is_best"))
 
 
-def _write_reports(spark: SparkSession, folder: str, reports: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+def _write_reports(
+    spark: SparkSession, folder: str, reports: Mapping[str, Callable[[], DataFrame]]
+) -> dict[str, DataFrame]:
     def write(name: str) -> DataFrame:
         return write_table(reports[name](), f"{folder}/{name}")
 

@@ -15,7 +15,6 @@ from keepline.operators.encoding import Encoder
 from keepline.plans.features import read_features
 from keepline.plans.metrics import write_metrics
 from keepline.schema import LABEL, PROBABILITY
-from keepline.sources.scratch import pin
 from keepline.sources.storage import publishing, write_tables
 
 logger = logging.getLogger(__name__)
@@ -29,6 +28,11 @@ class Trained(NamedTuple):
     test_auc: float | None
 
 
+def training_source(features_folder: str, settings: TrainingSettings) -> str:
+    """What a model records as its origin."""
+    return f"{features_folder} with {settings}"
+
+
 def run_training(
     spark: SparkSession,
     features_path: str,
@@ -54,9 +58,9 @@ def run_training(
     encoder = Encoder.from_tables(features.vocabulary, features.scaler, experiment.features)
     model = ChurnModel(encoder, read_ensemble(saved["nodes"], experiment.features))
     scored = model.score_inputs(experiment.examples)
-    with publishing(spark, model_path, features.folder) as folder:
+    with publishing(spark, model_path, training_source(features.folder, settings)) as folder:
         write_tables(saved, folder)
-        summary = write_metrics(pin(scored.where("split = 'test'").select(PROBABILITY, LABEL)), folder, PROBABILITY, LABEL)
+        summary = write_metrics(scored.where("split = 'test'"), folder, PROBABILITY, LABEL)
     metrics = dict(summary.collect())
     logger.info("Trained %d trees. On the test side: %s", settings.trees, metrics)
     return Trained(model, scored, metrics["roc_auc"])

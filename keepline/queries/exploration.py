@@ -9,7 +9,7 @@ from keepline.operators import churn_rates, correlation, distributions, saved_fi
 from keepline.plans import reports
 from keepline.plans.clean import run_cleaning
 from keepline.queries import tables
-from keepline.schema import CLEAN_NUMBERS, COMPLAINTS, ENGAGEMENT, FEE, KEY_MEASURES, LABEL, SATISFACTION, TENURE
+from keepline.schema import CLEAN_NUMBERS, COMPLAINTS, ENGAGEMENT, FEE, KEY, KEY_MEASURES, LABEL, SATISFACTION, TENURE
 from keepline.sources.scratch import fresh_folder
 
 
@@ -50,17 +50,17 @@ def churn_pivot(spark: SparkSession, folder: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The Pearson correlation between all numeric columns."""
-    return correlation.correlations(tables.clean(spark, folder), CLEAN_NUMBERS)
+    return correlation.correlations(tables.clean(spark, folder, CLEAN_NUMBERS), CLEAN_NUMBERS)
 
 
 def rank_target_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """The numeric columns by the strength of their correlation with churn."""
-    return correlation.rank_by_correlation(tables.clean(spark, folder), CLEAN_NUMBERS, LABEL)
+    return correlation.rank_by_correlation(tables.clean(spark, folder, CLEAN_NUMBERS), CLEAN_NUMBERS, LABEL)
 
 
 def numeric_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Equal-width histograms and the means of the six key measures."""
-    return distributions.histograms(tables.clean(spark, folder), KEY_MEASURES)
+    return distributions.histograms(tables.clean(spark, folder, KEY_MEASURES), KEY_MEASURES)
 
 
 def engagement_histogram_by_class(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,12 +71,12 @@ def engagement_histogram_by_class(spark: SparkSession, folder: str) -> DataFrame
 
 def density_curves(spark: SparkSession, folder: str) -> DataFrame:
     """Smooth density curves of the six key measures, and of engagement for each class."""
-    return reports.key_densities(tables.clean(spark, folder))
+    return reports.key_densities(tables.clean(spark, folder, [LABEL, *KEY_MEASURES]))
 
 
 def box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Box plots of the six key measures for leavers and stayers."""
-    return distributions.boxes_by_class(tables.clean(spark, folder), KEY_MEASURES)
+    return distributions.boxes_by_class(tables.clean(spark, folder, [LABEL, *KEY_MEASURES]), KEY_MEASURES)
 
 
 def filtered_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +92,8 @@ def filtered_churn_heatmap(spark: SparkSession, folder: str) -> DataFrame:
 
 def filtered_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Under each saved filter, the correlation between every two numeric columns."""
-    return saved_filters.correlations_by_filter(tables.clean(spark, folder), _filters(spark, folder), CLEAN_NUMBERS)
+    clean = tables.clean(spark, folder, [KEY, *saved_filters.FILTERED_COLUMNS, *CLEAN_NUMBERS])
+    return saved_filters.correlations_by_filter(clean, _filters(spark, folder), CLEAN_NUMBERS)
 
 
 def exploration_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,21 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keepline.functions.features import derived_features
+from keepline.functions.features import DERIVED_FROM, derived_features
 from keepline.operators.encoding import Encoder, count_unseen, fit_scaler, fit_vocabulary, vocabulary_of
 from keepline.operators.profiling import describe_numbers
 from keepline.operators.requests import drop_redeliveries, form_features
 from keepline.operators.validation import check_feature_table
 from keepline.plans.score import separate_requests
 from keepline.queries import tables
-from keepline.schema import DERIVED, KEY, REQUEST, SCALED
+from keepline.schema import AGE, DERIVED, KEY, REQUEST, SCALED
 from keepline.sources.scratch import fresh_folder
 from keepline.sources.storage import publish_table, read_table
 
 
 def derive_features(spark: SparkSession, folder: str) -> DataFrame:
     """Tenure band, usage per cost, two risk flags and engagement of every customer, in natural units."""
-    return tables.clean(spark, folder).withColumns(derived_features()).select(KEY, *DERIVED)
+    return tables.clean(spark, folder, [KEY, *DERIVED_FROM]).withColumns(derived_features()).select(KEY, *DERIVED)
 
 
 def category_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +27,7 @@ def category_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def scaler_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and store the centre and spread of every standardised column."""
-    scaler = fit_scaler(tables.clean(spark, folder).withColumns(derived_features()))
+    scaler = fit_scaler(tables.clean(spark, folder, [AGE, *DERIVED_FROM]).withColumns(derived_features()))
     return publish_table(scaler, fresh_folder(spark, "scaler"))
 
 

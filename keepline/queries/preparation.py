@@ -19,8 +19,8 @@ from keepline.sources.synthetic import MISSING_SHARES, REPEATED_ROWS
 
 def ingest_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load the CSV exports into a raw table and a quarantine, and show what became of each line."""
-    output = fresh_folder(spark, "ingest")
-    raw, quarantine = ingest_exports(tables.read(spark, folder, "export_lines"), f"{output}/raw", f"{output}/quarantine")
+    lines, output = tables.read(spark, folder, "export_lines"), fresh_folder(spark, "ingest")
+    raw, quarantine = ingest_exports(lines, f"{output}/raw", f"{output}/quarantine")
     loaded = raw.select(F.col(SEQUENCE).alias("line_id"), F.lit(OK).alias("status"), *RECORD_TYPES)
     return loaded.unionByName(quarantine.select("line_id", "status"), allowMissingColumns=True)
 

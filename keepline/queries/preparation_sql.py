@@ -125,10 +125,12 @@ CSV_ROUND_TRIP = """
 SELECT ingest_seq, nullif(customer_id, '') AS customer_id, nullif(gender, '') AS gender, usia,
     nullif(kota, '') AS kota, tenure_bulan, nullif(paket, '') AS paket,
     nullif(jenis_jaringan, '') AS jenis_jaringan, nullif(kuota_gb, '') AS kuota_gb,
-    if(isnan(biaya_bulanan), NULL, biaya_bulanan) AS biaya_bulanan, nullif(punya_streaming_bundle, '') AS punya_streaming_bundle,
+    if(isnan(biaya_bulanan), NULL, biaya_bulanan) AS biaya_bulanan,
+    nullif(punya_streaming_bundle, '') AS punya_streaming_bundle,
     nullif(punya_ewallet_linked, '') AS punya_ewallet_linked, nullif(metode_bayar, '') AS metode_bayar,
     jumlah_komplain_6bln, if(isnan(skor_kepuasan_csat), NULL, skor_kepuasan_csat) AS skor_kepuasan_csat,
     nullif(pernah_upgrade_paket, '') AS pernah_upgrade_paket,
-    if(isnan(total_pemakaian_data_gb), NULL, total_pemakaian_data_gb) AS total_pemakaian_data_gb, frekuensi_login_app, churn
+    if(isnan(total_pemakaian_data_gb), NULL, total_pemakaian_data_gb) AS total_pemakaian_data_gb,
+    frekuensi_login_app, churn
 FROM subscribers
 """

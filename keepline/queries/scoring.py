@@ -60,7 +60,8 @@ def agent_briefings(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The 15 features that the stored model gains most from."""
-    return explanations.rank_by_gain(tables.read(spark, folder, "model_nodes"), tables.read(spark, folder, "model_inputs"))
+    nodes, features = tables.read(spark, folder, "model_nodes"), tables.read(spark, folder, "model_inputs")
+    return explanations.rank_by_gain(nodes, features)
 
 
 def shapley_values(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,7 +59,7 @@ def pin_as_parquet(rows: DataFrame) -> DataFrame:
 
 
 def _temporary_folder(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
+    if not master.startswith("local"):
         raise MissingInputError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     folder = tempfile.mkdtemp(prefix="keepline-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

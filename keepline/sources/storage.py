@@ -9,6 +9,7 @@ deleted here; how long to keep them is the owner's decision.
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
 
@@ -76,7 +77,8 @@ def publishing(
     """
     if number is None:
         number = 1 + max((version.number for version in versions(spark, path, prefix)), default=0)
-    folder = f"{path}/{prefix}-{number:06d}-{uuid.uuid4().hex[:12]}"
+    attempt = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}_{uuid.uuid4().hex[:6]}"
+    folder = f"{path}/{prefix}-{number:06d}-{attempt}"
     yield folder
     Location(spark, f"{folder}/{MARKER}").write_note(source)
 

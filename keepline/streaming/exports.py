@@ -52,5 +52,5 @@ class ExportIngest(StreamJob):
 
     def _first_deliveries(self, records: DataFrame) -> DataFrame:
         line = F.struct(*[name for name in self.TYPES if name not in (KEY, "deliveries")])
-        merged = records.groupBy(KEY).agg(F.min_by(line, "line_id").alias("line"), F.sum("deliveries").alias("deliveries"))
-        return merged.select(KEY, "line.*", "deliveries")
+        first, deliveries = F.min_by(line, "line_id").alias("line"), F.sum("deliveries").alias("deliveries")
+        return records.groupBy(KEY).agg(first, deliveries).select(KEY, "line.*", "deliveries")

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from keepline.schema import ddl
 from keepline.sources.storage import Location, locate
 
+BATCH_BYTES_PER_CORE = 256 * 2**20
+
 # Requests are redelivered months later, so the ids seen so far never expire. RocksDB keeps them on
 # disk rather than on the heap, and uploads only what each batch changed. Counting the stored ids
 # would cost a second lookup for every new one.
@@ -23,8 +25,10 @@ STATE_SETTINGS = {
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A reader that takes at most ``files_per_batch`` new files at a time, or all of them for None."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    """A reader that works through a backlog in batches, limited by ``files_per_batch`` or else by size."""
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 def stream_parquet(

@@ -21,7 +21,8 @@ def run_sql(sql: str, folder: str) -> pa.Table:
 def assert_same_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require equal names, types and rows in any order. Doubles may differ in their last digits."""
     found, expected = (table if isinstance(table, pa.Table) else table.toArrow() for table in (found, expected))
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert found.num_rows == expected.num_rows
     for found_row, expected_row in zip(_in_order(found), _in_order(expected)):
         assert all(map(_agree, found_row.values(), expected_row.values())), f"{found_row} != {expected_row}"

@@ -57,6 +57,7 @@ ODD_TEXT = [None, "", " ", "jakarta", "Yes ", "*", "=", "all", "café", "café"
 ODD_TEXT += ["it's", 'a "b", c', "back\\slash", "two\r\nlines\n", "${spark.master}"]
 ODD_INTS = [None, -1, 0, 6, 72, 73, 100, 101, 999]
 ODD_DOUBLES = [None, NAN, INF, -INF, -1.0, -0.0, 0.5, 2.5, 7.0, 5000.25]
+ODD_SCORES = [None, NAN, -1, 64, -0.0, 0, 0.3, 0.4, 0.5, 0.7, 1]
 ODD_QUOTAS = [None, "", "999", "999.0", "999.5", " 50 ", "50\n", "\t5", "-7.9", "7.", ".5", "+5", "1e3", "2,5", "٥"]
 ODD_QUOTAS += ["2147483647.9", "2147483648", "9" * 400, "unlimited", "Unlimited ", " 10 GB", "25GB", "999 GB", "1.5 GB"]
 
@@ -122,7 +123,7 @@ def export_lines(texts: Sequence[str | None], per_file: int = 100) -> list[dict]
     lines = []
     for file_no, part in enumerate(itertools.batched(texts, per_file)):
         for line_no, text in enumerate([",".join(schema.RECORD_TYPES), *part], start=1):
-            lines.append({"line_id": len(lines) + 1, "file_name": f"{file_no}.csv", "line_no": line_no, "line_text": text})
+            lines.append(dict(zip(schema.LINE_TYPES, (len(lines) + 1, f"{file_no}.csv", line_no, text))))
     return lines
 
 
@@ -143,7 +144,9 @@ def damaged_lines(chance: random.Random, count: int) -> list[str | None]:
     return texts
 
 
-def random_trees(chance: random.Random, features: Sequence[str], depths: Sequence[int], stop: float = 0.2) -> list[dict]:
+def random_trees(
+    chance: random.Random, features: Sequence[str], depths: Sequence[int], stop: float = 0.2
+) -> list[dict]:
     """A node table in no order. Features repeat along paths, and thresholds often equal an input."""
     ids = iter(chance.sample(range(10**6), 20_000))
     nodes = []
@@ -157,7 +160,8 @@ def random_trees(chance: random.Random, features: Sequence[str], depths: Sequenc
         else:
             yes, no = grow(tree_no, depth + 1), grow(tree_no, depth + 1)
             node |= {"is_leaf": False, "feature": chance.choice(features), "threshold": chance.randint(-2, 5) / 2}
-            node |= {"yes_id": yes["node_id"], "no_id": no["node_id"], "missing_id": chance.choice([yes, no])["node_id"]}
+            children = {"yes_id": yes, "no_id": no, "missing_id": chance.choice([yes, no])}
+            node |= {name: child["node_id"] for name, child in children.items()}
             node |= {"leaf_value": 0.0, "gain": chance.uniform(0, 9), "cover": yes["cover"] + no["cover"]}
         nodes.append(node)
         return node
@@ -210,7 +214,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         {
             "customer_id": f"CUST-{number:05d}",
             "scored_at": chance.choice([None, *[datetime(2026, month, 30, 19, tzinfo=UTC) for month in (1, 6, 12)]]),
-            "score": chance.choice([chance.random(), chance.choice([None, NAN, -1, 64, -0.0, 0, 0.3, 0.4, 0.5, 0.7, 1])]),
+            "score": chance.choice([chance.random(), chance.choice(ODD_SCORES)]),
             "actual_churn": chance.choice([0, 0, 0, 0, 1, 1, 1, None, 2]),
         }
         for number in range(30, 480)

@@ -98,7 +98,7 @@ def test_bands_hold_their_upper_edge(spark, bands, expected):
 
 def test_features_of_an_ordinary_form(spark):
     numbers = {TENURE: 12, FEE: 100.0, USAGE: 15.0, SATISFACTION: 3, schema.LOGINS: 8, schema.COMPLAINTS: 0}
-    choices = {PLAN: "Prabayar", "kuota": "25 GB", **dict.fromkeys([schema.BUNDLE, schema.WALLET, schema.UPGRADED], "Yes")}
+    choices = {PLAN: "Prabayar", "kuota": "25 GB", schema.BUNDLE: "Yes", schema.WALLET: "Yes", schema.UPGRADED: "Yes"}
     form = form_features(check_forms(frame(spark, [request(1, **numbers, **choices)], schema.REQUEST_TYPES)))
     row = form.select("is_valid", QUOTA, *derived_features(), rule_probability(), reason_names()).first()
     assert tuple(row) == (True, 25, "6-12", 15 / 101, 0, 0, pytest.approx(9.35), 0.0, "prepaid")
@@ -108,7 +108,8 @@ def test_codes_follow_code_point_order_and_scaling_uses_the_population_deviation
     types = {KEY: "string", CITY: "string", TENURE: "int", FEE: "double"}
     seen = [("A", "\U0001f3dd", 0, 0.1), ("B", "～", 6, 0.1), ("C", "", 12, 0.1), ("D", None, None, None)]
     fitted = frame(spark, [dict(zip(types, row)) for row in seen], types)
-    encoder = Encoder.from_tables(fit_vocabulary(fitted, [CITY]), fit_scaler(fitted, [TENURE, FEE]), [CITY, TENURE, FEE])
+    vocabulary, scaler = fit_vocabulary(fitted, [CITY]), fit_scaler(fitted, [TENURE, FEE])
+    encoder = Encoder.from_tables(vocabulary, scaler, [CITY, TENURE, FEE])
     new = frame(spark, [dict(zip(types, ("E", "Denpasar", 6, 2.1)))], types)
     assert sorted(map(tuple, encoder.transform(fitted.union(new)).collect())) == [
         ("A", 2, pytest.approx(-6 / math.sqrt(24)), 0.0),

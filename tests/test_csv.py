@@ -53,7 +53,8 @@ def _judge_by_hand(line):
 def test_lines_are_judged_as_a_character_by_character_reader_does(spark):
     very_long = csv_line(subscriber(1, **{CITY: 'a "long", winding road ' * 20_000}))
     lines = export_lines([*damaged_lines(random.Random(3), 5_000), very_long, very_long[:-200]])
-    judged = {line["line_id"]: _judge_by_hand(line["line_text"]) for line in lines if line["line_no"] > 1 and line["line_text"]}
+    not_skipped = [line for line in lines if line["line_no"] > 1 and line["line_text"]]
+    judged = {line["line_id"]: _judge_by_hand(line["line_text"]) for line in not_skipped}
     table = frame(spark, lines, LINE_TYPES)
 
     statuses = dict(check_lines(table).select("line_id", "status").collect())
@@ -65,7 +66,8 @@ def test_lines_are_judged_as_a_character_by_character_reader_does(spark):
 
 def test_any_text_and_number_survives_a_csv_export(spark, tmp_path):
     chance = random.Random(4)
-    alphabet = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "\ufeff", "\u2028", "é", "\U0001f3dd", "a", "first"]
+    alphabet = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#"]
+    alphabet += ["\0", "\ufeff", "\u2028", "é", "\U0001f3dd", "a", "first"]
 
     def text():
         return "".join(chance.choices(alphabet, k=chance.randint(0, 4))) or None
@@ -97,7 +99,11 @@ def test_csv_with_another_header_or_no_folder_is_refused(spark, tmp_path):
 
 def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
-    files = {"a.csv": [f"a{at}" * (at % 4) for at in range(1, 400)], "b 2+é.csv": ["alone"], "c.csv": ["x", "", "y"] * 200}
+    files = {
+        "a.csv": [f"a{at}" * (at % 4) for at in range(1, 400)],
+        "b 2+é.csv": ["alone"],
+        "c.csv": ["x", "", "y"] * 200,
+    }
     for name, texts in files.items():
         (tmp_path / name).write_bytes(("\r\n" if name == "c.csv" else "\n").join(texts).encode())
     in_order = [(name, at, text) for name, texts in files.items() for at, text in enumerate(texts, start=1)]

@@ -27,7 +27,8 @@ def test_ranking_metrics(eight):
 
 def test_the_roc_curve_keeps_only_its_ends_and_corners(spark):
     outcomes = outcomes_of(spark, [(0.9, 1), (0.8, 1), (0.7, 1), (0.3, 0), (0.2, 0), (0.1, 0)])
-    assert [row[:2] for row in sorted(evaluation.roc_curve(outcomes).collect())] == [*enumerate([math.inf, 0.9, 0.7, 0.1])]
+    thresholds = dict(evaluation.roc_curve(outcomes).select("point_no", "threshold").collect())
+    assert thresholds == {0: math.inf, 1: 0.9, 2: 0.7, 3: 0.1}
 
 
 def test_tiers_and_thresholds(eight):

@@ -28,7 +28,8 @@ def _by_definition(nodes, features, inputs):
         if node["is_leaf"]:
             return [(node["leaf_value"], [])]
         column = columns[node["feature"]]
-        taken = np.where(np.isnan(column), node["missing_id"], np.where(column < node["threshold"], node["yes_id"], node["no_id"]))
+        taken = np.where(column < node["threshold"], node["yes_id"], node["no_id"])
+        taken[np.isnan(column)] = node["missing_id"]
         return [
             (value, [(node["feature"], taken == child, by_id[child]["cover"] / node["cover"]), *steps])
             for child in (node["yes_id"], node["no_id"])
@@ -136,7 +137,8 @@ class TestStoredModel:
             briefing, reasons = found[customer[KEY]], customer["reasons"].split(",")
             assert (briefing.advice, briefing.escalate) == (advice[customer["next_action"]], customer["escalate"])
             assert len(briefing.concerns.split("; ")) == len(reasons)
-            assert (f"Complaints in six months: {customer[COMPLAINTS]}" in briefing.concerns) == ("high_complaints" in reasons)
+            complaints = f"Complaints in six months: {customer[COMPLAINTS]}"
+            assert (complaints in briefing.concerns) == ("high_complaints" in reasons)
 
 
 @pytest.mark.parametrize(

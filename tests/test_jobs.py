@@ -58,7 +58,8 @@ def test_the_stages_from_the_command_line(spark, awkward_tables, tmp_path, capsy
     assert "repeated_ids" in capsys.readouterr().out
     quarantine = read_table(spark, str(tmp_path / "quarantine")).collect()
     assert list(map(tuple, quarantine)) == [(202, "from-0.csv", 202, "cut,short", "bad_shape")]
-    assert_same_rows(read_csv(spark, str(tmp_path / "csv"), ddl(CLEAN_TYPES)), read_table(spark, str(tmp_path / "clean")))
+    exported = read_csv(spark, str(tmp_path / "csv"), ddl(CLEAN_TYPES))
+    assert_same_rows(exported, read_table(spark, str(tmp_path / "clean")))
     assert len(ChurnModel.load(spark, str(tmp_path / "model")).ensemble.trees) == 3
     metrics = load_metrics(spark, str(tmp_path / "model"))
     assert dict(metrics["summary"].collect())["n_test"] == 40
@@ -80,7 +81,7 @@ def test_the_stages_from_the_command_line(spark, awkward_tables, tmp_path, capsy
         ("explore --clean @ --output @", "Run the clean stage first"),
         ("train --features @ --model @", "Run the features stage first"),
         ("stream-answers --requests @ --model @ --output @", "Run the train stage first"),
-        ("refresh --exports @ --output @", "Cannot find the input of the ingest stage"),
+        ("refresh --exports @ --output @", "Cannot find the exports"),
     ],
 )
 def test_a_missing_input_is_reported_plainly(spark, tmp_path, capsys, command, message):
@@ -128,7 +129,8 @@ def test_a_merge_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):
     ingest.store_customers(raw, path)
     stored = [("CUST-00001", None, "stored"), ("CUST-00002", 20, "stored")]
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
-        patch.setattr(ingest, "new_customers", lambda records, _: records.where("isnull(raise_error('made-up outage'))"))
+        failing = "isnull(raise_error('made-up outage'))"
+        patch.setattr(ingest, "new_customers", lambda records, known: records.where(failing))
         ingest.merge_exports(lines, path, quarantine)
     assert ages() == stored
 
@@ -164,6 +166,9 @@ def test_a_refresh_resumes_and_never_mixes_old_and_new_stages(spark, tmp_path, m
     assert refresh.run_refresh(spark, exports, root, TINY_MODEL).count() == 80
     assert runs() == [2, 2, 2, 2, 2]
 
+    refresh.run_refresh(spark, exports, root, TrainingSettings(trees=1, max_depth=1))
+    assert runs() == [2, 2, 2, 3, 3]
+
 
 def test_a_refresh_cleans_and_splits_the_exported_rows_alone(spark, awkward_tables):
     scores = refresh_from_exports(spark, awkward_tables, TINY_MODEL)

@@ -25,13 +25,22 @@ def test_repeated_keys_are_reduced_before_the_shuffle(spark, small_tables):
 
 
 def test_only_the_needed_columns_are_read(spark, small_tables):
-    (read,) = re.findall("ReadSchema: struct<(.*)>", plan_of(exploration.kpi_summary(spark, small_tables)))
-    assert re.findall(r"(\w+):", read) == ["ingest_seq", "customer_id", "tenure_bulan", "biaya_bulanan", "churn"]
+    (read,) = re.findall("ReadSchema: struct<(.*)>", plan_of(exploration.churn_by_tenure_band(spark, small_tables)))
+    assert re.findall(r"(\w+):", read) == ["ingest_seq", "customer_id", "tenure_bulan", "churn"]
+
+
+def test_a_narrow_clean_table_is_deduplicated_once_and_kept_narrow(spark, small_tables):
+    plan = plan_of(exploration.kpi_summary(spark, small_tables))
+    (kept,) = re.findall(r"Scan ExistingRDD\[(.*)]", plan)
+    assert re.findall(r"(\w+)#", kept) == ["customer_id", "tenure_bulan", "biaya_bulanan", "churn"]
+    assert "Window" not in plan
 
 
 def test_filters_reach_the_scan(spark, small_tables):
-    assert re.search(r"PushedFilters: .*LessThanOrEqual\(score,1.0\)", plan_of(evaluation.confusion_counts(spark, small_tables)))
-    assert re.search(r"Filter .*Contains\(lower\(customer_id.*\n.*FileScan .*subscribers", plan_of(retention.customer_search(spark, small_tables)))
+    counting = plan_of(evaluation.confusion_counts(spark, small_tables))
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(score,1.0\)", counting)
+    searching = plan_of(retention.customer_search(spark, small_tables))
+    assert re.search(r"Filter .*Contains\(lower\(customer_id.*\n.*FileScan .*subscribers", searching)
 
 
 def test_a_join_by_customer_reuses_the_shuffle_of_deduplication(spark, small_tables, settings):

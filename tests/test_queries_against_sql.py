@@ -41,7 +41,8 @@ def _in_background(spark: SparkSession, folder: str, names: Sequence[str]) -> It
 
 
 def _selected(request: pytest.FixtureRequest) -> list[str]:
-    return list(dict.fromkeys(item.callspec.params["name"] for item in request.session.items if item.cls is request.cls))
+    tests_of_class = [item for item in request.session.items if item.cls is request.cls]
+    return list(dict.fromkeys(item.callspec.params["name"] for item in tests_of_class))
 
 
 class TestAtTheirOwnSize:

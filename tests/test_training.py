@@ -37,16 +37,14 @@ def auc_by_pairs(rows, score):
 
 def test_the_node_table_predicts_as_mllib_does_even_at_its_thresholds(spark):
     chance = random.Random(10)
-    rows = [
-        {"inputs": [chance.choice([None, chance.gauss(0, 9)]), chance.choice([-1.0, 1.0]), chance.choice([-3.0, -1.0, 5.0])]}
-        for _ in range(400)
-    ]
-    for row in rows:
-        row["label"] = float(chance.random() < 0.2 + 0.3 * (row["inputs"][0] is None) + 0.3 * (row["inputs"][1] > 0))
+    rows = []
+    for _ in range(400):
+        a, b, c = chance.choice([None, chance.gauss(0, 9)]), chance.choice([-1, 1]), chance.choice([-3, -1, 5])
+        rows.append({"inputs": [a, b, c], "label": float(chance.random() < 0.2 + 0.3 * (a is None) + 0.3 * (b > 0))})
 
     def with_vectors(rows):
-        filled = F.transform("inputs", lambda value: F.coalesce(value, F.lit(MISSING)))
-        return frame(spark, rows, {"inputs": "doubles", "label": "double"}).withColumn("features", array_to_vector(filled))
+        vectors = array_to_vector(F.transform("inputs", lambda value: F.coalesce(value, F.lit(MISSING))))
+        return frame(spark, rows, {"inputs": "doubles", "label": "double"}).withColumn("features", vectors)
 
     fitted = GBTClassifier(maxIter=4, maxDepth=4, stepSize=0.3).fit(with_vectors(rows).coalesce(1))
     nodes = node_table(spark, fitted, "abc")
@@ -80,7 +78,8 @@ class TestOnAwkwardRows:
         sides = training.stratified_split(spark, awkward_tables).select(KEY, LABEL, "split").collect()
         assert sorted(zip(scored[KEY], scored[LABEL], scored.split)) == sorted(map(tuple, sides))
         assert scored[PROBABILITY].between(0, 1).all()
-        assert list(scored.test_auc.unique()) == [pytest.approx(auc_by_pairs(scored[scored.split == "test"], PROBABILITY))]
+        (test_auc,) = scored.test_auc.unique()
+        assert test_auc == pytest.approx(auc_by_pairs(scored[scored.split == "test"], PROBABILITY))
 
     def test_the_learning_curve_ends_at_the_trained_model(self, results):
         scored, last = results["train_churn_model"], results["boosting_progress"].iloc[-1]
