@@ -7,7 +7,7 @@ Fitting the medians and bounds takes one pass over four columns. Applying them i
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,7 +91,7 @@ def _median_after_filling(frequencies: Frequencies, by_plan: Lookup) -> float |
     counts = frequencies.table.where(f"column_name = '{SATISFACTION}'")
     counts, plan_median = by_plan.find(counts, PLAN, spread_by=["value"])
     filled = counts.select(F.coalesce("value", plan_median).alias("value"), "occurrences")
-    return replace(frequencies, table=filled, series=()).summary().select("q2").first().q2
+    return frequencies.regroup(filled, series=[]).summary().select("q2").first().q2
 
 
 def apply_cleaning(customers: DataFrame, statistics: CleaningStatistics) -> DataFrame:

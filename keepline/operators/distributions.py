@@ -36,13 +36,8 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int | None = None)
 def histogram_by_class(rows: DataFrame, column: str, bins: int | None = None) -> DataFrame:
     """Stayers and churners counted in the same equal-width bins of one column."""
     by_class = ColumnFrequencies.of(rows, [column], by_class=True)
-    together = ColumnFrequencies(
-        by_class.table.groupBy("column_name", "value").agg(
-            F.expr("sum(occurrences) AS occurrences"), F.expr(f"sum(occurrences * {LABEL}) AS leavers")
-        ),
-        ("column_name",),
-        by_class.size,
-    )
+    counts = by_class.table.selectExpr("column_name", "value", "occurrences", f"occurrences * {LABEL} AS leavers")
+    together = by_class.regroup(counts, ["column_name"])
     binned = _count_in_bins(together, {"stayers": "occurrences - leavers", "churners": "leavers"}, bins)
     return binned.select("bin_no", "bin_start", "bin_end", "stayers", "churners")
 

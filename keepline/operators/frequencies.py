@@ -6,6 +6,7 @@ very common value costs one row. Every statistic after that reads only the count
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ _PRESENT = "IF(value IS NULL, 0L, occurrences)"
 
 @dataclass(frozen=True)
 class Frequencies:
-    """A ``table`` of the ``series`` columns, ``value`` and ``occurrences``, with ``size`` rows.
+    """A ``table`` of the ``series`` columns, ``value`` and ``occurrences``, with at most ``size`` rows.
 
     A null value counts the missing ones.
     """
@@ -36,23 +37,33 @@ class Frequencies:
     size: int
 
     @classmethod
-    def count(cls, values: DataFrame, series: Sequence[str]) -> "Frequencies":
+    def count(cls, values: DataFrame, series: Sequence[str]) -> Self:
         """Count the column ``value`` within each series."""
         table, size = pin_and_count(values.groupBy(*series, "value").agg(F.expr("count(*) AS occurrences")))
         return cls(table, tuple(series), size)
 
+    def regroup(self, counts: DataFrame, series: Sequence[str]) -> Self:
+        """The frequencies of other series or values, from ``counts`` that are derived row by row from this table.
+
+        Every column of ``counts`` other than ``series`` and ``value`` is added up.
+        """
+        sums = [F.sum(name).alias(name) for name in counts.columns if name not in (*series, "value")]
+        merged = self._gathered_if_small(counts).groupBy(*series, "value").agg(*sums)
+        table, size = (merged, self.size) if self.size <= MAX_BUFFERED_VALUES else pin_and_count(merged)
+        return type(self)(table, tuple(series), size)
+
     def extent(self) -> DataFrame:
         """Per series: ``n``, ``min_value``, ``max_value`` and ``mean_value``."""
-        return self._summarise(self._gathered_if_small())
+        return self._summarise(self._gathered_if_small(self.table))
 
     def summary(self) -> DataFrame:
         """The ``extent``, and the linearly interpolated quartiles ``q1``, ``q2`` and ``q3``."""
         if self.size > MAX_BUFFERED_VALUES:
-            return self._summary_by_position()
+            return pin(self._summary_by_position())
         shares = ", ".join(f"{share}D" for share in QUARTILES.values())
         quartiles = F.expr(f"percentile(value, array({shares}), occurrences) AS quartiles")
         named = {name: F.expr(f"quartiles[{place}]") for place, name in enumerate(QUARTILES)}
-        return self._summarise(self._gathered_if_small(), quartiles).withColumns(named).drop("quartiles")
+        return self._summarise(self._gathered_if_small(self.table), quartiles).withColumns(named).drop("quartiles")
 
     def _summary_by_position(self) -> DataFrame:
         """Give each value its range of positions in the sorted series, and pick those at the quartiles."""
@@ -68,9 +79,9 @@ class Frequencies:
             quartiles.append(F.expr(f"IF({below} = {above}, {below}, {between}) AS {name}"))
         return self._summarise(placed, *quartiles)
 
-    def _gathered_if_small(self) -> DataFrame:
+    def _gathered_if_small(self, counts: DataFrame) -> DataFrame:
         """A table known to be small is read by one task, which saves the shuffle of a grouping."""
-        return self.table.coalesce(1) if self.size <= MAX_BUFFERED_VALUES else self.table
+        return counts.coalesce(1) if self.size <= MAX_BUFFERED_VALUES else counts
 
     def _summarise(self, table: DataFrame, *more: Column) -> DataFrame:
         # Holding the mean inside the range makes it exact for a constant series.
@@ -91,7 +102,7 @@ class ColumnFrequencies(Frequencies):
     """
 
     @classmethod
-    def of(cls, rows: DataFrame, columns: Sequence[str], by_class: bool = False) -> "ColumnFrequencies":
+    def of(cls, rows: DataFrame, columns: Sequence[str], by_class: bool = False) -> Self:
         """Count the finite values of numeric columns in one pass."""
         classes = [LABEL] if by_class else []
         source = labelled(rows) if by_class else rows
