@@ -1,11 +1,10 @@
 """Run Keepline's jobs from the command line."""
 
-import argparse
 import dataclasses
 import inspect
 import logging
 import sys
-from argparse import Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from typing import TypeVar
 
@@ -16,13 +15,17 @@ from keepline.model.boosting import TrainingSettings
 from keepline.model.churn_model import ChurnModel
 from keepline.operators.economics import Campaign
 from keepline.operators.sampling import SEED
-from keepline.plans import ingest, reports, score
+from keepline.plans import ingest, score
 from keepline.plans.clean import read_clean, run_cleaning
+from keepline.plans.explain import explain_base
+from keepline.plans.explore import run_exploration
 from keepline.plans.features import run_features
 from keepline.plans.metrics import run_evaluation
+from keepline.plans.profile import run_profiling
 from keepline.plans.refresh import run_refresh
+from keepline.plans.study import run_retention_study
 from keepline.plans.train import run_training
-from keepline.queries import all_queries
+from keepline.queries import Query, all_queries
 from keepline.schema import OUTCOME, PROBABILITY
 from keepline.session import start_session
 from keepline.sources.export_files import read_export_files
@@ -68,6 +71,11 @@ def _merge(spark: SparkSession, given: Namespace) -> None:
     ingest.merge_exports(read_export_files(spark, given.exports), given.customers, given.quarantine)
 
 
+def _profile(spark: SparkSession, given: Namespace) -> None:
+    """Report the gaps, repeats, stray spellings and extreme values of the raw table."""
+    run_profiling(spark, given.raw, given.output)
+
+
 def _clean(spark: SparkSession, given: Namespace) -> None:
     """Turn the raw table into the clean table."""
     run_cleaning(spark, given.raw, given.clean, given.csv)
@@ -84,19 +92,19 @@ def _train(spark: SparkSession, given: Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, given: Namespace) -> None:
-    """Run every stage from CSV exports to scores, skipping those that are finished."""
+    """Run every stage from CSV exports to scores, skipping the finished ones unless forced."""
     run_refresh(spark, given.exports, given.output, _settings(TrainingSettings, given), given.force)
 
 
 def _explore(spark: SparkSession, given: Namespace) -> None:
     """Write the table behind every exploratory chart."""
-    reports.run_exploration(spark, given.clean, given.output)
+    run_exploration(spark, given.clean, given.output)
 
 
 def _study(spark: SparkSession, given: Namespace) -> None:
     """Train a model, and report its explanations, tiers and campaign value on held-out customers."""
     settings, campaign = _settings(TrainingSettings, given), _settings(Campaign, given)
-    reports.run_retention_study(spark, given.features, given.model, given.output, settings, campaign)
+    run_retention_study(spark, given.features, given.model, given.output, settings, campaign, given.cross_validate)
 
 
 def _score(spark: SparkSession, given: Namespace) -> None:
@@ -104,6 +112,11 @@ def _score(spark: SparkSession, given: Namespace) -> None:
     score.score_base(read_clean(spark, given.clean), ChurnModel.load(spark, given.model), given.scores)
 
 
+def _explain(spark: SparkSession, given: Namespace) -> None:
+    """Write every customer's Shapley values, and the strongest pushes behind each High Risk score."""
+    explain_base(read_clean(spark, given.clean), ChurnModel.load(spark, given.model), given.output)
+
+
 def _score_requests(spark: SparkSession, given: Namespace) -> None:
     """Score submitted forms in bulk, and quarantine invalid ones."""
     requests = read_table(spark, given.requests, "the requests")
@@ -150,7 +163,12 @@ def _stream_alerts(spark: SparkSession, given: Namespace) -> None:
 
 def _query(spark: SparkSession, given: Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
-    result = all_queries()[given.name](spark, given.tables)
+    query = all_queries()[given.name]
+    options = {
+        name: _settings(type(default), given) if dataclasses.is_dataclass(default) else getattr(given, name)
+        for name, default in _defaults(query).items()
+    }
+    result = query(spark, given.tables, **options)
     if given.output:
         publish_table(result, given.output)
     else:
@@ -165,43 +183,64 @@ def _settings(kind: type[Settings], given: Namespace) -> Settings:
     return kind(**{field.name: getattr(given, field.name) for field in dataclasses.fields(kind)})
 
 
-def build_parser() -> argparse.ArgumentParser:
+def _defaults(query: Query) -> dict[str, object]:
+    """The parameters that a query takes after its session and folder, with their defaults."""
+    parameters = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+
+
+def _add_options(command: ArgumentParser, **defaults: object) -> None:
+    """Add an option for each default, of the same type. A dataclass gives an option for each of its fields."""
+    for name, default in defaults.items():
+        option = "--" + name.replace("_", "-")
+        if dataclasses.is_dataclass(default):
+            _add_options(command, **dataclasses.asdict(default))
+        elif isinstance(default, bool):
+            command.add_argument(option, action=BooleanOptionalAction, default=default, help="default: %(default)s")
+        else:
+            command.add_argument(option, type=type(default), default=default, help="default: %(default)s")
+
+
+def _add_queries(command: ArgumentParser) -> None:
+    queries = command.add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, query in all_queries().items():
+        purpose = inspect.getdoc(query)
+        named = queries.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
+        named.add_argument("--tables", required=True, metavar="PATH", help="the folder of Parquet tables")
+        named.add_argument("--output", metavar="PATH", help="store the result here instead of showing its first rows")
+        _add_options(named, **_defaults(query))
+
+
+def build_parser() -> ArgumentParser:
     """A parser with a command for every job, named and described after the function that runs it."""
-    parser = argparse.ArgumentParser(prog="keepline", description=__doc__)
+    parser = ArgumentParser(prog="keepline", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add(run: Callable, *locations: str, settings: Sequence[type] = (), **more: object) -> argparse.ArgumentParser:
-        name = run.__name__.strip("_").replace("_", "-")
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__, **more)
+    def add(run: Callable, *locations: str, **defaults: object) -> ArgumentParser:
+        command = commands.add_parser(run.__name__.strip("_").replace("_", "-"), help=run.__doc__)
+        command.description = run.__doc__
         command.set_defaults(run=run)
         for location in locations:
             command.add_argument(f"--{location}", required=True, metavar="PATH", help=LOCATIONS[location])
-        for field in (field for kind in settings for field in dataclasses.fields(kind)):
-            option = "--" + field.name.replace("_", "-")
-            command.add_argument(option, type=field.type, default=field.default, help="default: %(default)s")
+        _add_options(command, **defaults)
         return command
 
-    generate = add(_generate, "raw")
-    generate.add_argument("--count", type=int, default=7_000, help="number of customers, default: %(default)s")
-    generate.add_argument("--seed", type=int, default=SEED, help="default: %(default)s")
+    add(_generate, "raw", count=7_000, seed=SEED)
     add(_ingest, "exports", "raw", "quarantine")
     add(_store_customers, "raw", "customers")
     add(_merge, "exports", "customers", "quarantine")
+    add(_profile, "raw", "output")
     add(_clean, "raw", "clean").add_argument("--csv", metavar="PATH", help="also export the clean table as CSV here")
     add(_features, "clean", "features")
-    train = add(_train, "features", "model", settings=[TrainingSettings])
-    train.add_argument("--cross-validate", action=argparse.BooleanOptionalAction, default=True)
-    refresh = add(_refresh, "exports", "output", settings=[TrainingSettings])
-    refresh.add_argument("--force", action="store_true", help="run finished stages again")
+    add(_train, "features", "model", settings=TrainingSettings(), cross_validate=True)
+    add(_refresh, "exports", "output", settings=TrainingSettings(), force=False)
     add(_explore, "clean", "output")
-    add(_study, "features", "model", "output", settings=[TrainingSettings, Campaign])
+    add(_study, "features", "model", "output", settings=TrainingSettings(), campaign=Campaign(), cross_validate=False)
     add(_score, "clean", "model", "scores")
+    add(_explain, "clean", "model", "output")
     add(_score_requests, "requests", "model", "output")
-    audiences, evaluate = add(_audiences, "clean", "scores", "output"), add(_evaluate, "scores", "output")
-    for command in (audiences, evaluate):
-        command.add_argument("--score-column", default=PROBABILITY, help="default: %(default)s")
-    evaluate.add_argument("--outcome-column", default=OUTCOME, help="default: %(default)s")
-
+    add(_audiences, "clean", "scores", "output", score_column=PROBABILITY)
+    add(_evaluate, "scores", "output", score_column=PROBABILITY, outcome_column=OUTCOME)
     for stream in (
         add(_stream_exports, "exports", "output"),
         add(_stream_answers, "requests", "model", "output"),
@@ -211,12 +250,7 @@ def build_parser() -> argparse.ArgumentParser:
     ):
         stream.add_argument("--every", help='keep running, with a batch this often, such as "1 minute"')
         stream.add_argument("--files-per-batch", type=int, help="default: as many as suit the cluster")
-
-    purposes = "\n".join(f"  {name}\n      {inspect.getdoc(query)}" for name, query in all_queries().items())
-    query = add(_query, epilog=f"queries:\n{purposes}", formatter_class=argparse.RawDescriptionHelpFormatter)
-    query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("--tables", required=True, metavar="PATH", help="the folder of Parquet tables")
-    query.add_argument("--output", metavar="PATH", help="store the result here instead of showing its first rows")
+    _add_queries(add(_query))
     return parser
 
 

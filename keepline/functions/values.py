@@ -50,12 +50,17 @@ def share_or_zero(part: str, whole: str) -> Column:
     return F.expr(f"coalesce(try_divide(double({part}), {whole}), 0D)")
 
 
+def constant(value: object, kind: str) -> Column:
+    """Nested lists and dictionaries as one constant of the plan, of the SQL type ``kind``."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def translate(name: str, entries: Mapping[str, int | float | str]) -> Column:
-    """The entry for a text column's value, null without one. The entries become one constant of the plan."""
+    """The entry for a text column's value, null without one."""
     if not entries:
         return F.lit(None)
     kind = {int: "int", float: "double", str: "string"}[type(next(iter(entries.values())))]
-    return F.try_element_at(F.from_json(F.lit(json.dumps(dict(entries))), f"map<string, {kind}>"), name)
+    return F.try_element_at(constant(dict(entries), f"map<string, {kind}>"), name)
 
 
 def utc_date(instant: Column | str) -> Column:

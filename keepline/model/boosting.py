@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keepline.model.churn_model import INPUTS
 from keepline.operators.sampling import FOLDS, SEED, TEST_SHARE
 from keepline.schema import KEY, LABEL
-from keepline.sources.scratch import fresh_folder, pin
+from keepline.sources.scratch import checkpoint, fresh_folder, pin
 
 # MLlib takes no nulls. A stand-in below every real input lets a split set them apart, and always
 # sends them the yes way.
@@ -49,7 +49,7 @@ def fit_trees(
     """
     filled = F.expr(f"transform({INPUTS}, input -> coalesce(input, {MISSING}D))")
     placed = examples.select(KEY, LABEL, INPUTS).repartition(tasks, KEY).sortWithinPartitions(KEY)
-    vectors = pin(placed.select(array_to_vector(filled).alias("features"), LABEL, weight.alias("weight")))
+    vectors = checkpoint(placed.select(array_to_vector(filled).alias("features"), LABEL, weight.alias("weight")))
     classifier = GBTClassifier(
         labelCol=LABEL,
         weightCol="weight",

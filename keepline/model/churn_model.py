@@ -1,6 +1,6 @@
 """A model with everything that serving needs: trees, category codes, scaling and feature order."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +50,10 @@ class ChurnModel:
     def features(self) -> tuple[str, ...]:
         return self.encoder.features
 
+    def limited_to(self, options: Mapping[str, Collection[str]]) -> "ChurnModel":
+        """The same model for rows whose categories are among a few ``options``. It takes others as unknown."""
+        return ChurnModel(self.encoder.limited_to(options), self.ensemble)
+
     def score(self, rows: DataFrame, key: str = KEY) -> DataFrame:
         """Add ``inputs``, ``margin``, ``churn_probability``, ``risk_segment`` and ``prediction``."""
         return self.score_inputs(self.encoder.assemble(rows, INPUTS, key))

@@ -35,11 +35,10 @@ def summarise_effects(explained: DataFrame, features: Sequence[str], count: int
 
     ``direction`` is 1 if a higher input goes with a higher risk, -1 if with a lower one, else 0.
     """
-    effects = explained.selectExpr(INPUTS, f"posexplode_outer({CONTRIBUTIONS}) AS (slot, effect)")
     known = "FILTER (WHERE input IS NOT NULL)"
     both_vary = f"min(input) < max(input) AND min(effect) {known} < max(effect) {known}"
     per_feature = (
-        effects.selectExpr("slot", "effect", f"{INPUTS}[slot] AS input")
+        _effects(explained)
         .groupBy("slot")
         .agg(
             F.expr("avg(abs(effect)) AS mean_abs_effect"),
@@ -51,6 +50,26 @@ def summarise_effects(explained: DataFrame, features: Sequence[str], count: int
     return ranked.select("feature", "effect_rank", "mean_abs_effect", "direction")
 
 
+def effects_by_input(explained: DataFrame, features: Sequence[str], step: float = 0.25) -> DataFrame:
+    """The mean and range of each feature's Shapley value, for inputs from ``input_from`` to one ``step`` more.
+
+    The default step keeps codes and whole numbers apart, and cuts a standardised measure into
+    quarter deviations. Missing inputs have a row of their own.
+    """
+    return (
+        _effects(explained)
+        .groupBy("slot", F.expr(f"floor(input / {step}D) * {step}D AS input_from"))
+        .agg(
+            F.expr("count(*) AS customers"),
+            F.expr("avg(effect) AS mean_effect"),
+            F.expr("min(effect) AS min_effect"),
+            F.expr("max(effect) AS max_effect"),
+        )
+        .select(F.get(F.lit(list(features)), "slot").alias("feature"), "*")
+        .drop("slot")
+    )
+
+
 def highest_margin(scored: DataFrame, tie_break: str = KEY) -> DataFrame:
     """The riskiest customer's key and inputs. Pinning the one row keeps Spark from sorting all the others."""
     return pin(scored.orderBy(F.desc("margin"), tie_break).limit(1).select(KEY, INPUTS))
@@ -83,6 +102,12 @@ def strongest_pushes(explained: DataFrame, features: Sequence[str], count: int =
     )
 
 
+def _effects(explained: DataFrame) -> DataFrame:
+    """``slot``, ``effect`` and ``input`` for every customer and feature."""
+    effects = explained.selectExpr(INPUTS, f"posexplode_outer({CONTRIBUTIONS}) AS (slot, effect)")
+    return effects.selectExpr("slot", "effect", f"{INPUTS}[slot] AS input")
+
+
 def _rank_contributions(explained: DataFrame, features: Sequence[str], size: Callable[[Column], Column]) -> DataFrame:
     """Add ``ranked``: a customer's contributions by falling ``size`` and then by name. This needs no shuffle."""
 

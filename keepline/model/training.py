@@ -11,12 +11,11 @@ from keepline.errors import InvalidInputError, require_columns
 from keepline.model import trees
 from keepline.model.boosting import TrainingSettings, fit_trees, tasks_for
 from keepline.model.churn_model import INPUTS, with_inputs
-from keepline.operators.evaluation import area_under_curve, known_outcomes
+from keepline.operators.evaluation import area_under_curve, model_outcomes
 from keepline.operators.rows import listed
 from keepline.operators.sampling import ClassSizes, Strata, class_weight
-from keepline.schema import FEATURES, KEY, LABEL, SCORE
+from keepline.schema import FEATURES, KEY, LABEL, PROBABILITY
 from keepline.session import run_together
-from keepline.sources.scratch import pin_as_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -26,7 +25,7 @@ CACHED_ROWS_PER_CORE = 2_000_000
 
 
 class Experiment:
-    """The labelled rows of a feature table, split and dealt into folds once for all the fits on them.
+    """The labelled rows of a stored feature table, split and dealt into folds once for all the fits on them.
 
     ``examples`` holds the table's columns with ``split``, ``fold`` and the array of ``inputs``.
     """
@@ -42,8 +41,7 @@ class Experiment:
         if not any(self.strata.train_sizes.values()):
             raise InvalidInputError("The feature table has no labelled rows to train on. Check the features stage.")
         logger.info("Split %s", self.strata.describe())
-        stored = pin_as_parquet(self.strata.rows.select(*table.columns, "split", "fold"))
-        self.examples = with_inputs(stored, features)
+        self.examples = with_inputs(self.strata.rows.select(*table.columns, "split", "fold"), features)
 
     def fit(self, fits_at_once: int = 1) -> DataFrame:
         """The node table of a model fitted on the train side."""
@@ -66,8 +64,8 @@ class Experiment:
         staged = self.examples.select("split", LABEL, class_weight(self.strata.train_sizes).alias("weight"), margins)
         loss = f"sum(weight * log1p(exp(IF({LABEL} = 1, -margin, margin)))) / sum(weight) AS train_loss"
         losses = staged.where("split = 'train'").groupBy("stage").agg(F.expr(loss))
-        tested = staged.where("split = 'test'").withColumn(SCORE, trees.probability("margin"))
-        areas = area_under_curve(known_outcomes(tested, outcome=LABEL), ["stage"])
+        tested = staged.where("split = 'test'").withColumn(PROBABILITY, trees.probability("margin"))
+        areas = area_under_curve(model_outcomes(tested), ["stage"])
         return losses.join(F.broadcast(areas), "stage", "left").select(
             F.get(F.lit(stages), "stage").alias("trees"),
             F.expr(f"{sum(self.strata.train_sizes.values())}L AS train_rows"),
@@ -96,8 +94,8 @@ class Experiment:
         held_out = []
         for fold, nodes in enumerate(fold_nodes, start=1):
             margin = trees.margin(trees.read_ensemble(nodes, self.features), INPUTS)
-            held_out.append(self.examples.where(f"fold = {fold}").withColumn(SCORE, trees.probability(margin)))
-        areas = area_under_curve(known_outcomes(reduce(DataFrame.union, held_out), outcome=LABEL), ["fold"])
+            held_out.append(self.examples.where(f"fold = {fold}").withColumn(PROBABILITY, trees.probability(margin)))
+        areas = area_under_curve(model_outcomes(reduce(DataFrame.union, held_out)), ["fold"])
         folds = listed(self.spark, "fold", range(1, self.settings.folds + 1))
         return folds.join(F.broadcast(areas), "fold", "left").selectExpr(
             "fold",

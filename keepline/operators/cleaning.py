@@ -6,7 +6,7 @@ get medians, and extreme fees are capped. No customer is dropped.
 Fitting the medians and bounds takes one pass over four columns. Applying them is a projection.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,19 +15,25 @@ from pyspark.sql import functions as F
 from keepline.errors import require_columns
 from keepline.functions.quota import export_quota
 from keepline.functions.values import clip, fences, finite, percentage
+from keepline.operators.duplicates import drop_repeats
 from keepline.operators.frequencies import Frequencies
 from keepline.operators.lookup import MAX_INLINE_ENTRIES, InlineLookup, Lookup, TableLookup
-from keepline.operators.rows import first_per_key, long_form
-from keepline.schema import CLEAN_COLUMNS, FEE, KEY, PLAN, QUOTA, RAW_TYPES, SATISFACTION, UNLIMITED, USAGE
+from keepline.operators.rows import long_form
+from keepline.schema import CLEAN_COLUMNS, FEE, KEY, PLAN, QUOTA, RAW_TYPES, SATISFACTION, SEQUENCE, UNLIMITED, USAGE
 from keepline.sources.scratch import pin
 
 FITTED_COLUMNS = (SATISFACTION, USAGE, FEE)
 
-# Up to this many columns, keeping the deduplicated rows costs less than deduplicating once more.
-MAX_PINNED_COLUMNS = 12
-
 _ALSO_NEEDS = {SATISFACTION: PLAN, UNLIMITED: QUOTA}
 
+# What cleaning can do to a value: the column concerned, and how to tell that it happened.
+_CHANGES = {
+    "quota_unreadable": (QUOTA, f"raw_quota IS NOT NULL AND {QUOTA} IS NULL"),
+    "csat_imputed": (SATISFACTION, f"raw_satisfaction IS NULL AND {SATISFACTION} IS NOT NULL"),
+    "usage_imputed": (USAGE, f"raw_usage IS NULL AND {USAGE} IS NOT NULL"),
+    "fees_capped": (FEE, f"raw_fee != {FEE}"),
+}
+
 
 @dataclass(frozen=True)
 class CleaningStatistics:
@@ -40,37 +46,27 @@ class CleaningStatistics:
     upper_fee: float | None = None
 
 
-def first_records(raw: DataFrame) -> DataFrame:
-    """The first raw record of every customer."""
+def first_records(raw: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
+    """The first raw record of every customer, or the key and some ``columns`` of it."""
     require_columns(raw, RAW_TYPES, "the raw table")
-    return first_per_key(raw)
+    return drop_repeats(raw, columns)
 
 
 def clean_customers(raw: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
-    """The clean table, or some of its columns. Only the statistics that these need are fitted.
-
-    A few columns are deduplicated once and checkpointed. For a wide table, fitting deduplicates its
-    own four columns instead, so that no full copy is written.
-    """
-    needed = {KEY, *columns, *(_ALSO_NEEDS.get(name) for name in columns)}
-    customers = first_records(raw).drop(*(set(raw.columns) - needed))
-    if len(customers.columns) <= MAX_PINNED_COLUMNS:
-        customers = pin(customers)
+    """The clean table, or some of its columns. Only the statistics that these need are fitted."""
+    customers = first_records(raw, {*columns, *(_ALSO_NEEDS[name] for name in columns if name in _ALSO_NEEDS)})
     return apply_cleaning(customers, fit_cleaning(customers)).select(*columns)
 
 
 def fit_cleaning(customers: DataFrame) -> CleaningStatistics:
     """Find the exact medians and fee bounds of deduplicated customers, for the columns that they have."""
-    wanted = {name: finite(name) for name in FITTED_COLUMNS if name in customers.columns}
+    wanted = [name for name in FITTED_COLUMNS if name in customers.columns]
     if not wanted:
         return CleaningStatistics()
-    plan = f"IF(column_name = '{SATISFACTION}', {PLAN}, NULL)" if SATISFACTION in wanted else "string(NULL)"
-    values = long_form(customers, wanted, keep=[PLAN] if SATISFACTION in wanted else [])
-    frequencies = Frequencies.count(values.withColumn(PLAN, F.expr(plan)), ["column_name", PLAN])
-    summary = frequencies.summary().where("n > 0").withColumns(fences(floor_at_zero=True))
+    summary = _summarise(customers, wanted).where("n > 0")
 
-    # Series without a plan sort first, so these rows hold them all, and all plans if there are few.
-    head = summary.orderBy(PLAN).take(len(wanted) + MAX_INLINE_ENTRIES + 1)
+    # The rows of whole columns sort first, so these hold them all, and all plans if there are few.
+    head = summary.withColumns(fences(floor_at_zero=True)).orderBy(PLAN).take(len(wanted) + MAX_INLINE_ENTRIES + 1)
     overall = {row.column_name: row for row in head if row[PLAN] is None}
     medians = {row[PLAN]: row.q2 for row in head if row[PLAN] is not None}
     if len(medians) <= MAX_INLINE_ENTRIES:
@@ -79,19 +75,32 @@ def fit_cleaning(customers: DataFrame) -> CleaningStatistics:
         by_plan = TableLookup(pin(summary.where(f"{PLAN} IS NOT NULL").select(PLAN, "q2")))
     return CleaningStatistics(
         plan_satisfaction=by_plan,
-        satisfaction=_median_after_filling(frequencies, by_plan) if SATISFACTION in wanted else None,
+        satisfaction=overall[SATISFACTION].q2 if SATISFACTION in overall else None,
         usage=overall[USAGE].q2 if USAGE in overall else None,
         lower_fee=overall[FEE].lower_bound if FEE in overall else None,
         upper_fee=overall[FEE].upper_bound if FEE in overall else None,
     )
 
 
-def _median_after_filling(frequencies: Frequencies, by_plan: Lookup) -> float | None:
-    """The median satisfaction once each plan's gaps hold its median, from the counts alone."""
-    counts = frequencies.table.where(f"column_name = '{SATISFACTION}'")
-    counts, plan_median = by_plan.find(counts, PLAN, spread_by=["value"])
-    filled = counts.select(F.coalesce("value", plan_median).alias("value"), "occurrences")
-    return frequencies.regroup(filled, series=[]).summary().select("q2").first().q2
+def _summarise(customers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The quartiles of each whole column, with a null plan, and those of satisfaction within each plan.
+
+    Satisfaction as a whole is taken after each plan's gaps have got its median. That needs no second
+    pass over the customers: the gaps are added to the counts as so many more of that value.
+    """
+    has_plans = SATISFACTION in columns
+    values = long_form(customers, {name: finite(name) for name in columns}, keep=[PLAN] if has_plans else [])
+    plan = F.expr(f"IF(column_name = '{SATISFACTION}', {PLAN}, NULL)" if has_plans else "string(NULL)")
+    frequencies = Frequencies.count(values.withColumn(PLAN, plan), ["column_name", PLAN])
+    summary = frequencies.summary(F.expr("sum(IF(value IS NULL, occurrences, 0)) AS gaps"))
+    if not has_plans:
+        return summary
+    known = frequencies.table.where(f"column_name = '{SATISFACTION}' AND value IS NOT NULL").drop(PLAN)
+    with_gaps = summary.where(f"{PLAN} IS NOT NULL AND gaps > 0")
+    filled = known.unionByName(with_gaps.selectExpr("column_name", "q2 AS value", "gaps AS occurrences"))
+    after_filling = frequencies.regroup(filled, series=["column_name"]).summary()
+    without_planless = summary.where(f"column_name != '{SATISFACTION}' OR {PLAN} IS NOT NULL")
+    return without_planless.unionByName(after_filling, allowMissingColumns=True)
 
 
 def apply_cleaning(customers: DataFrame, statistics: CleaningStatistics) -> DataFrame:
@@ -111,35 +120,23 @@ def apply_cleaning(customers: DataFrame, statistics: CleaningStatistics) -> Data
 
 
 def clean_with_audit(raw: DataFrame) -> tuple[DataFrame, list[Column]]:
-    """The clean rows with extra columns that count their changes, and the aggregates that make these an audit."""
-    customers = first_records(raw)
-    statistics = fit_cleaning(customers)
-    before = {
-        "raw_quota": F.col(QUOTA),
-        "raw_satisfaction": finite(SATISFACTION),
-        "raw_usage": finite(USAGE),
-        "raw_fee": finite(FEE),
-    }
-    changes = {
-        "quota_unreadable": f"raw_quota IS NOT NULL AND {QUOTA} IS NULL",
-        "csat_imputed": f"raw_satisfaction IS NULL AND {SATISFACTION} IS NOT NULL",
-        "usage_imputed": f"raw_usage IS NULL AND {USAGE} IS NOT NULL",
-        "nulls_left": " + ".join(f"int({name} IS NULL)" for name in CLEAN_COLUMNS),
-        "fees_capped": f"raw_fee != {FEE}",
-    }
-    cleaned = apply_cleaning(customers.withColumns(before), statistics)
-    counted = cleaned.selectExpr(*CLEAN_COLUMNS, *[f"int({change}) AS {name}" for name, change in changes.items()])
-    *filling, capping = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in changes)
+    """The clean rows with some raw values beside them, and the aggregates that make these an audit."""
+    rows, statistics = _clean_beside_raw(raw)
     rows_before = raw.count()
-    return counted, [
+    null_cells = " + ".join(f"int({name} IS NULL)" for name in CLEAN_COLUMNS)
+    changed = {name: F.expr(f"count_if({happened}) AS {name}") for name, (_, happened) in _CHANGES.items()}
+    return rows.withColumn("null_cells", F.expr(null_cells)), [
         F.expr(f"{rows_before}L AS rows_before"),
         F.expr("count(*) AS rows_after"),
         F.expr(f"{rows_before}L - count(*) AS duplicates_removed"),
         percentage(f"sum({UNLIMITED})", "count(*)").alias("unlimited_pct"),
-        *filling,
+        changed["quota_unreadable"],
+        changed["csat_imputed"],
+        changed["usage_imputed"],
+        F.expr("coalesce(sum(null_cells), 0) AS nulls_left"),
         F.lit(statistics.lower_fee).cast("double").alias("lower_bound"),
         F.lit(statistics.upper_fee).cast("double").alias("upper_bound"),
-        capping,
+        changed["fees_capped"],
     ]
 
 
@@ -147,3 +144,32 @@ def audit_cleaning(raw: DataFrame) -> DataFrame:
     """One row on what cleaning ``raw`` removes, fills and caps, and what it leaves missing."""
     rows, audit = clean_with_audit(raw)
     return rows.agg(*audit)
+
+
+def list_changes(raw: DataFrame) -> DataFrame:
+    """A row for each value that the audit counts as unreadable, imputed or capped, with what it became."""
+    rows, _ = _clean_beside_raw(raw)
+    entries = ", ".join(f"'{name}', {happened}, double({column})" for name, (column, happened) in _CHANGES.items())
+    return (
+        rows.selectExpr("*", f"stack({len(_CHANGES)}, {entries}) AS (change, happened, clean_value)")
+        .where("happened")
+        .selectExpr(
+            KEY,
+            "change",
+            "IF(change = 'quota_unreadable', raw_quota, NULL) AS raw_quota",
+            "IF(change = 'fees_capped', raw_fee, NULL) AS raw_fee",
+            "clean_value",
+        )
+    )
+
+
+def _clean_beside_raw(raw: DataFrame) -> tuple[DataFrame, CleaningStatistics]:
+    customers = first_records(raw)
+    statistics = fit_cleaning(customers)
+    before = {
+        "raw_quota": F.col(QUOTA),
+        "raw_satisfaction": finite(SATISFACTION),
+        "raw_usage": finite(USAGE),
+        "raw_fee": finite(FEE),
+    }
+    return apply_cleaning(customers.withColumns(before), statistics), statistics

@@ -25,6 +25,7 @@ _BIN_COUNT = """
         length(bin(n - 1)) + 1,
         ceil(least(2 * sqrt(n), try_divide((max_value - min_value) * cbrt(n), 2 * (q3 - q1)))))))
 """
+_IS_OUTLIER = "value < lower_bound OR value > upper_bound"
 
 
 def histograms(rows: DataFrame, columns: Sequence[str], bins: int | None = None) -> DataFrame:
@@ -128,15 +129,26 @@ def _sum_kernels(frequencies: ColumnFrequencies, curves: DataFrame, points: int)
 def boxes_by_class(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers and the number of outliers of each column, for stayers and churners."""
     frequencies = ColumnFrequencies.of(rows, columns, by_class=True)
-    boxes = frequencies.summary().where("n > 0").select("column_name", LABEL, "n", "q1", "q2", "q3")
     return frequencies.extend(
-        boxes.withColumns(fences()),
+        _fenced_boxes(frequencies),
         F.expr("least(min(IF(value >= lower_bound, value, NULL)), q1) AS whisker_low"),
         F.expr("greatest(max(IF(value <= upper_bound, value, NULL)), q3) AS whisker_high"),
-        F.expr("sum(IF(value < lower_bound OR value > upper_bound, occurrences, 0)) AS outliers"),
+        F.expr(f"sum(IF({_IS_OUTLIER}, occurrences, 0)) AS outliers"),
     ).drop("lower_bound", "upper_bound")
 
 
+def outliers_by_class(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each value beyond the whiskers of ``boxes_by_class``, with the number of customers who have it."""
+    frequencies = ColumnFrequencies.of(rows, columns, by_class=True)
+    outliers = frequencies.beside(_fenced_boxes(frequencies)).where(_IS_OUTLIER)
+    return outliers.selectExpr("column_name", LABEL, "value", "occurrences AS customers")
+
+
+def _fenced_boxes(frequencies: ColumnFrequencies) -> DataFrame:
+    boxes = frequencies.summary().where("n > 0").select("column_name", LABEL, "n", "q1", "q2", "q3")
+    return boxes.withColumns(fences())
+
+
 def statistics_by_class(rows: DataFrame, column: str) -> DataFrame:
     """Count, mean, median and sample deviation of a column for stayers and churners, to two decimals."""
     frequencies = ColumnFrequencies.of(rows, [column], by_class=True)

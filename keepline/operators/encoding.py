@@ -1,7 +1,7 @@
 """Fitting and applying the category codes and the scaling that turn features into model inputs."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,6 +76,11 @@ class Encoder:
         scaling = {row.feature: (row.center, row.spread) for row in rows if not row.classes}
         return cls(tuple(row.feature for row in rows), codes, scaling)
 
+    def limited_to(self, options: Mapping[str, Collection[str]]) -> "Encoder":
+        """An encoder that knows, of the features named in ``options``, only those few values."""
+        limited = {name: self.codes[name].limited_to(options[name]) for name in self.codes if name in options}
+        return replace(self, codes={**self.codes, **limited})
+
     def transform(self, rows: DataFrame, key: str = KEY) -> DataFrame:
         """Encode and scale the features in place. An unknown or null category gets code 0."""
         joined, inputs = self._inputs(rows, key)

@@ -13,7 +13,7 @@ from keepline.functions.tiers import DECISION_THRESHOLD, is_probability
 from keepline.functions.values import share_or_zero, utc_date
 from keepline.operators.ordering import OrderedRows
 from keepline.operators.rows import aggregate_to_rows, as_text, long_form
-from keepline.schema import OUTCOME, SCORE
+from keepline.schema import LABEL, OUTCOME, PROBABILITY, SCORE
 
 # Evaluation predicts churn above the threshold, and scoring from the threshold on.
 CUT_RULES = {"above": f"{SCORE} > {DECISION_THRESHOLD}D", "at_least": f"{SCORE} >= {DECISION_THRESHOLD}D"}
@@ -25,9 +25,14 @@ _CLASS_TOTALS = {"all_churners": "churners", "all_stayers": "stayers"}
 
 def known_outcomes(scored: DataFrame, score: str = SCORE, outcome: str = OUTCOME) -> DataFrame:
     """Keep the rows whose score is a probability and whose outcome is known, as outcomes."""
-    usable = scored.where(is_probability(score) & F.col(outcome).isin(0, 1))
+    return model_outcomes(scored.where(is_probability(score)), score, outcome)
+
+
+def model_outcomes(scored: DataFrame, score: str = PROBABILITY, outcome: str = LABEL) -> DataFrame:
+    """Like ``known_outcomes``, for a model's probabilities. Testing those would compute them twice."""
     left = F.col(outcome).cast("bigint")
-    return usable.withColumns({SCORE: F.col(score), "churners": left, "stayers": 1 - left})
+    known = scored.where(F.col(outcome).isin(0, 1))
+    return known.withColumns({SCORE: F.col(score), "churners": left, "stayers": 1 - left})
 
 
 def tally(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:

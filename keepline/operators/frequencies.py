@@ -43,7 +43,7 @@ class Frequencies:
         return cls(table, tuple(series), size)
 
     def regroup(self, counts: DataFrame, series: Sequence[str]) -> Self:
-        """The frequencies of other series or values, from ``counts`` that are derived row by row from this table.
+        """The frequencies of other series or values, from ``counts`` that have no more rows than this table.
 
         Every column of ``counts`` other than ``series`` and ``value`` is added up.
         """
@@ -56,16 +56,17 @@ class Frequencies:
         """Per series: ``n``, ``min_value``, ``max_value`` and ``mean_value``."""
         return self._summarise(self._gathered_if_small(self.table))
 
-    def summary(self) -> DataFrame:
-        """The ``extent``, and the linearly interpolated quartiles ``q1``, ``q2`` and ``q3``."""
+    def summary(self, *more: Column) -> DataFrame:
+        """The ``extent``, ``more`` aggregates, and the linearly interpolated quartiles ``q1``, ``q2`` and ``q3``."""
         if self.size > MAX_BUFFERED_VALUES:
-            return pin(self._summary_by_position())
+            return pin(self._summary_by_position(more))
         shares = ", ".join(f"{share}D" for share in QUARTILES.values())
         quartiles = F.expr(f"percentile(value, array({shares}), occurrences) AS quartiles")
         named = {name: F.expr(f"quartiles[{place}]") for place, name in enumerate(QUARTILES)}
-        return self._summarise(self._gathered_if_small(self.table), quartiles).withColumns(named).drop("quartiles")
+        summary = self._summarise(self._gathered_if_small(self.table), *more, quartiles)
+        return summary.withColumns(named).drop("quartiles")
 
-    def _summary_by_position(self) -> DataFrame:
+    def _summary_by_position(self, more: Sequence[Column]) -> DataFrame:
         """Give each value its range of positions in the sorted series, and pick those at the quartiles."""
         ordered = OrderedRows(self.table, order_by=["value"], partition_by=self.series)
         placed = ordered.accumulate({"reached": _PRESENT}, totals={"total": _PRESENT})
@@ -77,7 +78,7 @@ class Frequencies:
             weight = f"max({position} - floor({position}))"
             between = f"(1 - {weight}) * {below} + {weight} * {above}"
             quartiles.append(F.expr(f"IF({below} = {above}, {below}, {between}) AS {name}"))
-        return self._summarise(placed, *quartiles)
+        return self._summarise(placed, *more, *quartiles)
 
     def _gathered_if_small(self, counts: DataFrame) -> DataFrame:
         """A table known to be small is read by one task, which saves the shuffle of a grouping."""

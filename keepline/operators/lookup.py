@@ -1,6 +1,6 @@
 """Looking up keys in a table of unknown size, when one key may fill most of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,20 +9,25 @@ from pyspark.sql import functions as F
 from keepline.functions.values import translate
 
 MAX_INLINE_ENTRIES = 64
-MAX_BROADCAST_BYTES = 32 * 2**20
-BYTES_PER_ENTRY = 64
+MAX_BROADCAST_BYTES = 64 * 2**20
+# SQL for the room that a row takes in a broadcast table: its text, and the table's own overhead.
+ENTRY_BYTES = "octet_length(string(struct(*))) + 64"
 # Salts reach their tasks by hash, so there must be several per task to fill the tasks evenly.
 SALTS_PER_TASK = 16
 
 
+def can_broadcast(size: int) -> bool:
+    """Whether a table whose ``ENTRY_BYTES`` add up to ``size`` may be sent to every executor."""
+    return size <= MAX_BROADCAST_BYTES
+
+
 def join_lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: Sequence[str], how: str = "left") -> DataFrame:
     """An inner or left join of ``rows`` to a stored ``table``.
 
     The table is measured, and broadcast if it is small. Otherwise the rows of a key are spread
     over all tasks by the columns ``spread_by``, and its entries are copied only to where they went.
     """
-    size = table.selectExpr(f"sum(octet_length(string(struct(*))) + {BYTES_PER_ENTRY})").first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
+    if can_broadcast(table.selectExpr(f"sum({ENTRY_BYTES})").first()[0] or 0):
         return rows.join(F.broadcast(table), on, how)
     if rows.isStreaming:
         # A stream cannot list its keys beforehand. The size of a micro-batch bounds its skew.
@@ -43,6 +48,10 @@ class InlineLookup:
         """Return ``rows``, and an expression for the value of ``column``'s entry, null without one."""
         return rows, translate(column, self.entries)
 
+    def limited_to(self, keys: Collection[str]) -> "InlineLookup":
+        """The entries of a few keys."""
+        return InlineLookup({key: value for key, value in self.entries.items() if key in keys})
+
 
 @dataclass(frozen=True)
 class TableLookup:
@@ -55,5 +64,9 @@ class TableLookup:
         found = f"_found_{column}"
         return join_lookup(rows, self.table.toDF(column, found), column, spread_by), F.col(found)
 
+    def limited_to(self, keys: Collection[str]) -> InlineLookup:
+        """The entries of a few keys."""
+        return InlineLookup(dict(self.table.where(self.table[0].isin(*keys)).collect()))
+
 
 Lookup = InlineLookup | TableLookup

@@ -24,7 +24,7 @@ SAMPLES_PER_SLICE = 64
 class OrderedRows:
     """``rows`` in ascending order of the SQL expressions ``order_by``, within each group.
 
-    The order must have no ties within a group. The rows are computed once and checkpointed. A
+    The order must have no ties within a group. The rows are computed once and stored. A
     sample decides only where the slices are cut; every result is exact.
     """
 
@@ -41,7 +41,7 @@ class OrderedRows:
 
     @property
     def rows(self) -> DataFrame:
-        """The checkpointed input."""
+        """The stored input."""
         return self._rows.select(self._columns)
 
     def numbered(self, name: str) -> DataFrame:

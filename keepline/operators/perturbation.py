@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepline.functions.values import seeded_hash, seeded_uniform
-from keepline.operators.ordering import OrderedRows
 from keepline.operators.rows import top_ranked
-from keepline.operators.sampling import SEED
+from keepline.operators.sampling import SEED, Lottery
 from keepline.schema import KEY, SEQUENCE
 
 
@@ -23,19 +22,13 @@ def draw_label(probability: Column, key: str = KEY, seed: int = SEED) -> Column:
 
 
 def blank_out(rows: DataFrame, shares: Mapping[str, float], key: str = SEQUENCE, seed: int = SEED) -> DataFrame:
-    """Set each column to null in exactly its share of the rows, rounded down, chosen independently.
-
-    Only the unique ``key`` is ranked, to find where the chosen rows end. The table is not shuffled.
-    """
-    blanked = {}
+    """Set each column to null in exactly its share of the rows, rounded down, chosen independently."""
     for column, share in shares.items():
-        draw = seeded_hash(key, seed, f"blank {column}")
-        shuffled = OrderedRows(rows.select(draw.alias("draw"), F.col(key).alias("key")), ["draw", "key"])
-        wanted = math.floor(Fraction(str(share)) * shuffled.count)
-        if last := shuffled.numbered("place").where(f"place = {wanted}").first():
-            chosen = (draw < last.draw) | ((draw == last.draw) & (F.col(key) <= last.key))
-            blanked[column] = F.when(~chosen, F.col(column))
-    return rows.withColumns(blanked)
+        lottery = Lottery(rows, key, seed, f"blank {column}")
+        blanks = math.floor(Fraction(str(share)) * lottery.sizes[0])
+        dealt = lottery.deal({0: [blanks, lottery.sizes[0] - blanks]}, "_part")
+        rows = dealt.withColumn(column, F.when(F.col("_part") > 0, F.col(column))).drop("_part")
+    return rows
 
 
 def repeat_rows(rows: DataFrame, copies: int, spare_last: int = 5, seed: int = SEED) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A first look at a table: its shape, gaps, spellings, repeats and extreme values."""
+"""A first look at a table: its shape, gaps, spellings and extreme values."""
 
 from collections.abc import Sequence
 
@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 
 from keepline.functions.values import fences, nan_as_null, percentage
 from keepline.operators.frequencies import ColumnFrequencies
-from keepline.operators.lookup import join_lookup
-from keepline.operators.ordering import OrderedRows
 from keepline.operators.rows import as_text, listed, long_form
-from keepline.schema import KEY, SEQUENCE
 from keepline.sources.scratch import pin
 
 
@@ -70,29 +67,6 @@ def list_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.join(F.broadcast(per_column), "column_name")
 
 
-def count_repeats(rows: DataFrame, key: str = KEY) -> DataFrame:
-    """One row on how many keys repeat and how many rows that adds."""
-    copies = rows.groupBy(key).agg(F.expr("count(*) AS copies"))
-    return copies.selectExpr(
-        "coalesce(sum(copies), 0) AS row_count",
-        "count(*) AS distinct_ids",
-        "coalesce(sum(copies - 1), 0) AS extra_rows",
-        "count_if(copies > 1) AS repeated_ids",
-    )
-
-
-def list_repeats(rows: DataFrame, shown: Sequence[str], key: str = KEY, order_by: str = SEQUENCE) -> DataFrame:
-    """All rows of the keys that repeat.
-
-    ``id_rank`` numbers these keys by first appearance and ``copy_no`` numbers the rows of each.
-    """
-    seen = rows.groupBy(key).agg(F.expr("count(*) AS copies"), F.min(order_by).alias("first_seen"))
-    ranks = pin(OrderedRows(seen.where("copies > 1"), ["first_seen"]).numbered("id_rank").select(key, "id_rank"))
-    repeats = join_lookup(rows.select(order_by, key, *shown), ranks, key, spread_by=[order_by], how="inner")
-    numbered = OrderedRows(repeats, [order_by], partition_by=["id_rank"]).numbered("copy_no")
-    return numbered.select(order_by, key, "id_rank", "copy_no", *shown)
-
-
 def report_outliers(rows: DataFrame, column: str) -> DataFrame:
     """One row on the values outside the interquartile rule's bounds, the lower being at least zero."""
     frequencies = ColumnFrequencies.of(rows, [column])

@@ -4,19 +4,32 @@ Nothing here compares one request with another, except the functions that keep o
 key. Those can be applied again to their own results, which is how the streams merge batches.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepline.errors import require_columns
-from keepline.functions.features import derived_features
-from keepline.functions.forms import violations
+from keepline.functions.features import TENURE_BANDS, derived_features
+from keepline.functions.forms import CHOICES, violations
 from keepline.functions.quota import form_quota
 from keepline.functions.rules import LOW_SATISFACTION, MANY_COMPLAINTS, reason_names
 from keepline.functions.tiers import needs_escalation, next_action
 from keepline.functions.values import finite, utc_date
 from keepline.model.churn_model import ChurnModel
 from keepline.operators.rows import first_per_key
-from keepline.schema import COMPLAINTS, FEE, FORM_TYPES, KEY, PROBABILITY, REQUEST, SATISFACTION, SEGMENT, USAGE, ddl
+from keepline.schema import (
+    COMPLAINTS,
+    FEE,
+    FORM_TYPES,
+    KEY,
+    PROBABILITY,
+    REQUEST,
+    SATISFACTION,
+    SEGMENT,
+    TENURE_GROUP,
+    USAGE,
+    ddl,
+)
 
 SCORED, REJECTED = "scored", "rejected"
 LATE_AFTER = "INTERVAL 1 HOUR"
@@ -46,10 +59,24 @@ def drop_redeliveries(requests: DataFrame) -> DataFrame:
     """Each request once. Rows with the same id are copies, so any of them will do."""
     require_columns(requests, [REQUEST], "the requests")
     if requests.isStreaming:
-        return requests.dropDuplicates([REQUEST])
+        return thin_copies(requests).dropDuplicates([REQUEST])
     return first_per_key(requests, [REQUEST], order_by=[REQUEST])
 
 
+def thin_copies(requests: DataFrame) -> DataFrame:
+    """Drop the copies that lie in the same Arrow batch, without a shuffle. Every request keeps a row.
+
+    A stream's ``dropDuplicates`` shuffles every copy to the task that owns its id, so a request
+    that is redelivered without end would swamp that task.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(ids: pa.Array) -> pa.Array:
+        return pa.array(~ids.to_pandas(integer_object_nulls=True).duplicated())
+
+    return requests.where(is_first_in_batch(REQUEST))
+
+
 def check_forms(requests: DataFrame) -> DataFrame:
     """Add ``violations``, the fields that break the form's limits, and ``is_valid``."""
     require_columns(requests, FORM_TYPES, "the requests")
@@ -64,8 +91,13 @@ def form_features(requests: DataFrame) -> DataFrame:
 
 
 def answer_requests(requests: DataFrame, model: ChurnModel) -> DataFrame:
-    """Add a ``status``, and either the ``violations`` or the probability, tier, action and reasons."""
-    scored = model.score(form_features(check_forms(requests)), key=REQUEST)
+    """Add a ``status``, and either the ``violations`` or the probability, tier, action and reasons.
+
+    A valid form holds only the form's own options, so no join is needed however many categories
+    the model knows.
+    """
+    for_forms = model.limited_to({**CHOICES, TENURE_GROUP: TENURE_BANDS.labels})
+    scored = for_forms.score(form_features(check_forms(requests)), key=REQUEST)
     answer = {
         PROBABILITY: F.col(PROBABILITY),
         SEGMENT: F.col(SEGMENT),

@@ -1,29 +1,83 @@
 """Repeatable random choices of exact size: splits, folds and class weights.
 
-Rows are shuffled by a hash of their key, so the outcome depends on the seed and the keys alone and
-not on row order, partitioning or retries.
+Rows are put in order by a hash of their key, so the outcome depends on the seed and the keys alone
+and not on row order, partitioning or retries.
 """
 
 import math
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepline.functions.values import seeded_hash
-from keepline.operators.ordering import OrderedRows
+from keepline.functions.values import constant, seeded_hash
 from keepline.operators.rows import labelled
 from keepline.schema import KEY, LABEL
-from keepline.sources.scratch import pin
 
 SEED = 42
 TEST_SHARE = 0.2
 FOLDS = 5
 
+# The first twelve bits of the hash. Whatever the keys are, each bucket gets 1/4096 of them.
+_BUCKET = "shiftright(_ticket.draw, 52)"
+
 ClassSizes = Mapping[int, int]
 
 
+class Lottery:
+    """Deals the rows of each stratum into random parts of exact sizes, without shuffling the table.
+
+    A row's ticket is the hash of its unique key. Counting the tickets by bucket shows in which
+    buckets the parts begin, and only those are sorted. A row then finds its part by comparing its
+    ticket with the first ticket of each.
+
+    ``stratum`` is a SQL expression with a few integer values. Rows where it is null take no part.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, seed: int, purpose: str, stratum: str = "0"):
+        ticket = F.struct(seeded_hash(key, seed, purpose).alias("draw"), F.col(key).alias("key"))
+        self._rows = rows.withColumns({"_stratum": F.expr(stratum), "_ticket": ticket})
+        entered = self._rows.where("_stratum IS NOT NULL")
+        self._tickets = entered.selectExpr("_stratum AS stratum", f"{_BUCKET} AS bucket", "_ticket AS ticket")
+        self._buckets = sorted(self._tickets.groupBy("stratum", "bucket").count().collect())
+        self.sizes: Counter[int] = Counter()
+        for number, _, size in self._buckets:
+            self.sizes[number] += size
+
+    def deal(self, part_sizes: Mapping[int, Sequence[int]], name: str) -> DataFrame:
+        """Add each row's part, from 0. The sizes given for a stratum must add up to its size."""
+        starts = {stratum: list(accumulate(sizes, initial=1))[:-1] for stratum, sizes in part_sizes.items()}
+        ticket_type = self._tickets.schema["ticket"].dataType.simpleString()
+        first_tickets = constant(self._tickets_at(starts), f"map<string, array<{ticket_type}>>")
+        parts = max(map(len, part_sizes.values()))
+        cases = " ".join(f"WHEN _ticket >= get(_firsts, {part}) THEN {part}" for part in reversed(range(parts)))
+        return (
+            self._rows.withColumn("_firsts", F.try_element_at(first_tickets, F.expr("string(_stratum)")))
+            .withColumn(name, F.expr(f"CASE {cases} END"))
+            .drop("_stratum", "_ticket", "_firsts")
+        )
+
+    def _tickets_at(self, places: Mapping[int, Sequence[int]]) -> dict[int, list[dict]]:
+        """The tickets at each stratum's rising places, counted from 1, as far as the stratum reaches."""
+        wanted, passed = [], Counter()
+        for stratum, bucket, size in self._buckets:
+            in_bucket = (place - passed[stratum] for place in places[stratum])
+            wanted += [(stratum, bucket, place) for place in in_bucket if 0 < place <= size]
+            passed[stratum] += size
+        if not wanted:
+            return {}
+        found = (
+            self._tickets.where(f"bucket IN ({', '.join(str(bucket) for _, bucket, _ in wanted)})")
+            .selectExpr("*", "row_number() OVER (PARTITION BY stratum, bucket ORDER BY ticket) AS place")
+            .where(" OR ".join(f"bucket = {bucket} AND place = {place}" for _, bucket, place in wanted))
+        )
+        tickets = {(row.stratum, row.bucket, row.place): row.ticket.asDict() for row in found.collect()}
+        return {stratum: [tickets[spot] for spot in wanted if spot[0] == stratum] for stratum in places}
+
+
 def count_classes(rows: DataFrame) -> ClassSizes:
     """The number of rows with each label, 0 and 1."""
     return dict(enumerate(rows.selectExpr(f"count_if({LABEL} = 0)", f"count_if({LABEL} = 1)").first()))
@@ -49,31 +103,31 @@ def class_weight(sizes: ClassSizes) -> Column:
 
 def weigh_classes(customers: DataFrame) -> DataFrame:
     """The labelled customers with their ``weight``."""
-    rows = pin(labelled(customers))
-    return rows.withColumn("weight", class_weight(count_classes(rows)))
+    return labelled(customers).withColumn("weight", class_weight(count_classes(customers)))
 
 
 class Strata:
-    """The labelled customers, shuffled within each churn class and dealt to sides and folds.
+    """The labelled customers, dealt within each churn class to the two sides and to folds.
 
-    ``rows`` adds ``split``, ``fold``, ``class_rows`` and ``class_test_rows``. The first rows of a
-    class are its test rows and folds are dealt in turn, so the two choices are independent.
+    ``rows`` holds them with ``split``, ``fold``, ``class_rows`` and ``class_test_rows``. Every fold
+    gets an even share of each side, so the two choices are independent. ``everybody`` also holds
+    the other customers, whose ``split`` is ``unlabelled``.
     """
 
     def __init__(self, customers: DataFrame, test_share: float = TEST_SHARE, folds: int = FOLDS, seed: int = SEED):
-        drawn = labelled(customers).withColumn("draw", seeded_hash(KEY, seed, "strata"))
-        shuffled = OrderedRows(drawn, order_by=["draw", KEY], partition_by=[LABEL])
-        self.sizes = count_classes(shuffled.rows)
+        lottery = Lottery(customers, KEY, seed, "strata", stratum=f"IF({LABEL} IN (0, 1), int({LABEL}), NULL)")
+        self.sizes = {label: lottery.sizes[label] for label in (0, 1)}
         self.test_sizes = apportion_test_rows(self.sizes, test_share)
         self.train_sizes = {label: size - self.test_sizes[label] for label, size in self.sizes.items()}
-        test_rows = _by_class(self.test_sizes).cast("bigint")
+        parts = {label: _test_then_train_folds(self.sizes[label], self.test_sizes[label], folds) for label in (0, 1)}
         dealt = {
-            "split": F.when(F.col("place") <= test_rows, "test").otherwise("train"),
-            "fold": F.expr(f"int((place - 1) % {folds} + 1)"),
+            "split": F.expr(f"IF(_part IS NULL, 'unlabelled', IF(_part < {folds}, 'test', 'train'))"),
+            "fold": F.expr(f"_part % {folds} + 1"),
             "class_rows": _by_class(self.sizes).cast("bigint"),
-            "class_test_rows": test_rows,
+            "class_test_rows": _by_class(self.test_sizes).cast("bigint"),
         }
-        self.rows = shuffled.numbered("place").withColumns(dealt).drop("draw", "place")
+        self.everybody = lottery.deal(parts, "_part").withColumns(dealt).drop("_part")
+        self.rows = labelled(self.everybody)
 
     def describe(self) -> str:
         """The size and churn rate of each side, for a log."""
@@ -84,5 +138,11 @@ class Strata:
         return "; ".join(sides)
 
 
+def _test_then_train_folds(class_rows: int, test_rows: int, folds: int) -> list[int]:
+    """How many test rows, and then train rows, each fold gets when a class is dealt out in turn."""
+    tested = [len(range(fold, test_rows, folds)) for fold in range(folds)]
+    return tested + [len(range(fold, class_rows, folds)) - tested[fold] for fold in range(folds)]
+
+
 def _by_class(values: Mapping[int, float]) -> Column:
-    return F.when(F.col(LABEL) == 1, values[1]).otherwise(values[0])
+    return F.when(F.col(LABEL) == 1, values[1]).when(F.col(LABEL) == 0, values[0])

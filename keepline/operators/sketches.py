@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from keepline.functions.values import clip, fences, finite, nan_as_null
 from keepline.operators.rows import aggregate_to_rows
 from keepline.schema import SCORE
-from keepline.sources.scratch import pin
 
 # A quantile sketch misplaces a value by at most one row in this many.
 QUANTILE_ACCURACY = 5_000
@@ -59,7 +58,7 @@ def cap_by_estimated_quartiles(rows: DataFrame, column: str, capped_column: str)
 
     A sketch depends on the order of its input, so it is read once and its answer used as constants.
     """
-    rows = pin(rows.withColumn(column, finite(column)))
+    rows = rows.withColumn(column, finite(column))
     sketch = rows.agg(_quantiles(F.col(column), [0.25, 0.75]).alias("estimates"))
     quartiles = sketch.selectExpr("estimates[0] AS q1", "estimates[1] AS q3")
     found = quartiles.withColumns(fences(floor_at_zero=True)).first()

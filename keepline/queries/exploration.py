@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keepline.functions.features import ENGAGEMENT_WEIGHTS, engagement_score
 from keepline.operators import churn_rates, correlation, distributions, saved_filters
-from keepline.plans import reports
+from keepline.plans import explore
 from keepline.plans.clean import run_cleaning
 from keepline.queries import tables
 from keepline.schema import CLEAN_NUMBERS, COMPLAINTS, ENGAGEMENT, FEE, KEY, KEY_MEASURES, LABEL, SATISFACTION, TENURE
@@ -25,7 +25,7 @@ def class_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def tenure_stats_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, median and deviation of tenure among those who left and those who stayed."""
-    return reports.tenure_by_class(tables.customers(spark, folder))
+    return explore.tenure_by_class(tables.customers(spark, folder))
 
 
 def churn_by_tenure_band(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +71,7 @@ def engagement_histogram_by_class(spark: SparkSession, folder: str) -> DataFrame
 
 def density_curves(spark: SparkSession, folder: str) -> DataFrame:
     """Smooth density curves of the six key measures, and of engagement for each class."""
-    return reports.key_densities(tables.clean(spark, folder, [LABEL, *KEY_MEASURES]))
+    return explore.key_densities(tables.clean(spark, folder, [LABEL, *KEY_MEASURES]))
 
 
 def box_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,6 +79,11 @@ def box_stats(spark: SparkSession, folder: str) -> DataFrame:
     return distributions.boxes_by_class(tables.clean(spark, folder, [LABEL, *KEY_MEASURES]), KEY_MEASURES)
 
 
+def box_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """The points beyond the whiskers of the box plots, which tell entry errors from heavy users."""
+    return distributions.outliers_by_class(tables.clean(spark, folder, [LABEL, *KEY_MEASURES]), KEY_MEASURES)
+
+
 def filtered_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Under each saved filter, customers and churn by demographic and service columns."""
     return saved_filters.overview_by_filter(tables.customers(spark, folder), _filters(spark, folder))
@@ -107,7 +112,7 @@ def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
             f"{len(table.columns)} AS column_count",
             f"{customers}L AS customers",
         )
-        for name, table in reports.run_exploration(spark, f"{output}/clean", f"{output}/report").items()
+        for name, table in explore.run_exploration(spark, f"{output}/clean", f"{output}/report").items()
     ]
     return reduce(DataFrame.union, sizes)
 

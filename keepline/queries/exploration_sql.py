@@ -132,11 +132,14 @@ DENSITY_CURVES = f"""{_WITH_CLEAN}, measures AS (
 SELECT series, point_no, x, if(estimate < 1e-12, 0, estimate) AS density, h AS bandwidth FROM estimates
 """
 
-BOX_STATS = f"""{_WITH_CLEAN}, measures AS (
+_WITH_BOXES = f"""{_WITH_CLEAN}, measures AS (
     SELECT *, quantile_cont(v, 0.25) OVER box AS q1, quantile_cont(v, 0.75) OVER box AS q3
     FROM ({for_each(KEY_MEASURES, _VALUES_OF)}) WHERE churn IN (0, 1)
     WINDOW box AS (PARTITION BY column_name, churn)
 )
+"""
+
+BOX_STATS = f"""{_WITH_BOXES}
 SELECT column_name, churn, count(*) AS n, q1, median(v) AS q2, q3,
     least(q1, min(v) FILTER (v >= q1 - 1.5 * (q3 - q1))) AS whisker_low,
     greatest(q3, max(v) FILTER (v <= q3 + 1.5 * (q3 - q1))) AS whisker_high,
@@ -144,6 +147,11 @@ SELECT column_name, churn, count(*) AS n, q1, median(v) AS q2, q3,
 FROM measures GROUP BY column_name, churn, q1, q3
 """
 
+BOX_OUTLIERS = f"""{_WITH_BOXES}
+SELECT column_name, churn, v AS value, count(*) AS customers
+FROM measures WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1) GROUP BY ALL
+"""
+
 _MATCHES = """
 matches AS (
     SELECT filter_id, clean.* FROM clean JOIN overview_filters

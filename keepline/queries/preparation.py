@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.functions.csv_lines import OK
-from keepline.operators.cleaning import apply_cleaning, audit_cleaning, fit_cleaning
+from keepline.operators.cleaning import apply_cleaning, audit_cleaning, fit_cleaning, list_changes
 from keepline.operators.perturbation import blank_out, repeat_rows
 from keepline.operators.sketches import cap_by_estimated_quartiles
 from keepline.operators.validation import check_clean_table
 from keepline.plans.clean import run_cleaning
 from keepline.plans.ingest import customer_table, ingest_exports, merge_exports, store_customers
 from keepline.queries import tables
-from keepline.schema import FEE, KEY, RAW_TYPES, RECORD_TYPES, SEQUENCE, ddl
+from keepline.schema import FEE, RAW_TYPES, RECORD_TYPES, SEQUENCE, ddl
 from keepline.sources.csv_files import read_csv, write_csv
 from keepline.sources.scratch import fresh_folder
 from keepline.sources.synthetic import MISSING_SHARES, REPEATED_ROWS
@@ -51,6 +51,11 @@ def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit_cleaning(tables.raw(spark, folder))
 
 
+def cleaning_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every quota that cleaning cannot read and every value that it fills or caps, to correct at the source."""
+    return list_changes(tables.raw(spark, folder))
+
+
 def validate_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Check the clean table's completeness, key, quota, flag, fee cap and label before it is analysed."""
     customers = tables.customers(spark, folder)
@@ -60,7 +65,7 @@ def validate_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_fee_capping(spark: SparkSession, folder: str) -> DataFrame:
     """Cap each customer's fee by estimated quartiles, which stays cheap when nearly all fees differ."""
-    fees = tables.customers(spark, folder).select(KEY, F.col(FEE).alias("raw_fee"))
+    fees = tables.customers(spark, folder, [FEE]).withColumnRenamed(FEE, "raw_fee")
     return cap_by_estimated_quartiles(fees, "raw_fee", "capped_fee")
 
 

@@ -60,6 +60,20 @@ SELECT (SELECT count(*) FROM subscribers) AS rows_before,
 FROM ({CLEANING_STEPS})
 """
 
+CLEANING_CHANGES = f"""
+WITH steps AS ({CLEANING_STEPS})
+SELECT customer_id, 'quota_unreadable' AS change, kuota_gb AS raw_quota, NULL::DOUBLE AS raw_fee,
+    NULL::DOUBLE AS clean_value
+FROM steps WHERE kuota_gb IS NOT NULL AND clean_quota IS NULL
+UNION ALL
+SELECT customer_id, 'csat_imputed', NULL, NULL, clean_csat FROM steps WHERE csat IS NULL AND clean_csat IS NOT NULL
+UNION ALL
+SELECT customer_id, 'usage_imputed', NULL, NULL, clean_used FROM steps WHERE used IS NULL AND clean_used IS NOT NULL
+UNION ALL
+SELECT customer_id, 'fees_capped', NULL, fee, if(fee < lower_bound, lower_bound, upper_bound)
+FROM steps WHERE fee < lower_bound OR fee > upper_bound
+"""
+
 VALIDATE_CLEAN = f"""
 WITH clean AS ({CLEAN_SUBSCRIBERS}), checks (check_name, observed) AS (
     SELECT 'no_missing', ({NULL_CELLS})

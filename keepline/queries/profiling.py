@@ -2,24 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keepline.operators import profiling, sketches
+from keepline.operators import duplicates, profiling, sketches
+from keepline.plans import profile
 from keepline.queries import tables
-from keepline.schema import AGE, CATEGORIES, CITY, FEE, GENDER, KEY, LABEL, QUOTA, RAW_MEASURES, RECORD_TYPES, TENURE
+from keepline.schema import RAW_MEASURES, RECORD_TYPES
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The table's shape, with the type and number of filled values of every column."""
-    return profiling.profile_columns(tables.raw(spark, folder).select(*RECORD_TYPES))
+    return profile.column_shapes(tables.raw(spark, folder))
 
 
 def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every numeric column."""
-    return profiling.describe_numbers(tables.raw(spark, folder), [*RAW_MEASURES, LABEL])
+    return profile.numeric_summary(tables.raw(spark, folder))
 
 
 def describe_categorical(spark: SparkSession, folder: str) -> DataFrame:
     """Count, number of distinct values and commonest value of every text column."""
-    return profiling.describe_text(tables.raw(spark, folder), [KEY, QUOTA, *CATEGORIES])
+    return profile.text_summary(tables.raw(spark, folder))
 
 
 def missing_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,22 +30,22 @@ def missing_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows repeat an earlier customer id."""
-    return profiling.count_repeats(tables.raw(spark, folder))
+    return duplicates.count_repeats(tables.raw(spark, folder))
 
 
 def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of every repeated customer id side by side, to look over before deduplicating."""
-    return profiling.list_repeats(tables.raw(spark, folder), shown=[GENDER, AGE, CITY, TENURE])
+    return profile.repeated_customers(tables.raw(spark, folder))
 
 
 def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
     """Every spelling in the quota and category columns, which reveals mixed types and stray values."""
-    return profiling.list_values(tables.raw(spark, folder), [QUOTA, *CATEGORIES])
+    return profile.spellings(tables.raw(spark, folder))
 
 
 def outlier_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many monthly fees the interquartile rule finds extreme."""
-    return profiling.report_outliers(tables.raw(spark, folder), FEE).withColumnRenamed("max_value", "max_fee")
+    return profile.extreme_fees(tables.raw(spark, folder))
 
 
 def approx_quartiles(spark: SparkSession, folder: str) -> DataFrame:

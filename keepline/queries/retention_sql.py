@@ -2,8 +2,8 @@
 
 from keepline.queries.evaluation_sql import WITH_CURVE, WITH_USABLE, confusion_at
 from keepline.queries.preparation_sql import CLEAN_SUBSCRIBERS, FIRST_RECORDS
-from keepline.queries.profiling_sql import for_each, half_even
-from keepline.queries.scoring_sql import ACTION, TIER
+from keepline.queries.profiling_sql import for_each
+from keepline.queries.scoring_sql import ACTION, TIER, tier_summary
 
 TIERED_SCORES = f"""
 SELECT customer_id, actual_churn, CASE WHEN score BETWEEN 0 AND 1 THEN score END AS churn_probability,
@@ -45,16 +45,7 @@ SELECT programme, customer_id, churn_probability AS score,
 FROM members LEFT JOIN ({TIERED_SCORES}) USING (customer_id)
 """
 
-SEGMENT_SUMMARY = f"""{WITH_USABLE}, tiers AS (
-    SELECT risk_segment, count(*) AS customers,
-        {half_even("100 * sum(actual_churn)", "count(*)", 1)} AS actual_churn_pct,
-        round_even(avg(score), 3) AS avg_probability,
-        {half_even("100 * count(*)", "(SELECT count(*) FROM usable)", 1)} AS population_pct
-    FROM (SELECT *, score AS churn_probability, {TIER} AS risk_segment FROM usable) GROUP BY risk_segment
-)
-SELECT * FROM (VALUES ('High Risk', 1), ('Medium Risk', 2), ('Low Risk', 3)) names (risk_segment, tier_no)
-LEFT JOIN tiers USING (risk_segment)
-"""
+SEGMENT_SUMMARY = tier_summary(f"{WITH_USABLE} SELECT score AS churn_probability, actual_churn FROM usable")
 
 SEGMENT_MONOTONICITY = f"""
 SELECT rates[3] AS low_pct, rates[2] AS medium_pct, rates[1] AS high_pct,

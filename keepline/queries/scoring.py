@@ -7,9 +7,10 @@ from keepline.functions.rules import RULE_COLUMNS, reason_names, rule_points, ru
 from keepline.functions.tiers import HIGH, next_action
 from keepline.model import explanations
 from keepline.model.churn_model import ChurnModel
+from keepline.operators.evaluation import model_outcomes
 from keepline.operators.perturbation import draw_label
 from keepline.operators.requests import count_requests
-from keepline.operators.retention import brief_agents, list_reasons
+from keepline.operators.retention import brief_agents, list_reasons, summarise_tiers
 from keepline.plans.score import score_base, score_forms
 from keepline.queries import tables
 from keepline.schema import CLEAN_COLUMNS, KEY, PROBABILITY, PROFILE, SCORE, SEGMENT, SEQUENCE
@@ -38,6 +39,12 @@ def score_customer_base(spark: SparkSession, folder: str) -> DataFrame:
     return score_base(clean, model, fresh_folder(spark, "scores"))
 
 
+def base_segment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and actual churn of the stored model's risk tiers over all labelled customers, to plan capacity."""
+    model, clean = tables.model_and_clean(spark, folder)
+    return summarise_tiers(model_outcomes(model.score_customers(clean)))
+
+
 def score_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Give every valid form a probability, tier, action and reasons, and quarantine the others."""
     model = ChurnModel.load(spark, folder)
@@ -76,6 +83,12 @@ def shapley_summary(spark: SparkSession, folder: str) -> DataFrame:
     return explanations.summarise_effects(model.explain(model.score_customers(clean)), model.features)
 
 
+def shapley_by_input(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feature's effect at each level of its input, which shows where the risk begins to climb."""
+    model, clean = tables.model_and_clean(spark, folder)
+    return explanations.effects_by_input(model.explain(model.score_customers(clean)), model.features)
+
+
 def shapley_waterfall(spark: SparkSession, folder: str) -> DataFrame:
     """The riskiest customer's score, from the base value through the seven largest contributions."""
     model, clean = tables.model_and_clean(spark, folder, [*CLEAN_COLUMNS, SEQUENCE])

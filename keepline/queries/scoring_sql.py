@@ -2,6 +2,7 @@
 
 from keepline.queries.features_sql import CUSTOMER_FEATURES, MODEL_INPUTS, REQUEST_FEATURES
 from keepline.queries.preparation_sql import CLEAN_SUBSCRIBERS
+from keepline.queries.profiling_sql import half_even
 from keepline.schema import PROFILE
 
 TIER = """
@@ -49,6 +50,21 @@ def _scored(features: str, key: str) -> str:
     """
 
 
+def tier_summary(scored: str) -> str:
+    """The three tiers of rows with a ``churn_probability`` and a known ``actual_churn``."""
+    return f"""
+    WITH tiers AS (
+        SELECT risk_segment, count(*) AS customers,
+            {half_even("100 * sum(actual_churn)", "count(*)", 1)} AS actual_churn_pct,
+            round_even(avg(churn_probability), 3) AS avg_probability,
+            {half_even("100 * count(*)", "sum(count(*)) OVER ()", 1)} AS population_pct
+        FROM (SELECT *, {TIER} AS risk_segment FROM ({scored})) GROUP BY risk_segment
+    )
+    SELECT * FROM (VALUES ('High Risk', 1), ('Medium Risk', 2), ('Low Risk', 3)) names (risk_segment, tier_no)
+    LEFT JOIN tiers USING (risk_segment)
+    """
+
+
 SCORED_CUSTOMERS = _scored(CUSTOMER_FEATURES, "customer_id")
 
 SCORED_VALID_REQUESTS = _scored(f"SELECT * FROM ({REQUEST_FEATURES}) WHERE violations = ''", "request_id")
@@ -57,6 +73,10 @@ SCORE_CUSTOMER_BASE = f"""
 SELECT customer_id, margin, churn_probability, risk_segment, prediction FROM ({SCORED_CUSTOMERS})
 """
 
+BASE_SEGMENT_SUMMARY = tier_summary(
+    f"SELECT churn_probability, churn AS actual_churn FROM ({SCORED_CUSTOMERS}) WHERE churn IN (0, 1)"
+)
+
 SCORE_REQUESTS = f"""
 SELECT request_id, customer_id, churn_probability, risk_segment, prediction, next_action, escalate, reasons
 FROM ({SCORED_VALID_REQUESTS})

@@ -27,9 +27,9 @@ def raw(spark: SparkSession, folder: str) -> DataFrame:
     return read(spark, folder, "subscribers")
 
 
-def customers(spark: SparkSession, folder: str) -> DataFrame:
-    """The first raw record of every customer."""
-    return first_records(raw(spark, folder))
+def customers(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The first raw record of every customer, or the key and some ``columns`` of it."""
+    return first_records(raw(spark, folder), columns)
 
 
 def clean(spark: SparkSession, folder: str, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:

@@ -13,7 +13,7 @@ from keepline.operators.churn_rates import churn_by
 from keepline.operators.requests import check_forms, drop_redeliveries, form_features
 from keepline.operators.sampling import Strata, weigh_classes
 from keepline.plans.refresh import run_refresh
-from keepline.plans.reports import run_retention_study
+from keepline.plans.study import run_retention_study
 from keepline.plans.train import run_training
 from keepline.queries import tables
 from keepline.schema import KEY, LABEL, PROBABILITY, REQUEST, SEGMENT
@@ -97,4 +97,4 @@ def refresh_from_exports(spark: SparkSession, folder: str, settings: TrainingSet
 
 
 def _labels(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.customers(spark, folder).select(KEY, LABEL)
+    return tables.customers(spark, folder, [LABEL])

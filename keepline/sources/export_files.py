@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keepline.operators.ordering import OrderedRows
-from keepline.sources.scratch import pin_as_parquet
+from keepline.sources.scratch import pin
 from keepline.sources.storage import locate
 
 
@@ -25,13 +25,13 @@ def number_lines(positioned: DataFrame, first_id: int = 1) -> DataFrame:
     are added up, so the lines themselves need no sorting.
     """
     split = ["file_path", "file_block_start"]
-    lines = pin_as_parquet(positioned.withColumn("read_no", F.monotonically_increasing_id()))
+    lines = pin(positioned.withColumn("read_no", F.monotonically_increasing_id()))
     sizes = lines.groupBy(split).agg(F.expr("count(*) AS size"), F.expr("max(read_no) AS last_read_no"))
     in_file = Window.partitionBy("file_path").orderBy("file_block_start")
     ends = OrderedRows(sizes.withColumn("last_line_no", F.sum("size").over(in_file)), order_by=split)
     # The path is a URI, in which a plus sign is just that.
     file_name = F.expr("url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))")
-    splits = pin_as_parquet(ends.accumulate({"lines_so_far": "size"}).withColumn("file_name", file_name))
+    splits = pin(ends.accumulate({"lines_so_far": "size"}).withColumn("file_name", file_name))
     return lines.join(splits, split).selectExpr(
         f"{first_id - 1}L + lines_so_far - (last_read_no - read_no) AS line_id",
         "file_name",

@@ -16,6 +16,9 @@ from keepline.errors import MissingInputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A result of more input than this is pinned as Parquet rather than as a checkpoint.
+MAX_CHECKPOINT_BYTES = 16 * 2**20
+
 _choosing_folder = threading.Lock()
 
 
@@ -38,26 +41,41 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def pin(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and checkpoint them, for a result that is read more than once."""
+def input_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of the tables that ``rows`` is computed from. It runs no job.
+
+    That is enough to choose the cheaper of two correct plans, but it is no bound on any result.
+    """
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(tables.apply(place).stats().sizeInBytes() for place in range(tables.size()))
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` and store them with their partitions and order as they are."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def pin_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like ``pin``, and count the rows in the same pass."""
-    size = Observation()
-    pinned = pin(rows.observe(size, F.expr("count(*) AS row_count")))
-    return pinned, size.get["row_count"]
-
+def pin(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and store them, for a result that is read more than once.
 
-def pin_as_parquet(rows: DataFrame) -> DataFrame:
-    """Like ``pin``, for a wide table of which each reader needs only some columns."""
+    A checkpoint is the quickest to set up. Parquet takes less room and lets each reader skip the
+    columns that it does not need, which matters more once the data is large.
+    """
+    if input_bytes(rows) <= MAX_CHECKPOINT_BYTES:
+        return checkpoint(rows)
     folder = fresh_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def pin_and_count(rows: DataFrame, per_row: str = "1") -> tuple[DataFrame, int]:
+    """Like ``pin``, and in the same pass count the rows, or add up the SQL expression ``per_row``."""
+    size = Observation()
+    pinned = pin(rows.observe(size, F.expr(f"sum({per_row}) AS total")))
+    return pinned, size.get["total"] or 0
+
+
 def _temporary_folder(master: str) -> str:
     if not master.startswith("local"):
         raise MissingInputError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")

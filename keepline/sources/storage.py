@@ -7,7 +7,7 @@ deleted here; how long to keep them is the owner's decision.
 """
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
@@ -137,6 +137,17 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return dict(zip(tables, run_together(spark, writes)))
 
 
+def write_reports(
+    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], folder: str
+) -> dict[str, DataFrame]:
+    """Like ``write_tables``, for tables that run jobs while they are built. Those run at once too."""
+
+    def write(name: str) -> DataFrame:
+        return write_table(reports[name](), f"{folder}/{name}")
+
+    return dict(zip(reports, run_together(spark, [partial(write, name) for name in reports])))
+
+
 def publish_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), source: str = "") -> DataFrame:
     """Make ``rows`` the current version of the table at ``path``, and return it as read back."""
     with publishing(rows.sparkSession, path, source) as folder:

@@ -7,7 +7,7 @@ from keepline.model.churn_model import ChurnModel
 from keepline.operators import requests
 from keepline.schema import COMPLAINTS, KEY, PROBABILITY, REQUEST, REQUEST_TYPES, SATISFACTION, SEGMENT, ddl
 from keepline.sources.incremental import IncrementalTable
-from keepline.sources.scratch import pin_as_parquet
+from keepline.sources.scratch import pin
 from keepline.streaming.job import StreamJob, stream_parquet
 
 
@@ -113,7 +113,7 @@ class EarlyWarning(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, clean: DataFrame):
         super().__init__(spark, root)
-        self._profiles = pin_as_parquet(clean.select(*self.PROFILE_COLUMNS))
+        self._profiles = pin(clean.select(*self.PROFILE_COLUMNS))
         self._table = IncrementalTable(spark, f"{root}/alerts", ddl(self.TYPES), requests.earliest_per_alert)
 
     def read(self) -> DataFrame:

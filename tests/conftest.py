@@ -4,8 +4,9 @@ from collections.abc import Callable, Iterator, Mapping
 import pytest
 from pyspark.sql import SparkSession
 
-from keepline.operators import churn_rates, cleaning, encoding, frequencies, lookup, ordering
+from keepline.operators import churn_rates, cleaning, duplicates, encoding, frequencies, lookup, ordering
 from keepline.session import start_session
+from keepline.sources import scratch
 from tests import made_up
 
 
@@ -66,7 +67,16 @@ def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="class")
-def as_if_huge(spark: SparkSession) -> Iterator[None]:
+def as_if_large() -> Iterator[None]:
+    """Make small tables take the paths meant for those of millions of rows."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(duplicates, "SEARCHED_BYTES", range(2**30))
+        patch.setattr(scratch, "MAX_CHECKPOINT_BYTES", -1)
+        yield
+
+
+@pytest.fixture(scope="class")
+def as_if_huge(spark: SparkSession, as_if_large: None) -> Iterator[None]:
     """Lower every size limit, so that small tables take the paths meant for very large ones."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ordering, "MIN_SLICE_ROWS", 2)

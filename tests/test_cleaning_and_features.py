@@ -8,6 +8,7 @@ from keepline import schema
 from keepline.errors import InvalidInputError
 from keepline.functions.features import COMPLAINT_BANDS, TENURE_BANDS, derived_features
 from keepline.functions.rules import reason_names, rule_probability
+from keepline.operators import cleaning
 from keepline.operators.cleaning import audit_cleaning, clean_customers
 from keepline.operators.encoding import Encoder, fit_scaler, fit_vocabulary
 from keepline.operators.requests import check_forms, form_features
@@ -47,6 +48,15 @@ def test_cleaning_keeps_first_records_fills_gaps_and_caps_fees(raw):
     ]
 
 
+@pytest.mark.parametrize("inline_plans", [64, 1])
+def test_a_customer_without_a_plan_gets_the_median_of_everybody(spark, monkeypatch, inline_plans):
+    monkeypatch.setattr(cleaning, "MAX_INLINE_ENTRIES", inline_plans)
+    given = [(None, 1), (None, None), ("Hybrid", 2), ("Hybrid", 4), ("Prabayar", 5), ("Prabayar", None)]
+    rows = [subscriber(number, **{PLAN: plan, SATISFACTION: score}) for number, (plan, score) in enumerate(given)]
+    cleaned = clean_customers(frame(spark, rows, schema.RAW_TYPES), [KEY, SATISFACTION])
+    assert [score for _, score in sorted(cleaned.collect())] == [1, 4, 2, 4, 5, 5]
+
+
 def test_the_audit_accounts_for_every_change(raw):
     assert audit_cleaning(raw).first().asDict() == {
         "rows_before": 8,

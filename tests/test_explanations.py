@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -108,6 +109,17 @@ class TestStoredModel:
             for rank, (size, name, direction) in enumerate(sorted(effects)[:12], start=1)
         ]
 
+    def test_effects_by_input(self, spark, folder, truth):
+        customers, _, values = truth
+        effects = defaultdict(list)
+        for customer, row in zip(customers, values):
+            for name, given, effect in zip(FEATURES, customer["inputs"], row):
+                effects[name, None if given is None else math.floor(4 * given) / 4].append(effect)
+        assert {row[:2]: row[2:] for row in scoring.shapley_by_input(spark, folder).collect()} == {
+            level: pytest.approx((len(found), np.mean(found), min(found), max(found)))
+            for level, found in effects.items()
+        }
+
     def test_waterfall(self, spark, folder, truth):
         customers, base, values = truth
         ranked = sorted(zip(FEATURES, values[0]), key=lambda pair: (-abs(pair[1]), pair[0]))

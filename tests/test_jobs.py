@@ -13,6 +13,7 @@ from keepline.plans import ingest, refresh
 from keepline.plans.clean import run_cleaning
 from keepline.plans.features import run_features
 from keepline.plans.metrics import load_metrics
+from keepline.plans.profile import PROFILE_TABLES
 from keepline.plans.score import score_forms
 from keepline.queries import tables
 from keepline.queries.features_sql import CHECKED_REQUESTS
@@ -46,14 +47,17 @@ def test_the_stages_from_the_command_line(spark, awkward_tables, tmp_path, capsy
 
     _land_exports(tmp_path / "exports", range(200))
     run("ingest --exports @exports --raw @raw --quarantine @quarantine")
+    run("profile --raw @raw --output @profile")
     run("clean --raw @raw --clean @clean --csv @csv")
     run("features --clean @clean --features @features")
     run("study --features @features --model @model --output @study --trees 2 --max-depth 2 --promo-cost 7")
     run("train --features @features --model @model --trees 3 --max-depth 1 --folds 2")
     run("score --clean @clean --model @model --scores @scores")
+    run("explain --clean @clean --model @model --output @explained")
     run("audiences --clean @clean --scores @scores --output @audiences")
     run(f"stream-latest-risk --requests {awkward_tables}/form_requests.parquet --model @model --output @latest")
     run(f"query duplicate_count --tables {awkward_tables}")
+    run(f"query top_risk_customers --tables {awkward_tables} --count 7 --output @top")
 
     assert "repeated_ids" in capsys.readouterr().out
     quarantine = read_table(spark, str(tmp_path / "quarantine")).collect()
@@ -70,12 +74,27 @@ def test_the_stages_from_the_command_line(spark, awkward_tables, tmp_path, capsy
     )
     assert read_table(spark, str(tmp_path / "scores")).count() == 200
     assert len(stored("audiences")) == 4
+    assert stored("profile") == set(PROFILE_TABLES)
+    assert read_table(spark, str(tmp_path / "top")).count() == 7
+    explained = spark.read.parquet(f"{locate(spark, str(tmp_path / 'explained'), 'explanations')}/shapley_values")
+    assert_same_rows(explained.select(KEY, "margin"), read_table(spark, str(tmp_path / "scores")).select(KEY, "margin"))
+
+
+@pytest.mark.parametrize(
+    ("command", "shown"),
+    [("", "stream-alerts"), ("query", "exactly 2% of"), ("query boosting_progress", "--learning-rate")],
+)
+def test_help_lists_jobs_queries_and_settings(capsys, command, shown):
+    with pytest.raises(SystemExit):
+        main([*command.split(), "--help"])
+    assert shown in " ".join(capsys.readouterr().out.split())
 
 
 @pytest.mark.parametrize(
     ("command", "message"),
     [
         ("ingest --exports @ --raw @ --quarantine @", "Cannot find the export files"),
+        ("profile --raw @ --output @", "Run the ingest stage first"),
         ("clean --raw @ --clean @", "Run the ingest stage first"),
         ("features --clean @ --features @", "Run the clean stage first"),
         ("explore --clean @ --output @", "Run the clean stage first"),

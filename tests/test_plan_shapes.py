@@ -5,8 +5,9 @@ import re
 import pytest
 
 from keepline.model.churn_model import ChurnModel
+from keepline.operators import encoding, lookup
 from keepline.operators.requests import answers_for_storage
-from keepline.queries import evaluation, exploration, retention, scoring, tables
+from keepline.queries import evaluation, exploration, retention, scoring, tables, training
 
 
 def plan_of(rows) -> str:
@@ -24,6 +25,19 @@ def test_repeated_keys_are_reduced_before_the_shuffle(spark, small_tables):
     assert re.search("WindowGroupLimit .* Final", after_shuffle)
 
 
+@pytest.mark.usefixtures("as_if_large")
+class TestOnALargeTable:
+    def test_repeats_are_dropped_and_sides_dealt_without_a_shuffle(self, spark, small_tables):
+        plan = plan_of(training.stratified_split(spark, small_tables))
+        assert re.search("BroadcastHashJoin .* LeftAnti", plan)
+        assert re.findall(r"\w*Exchange", plan) == ["BroadcastExchange"]
+
+    def test_too_many_repeated_keys_are_not_broadcast(self, spark, small_tables, monkeypatch):
+        monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 100)
+        plan = plan_of(tables.customers(spark, small_tables))
+        assert "Broadcast" not in plan and "WindowGroupLimit" in plan
+
+
 def test_only_the_needed_columns_are_read(spark, small_tables):
     (read,) = re.findall("ReadSchema: struct<(.*)>", plan_of(exploration.churn_by_tenure_band(spark, small_tables)))
     assert re.findall(r"(\w+):", read) == ["ingest_seq", "customer_id", "tenure_bulan", "churn"]
@@ -48,7 +62,9 @@ def test_a_join_by_customer_reuses_the_shuffle_of_deduplication(spark, small_tab
     assert plan_of(retention.attach_scores(spark, small_tables)).count("Exchange") == 2
 
 
-def test_scoring_needs_no_shuffle_and_walks_the_trees_once(spark, small_tables):
+@pytest.mark.parametrize("inline_entries", [64, 1], ids=["few categories", "many categories"])
+def test_scoring_needs_no_shuffle_and_walks_the_trees_once(spark, small_tables, monkeypatch, inline_entries):
+    monkeypatch.setattr(encoding, "MAX_INLINE_ENTRIES", inline_entries)
     forms, model = tables.read(spark, small_tables, "form_requests"), ChurnModel.load(spark, small_tables)
     plan = plan_of(answers_for_storage(forms, model))
     assert "Exchange" not in plan

@@ -25,9 +25,11 @@ SIZE_DEPENDENT = """
     clean_subscribers describe_numeric duplicate_rows outlier_report churn_rate_by_dimension box_stats
     engagement_histogram_by_class filtered_overview filtered_correlations category_vocabulary transform_requests
     roc_auc roc_points precision_recall_points auc_by_quarter performance_by_group campaign_audiences
-    score_request_stream
+    score_request_stream score_customer_base kpi_summary
 """.split()
 
+DEDUPLICATING = "clean_subscribers cleaning_audit class_distribution derive_features customer_search".split()
+
 
 def _in_background(spark: SparkSession, folder: str, names: Sequence[str]) -> Iterator[dict[str, Future]]:
     """On small tables a query mostly waits for its stages to be scheduled, so several run at once."""
@@ -56,6 +58,17 @@ class TestAtTheirOwnSize:
         comparisons[name].result()
 
 
+class TestWithRepeatedKeysBroadcast:
+    @pytest.fixture(scope="class", params=["awkward_tables", "empty_tables"])
+    @classmethod
+    def comparisons(cls, spark, request, as_if_large):
+        yield from _in_background(spark, request.getfixturevalue(request.param), _selected(request))
+
+    @pytest.mark.parametrize("name", DEDUPLICATING)
+    def test_query_matches_sql(self, comparisons, name):
+        comparisons[name].result()
+
+
 class TestBeyondEverySizeLimit:
     @pytest.fixture(scope="class")
     @classmethod

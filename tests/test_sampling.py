@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from keepline import schema
+from keepline.functions.values import seeded_hash
 from keepline.operators.cleaning import first_records
-from keepline.operators.sampling import Strata, apportion_test_rows, churner_weight
+from keepline.operators.sampling import Lottery, Strata, apportion_test_rows, churner_weight
 from keepline.queries import preparation, scoring, tables, training
 from keepline.schema import CITY, KEY, LABEL, PLAN, SATISFACTION, SEQUENCE, USAGE
 from keepline.sources.synthetic import generate_customers
 from tests.comparing import assert_same_rows
-from tests.made_up import subscriber, write_tables
+from tests.made_up import ODD_TEXT, frame, subscriber, write_tables
 
 
 def _labelled(folder):
@@ -27,6 +28,20 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
+def test_a_lottery_deals_as_sorting_all_tickets_would(spark):
+    strata = [0] * 30_000 + [1] * 7 + [2] + [None] * 5
+    rows = [{KEY: f"{ODD_TEXT[at % len(ODD_TEXT)]}{at}", "team": team} for at, team in enumerate(strata)]
+    table = frame(spark, rows, {KEY: "string", "team": "int"}).withColumn("draw", seeded_hash(KEY, 3, "trial"))
+    part_sizes = {0: [0, 1, 1, 14_998, 0, 15_000], 1: [1, 1, 1, 1, 1, 2], 2: [0, 1, 0]}
+    lottery = Lottery(table.repartition(5), KEY, 3, "trial", stratum="team")
+    dealt = sorted(lottery.deal(part_sizes, "part").collect(), key=lambda row: row.draw)
+    assert lottery.sizes == {0: 30_000, 1: 7, 2: 1}
+    assert [row.part for row in dealt if row.team is None] == [None] * 5
+    for team, sizes in part_sizes.items():
+        in_order = [part for part, size in enumerate(sizes) for _ in range(size)]
+        assert [row.part for row in dealt if row.team == team] == in_order
+
+
 def test_test_places_go_by_largest_remainder():
     for stayers in range(40):
         for churners in range(0 if stayers else 1, 40):
@@ -78,11 +93,10 @@ def test_sides_and_folds_are_spread_evenly_and_independently(spark, medium_table
     assert dealt[dealt.split == "test"].fold.value_counts(normalize=True).between(0.19, 0.21).all()
 
 
-def test_the_deal_depends_on_the_seed_alone(spark, small_tables, monkeypatch):
+def test_the_deal_depends_on_the_seed_alone(spark, small_tables):
     customers = tables.customers(spark, small_tables).select(KEY, LABEL)
     dealt = Strata(customers).rows
     assert Strata(customers, seed=1).rows.exceptAll(dealt).count() > 500
-    monkeypatch.setattr("keepline.operators.ordering.MIN_SLICE_ROWS", 50)
     assert_same_rows(Strata(customers.repartition(5).sortWithinPartitions(F.desc(KEY))).rows, dealt)
 
 

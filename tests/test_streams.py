@@ -10,15 +10,16 @@ from pyspark.errors import StreamingQueryException
 
 from keepline.errors import MissingInputError
 from keepline.model.churn_model import ChurnModel
+from keepline.operators.requests import thin_copies
 from keepline.queries import streams, streams_sql, tables
 from keepline.queries.preparation_sql import INGEST_EXPORT_FILES
-from keepline.schema import KEY, RECORD_TYPES
+from keepline.schema import KEY, RECORD_TYPES, REQUEST, REQUEST_TYPES
 from keepline.sources.incremental import IncrementalTable
 from keepline.streaming.exports import ExportIngest, stream_export_files, stream_export_lines
 from keepline.streaming.job import STATE_SETTINGS
 from keepline.streaming.requests import DailyRiskCounts, EarlyWarning, LatestRisk, RequestScoring, stream_requests
 from tests.comparing import assert_same_rows, run_sql
-from tests.made_up import csv_line, subscriber
+from tests.made_up import arrow_table, csv_line, request, subscriber
 
 
 def _deliveries(table_path: str, inbox: Path):
@@ -60,6 +61,21 @@ def test_request_streams_survive_a_replayed_batch(spark, awkward_tables, tmp_pat
     assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, awkward_tables, tmp_path):
+    flood = [request(1)] * 30_000 + [request(2), request(3)]
+    pq.write_table(arrow_table(flood, REQUEST_TYPES), tmp_path / "flood.parquet")
+    job = RequestScoring(spark, str(tmp_path / "job"), ChurnModel.load(spark, awkward_tables))
+    running = job.start(stream_requests(spark, str(tmp_path / "flood.parquet")))
+    running.awaitTermination()
+    assert sorted(row[REQUEST] for row in job.read().collect()) == [1, 2, 3]
+    assert running.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
+def test_thinning_tells_apart_ids_that_no_double_can(spark):
+    ids = spark.range(12, numPartitions=1).selectExpr(f"IF(id < 2, NULL, {2**60}L + id % 5) AS {REQUEST}")
+    assert [row[0] for row in thin_copies(ids).collect()] == [None, *(2**60 + rest for rest in (2, 3, 4, 0, 1))]
+
+
 def test_export_stream_survives_a_crash_between_its_two_tables(spark, awkward_tables, tmp_path, monkeypatch):
     apply, calls = IncrementalTable.apply, itertools.count(1)
 
