@@ -8,7 +8,7 @@ from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from keepline.errors import KeeplineError
 from keepline.model.boosting import TrainingSettings
@@ -31,9 +31,7 @@ from keepline.session import start_session
 from keepline.sources.export_files import read_export_files
 from keepline.sources.storage import publish_table, read_table
 from keepline.sources.synthetic import generate_customers
-from keepline.streaming.exports import ExportIngest, stream_export_files
-from keepline.streaming.job import StreamJob
-from keepline.streaming.requests import DailyRiskCounts, EarlyWarning, LatestRisk, RequestScoring, stream_requests
+from keepline.streaming import exports, requests
 
 Settings = TypeVar("Settings", TrainingSettings, Campaign)
 
@@ -69,6 +67,8 @@ def _store_customers(spark: SparkSession, given: Namespace) -> None:
 def _merge(spark: SparkSession, given: Namespace) -> None:
     """Add the new customers of CSV exports to the customer table."""
     ingest.merge_exports(read_export_files(spark, given.exports), given.customers, given.quarantine)
+    if given.raw:
+        ingest.publish_as_raw(ingest.customer_table(spark, given.customers).read(), given.raw)
 
 
 def _profile(spark: SparkSession, given: Namespace) -> None:
@@ -137,28 +137,32 @@ def _evaluate(spark: SparkSession, given: Namespace) -> None:
 
 def _stream_exports(spark: SparkSession, given: Namespace) -> None:
     """Keep a customer table up to date from CSV exports as they land."""
-    lines = stream_export_files(spark, given.exports, given.files_per_batch)
-    ExportIngest(spark, given.output).start(lines, given.every).awaitTermination()
+    lines = exports.stream_export_files(spark, given.exports, given.files_per_batch)
+    exports.start_ingest(lines, given.output, given.every).awaitTermination()
 
 
 def _stream_answers(spark: SparkSession, given: Namespace) -> None:
     """Answer each arriving form exactly once."""
-    _follow_requests(RequestScoring(spark, given.output, ChurnModel.load(spark, given.model)), given)
+    model = ChurnModel.load(spark, given.model)
+    requests.start_answers(_arrivals(spark, given), model, given.output, given.every).awaitTermination()
 
 
 def _stream_latest_risk(spark: SparkSession, given: Namespace) -> None:
     """Keep each customer's risk according to their newest form."""
-    _follow_requests(LatestRisk(spark, given.output, ChurnModel.load(spark, given.model)), given)
+    model = ChurnModel.load(spark, given.model)
+    requests.start_latest_risk(_arrivals(spark, given), model, given.output, given.every).awaitTermination()
 
 
 def _stream_daily_counts(spark: SparkSession, given: Namespace) -> None:
     """Keep daily counts of forms by risk tier."""
-    _follow_requests(DailyRiskCounts(spark, given.output, ChurnModel.load(spark, given.model)), given)
+    model = ChurnModel.load(spark, given.model)
+    requests.start_daily_counts(_arrivals(spark, given), model, given.output, given.every).awaitTermination()
 
 
 def _stream_alerts(spark: SparkSession, given: Namespace) -> None:
     """Alert once when a form shows a known customer's satisfaction falling or complaints rising."""
-    _follow_requests(EarlyWarning(spark, given.output, read_clean(spark, given.clean)), given)
+    clean = read_clean(spark, given.clean)
+    requests.start_alerts(_arrivals(spark, given), clean, given.output, given.every).awaitTermination()
 
 
 def _query(spark: SparkSession, given: Namespace) -> None:
@@ -175,8 +179,8 @@ def _query(spark: SparkSession, given: Namespace) -> None:
         result.show(truncate=40)
 
 
-def _follow_requests(job: StreamJob, given: Namespace) -> None:
-    job.start(stream_requests(job.spark, given.requests, given.files_per_batch), given.every).awaitTermination()
+def _arrivals(spark: SparkSession, given: Namespace) -> DataFrame:
+    return requests.stream_requests(spark, given.requests, given.files_per_batch)
 
 
 def _settings(kind: type[Settings], given: Namespace) -> Settings:
@@ -228,7 +232,8 @@ def build_parser() -> ArgumentParser:
     add(_generate, "raw", count=7_000, seed=SEED)
     add(_ingest, "exports", "raw", "quarantine")
     add(_store_customers, "raw", "customers")
-    add(_merge, "exports", "customers", "quarantine")
+    merge = add(_merge, "exports", "customers", "quarantine")
+    merge.add_argument("--raw", metavar="PATH", help="also publish the merged customers here, as a raw table to clean")
     add(_profile, "raw", "output")
     add(_clean, "raw", "clean").add_argument("--csv", metavar="PATH", help="also export the clean table as CSV here")
     add(_features, "clean", "features")

@@ -90,14 +90,14 @@ def form_features(requests: DataFrame) -> DataFrame:
     return read.withColumns(derived_features())
 
 
-def answer_requests(requests: DataFrame, model: ChurnModel) -> DataFrame:
-    """Add a ``status``, and either the ``violations`` or the probability, tier, action and reasons.
+def form_model(model: ChurnModel) -> ChurnModel:
+    """The model for valid forms. These hold only the form's options, so it joins no table of categories."""
+    return model.limited_to({**CHOICES, TENURE_GROUP: TENURE_BANDS.labels})
 
-    A valid form holds only the form's own options, so no join is needed however many categories
-    the model knows.
-    """
-    for_forms = model.limited_to({**CHOICES, TENURE_GROUP: TENURE_BANDS.labels})
-    scored = for_forms.score(form_features(check_forms(requests)), key=REQUEST)
+
+def answer_requests(requests: DataFrame, model: ChurnModel) -> DataFrame:
+    """Add a ``status``, and either the ``violations`` or the probability, tier, action and reasons."""
+    scored = form_model(model).score(form_features(check_forms(requests)), key=REQUEST)
     answer = {
         PROBABILITY: F.col(PROBABILITY),
         SEGMENT: F.col(SEGMENT),

@@ -74,3 +74,8 @@ def merge_exports(lines: DataFrame, path: str, quarantine_path: str) -> MergeCou
     counts = MergeCounts(added, check_lines(lines).count() - rejected - added, rejected)
     logger.info("Merged exports: %d customers added, %d rows ignored, %d lines rejected", *counts)
     return counts
+
+
+def publish_as_raw(customers: DataFrame, raw_path: str) -> DataFrame:
+    """Publish one record per customer as the raw table, so that cleaning can take up a merge or a stream."""
+    return publish_table(customers.withColumn(SEQUENCE, F.monotonically_increasing_id()).select(*RAW_TYPES), raw_path)

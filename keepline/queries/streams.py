@@ -6,40 +6,45 @@ from keepline.model.churn_model import ChurnModel
 from keepline.queries import tables
 from keepline.schema import KEY, PROBABILITY, REQUEST, SEGMENT
 from keepline.sources.scratch import fresh_folder
-from keepline.streaming.exports import ExportIngest, stream_export_lines
-from keepline.streaming.requests import DailyRiskCounts, EarlyWarning, LatestRisk, RequestScoring, stream_requests
+from keepline.streaming import exports, requests
 
 
 def ingest_export_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Load CSV exports as they land, keeping each customer's first record and counting their deliveries."""
-    lines = stream_export_lines(spark, tables.path_of(folder, "export_lines"))
-    return ExportIngest(spark, fresh_folder(spark, "export-ingest")).catch_up(lines)
+    root = fresh_folder(spark, "export-ingest")
+    lines = exports.stream_export_lines(spark, tables.path_of(folder, "export_lines"))
+    exports.start_ingest(lines, root).awaitTermination()
+    return exports.read_customers(spark, root)
 
 
 def score_request_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Score forms as they arrive, answering each request exactly once."""
-    job = RequestScoring(spark, fresh_folder(spark, "request-scoring"), ChurnModel.load(spark, folder))
-    answers = job.catch_up(_requests(spark, folder))
+    model, root = ChurnModel.load(spark, folder), fresh_folder(spark, "request-scoring")
+    requests.start_answers(_arrivals(spark, folder), model, root).awaitTermination()
+    answers = requests.read_answers(spark, root)
     return answers.select(REQUEST, KEY, "status", "violations", PROBABILITY, SEGMENT, "next_action", "reasons")
 
 
 def latest_risk_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a table of current risk, rescoring a customer whenever newer details arrive."""
-    job = LatestRisk(spark, fresh_folder(spark, "latest-risk"), ChurnModel.load(spark, folder))
-    return job.catch_up(_requests(spark, folder))
+    model, root = ChurnModel.load(spark, folder), fresh_folder(spark, "latest-risk")
+    requests.start_latest_risk(_arrivals(spark, folder), model, root).awaitTermination()
+    return requests.read_latest_risk(spark, root)
 
 
 def daily_risk_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Keep daily counts of requests in each risk tier, correcting past days when late requests arrive."""
-    job = DailyRiskCounts(spark, fresh_folder(spark, "daily-counts"), ChurnModel.load(spark, folder))
-    return job.catch_up(_requests(spark, folder))
+    model, root = ChurnModel.load(spark, folder), fresh_folder(spark, "daily-counts")
+    requests.start_daily_counts(_arrivals(spark, folder), model, root).awaitTermination()
+    return requests.read_daily_counts(spark, root)
 
 
 def early_warning_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Alert the care team once when a known customer's satisfaction falls to 2, or they complain a second time."""
-    profiles = tables.clean(spark, folder, EarlyWarning.PROFILE_COLUMNS)
-    return EarlyWarning(spark, fresh_folder(spark, "early-warning"), profiles).catch_up(_requests(spark, folder))
+    profiles, root = tables.clean(spark, folder, requests.WATCHED_COLUMNS), fresh_folder(spark, "early-warning")
+    requests.start_alerts(_arrivals(spark, folder), profiles, root).awaitTermination()
+    return requests.read_alerts(spark, root)
 
 
-def _requests(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_requests(spark, tables.path_of(folder, "form_requests"))
+def _arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return requests.stream_requests(spark, tables.path_of(folder, "form_requests"))

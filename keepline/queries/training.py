@@ -10,7 +10,7 @@ from keepline.model.churn_model import ChurnModel, feature_order
 from keepline.model.explanations import rank_by_gain
 from keepline.model.training import Experiment
 from keepline.operators.churn_rates import churn_by
-from keepline.operators.requests import check_forms, drop_redeliveries, form_features
+from keepline.operators.requests import check_forms, drop_redeliveries, form_features, form_model
 from keepline.operators.sampling import Strata, weigh_classes
 from keepline.plans.refresh import run_refresh
 from keepline.plans.study import run_retention_study
@@ -76,10 +76,11 @@ def reload_and_score(spark: SparkSession, folder: str, settings: TrainingSetting
     """Hand a new model over to serving: score the valid forms with it, and again from its saved files alone."""
     model_path = fresh_folder(spark, "model")
     features_path = tables.stored_features(spark, folder).folder
-    in_memory = run_training(spark, features_path, model_path, settings, cross_validate=False).model
+    in_memory = form_model(run_training(spark, features_path, model_path, settings, cross_validate=False).model)
+    reloaded = form_model(ChurnModel.load(spark, model_path))
     forms = form_features(drop_redeliveries(check_forms(tables.read(spark, folder, "form_requests")).where("is_valid")))
     before = in_memory.score(forms, key=REQUEST).select(*forms.columns, F.col(PROBABILITY).alias("probability_before"))
-    after = ChurnModel.load(spark, model_path).score(before, key=REQUEST)
+    after = reloaded.score(before, key=REQUEST)
     return after.select(REQUEST, KEY, "probability_before", PROBABILITY, SEGMENT)
 
 

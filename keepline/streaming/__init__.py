@@ -1 +1,9 @@
-"""Structured Streaming jobs. Their results do not depend on batch boundaries, arrival order or restarts."""
+"""Structured Streaming jobs. Their results do not depend on batch boundaries, arrival order or restarts.
+
+Each job has a ``start_`` function that returns the running query, and a ``read_`` function that
+gives its result as of the last complete batch, in any session. A job keeps its tables and its
+checkpoint together under ``root``, and starting it again with the same ``root`` resumes it.
+
+A job runs a batch ``every`` so often, such as ``"1 minute"``. Without that it stops once it has
+worked through what had arrived when it started.
+"""

@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from keepline.operators.exports import QUARANTINE_TYPES, accepted_records, rejected_lines
 from keepline.schema import KEY, LINE_TYPES, RECORD_TYPES, ddl
 from keepline.sources.export_files import number_lines, with_file_position
 from keepline.sources.incremental import IncrementalTable
 from keepline.sources.storage import locate
-from keepline.streaming.job import StreamJob, stream_parquet, stream_reader
+from keepline.streaming.running import start, stream_parquet, stream_reader
+
+CUSTOMER_TYPES = {**RECORD_TYPES, "line_id": "bigint", "file_name": "string", "deliveries": "bigint"}
 
 # Lines of CSV files get their ids batch by batch, each batch from a range of this size.
 LINE_IDS_PER_BATCH = 2**40
@@ -21,36 +23,42 @@ def stream_export_lines(spark: SparkSession, path: str, files_per_batch: int | N
 
 
 def stream_export_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the CSV files that land at ``path``. ``ExportIngest`` numbers them as they arrive."""
+    """The lines of the CSV files that land at ``path``. ``start_ingest`` numbers them as they arrive."""
     return with_file_position(stream_reader(spark, files_per_batch).text(locate(spark, path, "the export files")))
 
 
-class ExportIngest(StreamJob):
-    """Keeps each customer's first good line with their number of deliveries, and a quarantine of bad lines."""
+def start_ingest(arrivals: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+    """Keep each customer's first good line with their number of deliveries, and quarantine the bad lines."""
+    spark = arrivals.sparkSession
+    customers, quarantine = _customer_table(spark, root), _quarantine_table(spark, root)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        lines = batch if "line_id" in batch.columns else number_lines(batch, batch_id * LINE_IDS_PER_BATCH + 1)
+        quarantine.apply(rejected_lines(lines), batch_id + 1)
+        customers.apply(accepted_records(lines).selectExpr("*", "1L AS deliveries"), batch_id + 1)
 
-    TYPES = {**RECORD_TYPES, "line_id": "bigint", "file_name": "string", "deliveries": "bigint"}
+    return start(spark, arrivals.writeStream.foreachBatch(load), root, every)
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._customers = IncrementalTable(spark, f"{root}/customers", ddl(self.TYPES), self._first_deliveries)
-        self._quarantine = IncrementalTable(spark, f"{root}/quarantine", ddl(QUARANTINE_TYPES))
 
-    def read(self) -> DataFrame:
-        return self._customers.read()
+def read_customers(spark: SparkSession, root: str) -> DataFrame:
+    """One row per customer so far."""
+    return _customer_table(spark, root).read()
 
-    def read_quarantine(self) -> DataFrame:
-        """Every rejected line so far, with its file, line number, text and status."""
-        return self._quarantine.read()
 
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(self._load)
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every rejected line so far, with its file, line number, text and status."""
+    return _quarantine_table(spark, root).read()
+
+
+def _customer_table(spark: SparkSession, root: str) -> IncrementalTable:
+    return IncrementalTable(spark, f"{root}/customers", ddl(CUSTOMER_TYPES), _first_deliveries)
+
+
+def _quarantine_table(spark: SparkSession, root: str) -> IncrementalTable:
+    return IncrementalTable(spark, f"{root}/quarantine", ddl(QUARANTINE_TYPES))
 
-    def _load(self, batch: DataFrame, batch_id: int) -> None:
-        lines = batch if "line_id" in batch.columns else number_lines(batch, batch_id * LINE_IDS_PER_BATCH + 1)
-        self._quarantine.apply(rejected_lines(lines), batch_id + 1)
-        self._customers.apply(accepted_records(lines).selectExpr("*", "1L AS deliveries"), batch_id + 1)
 
-    def _first_deliveries(self, records: DataFrame) -> DataFrame:
-        line = F.struct(*[name for name in self.TYPES if name not in (KEY, "deliveries")])
-        first, deliveries = F.min_by(line, "line_id").alias("line"), F.sum("deliveries").alias("deliveries")
-        return records.groupBy(KEY).agg(first, deliveries).select(KEY, "line.*", "deliveries")
+def _first_deliveries(records: DataFrame) -> DataFrame:
+    line = F.struct(*[name for name in CUSTOMER_TYPES if name not in (KEY, "deliveries")])
+    first, deliveries = F.min_by(line, "line_id").alias("line"), F.sum("deliveries").alias("deliveries")
+    return records.groupBy(KEY).agg(first, deliveries).select(KEY, "line.*", "deliveries")

@@ -1,14 +1,39 @@
 """Jobs on the stream of submitted forms."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from keepline.model.churn_model import ChurnModel
 from keepline.operators import requests
 from keepline.schema import COMPLAINTS, KEY, PROBABILITY, REQUEST, REQUEST_TYPES, SATISFACTION, SEGMENT, ddl
 from keepline.sources.incremental import IncrementalTable
 from keepline.sources.scratch import pin
-from keepline.streaming.job import StreamJob, stream_parquet
+from keepline.streaming.running import start, stream_parquet
+
+RISK_TYPES = {
+    KEY: "string",
+    REQUEST: "bigint",
+    "requested_at": "timestamp",
+    PROBABILITY: "double",
+    SEGMENT: "string",
+    "next_action": "string",
+}
+DAY_TYPES = {
+    "request_date": "date",
+    SEGMENT: "string",
+    "requests": "bigint",
+    "late_requests": "bigint",
+    "probability_sum": "double",
+}
+ALERT_TYPES = {
+    KEY: "string",
+    "alert": "string",
+    REQUEST: "bigint",
+    "stored_value": "int",
+    "new_value": "int",
+    "received_at": "timestamp",
+}
+WATCHED_COLUMNS = (KEY, SATISFACTION, COMPLAINTS)
 
 
 def stream_requests(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -16,111 +41,84 @@ def stream_requests(spark: SparkSession, path: str, files_per_batch: int | None
     return stream_parquet(spark, path, REQUEST_TYPES, files_per_batch)
 
 
-class RequestScoring(StreamJob):
-    """Answers every request exactly once.
+def start_answers(arrivals: DataFrame, model: ChurnModel, root: str, every: str | None = None) -> StreamingQuery:
+    """Answer every request exactly once.
 
     Answers are appended to ``answers/status=scored``, and invalid requests to the quarantine
     ``answers/status=rejected``. The file sink commits both together. There is no watermark, since
     one would drop late requests or answer late redeliveries again.
     """
+    answers = requests.answers_for_storage(requests.drop_redeliveries(arrivals), model)
+    writer = answers.writeStream.format("parquet").partitionBy("status").option("path", f"{root}/answers")
+    return start(arrivals.sparkSession, writer, root, every)
 
-    def __init__(self, spark: SparkSession, root: str, model: ChurnModel):
-        super().__init__(spark, root)
-        self._model = model
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(ddl(requests.ANSWER_TYPES)).parquet(f"{self.root}/answers")
+def read_answers(spark: SparkSession, root: str) -> DataFrame:
+    """One row per request so far, scored or rejected."""
+    return spark.read.schema(ddl(requests.ANSWER_TYPES)).parquet(f"{root}/answers")
 
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        answers = requests.answers_for_storage(requests.drop_redeliveries(arrivals), self._model)
-        return answers.writeStream.format("parquet").partitionBy("status").option("path", f"{self.root}/answers")
 
-
-class LatestRisk(StreamJob):
-    """Keeps one row per customer, with the risk according to their newest valid request.
+def start_latest_risk(arrivals: DataFrame, model: ChurnModel, root: str, every: str | None = None) -> StreamingQuery:
+    """Keep each customer's risk according to their newest valid request.
 
     The newest of several rows is the same however often and in whatever order they come, so the
     table is all the state there is. Within a batch, only each customer's newest request is scored.
     """
+    table, for_forms = _risk_table(arrivals.sparkSession, root), requests.form_model(model)
 
-    TYPES = {
-        KEY: "string",
-        REQUEST: "bigint",
-        "requested_at": "timestamp",
-        PROBABILITY: "double",
-        SEGMENT: "string",
-        "next_action": "string",
-    }
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        answers = requests.answer_requests(requests.latest_per_customer(batch), for_forms)
+        table.apply(answers.select(*RISK_TYPES), batch_id + 1)
 
-    def __init__(self, spark: SparkSession, root: str, model: ChurnModel):
-        super().__init__(spark, root)
-        self._model = model
-        self._table = IncrementalTable(spark, f"{root}/risk", ddl(self.TYPES), requests.latest_per_customer)
+    usable = requests.check_forms(arrivals).where(f"is_valid AND {KEY} IS NOT NULL AND requested_at IS NOT NULL")
+    return start(arrivals.sparkSession, usable.writeStream.foreachBatch(upsert), root, every)
 
-    def read(self) -> DataFrame:
-        return self._table.read()
 
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        usable = requests.check_forms(arrivals).where(f"is_valid AND {KEY} IS NOT NULL AND requested_at IS NOT NULL")
-        return usable.writeStream.foreachBatch(self._upsert)
+def read_latest_risk(spark: SparkSession, root: str) -> DataFrame:
+    """One row per customer who has sent a valid request."""
+    return _risk_table(spark, root).read()
 
-    def _upsert(self, batch: DataFrame, batch_id: int) -> None:
-        answers = requests.answer_requests(requests.latest_per_customer(batch), self._model)
-        self._table.apply(answers.select(*self.TYPES), batch_id + 1)
 
+def start_daily_counts(arrivals: DataFrame, model: ChurnModel, root: str, every: str | None = None) -> StreamingQuery:
+    """Count requests by UTC day and risk tier. A late request corrects its day, however old that is."""
+    table = _day_table(arrivals.sparkSession, root)
+    contributions = requests.daily_contributions(requests.answer_requests(requests.drop_redeliveries(arrivals), model))
+    writer = contributions.writeStream.foreachBatch(lambda batch, batch_id: table.apply(batch, batch_id + 1))
+    return start(arrivals.sparkSession, writer, root, every)
 
-class DailyRiskCounts(StreamJob):
-    """Counts requests by UTC day and risk tier. A late request corrects its day, however old that is."""
 
-    TYPES = {
-        "request_date": "date",
-        SEGMENT: "string",
-        "requests": "bigint",
-        "late_requests": "bigint",
-        "probability_sum": "double",
-    }
+def read_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """One row per day and tier, with its requests, how many of them came late, and their mean probability."""
+    days = _day_table(spark, root).read()
+    return days.selectExpr("*", "probability_sum / requests AS avg_probability").drop("probability_sum")
 
-    def __init__(self, spark: SparkSession, root: str, model: ChurnModel):
-        super().__init__(spark, root)
-        self._model = model
-        self._table = IncrementalTable(spark, f"{root}/days", ddl(self.TYPES), requests.add_up_days)
 
-    def read(self) -> DataFrame:
-        days = self._table.read()
-        return days.selectExpr("*", "probability_sum / requests AS avg_probability").drop("probability_sum")
+def start_alerts(arrivals: DataFrame, clean: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+    """Raise one alert per customer and limit that a request shows them to have crossed.
 
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        answers = requests.answer_requests(requests.drop_redeliveries(arrivals), self._model)
-        contributions = requests.daily_contributions(answers)
-        return contributions.writeStream.foreachBatch(lambda batch, batch_id: self._table.apply(batch, batch_id + 1))
+    The profiles are those of ``clean`` when the job starts. Requests never change them.
+    """
+    table, profiles = _alert_table(arrivals.sparkSession, root), pin(clean.select(*WATCHED_COLUMNS))
 
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.apply(requests.raise_alerts(batch, profiles), batch_id + 1)
 
-class EarlyWarning(StreamJob):
-    """Keeps one alert per customer and limit that a request shows them to have crossed.
+    watched = arrivals.select(REQUEST, "received_at", *WATCHED_COLUMNS)
+    return start(arrivals.sparkSession, watched.writeStream.foreachBatch(upsert), root, every)
+
+
+def read_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """One row per customer and alert, with the first request that raised it."""
+    return _alert_table(spark, root).read().drop("received_at")
+
+
+def _risk_table(spark: SparkSession, root: str) -> IncrementalTable:
+    return IncrementalTable(spark, f"{root}/risk", ddl(RISK_TYPES), requests.latest_per_customer)
+
+
+def _day_table(spark: SparkSession, root: str) -> IncrementalTable:
+    return IncrementalTable(spark, f"{root}/days", ddl(DAY_TYPES), requests.add_up_days)
 
-    The profiles are those of ``clean`` when the job is made. Requests never change them.
-    """
 
-    TYPES = {
-        KEY: "string",
-        "alert": "string",
-        REQUEST: "bigint",
-        "stored_value": "int",
-        "new_value": "int",
-        "received_at": "timestamp",
-    }
-    PROFILE_COLUMNS = (KEY, SATISFACTION, COMPLAINTS)
-
-    def __init__(self, spark: SparkSession, root: str, clean: DataFrame):
-        super().__init__(spark, root)
-        self._profiles = pin(clean.select(*self.PROFILE_COLUMNS))
-        self._table = IncrementalTable(spark, f"{root}/alerts", ddl(self.TYPES), requests.earliest_per_alert)
-
-    def read(self) -> DataFrame:
-        return self._table.read().drop("received_at")
-
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.select(REQUEST, "received_at", *self.PROFILE_COLUMNS).writeStream.foreachBatch(self._upsert)
-
-    def _upsert(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.apply(requests.raise_alerts(batch, self._profiles), batch_id + 1)
+def _alert_table(spark: SparkSession, root: str) -> IncrementalTable:
+    return IncrementalTable(spark, f"{root}/alerts", ddl(ALERT_TYPES), requests.earliest_per_alert)

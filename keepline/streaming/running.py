@@ -1,8 +1,8 @@
-"""What the streaming jobs share: their source, their folder layout and how they are started."""
+"""What the streaming jobs share: how they read arriving files, and how they are started."""
 
-from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -23,6 +23,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_changing_settings = Lock()
+
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A reader that works through a backlog in batches, limited by ``files_per_batch`` or else by size."""
@@ -43,35 +45,11 @@ def stream_parquet(
     return stream_reader(spark, files_per_batch).schema(ddl(types)).parquet(path)
 
 
-class StreamJob(ABC):
-    """A streaming job whose tables and checkpoint live together under ``root``.
-
-    Starting it again with the same ``root`` resumes it.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The job's result as of its last complete batch."""
-
-    @abstractmethod
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        """The job's transformations and sink."""
-
-    def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` so often, such as ``"1 minute"``, or stop after what has arrived by now."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self._writer(arrivals).option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger)
-        with _unless_configured(self.spark, STATE_SETTINGS):
-            return writer.start()
-
-    def catch_up(self, arrivals: DataFrame) -> DataFrame:
-        """Work through everything that has arrived, and return the result."""
-        self.start(arrivals).awaitTermination()
-        return self.read()
+def start(spark: SparkSession, writer: DataStreamWriter, root: str, every: str | None) -> StreamingQuery:
+    """Start a stream, or resume it from its checkpoint under ``root``."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    with _changing_settings, _unless_configured(spark, STATE_SETTINGS):
+        return writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start()
 
 
 @contextmanager

@@ -156,6 +156,8 @@ def test_a_merge_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):
     assert ingest.merge_exports(lines, path, quarantine) == (1, 2, 1)
     assert ingest.merge_exports(lines, path, quarantine) == (0, 3, 1)
     assert ages() == [*stored, ("CUST-00003", 30, "export")]
+    ingest.publish_as_raw(ingest.customer_table(spark, path).read(), str(tmp_path / "raw"))
+    assert run_cleaning(spark, str(tmp_path / "raw"), str(tmp_path / "clean")).audit["rows_after"] == 3
     with pytest.raises(InvalidInputError, match="have been merged"):
         ingest.store_customers(raw, path)
 

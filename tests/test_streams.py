@@ -15,9 +15,8 @@ from keepline.queries import streams, streams_sql, tables
 from keepline.queries.preparation_sql import INGEST_EXPORT_FILES
 from keepline.schema import KEY, RECORD_TYPES, REQUEST, REQUEST_TYPES
 from keepline.sources.incremental import IncrementalTable
-from keepline.streaming.exports import ExportIngest, stream_export_files, stream_export_lines
-from keepline.streaming.job import STATE_SETTINGS
-from keepline.streaming.requests import DailyRiskCounts, EarlyWarning, LatestRisk, RequestScoring, stream_requests
+from keepline.streaming import exports, requests
+from keepline.streaming.running import STATE_SETTINGS
 from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import arrow_table, csv_line, request, subscriber
 
@@ -41,33 +40,33 @@ def _lose_last_commit(root: Path) -> None:
 
 
 @pytest.mark.parametrize(
-    ("job_type", "sql"),
+    ("start", "read", "sql"),
     [
-        (RequestScoring, streams_sql.SCORE_REQUEST_STREAM),
-        (LatestRisk, streams_sql.LATEST_RISK_STREAM),
-        (DailyRiskCounts, streams_sql.DAILY_RISK_COUNTS_STREAM),
-        (EarlyWarning, streams_sql.EARLY_WARNING_STREAM),
+        (requests.start_answers, requests.read_answers, streams_sql.SCORE_REQUEST_STREAM),
+        (requests.start_latest_risk, requests.read_latest_risk, streams_sql.LATEST_RISK_STREAM),
+        (requests.start_daily_counts, requests.read_daily_counts, streams_sql.DAILY_RISK_COUNTS_STREAM),
+        (requests.start_alerts, requests.read_alerts, streams_sql.EARLY_WARNING_STREAM),
     ],
     ids=["answers", "latest risk", "daily counts", "alerts"],
 )
-def test_request_streams_survive_a_replayed_batch(spark, awkward_tables, tmp_path, job_type, sql):
-    given = (tables.clean if job_type is EarlyWarning else ChurnModel.load)(spark, awkward_tables)
+def test_request_streams_survive_a_replayed_batch(spark, awkward_tables, tmp_path, start, read, sql):
+    given = (tables.clean if start is requests.start_alerts else ChurnModel.load)(spark, awkward_tables)
     for _ in _deliveries(f"{awkward_tables}/form_requests.parquet", tmp_path / "inbox"):
-        job = job_type(spark, str(tmp_path / "job"), given)
-        result = job.catch_up(stream_requests(spark, str(tmp_path / "inbox"), files_per_batch=1))
+        arrivals = requests.stream_requests(spark, str(tmp_path / "inbox"), files_per_batch=1)
+        start(arrivals, given, str(tmp_path / "job")).awaitTermination()
         _lose_last_commit(tmp_path / "job")
     expected = run_sql(sql, awkward_tables)
-    assert_same_rows(result.select(expected.column_names), expected)
+    assert_same_rows(read(spark, str(tmp_path / "job")).select(expected.column_names), expected)
     assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
 
 
 def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, awkward_tables, tmp_path):
     flood = [request(1)] * 30_000 + [request(2), request(3)]
     pq.write_table(arrow_table(flood, REQUEST_TYPES), tmp_path / "flood.parquet")
-    job = RequestScoring(spark, str(tmp_path / "job"), ChurnModel.load(spark, awkward_tables))
-    running = job.start(stream_requests(spark, str(tmp_path / "flood.parquet")))
+    model, root = ChurnModel.load(spark, awkward_tables), str(tmp_path / "job")
+    running = requests.start_answers(requests.stream_requests(spark, str(tmp_path / "flood.parquet")), model, root)
     running.awaitTermination()
-    assert sorted(row[REQUEST] for row in job.read().collect()) == [1, 2, 3]
+    assert sorted(row[REQUEST] for row in requests.read_answers(spark, root).collect()) == [1, 2, 3]
     assert running.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
 
 
@@ -86,27 +85,27 @@ def test_export_stream_survives_a_crash_between_its_two_tables(spark, awkward_ta
 
     monkeypatch.setattr(IncrementalTable, "apply", apply_or_crash)
     list(_deliveries(f"{awkward_tables}/export_lines.parquet", tmp_path / "inbox"))
-    lines = stream_export_lines(spark, str(tmp_path / "inbox"), files_per_batch=1)
+    lines, root = exports.stream_export_lines(spark, str(tmp_path / "inbox"), files_per_batch=1), str(tmp_path / "job")
     with pytest.raises(StreamingQueryException, match="made-up outage"):
-        ExportIngest(spark, str(tmp_path / "job")).catch_up(lines)
+        exports.start_ingest(lines, root).awaitTermination()
 
-    job = ExportIngest(spark, str(tmp_path / "job"))
-    assert_same_rows(job.catch_up(lines), run_sql(streams_sql.INGEST_EXPORT_STREAM, awkward_tables))
+    exports.start_ingest(lines, root).awaitTermination()
+    assert_same_rows(exports.read_customers(spark, root), run_sql(streams_sql.INGEST_EXPORT_STREAM, awkward_tables))
     rejected = f"SELECT export_lines.*, status FROM export_lines JOIN ({INGEST_EXPORT_FILES}) USING (line_id)"
-    assert_same_rows(job.read_quarantine(), run_sql(f"{rejected} WHERE status <> 'ok'", awkward_tables))
+    assert_same_rows(exports.read_quarantine(spark, root), run_sql(f"{rejected} WHERE status <> 'ok'", awkward_tables))
 
 
 def test_csv_files_are_numbered_in_their_order_of_arrival(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
-    job = ExportIngest(spark, str(tmp_path / "job"))
-    assert job.read().count() == 0
+    root = str(tmp_path / "job")
+    assert exports.read_customers(spark, root).count() == 0
     for name, ids in (("z.csv", "AB"), ("a.csv", "BCB")):
         records = [csv_line(subscriber(at, customer_id=customer)) for at, customer in enumerate(ids)]
         (tmp_path / "inbox" / name).write_text("\n".join([",".join(RECORD_TYPES), *records, "made-up;junk"]))
-        job.catch_up(stream_export_files(spark, str(tmp_path / "inbox")))
-    kept = job.read().select(KEY, "file_name", "deliveries").collect()
+        exports.start_ingest(exports.stream_export_files(spark, str(tmp_path / "inbox")), root).awaitTermination()
+    kept = exports.read_customers(spark, root).select(KEY, "file_name", "deliveries").collect()
     assert sorted(map(tuple, kept)) == [("A", "z.csv", 1), ("B", "z.csv", 3), ("C", "a.csv", 1)]
-    assert [row[1:3] for row in sorted(job.read_quarantine().collect())] == [("z.csv", 4), ("a.csv", 5)]
+    assert [row[1:3] for row in sorted(exports.read_quarantine(spark, root).collect())] == [("z.csv", 4), ("a.csv", 5)]
 
 
 def test_a_stream_does_not_start_without_its_model(spark, tmp_path):
@@ -116,5 +115,6 @@ def test_a_stream_does_not_start_without_its_model(spark, tmp_path):
 
 def test_a_stream_with_nothing_to_read_has_no_answers(spark, awkward_tables, tmp_path):
     (tmp_path / "inbox").mkdir()
-    job = RequestScoring(spark, str(tmp_path / "job"), ChurnModel.load(spark, awkward_tables))
-    assert job.catch_up(stream_requests(spark, str(tmp_path / "inbox"))).count() == 0
+    model, root = ChurnModel.load(spark, awkward_tables), str(tmp_path / "job")
+    requests.start_answers(requests.stream_requests(spark, str(tmp_path / "inbox")), model, root).awaitTermination()
+    assert requests.read_answers(spark, root).count() == 0
