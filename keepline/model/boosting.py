@@ -28,7 +28,12 @@ TREES_PER_CHECKPOINT = 5
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """How the model is fitted and judged."""
+    """How the model is fitted and judged.
+
+    ``max_bins`` limits the thresholds tried on a feature. The default lets trees split at any month
+    of tenure. ``min_leaf_rows`` keeps a leaf from fitting a handful of customers, since MLlib has no
+    penalty on leaf values.
+    """
 
     trees: int = 200
     max_depth: int = 5

@@ -25,7 +25,12 @@ _PAYBACK = "IF(monthly_saved > 0, cost_promo / monthly_saved, double('Infinity')
 
 @dataclass(frozen=True)
 class Campaign:
-    """The assumptions behind a campaign."""
+    """The assumptions behind a campaign.
+
+    Everybody who is targeted costs ``promo_cost`` once. Of the churners among them,
+    ``effectiveness_pct`` percent stay, and each brings the monthly revenue ``arpu`` for
+    ``horizon_months``. Projections are scaled to ``customer_base`` customers.
+    """
 
     arpu: int = 100_000
     promo_cost: int = 50_000

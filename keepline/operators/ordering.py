@@ -93,10 +93,11 @@ class OrderedRows:
             "to_json(cuts)", f"array_distinct(transform(cuts, cut -> xxhash64({group_of_cut})))"
         ).first()
         cuts = F.from_json(F.lit(cuts_json), chosen.schema["cuts"].dataType)
-        key, found = F.expr(self._sort_key()), F.col("_slice")
+        searching, found = self._rows.withColumn("_key", F.expr(self._sort_key())), F.col("_slice")
         for bit in reversed(range((slices - 1).bit_length())):
-            step = F.when(F.try_element_at(cuts, found + 2**bit) <= key, 2**bit).otherwise(0)
-            self._rows = self._rows.withColumn("_slice", found + step)
+            step = F.when(F.try_element_at(cuts, found + 2**bit) <= F.col("_key"), 2**bit).otherwise(0)
+            searching = searching.withColumn("_slice", found + step)
+        self._rows = searching.drop("_key")
 
     def _from_other_slices(
         self, running: Mapping[str, str], totals: Mapping[str, str], following: Mapping[str, str]
