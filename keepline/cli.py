@@ -29,6 +29,7 @@ from keepline.queries import Query, all_queries
 from keepline.schema import OUTCOME, PROBABILITY
 from keepline.session import start_session
 from keepline.sources.export_files import read_export_files
+from keepline.sources.scratch import scratch_scope
 from keepline.sources.storage import publish_table, read_table
 from keepline.sources.synthetic import generate_customers
 from keepline.streaming import exports, requests
@@ -83,7 +84,7 @@ def _clean(spark: SparkSession, given: Namespace) -> None:
 
 def _features(spark: SparkSession, given: Namespace) -> None:
     """Turn the clean table into the feature table, and save the encoders and scaler."""
-    run_features(spark, given.clean, given.features)
+    run_features(spark, given.clean, given.features, given.csv)
 
 
 def _train(spark: SparkSession, given: Namespace) -> None:
@@ -235,8 +236,8 @@ def build_parser() -> ArgumentParser:
     merge = add(_merge, "exports", "customers", "quarantine")
     merge.add_argument("--raw", metavar="PATH", help="also publish the merged customers here, as a raw table to clean")
     add(_profile, "raw", "output")
-    add(_clean, "raw", "clean").add_argument("--csv", metavar="PATH", help="also export the clean table as CSV here")
-    add(_features, "clean", "features")
+    for stage in (add(_clean, "raw", "clean"), add(_features, "clean", "features")):
+        stage.add_argument("--csv", metavar="PATH", help="also export the resulting table as CSV here")
     add(_train, "features", "model", settings=TrainingSettings(), cross_validate=True)
     add(_refresh, "exports", "output", settings=TrainingSettings(), force=False)
     add(_explore, "clean", "output")
@@ -264,8 +265,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     given = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("keepline").setLevel(logging.INFO)
+    spark = spark or start_session(f"keepline {given.command}")
     try:
-        given.run(spark or start_session(f"keepline {given.command}"), given)
+        with scratch_scope(spark):
+            given.run(spark, given)
     except KeeplineError as error:
         print(f"keepline: {error}", file=sys.stderr)
         return 1

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepline.functions.values import quoted
-from keepline.operators.lookup import ENTRY_BYTES, can_broadcast, join_lookup
+from keepline.operators.lookup import join_lookup, pin_and_weigh
 from keepline.operators.ordering import OrderedRows
 from keepline.operators.rows import first_per_key
 from keepline.schema import KEY, SEQUENCE
-from keepline.sources.scratch import input_bytes, pin, pin_and_count
+from keepline.sources.scratch import input_bytes, pin
 
 # The table sizes at which a search for the repeated keys pays. A smaller table is shuffled in less
 # time than the search takes, and a larger one has too many of them for a broadcast, as a rule.
@@ -33,8 +33,8 @@ def drop_repeats(
     """
     kept = [name for name in rows.columns if columns is None or name == key or name in columns]
     if input_bytes(rows) in SEARCHED_BYTES:
-        repeated, size = pin_and_count(_repeated_keys(rows, key, position).toDF("_key", "_first"), ENTRY_BYTES)
-        if can_broadcast(size):
+        repeated, is_small = pin_and_weigh(_repeated_keys(rows, key, position).toDF("_key", "_first"))
+        if is_small:
             comes_later = F.expr(f"{quoted(key)} <=> _key AND {quoted(position)} > _first")
             return rows.join(F.broadcast(repeated), comes_later, "left_anti").select(kept)
     first = first_per_key(rows, [key], [position]).select(kept)

@@ -7,18 +7,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepline.functions.values import translate
+from keepline.sources.scratch import pin_and_count
 
 MAX_INLINE_ENTRIES = 64
 MAX_BROADCAST_BYTES = 64 * 2**20
-# SQL for the room that a row takes in a broadcast table: its text, and the table's own overhead.
-ENTRY_BYTES = "octet_length(string(struct(*))) + 64"
 # Salts reach their tasks by hash, so there must be several per task to fill the tasks evenly.
 SALTS_PER_TASK = 16
 
+# The room that a row takes in a broadcast table: its text, and the table's own overhead.
+_ENTRY_BYTES = "octet_length(string(struct(*))) + 64"
 
-def can_broadcast(size: int) -> bool:
-    """Whether a table whose ``ENTRY_BYTES`` add up to ``size`` may be sent to every executor."""
-    return size <= MAX_BROADCAST_BYTES
+
+def pin_and_weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Pin ``rows``, and measure in the same pass whether they are small enough to broadcast."""
+    pinned, size = pin_and_count(rows, _ENTRY_BYTES)
+    return pinned, size <= MAX_BROADCAST_BYTES
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: Sequence[str], how: str = "left") -> DataFrame:
@@ -27,7 +30,8 @@ def join_lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: Sequence[
     The table is measured, and broadcast if it is small. Otherwise the rows of a key are spread
     over all tasks by the columns ``spread_by``, and its entries are copied only to where they went.
     """
-    if can_broadcast(table.selectExpr(f"sum({ENTRY_BYTES})").first()[0] or 0):
+    size = table.selectExpr(f"sum({_ENTRY_BYTES})").first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), on, how)
     if rows.isStreaming:
         # A stream cannot list its keys beforehand. The size of a micro-batch bounds its skew.

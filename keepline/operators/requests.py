@@ -16,6 +16,7 @@ from keepline.functions.rules import LOW_SATISFACTION, MANY_COMPLAINTS, reason_n
 from keepline.functions.tiers import needs_escalation, next_action
 from keepline.functions.values import finite, utc_date
 from keepline.model.churn_model import ChurnModel
+from keepline.operators.lookup import pin_and_weigh
 from keepline.operators.rows import first_per_key
 from keepline.schema import (
     COMPLAINTS,
@@ -157,15 +158,16 @@ def raise_alerts(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     """The first request in which a customer crosses a limit that their stored profile is still within.
 
     Requests are reduced to one per customer and alert before the join, so a busy account is no burden.
+    If few remain, as in most micro-batches, they are broadcast and the profiles are not shuffled.
     """
     crossings = ", ".join(f"'{name}', IF({rule}, {column}, NULL)" for name, (column, rule) in ALERTS.items())
     candidates = requests.where(f"{KEY} IS NOT NULL").selectExpr(
         KEY, REQUEST, "received_at", f"stack({len(ALERTS)}, {crossings}) AS (alert, new_value)"
     )
     within = " ".join(f"WHEN '{name}' THEN IF({rule}, NULL, {column})" for name, (column, rule) in ALERTS.items())
+    earliest, is_small = pin_and_weigh(earliest_per_alert(candidates.where("new_value IS NOT NULL")))
     return (
-        earliest_per_alert(candidates.where("new_value IS NOT NULL"))
-        .join(profiles, KEY)
+        profiles.join(F.broadcast(earliest) if is_small else earliest, KEY)
         .selectExpr(KEY, "alert", REQUEST, f"CASE alert {within} END AS stored_value", "new_value", "received_at")
         .where("stored_value IS NOT NULL")
     )

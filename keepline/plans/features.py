@@ -13,6 +13,7 @@ from keepline.operators.encoding import Encoder, fit_scaler, fit_vocabulary
 from keepline.plans.clean import locate_clean, read_clean
 from keepline.schema import CLEAN_COLUMNS, KEY
 from keepline.session import run_together
+from keepline.sources.csv_files import write_csv
 from keepline.sources.storage import locate, publishing, read_tables, write_table
 
 logger = logging.getLogger(__name__)
@@ -27,8 +28,8 @@ class FeatureSet(NamedTuple):
     scaler: DataFrame
 
 
-def run_features(spark: SparkSession, clean_path: str, features_path: str) -> FeatureSet:
-    """Derive, encode and scale the features of every customer.
+def run_features(spark: SparkSession, clean_path: str, features_path: str, csv_path: str | None = None) -> FeatureSet:
+    """Derive, encode and scale the features of every customer, and export a CSV copy if ``csv_path`` is given.
 
     The table is made with the state as read back from storage, so serving gets the very same inputs.
     """
@@ -46,6 +47,8 @@ def run_features(spark: SparkSession, clean_path: str, features_path: str) -> Fe
         nulls = Observation()
         counts = [F.expr(f"count_if({name} IS NULL) AS {name}") for name in encoded.columns]
         table = write_table(encoded.observe(nulls, *counts), f"{folder}/table")
+    if csv_path:
+        write_csv(table, csv_path)
 
     if incomplete := {name: count for name, count in nulls.get.items() if count}:
         logger.warning("Nulls in the feature table: %s", incomplete)

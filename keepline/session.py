@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,9 +30,9 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]], a
     """Run up to ``at_once`` of the actions at the same time, and return their results in order.
 
     One action's short stages then fill the cores that another leaves idle. Each inherits the
-    caller's job group and tags, so cancelling the caller cancels them all.
+    caller's context variables, job group and tags, so cancelling the caller cancels them all.
     """
     targets = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=at_once) as pool:
-        running = [pool.submit(target) for target in targets]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [action.result() for action in running]

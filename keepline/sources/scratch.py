@@ -8,11 +8,15 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.errors import MissingInputError
+from keepline.sources.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -20,6 +24,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CHECKPOINT_BYTES = 16 * 2**20
 
 _choosing_folder = threading.Lock()
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,7 +43,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the fresh folders that it made, and nothing else.
+
+    Without this, a stream that pins something in every batch would fill the shared folder.
+    """
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            Location(spark, folder).remove()
 
 
 def input_bytes(rows: DataFrame) -> int:

@@ -8,6 +8,7 @@ from keepline.operators.exports import QUARANTINE_TYPES, accepted_records, rejec
 from keepline.schema import KEY, LINE_TYPES, RECORD_TYPES, ddl
 from keepline.sources.export_files import number_lines, with_file_position
 from keepline.sources.incremental import IncrementalTable
+from keepline.sources.scratch import scratch_scope
 from keepline.sources.storage import locate
 from keepline.streaming.running import start, stream_parquet, stream_reader
 
@@ -32,6 +33,7 @@ def start_ingest(arrivals: DataFrame, root: str, every: str | None = None) -> St
     spark = arrivals.sparkSession
     customers, quarantine = _customer_table(spark, root), _quarantine_table(spark, root)
 
+    @scratch_scope(spark)
     def load(batch: DataFrame, batch_id: int) -> None:
         lines = batch if "line_id" in batch.columns else number_lines(batch, batch_id * LINE_IDS_PER_BATCH + 1)
         quarantine.apply(rejected_lines(lines), batch_id + 1)

@@ -7,7 +7,7 @@ from keepline.model.churn_model import ChurnModel
 from keepline.operators import requests
 from keepline.schema import COMPLAINTS, KEY, PROBABILITY, REQUEST, REQUEST_TYPES, SATISFACTION, SEGMENT, ddl
 from keepline.sources.incremental import IncrementalTable
-from keepline.sources.scratch import pin
+from keepline.sources.scratch import scratch_scope
 from keepline.streaming.running import start, stream_parquet
 
 RISK_TYPES = {
@@ -96,10 +96,12 @@ def read_daily_counts(spark: SparkSession, root: str) -> DataFrame:
 def start_alerts(arrivals: DataFrame, clean: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Raise one alert per customer and limit that a request shows them to have crossed.
 
-    The profiles are those of ``clean`` when the job starts. Requests never change them.
+    Every batch is compared with the profiles in ``clean``, so that should be a stored table.
+    Requests never change it.
     """
-    table, profiles = _alert_table(arrivals.sparkSession, root), pin(clean.select(*WATCHED_COLUMNS))
+    table, profiles = _alert_table(arrivals.sparkSession, root), clean.select(*WATCHED_COLUMNS)
 
+    @scratch_scope(arrivals.sparkSession)
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.apply(requests.raise_alerts(batch, profiles), batch_id + 1)
 

@@ -11,7 +11,7 @@ from keepline.model.boosting import TrainingSettings
 from keepline.model.churn_model import SAVED_PARTS, ChurnModel
 from keepline.plans import ingest, refresh
 from keepline.plans.clean import run_cleaning
-from keepline.plans.features import run_features
+from keepline.plans.features import read_features, run_features
 from keepline.plans.metrics import load_metrics
 from keepline.plans.profile import PROFILE_TABLES
 from keepline.plans.score import score_forms
@@ -49,7 +49,7 @@ def test_the_stages_from_the_command_line(spark, awkward_tables, tmp_path, capsy
     run("ingest --exports @exports --raw @raw --quarantine @quarantine")
     run("profile --raw @raw --output @profile")
     run("clean --raw @raw --clean @clean --csv @csv")
-    run("features --clean @clean --features @features")
+    run("features --clean @clean --features @features --csv @features-csv")
     run("study --features @features --model @model --output @study --trees 2 --max-depth 2 --promo-cost 7")
     run("train --features @features --model @model --trees 3 --max-depth 1 --folds 2")
     run("score --clean @clean --model @model --scores @scores")
@@ -64,6 +64,8 @@ def test_the_stages_from_the_command_line(spark, awkward_tables, tmp_path, capsy
     assert list(map(tuple, quarantine)) == [(202, "from-0.csv", 202, "cut,short", "bad_shape")]
     exported = read_csv(spark, str(tmp_path / "csv"), ddl(CLEAN_TYPES))
     assert_same_rows(exported, read_table(spark, str(tmp_path / "clean")))
+    features = read_features(spark, str(tmp_path / "features")).table
+    assert_same_rows(read_csv(spark, str(tmp_path / "features-csv"), ddl(dict(features.dtypes))), features)
     assert len(ChurnModel.load(spark, str(tmp_path / "model")).ensemble.trees) == 3
     metrics = load_metrics(spark, str(tmp_path / "model"))
     assert dict(metrics["summary"].collect())["n_test"] == 40

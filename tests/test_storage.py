@@ -1,13 +1,16 @@
 """Outputs appear whole or not at all, and scratch data goes only to a shared folder."""
 
+from pathlib import Path
+from threading import Thread
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from keepline.errors import MissingInputError
+from keepline.session import run_together
 from keepline.sources.incremental import IncrementalTable
-from keepline.sources.scratch import fresh_folder, shared_folder
+from keepline.sources.scratch import fresh_folder, scratch_scope, shared_folder
 from keepline.sources.storage import is_made_from, publish_table, publishing, read_table
 
 
@@ -63,6 +66,29 @@ def test_scratch_data_goes_to_the_configured_folder(spark):
     assert fresh_folder(spark, "trial") != fresh_folder(spark, "trial")
 
 
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    folders = {}
+
+    def make(purpose):
+        folders[purpose] = Path(fresh_folder(spark, purpose))
+        folders[purpose].mkdir()
+
+    def left():
+        return {purpose for purpose, folder in folders.items() if folder.exists()}
+
+    make("earlier")
+    with scratch_scope(spark):
+        make("outer")
+        with pytest.raises(OSError), scratch_scope(spark):
+            run_together(spark, [lambda: make("inner")])
+            other_job = Thread(target=make, args=["unrelated"])
+            other_job.start()
+            other_job.join()
+            raise OSError("made-up outage")
+        assert left() == {"earlier", "outer", "unrelated"}
+    assert left() == {"earlier", "unrelated"}
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://somewhere:7077", "k8s://somewhere"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
