@@ -20,9 +20,10 @@ from keepline.sources.scratch import checkpoint, fresh_folder, pin
 # sends them the yes way.
 MISSING = -1e300
 
-# Boosting runs a Spark job for every level of every tree, so tasks must be worth starting.
-MIN_ROWS_PER_TASK = 15_000
-MAX_ROWS_PER_TASK = 2_000_000
+# Boosting runs a Spark job for every level of every tree. Starting one of its tasks takes about as
+# long as working through this many rows.
+TASK_START_IN_ROWS = 4_000
+MAX_ROWS_PER_TASK = 1_000_000
 TREES_PER_CHECKPOINT = 5
 
 
@@ -50,7 +51,7 @@ def fit_trees(
 ) -> DataFrame:
     """Fit on rows of key, label and ``inputs`` in ``tasks`` partitions, and return the node table.
 
-    Rows are placed and ordered by their key, so the same examples always give the same trees.
+    Rows are placed and ordered by their key, so the trees do not depend on how the examples are stored.
     """
     filled = F.expr(f"transform({INPUTS}, input -> coalesce(input, {MISSING}D))")
     placed = examples.select(KEY, LABEL, INPUTS).repartition(tasks, KEY).sortWithinPartitions(KEY)
@@ -69,10 +70,15 @@ def fit_trees(
     return node_table(examples.sparkSession, classifier.fit(vectors), features)
 
 
-def tasks_for(spark: SparkSession, rows: int, fits_at_once: int = 1) -> int:
-    """The number of partitions for a fit on this many rows that shares the cluster with other fits."""
-    cores = math.ceil(spark.sparkContext.defaultParallelism / fits_at_once)
-    return max(1, min(cores, rows // MIN_ROWS_PER_TASK), math.ceil(rows / MAX_ROWS_PER_TASK))
+def tasks_for(rows: int, fits: int = 1) -> int:
+    """The number of partitions for each of some ``fits`` on this many rows.
+
+    More tasks share the work, but each adds its start to every job. The two balance at a square
+    root. The cluster's size plays no part, since MLlib samples its thresholds by partition and
+    would otherwise give another model on another cluster.
+    """
+    balanced = math.isqrt(rows // (TASK_START_IN_ROWS * fits))
+    return max(1, balanced, math.ceil(rows / MAX_ROWS_PER_TASK))
 
 
 def node_table(spark: SparkSession, model: GBTClassificationModel, features: Sequence[str]) -> DataFrame:

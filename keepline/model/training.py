@@ -43,9 +43,9 @@ class Experiment:
         logger.info("Split %s", self.strata.describe())
         self.examples = with_inputs(self.strata.rows.select(*table.columns, "split", "fold"), features)
 
-    def fit(self, fits_at_once: int = 1) -> DataFrame:
+    def fit(self) -> DataFrame:
         """The node table of a model fitted on the train side."""
-        return self._fit("split = 'train'", self.strata.train_sizes, fits_at_once)
+        return self._fit("split = 'train'", self.strata.train_sizes)
 
     def cross_validate(self) -> DataFrame:
         """The area under the curve on each held-out fold, with the mean and deviation over the folds."""
@@ -74,21 +74,20 @@ class Experiment:
             F.col("auc").alias("test_auc"),
         )
 
-    def _fit(self, chosen: str, weighed_by: ClassSizes, fits_at_once: int) -> DataFrame:
-        tasks = tasks_for(self.spark, sum(self.strata.sizes.values()), fits_at_once)
+    def _fit(self, chosen: str, weighed_by: ClassSizes, one_of: int = 1) -> DataFrame:
+        tasks = tasks_for(sum(self.strata.sizes.values()), fits=one_of)
         return fit_trees(self.examples.where(chosen), self.features, class_weight(weighed_by), self.settings, tasks)
 
-    def _fold_fits(self) -> list[Callable[[int], DataFrame]]:
+    def _fold_fits(self) -> list[Callable[[], DataFrame]]:
         """A fit for each fold that has rows. Folds are dealt in turn, so those are the first ones."""
         filled = min(self.settings.folds, max(self.strata.sizes.values()))
         if filled < 2:
             raise InvalidInputError("Cross-validation needs labelled rows in at least two folds.")
-        return [partial(self._fit, f"fold != {fold}", self.strata.sizes) for fold in range(1, filled + 1)]
+        return [partial(self._fit, f"fold != {fold}", self.strata.sizes, filled) for fold in range(1, filled + 1)]
 
-    def _run(self, fits: Sequence[Callable[[int], DataFrame]]) -> list[DataFrame]:
+    def _run(self, fits: Sequence[Callable[[], DataFrame]]) -> list[DataFrame]:
         room = CACHED_ROWS_PER_CORE * self.spark.sparkContext.defaultParallelism
-        at_once = max(1, min(len(fits), room // sum(self.strata.sizes.values())))
-        return run_together(self.spark, [partial(fit, at_once) for fit in fits], at_once)
+        return run_together(self.spark, fits, at_once=max(1, room // sum(self.strata.sizes.values())))
 
     def _judge_folds(self, fold_nodes: Sequence[DataFrame]) -> DataFrame:
         held_out = []

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keepline.errors import InvalidInputError
 from keepline.functions.rules import rule_probability
-from keepline.model import trees
+from keepline.model import boosting, trees
 from keepline.model.boosting import MISSING, TrainingSettings, node_table
 from keepline.model.churn_model import ChurnModel
 from keepline.model.training import Experiment
@@ -121,7 +121,9 @@ class TestOnAwkwardRows:
             assert row.is_best == (row.Index == report.net_impact.idxmax())
 
 
-def test_a_fit_does_not_depend_on_the_layout_of_its_input(spark, awkward_tables):
+@pytest.mark.parametrize("rows_per_task", [1_000, 100], ids=["one task", "several tasks"])
+def test_a_fit_does_not_depend_on_the_layout_of_its_input(spark, awkward_tables, monkeypatch, rows_per_task):
+    monkeypatch.setattr(boosting, "MAX_ROWS_PER_TASK", rows_per_task)
     table = tables.stored_features(spark, awkward_tables).table
     assert_same_rows(Experiment(table, FEW_TREES).fit(), Experiment(table.repartition(5), FEW_TREES).fit())
     with pytest.raises(InvalidInputError, match="no labelled rows .* features stage"):
