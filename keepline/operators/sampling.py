@@ -54,9 +54,10 @@ class Lottery:
         first_tickets = constant(self._tickets_at(starts), f"map<string, array<{ticket_type}>>")
         parts = max(map(len, part_sizes.values()))
         cases = " ".join(f"WHEN _ticket >= get(_firsts, {part}) THEN {part}" for part in reversed(range(parts)))
+        # Exploding a list of one keeps a later filter on the part from copying the hash into every case.
         return (
             self._rows.withColumn("_firsts", F.try_element_at(first_tickets, F.expr("string(_stratum)")))
-            .withColumn(name, F.expr(f"CASE {cases} END"))
+            .withColumn(name, F.expr(f"explode(array(CASE {cases} END))"))
             .drop("_stratum", "_ticket", "_firsts")
         )
 

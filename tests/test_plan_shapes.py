@@ -38,6 +38,10 @@ class TestOnALargeTable:
         assert "Broadcast" not in plan and "WindowGroupLimit" in plan
 
 
+def test_choosing_one_side_hashes_each_key_once(spark, small_tables):
+    assert plan_of(training.stratified_split(spark, small_tables).where("split = 'train'")).count("xxhash64") == 1
+
+
 def test_only_the_needed_columns_are_read(spark, small_tables):
     (read,) = re.findall("ReadSchema: struct<(.*)>", plan_of(exploration.churn_by_tenure_band(spark, small_tables)))
     assert re.findall(r"(\w+):", read) == ["ingest_seq", "customer_id", "tenure_bulan", "churn"]
