@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keepline.errors import InvalidInputError
 from keepline.functions.values import translate
 from keepline.sources.scratch import pin_and_count
 
@@ -27,15 +28,22 @@ def pin_and_weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
 def join_lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: Sequence[str], how: str = "left") -> DataFrame:
     """An inner or left join of ``rows`` to a stored ``table``.
 
-    The table is measured, and broadcast if it is small. Otherwise the rows of a key are spread
-    over all tasks by the columns ``spread_by``, and its entries are copied only to where they went.
+    The table is measured, and broadcast if it is small. Otherwise the join is salted.
     """
     size = table.selectExpr(f"sum({_ENTRY_BYTES})").first()[0] or 0
     if size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), on, how)
+    return salted_join(rows, table, on, spread_by, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, on: str, spread_by: Sequence[str], how: str = "left") -> DataFrame:
+    """An inner or left join in which no task gets all the ``rows`` of a key.
+
+    They are spread over the tasks by the columns ``spread_by``, and the key's entries in ``table`` are
+    copied only to where they went. ``rows`` is read twice.
+    """
     if rows.isStreaming:
-        # A stream cannot list its keys beforehand. The size of a micro-batch bounds its skew.
-        return rows.join(table, on, how)
+        raise InvalidInputError(f"The table of {on} values is too large to look up from a stream.")
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(tasks * SALTS_PER_TASK)))
     copies = salted.select(on, "_salt").distinct().join(table, on)

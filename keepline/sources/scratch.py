@@ -19,6 +19,7 @@ from keepline.errors import MissingInputError
 from keepline.sources.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A result of more input than this is pinned as Parquet rather than as a checkpoint.
 MAX_CHECKPOINT_BYTES = 16 * 2**20
@@ -64,6 +65,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             Location(spark, folder).remove()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block as soon as that action ends.
+
+    They would otherwise stay on the executors' disks until some later garbage collection, although
+    a result that has been pinned never needs them again.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def input_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of the tables that ``rows`` is computed from. It runs no job.
 
