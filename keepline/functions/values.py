@@ -5,6 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 FENCE_WIDTH = 1.5
 
@@ -52,15 +53,19 @@ def share_or_zero(part: str, whole: str) -> Column:
 
 def constant(value: object, kind: str) -> Column:
     """Nested lists and dictionaries as one constant of the plan, of the SQL type ``kind``."""
-    return F.from_json(F.lit(json.dumps(value)), kind)
+    return from_json(json.dumps(value), kind)
+
+
+def from_json(text: str, kind: DataType | str) -> Column:
+    """A constant of the plan. By default, Spark would silently make null of JSON that it cannot read."""
+    return F.from_json(F.lit(text), kind, {"mode": "FAILFAST"})
 
 
 def translate(name: str, entries: Mapping[str, int | float | str]) -> Column:
     """The entry for a text column's value, null without one."""
     if not entries:
         return F.lit(None)
-    kind = {int: "int", float: "double", str: "string"}[type(next(iter(entries.values())))]
-    return F.try_element_at(constant(dict(entries), f"map<string, {kind}>"), name)
+    return F.try_element_at(F.create_map(*[F.lit(part) for entry in entries.items() for part in entry]), name)
 
 
 def utc_date(instant: Column | str) -> Column:

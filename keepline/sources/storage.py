@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from keepline.errors import MissingInputError
+from keepline.functions.values import quoted
 from keepline.session import run_together
 
 MARKER = "_PUBLISHED"
@@ -127,7 +128,7 @@ def read_tables(spark: SparkSession, folder: str, parts: Mapping[str, str]) -> d
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write Parquet into a folder that does not exist yet, and return the table as read back."""
     rows.write.partitionBy(*partition_by).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*map(quoted, rows.columns))
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
