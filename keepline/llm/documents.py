@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepline.functions.values import quoted
+from keepline.functions.values import quoted, seeded_uniform
 from keepline.operators.lookup import pin_and_weigh
 
 ROW_KEY = ["row_id", "row_digest"]
+SEED = 42
 
 
 def whole_text(column: str = "text") -> Column:
@@ -32,6 +33,20 @@ def whole_row(docs: DataFrame) -> Column:
     return F.struct(*map(quoted, docs.columns)).alias("document")
 
 
+def known_labels(labels: DataFrame, column: str) -> DataFrame:
+    """``doc_id`` and ``label`` of the documents that are labelled 0 or 1 in ``column``, and not both."""
+    usable = labels.select("doc_id", F.col(column).alias("label")).where("doc_id IS NOT NULL AND label IN (0, 1)")
+    agreed = usable.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("highest"))
+    return agreed.where("label = highest").select("doc_id", "label")
+
+
+def bounded_sample(rows: DataFrame, n_rows: int, max_rows: int, purpose: str) -> DataFrame:
+    """At most ``max_rows`` of the ``n_rows`` rows, by a hash of ``doc_id``. Hardly more ever leave their task."""
+    draw = seeded_uniform("doc_id", SEED, purpose)
+    likely = rows.where(draw * n_rows <= 2 * max_rows + 100)
+    return likely.orderBy(draw, *map(quoted, rows.columns)).limit(max_rows)
+
+
 def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose row key is not among ``keys``."""
     return _by_row_key(docs, keys, "left_anti").select("document.*")

@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.errors import MissingInputError
+from keepline.llm.compression_quality import CompressionClassifier
+from keepline.llm.decontamination import find_contamination
+from keepline.llm.html_examples import example_blocks
+from keepline.llm.html_extraction import BlockClassifier
 from keepline.llm.lempel_ziv import remove_repeated_words
+from keepline.llm.markov import RandomnessModel, labelled_samples
+from keepline.llm.mixing import mix_sources, smoothed_weights
+from keepline.llm.quality_rules import QualityFilter
+from keepline.llm.secret_scans import BASE_PATTERNS, LONG_TOKENS, scan_secrets
 from keepline.llm.simhash import near_duplicate_groups
 from keepline.llm.suffix_array import remove_repeated_bytes
 from keepline.llm.token_counts import Vocabulary, count_tokens
@@ -19,6 +27,8 @@ from keepline.sources.scratch import fresh_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1_024
+HELD_OUT = "crc32(string(doc_id)) % 5 <=> 0"
+MIN_QUALITY_SCORE = 0.3
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,3 +64,50 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return removed.selectExpr(
         "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept_bytes, 256) AS kept_sha256"
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality by compression. A fifth of the documents is held out from learning."""
+    docs = read(spark, folder, "documents")
+    classifier = CompressionClassifier.fit(docs, read(spark, folder, "labels").where(f"NOT ({HELD_OUT})"))
+    scored = docs.select("doc_id", F.expr(HELD_OUT).alias("held_out"), classifier.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY_SCORE).cast("int"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by the base rules, and by rules certified for its language on the labels."""
+    docs = read(spark, folder, "documents")
+    return QualityFilter.calibrate(docs, read(spark, folder, "labels")).judge(docs)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the article of every web page."""
+    articles = BlockClassifier.fit(example_blocks(spark)).extract(read(spark, folder, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """List every document's secrets as ``kind:start:end``, with counts and a digest of those that patterns found."""
+    docs = read(spark, folder, "documents")
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    by_pattern = f"filter(spans, span -> span.kind != '{LONG_TOKENS.kind}')"
+    return scan_secrets(docs, RandomnessModel.fit(labelled_samples(docs))).selectExpr(
+        "doc_id",
+        *[f"bigint(size(filter(spans, span -> span.kind = '{each.kind}'))) AS n_{each.kind}" for each in BASE_PATTERNS],
+        f"sha2({listed(by_pattern)}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for every document whether it holds a benchmark question, as it is or with other values."""
+    return find_contamination(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Schedule all documents so that large sources weigh less than their size, and small ones more."""
+    docs = read(spark, folder, "documents").select("doc_id", "source")
+    return mix_sources(docs, smoothed_weights(docs))

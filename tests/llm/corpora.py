@@ -32,6 +32,17 @@ def edited(text: str, seed: int, edits: int = 1) -> str:
     return " ".join(words)
 
 
+def junk(seed: int, n_words: int) -> str:
+    """Deliberately corrupted prose: shouted, cut up like a menu, or littered with symbols."""
+    words = prose(seed, n_words).split()
+    return ["!! ".join(words).upper(), " | ".join(words), "### ".join(words)][seed % 3]
+
+
+def labels_of(spark: SparkSession, rows: Iterable[tuple[int | None, int | None]]) -> DataFrame:
+    fields = [("doc_id", pa.int64()), ("quality", pa.int32())]
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(list(rows), pa.struct(fields))))
+
+
 def odd_rows() -> list[tuple[int | None, str | None]]:
     """Missing, blank, short, non-ASCII and very long texts, with missing, repeated and extreme ids."""
     return [
