@@ -46,6 +46,7 @@ LOCATIONS = {
     "model": "the saved model",
     "scores": "the table of scores",
     "requests": "the Parquet files of submitted forms",
+    "stream": "the output of a stream",
     "output": "where to write the result",
 }
 
@@ -166,6 +167,14 @@ def _stream_alerts(spark: SparkSession, given: Namespace) -> None:
     requests.start_alerts(_arrivals(spark, given), clean, given.output, given.every).awaitTermination()
 
 
+def _compact(spark: SparkSession, given: Namespace) -> None:
+    """Merge the grown changes of a stream's tables, and print the folders that readers no longer need."""
+    for table in exports.tables_under(spark, given.stream) + requests.tables_under(spark, given.stream):
+        table.compact()
+        for folder in table.superseded():
+            print(folder)
+
+
 def _query(spark: SparkSession, given: Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
     query = all_queries()[given.name]
@@ -256,6 +265,7 @@ def build_parser() -> ArgumentParser:
     ):
         stream.add_argument("--every", help='keep running, with a batch this often, such as "1 minute"')
         stream.add_argument("--files-per-batch", type=int, help="default: as many as suit the cluster")
+    add(_compact, "stream")
     _add_queries(add(_query))
     return parser
 

@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepline.errors import InvalidInputError
 from keepline.model.churn_model import INPUTS
 from keepline.operators.sampling import FOLDS, SEED, TEST_SHARE
 from keepline.schema import KEY, LABEL
@@ -25,6 +26,7 @@ MISSING = -1e300
 TASK_START_IN_ROWS = 4_000
 MAX_ROWS_PER_TASK = 1_000_000
 TREES_PER_CHECKPOINT = 5
+MIN_FIT_ROWS = 100
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,11 @@ class TrainingSettings:
     ``max_bins`` limits the thresholds tried on a feature. The default lets trees split at any month
     of tenure. ``min_leaf_rows`` keeps a leaf from fitting a handful of customers, since MLlib has no
     penalty on leaf values.
+
+    Boosting passes over its rows a thousand times, so it is given at most ``max_fit_rows`` of them, a
+    seeded choice with the same class shares. Splitting, scoring and evaluation always cover all rows.
+    ``fit_partitions`` is the number of tasks that share a fit, and 0 derives it from the rows. MLlib
+    samples its thresholds by partition, so this setting has a slight effect on the trees.
     """
 
     trees: int = 200
@@ -44,18 +51,34 @@ class TrainingSettings:
     seed: int = SEED
     test_share: float = TEST_SHARE
     folds: int = FOLDS
+    max_fit_rows: int = 5_000_000
+    fit_partitions: int = 0
+
+    def __post_init__(self) -> None:
+        if self.max_fit_rows < MIN_FIT_ROWS or self.fit_partitions < 0:
+            raise InvalidInputError(f"max_fit_rows must be at least {MIN_FIT_ROWS}, and fit_partitions at least 0.")
+
+    def partitions_for(self, rows: int) -> int:
+        """The number of partitions for fits on this many rows.
 
+        More tasks share the work, but each adds its start to every job. The two balance at a square
+        root. The cluster's size plays no part, or another cluster would give another model.
+        """
+        return self.fit_partitions or max(1, math.isqrt(rows // TASK_START_IN_ROWS), math.ceil(rows / MAX_ROWS_PER_TASK))
 
-def fit_trees(
-    examples: DataFrame, features: Sequence[str], weight: Column, settings: TrainingSettings, tasks: int
-) -> DataFrame:
-    """Fit on rows of key, label and ``inputs`` in ``tasks`` partitions, and return the node table.
+
+def place_vectors(examples: DataFrame, tasks: int) -> DataFrame:
+    """Store the label, ``split``, ``fold`` and ``inputs`` of examples as MLlib takes them, in ``tasks`` partitions.
 
     Rows are placed and ordered by their key, so the trees do not depend on how the examples are stored.
     """
     filled = F.expr(f"transform({INPUTS}, input -> coalesce(input, {MISSING}D))")
-    placed = examples.select(KEY, LABEL, INPUTS).repartition(tasks, KEY).sortWithinPartitions(KEY)
-    vectors = checkpoint(placed.select(array_to_vector(filled).alias("features"), LABEL, weight.alias("weight")))
+    placed = examples.select(KEY, LABEL, "split", "fold", INPUTS).repartition(tasks, KEY).sortWithinPartitions(KEY)
+    return checkpoint(placed.select(array_to_vector(filled).alias("features"), LABEL, "split", "fold"))
+
+
+def fit_trees(vectors: DataFrame, features: Sequence[str], weight: Column, settings: TrainingSettings) -> DataFrame:
+    """Fit on some of the rows of ``place_vectors``, and return the node table."""
     classifier = GBTClassifier(
         labelCol=LABEL,
         weightCol="weight",
@@ -67,18 +90,7 @@ def fit_trees(
         seed=settings.seed,
         checkpointInterval=TREES_PER_CHECKPOINT,
     )
-    return node_table(examples.sparkSession, classifier.fit(vectors), features)
-
-
-def tasks_for(rows: int, fits: int = 1) -> int:
-    """The number of partitions for each of some ``fits`` on this many rows.
-
-    More tasks share the work, but each adds its start to every job. The two balance at a square
-    root. The cluster's size plays no part, since MLlib samples its thresholds by partition and
-    would otherwise give another model on another cluster.
-    """
-    balanced = math.isqrt(rows // (TASK_START_IN_ROWS * fits))
-    return max(1, balanced, math.ceil(rows / MAX_ROWS_PER_TASK))
+    return node_table(vectors.sparkSession, classifier.fit(vectors.withColumn("weight", weight)), features)
 
 
 def node_table(spark: SparkSession, model: GBTClassificationModel, features: Sequence[str]) -> DataFrame:

@@ -2,16 +2,17 @@
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.errors import require_columns
-from keepline.functions.features import derived_features
+from keepline.functions.features import TENURE_BANDS, derived_features
 from keepline.functions.tiers import prediction, risk_segment
 from keepline.model import shapley, trees
 from keepline.operators.encoding import Encoder
-from keepline.schema import KEY, PROBABILITY, PROFILE, SEGMENT, UNLIMITED
+from keepline.schema import KEY, PROBABILITY, PROFILE, SEGMENT, TENURE, TENURE_GROUP, UNLIMITED
 from keepline.sources.storage import is_published, locate, read_tables
 
 INPUTS = "inputs"
@@ -22,6 +23,15 @@ SAVED_PARTS = {**ENCODER_PARTS, "feature_order": "the feature order", "nodes": "
 IMPORTED_PARTS = {"model_inputs.parquet": "the encoders, scaler and feature order", "model_nodes.parquet": "the trees"}
 
 
+class Substitution(NamedTuple):
+    """A ``feature`` is taken to be ``mapped_to`` in the rows to which this ``applies``."""
+
+    feature: str
+    cause: str
+    mapped_to: str | None
+    applies: Column
+
+
 @dataclass(frozen=True)
 class ChurnModel:
     """Scores rows that hold the features in natural units. Other columns and their order do not matter."""
@@ -65,12 +75,24 @@ class ChurnModel:
 
     def score_inputs(self, rows: DataFrame) -> DataFrame:
         """Like ``score``, for rows that have their array of ``inputs`` already."""
+        # Exploding a list of one keeps a later filter on the score from walking the trees a second time.
         return (
-            rows.withColumn("margin", trees.margin(self.ensemble, INPUTS))
+            rows.withColumn("margin", F.explode_outer(F.array(trees.margin(self.ensemble, INPUTS))))
             .withColumn(PROBABILITY, trees.probability("margin"))
             .withColumns({SEGMENT: risk_segment(), "prediction": prediction()})
         )
 
+    def substitutions(self) -> list[Substitution]:
+        """The ways in which scoring replaces a value, each with its condition on a scored row."""
+        found = []
+        for slot, name in enumerate(self.features):
+            if name in self.encoder.codes:
+                first = self.encoder.codes[name].key_of(0)
+                is_unseen = (F.col(INPUTS)[slot] == 0) & ~F.col(name).cast("string").eqNullSafe(first)
+                found.append(Substitution(name, "unseen", first, is_unseen))
+        is_outside = TENURE_BANDS.number(TENURE).isNull()
+        return [*found, Substitution(TENURE_GROUP, "outside_bands", TENURE_BANDS.labels[0], is_outside)]
+
     def explain(self, scored: DataFrame) -> DataFrame:
         """Add ``base_value``, and the Shapley values as the array ``contributions`` in feature order."""
         return scored.withColumns(

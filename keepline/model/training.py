@@ -2,18 +2,19 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from dataclasses import replace
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepline.errors import InvalidInputError, require_columns
 from keepline.model import trees
-from keepline.model.boosting import TrainingSettings, fit_trees, tasks_for
+from keepline.model.boosting import TrainingSettings, fit_trees, place_vectors
 from keepline.model.churn_model import INPUTS, with_inputs
 from keepline.operators.evaluation import area_under_curve, model_outcomes
 from keepline.operators.rows import listed
-from keepline.operators.sampling import ClassSizes, Strata, class_weight
+from keepline.operators.sampling import ClassSizes, Strata, class_weight, stratified_sample
 from keepline.schema import FEATURES, KEY, LABEL, PROBABILITY
 from keepline.session import run_together
 
@@ -27,7 +28,8 @@ CACHED_ROWS_PER_CORE = 2_000_000
 class Experiment:
     """The labelled rows of a stored feature table, split and dealt into folds once for all the fits on them.
 
-    ``examples`` holds the table's columns with ``split``, ``fold`` and the array of ``inputs``.
+    ``examples`` holds the table's columns with ``split``, ``fold`` and the array of ``inputs``. The fits
+    share one stored copy of ``fit_rows`` of them.
     """
 
     def __init__(
@@ -35,17 +37,18 @@ class Experiment:
     ):
         require_columns(table, [KEY, LABEL, *features], "the feature table")
         self.spark = table.sparkSession
-        self.settings = settings
         self.features = tuple(features)
         self.strata = Strata(table, settings.test_share, settings.folds, settings.seed)
         if not any(self.strata.train_sizes.values()):
             raise InvalidInputError("The feature table has no labelled rows to train on. Check the features stage.")
         logger.info("Split %s", self.strata.describe())
         self.examples = with_inputs(self.strata.rows.select(*table.columns, "split", "fold"), features)
+        self.fit_rows = min(sum(self.strata.sizes.values()), settings.max_fit_rows)
+        self.settings = replace(settings, fit_partitions=settings.partitions_for(self.fit_rows))
 
     def fit(self) -> DataFrame:
         """The node table of a model fitted on the train side."""
-        return self._fit("split = 'train'", self.strata.train_sizes)
+        return self._holdout_fit()()
 
     def cross_validate(self) -> DataFrame:
         """The area under the curve on each held-out fold, with the mean and deviation over the folds."""
@@ -53,7 +56,7 @@ class Experiment:
 
     def fit_and_cross_validate(self) -> tuple[DataFrame, DataFrame]:
         """The results of ``fit`` and ``cross_validate``, with the fits of both running side by side."""
-        nodes, *fold_nodes = self._run([self.fit, *self._fold_fits()])
+        nodes, *fold_nodes = self._run([self._holdout_fit(), *self._fold_fits()])
         return nodes, self._judge_folds(fold_nodes)
 
     def learning_curve(self, nodes: DataFrame, every: int = 10) -> DataFrame:
@@ -74,20 +77,29 @@ class Experiment:
             F.col("auc").alias("test_auc"),
         )
 
-    def _fit(self, chosen: str, weighed_by: ClassSizes, one_of: int = 1) -> DataFrame:
-        tasks = tasks_for(sum(self.strata.sizes.values()), fits=one_of)
-        return fit_trees(self.examples.where(chosen), self.features, class_weight(weighed_by), self.settings, tasks)
+    @cached_property
+    def _vectors(self) -> DataFrame:
+        chosen = self.examples
+        if self.fit_rows < sum(self.strata.sizes.values()):
+            chosen = stratified_sample(chosen, self.fit_rows, f"2 * int({LABEL}) + int(split = 'test')", self.settings.seed)
+        return place_vectors(chosen, self.settings.fit_partitions)
+
+    def _fit_on(self, chosen: str, weighed_by: ClassSizes) -> Callable[[], DataFrame]:
+        return partial(fit_trees, self._vectors.where(chosen), self.features, class_weight(weighed_by), self.settings)
+
+    def _holdout_fit(self) -> Callable[[], DataFrame]:
+        return self._fit_on("split = 'train'", self.strata.train_sizes)
 
     def _fold_fits(self) -> list[Callable[[], DataFrame]]:
         """A fit for each fold that has rows. Folds are dealt in turn, so those are the first ones."""
         filled = min(self.settings.folds, max(self.strata.sizes.values()))
         if filled < 2:
             raise InvalidInputError("Cross-validation needs labelled rows in at least two folds.")
-        return [partial(self._fit, f"fold != {fold}", self.strata.sizes, filled) for fold in range(1, filled + 1)]
+        return [self._fit_on(f"fold != {fold}", self.strata.sizes) for fold in range(1, filled + 1)]
 
     def _run(self, fits: Sequence[Callable[[], DataFrame]]) -> list[DataFrame]:
         room = CACHED_ROWS_PER_CORE * self.spark.sparkContext.defaultParallelism
-        return run_together(self.spark, fits, at_once=max(1, room // sum(self.strata.sizes.values())))
+        return run_together(self.spark, fits, at_once=max(1, room // self.fit_rows))
 
     def _judge_folds(self, fold_nodes: Sequence[DataFrame]) -> DataFrame:
         held_out = []

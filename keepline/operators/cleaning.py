@@ -73,12 +73,14 @@ def fit_cleaning(customers: DataFrame) -> CleaningStatistics:
         by_plan: Lookup = InlineLookup(medians)
     else:
         by_plan = TableLookup(pin(summary.where(f"{PLAN} IS NOT NULL").select(PLAN, "q2")))
+    # Mostly negative fees put the upper bound below the floor of zero. The two then change places.
+    lower_fee, upper_fee = sorted([overall[FEE].lower_bound, overall[FEE].upper_bound]) if FEE in overall else (None, None)
     return CleaningStatistics(
         plan_satisfaction=by_plan,
         satisfaction=overall[SATISFACTION].q2 if SATISFACTION in overall else None,
         usage=overall[USAGE].q2 if USAGE in overall else None,
-        lower_fee=overall[FEE].lower_bound if FEE in overall else None,
-        upper_fee=overall[FEE].upper_bound if FEE in overall else None,
+        lower_fee=lower_fee,
+        upper_fee=upper_fee,
     )
 
 

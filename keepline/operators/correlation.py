@@ -39,7 +39,7 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     The correlation is null if either column is constant among the pair's rows.
     """
     everything = listed(rows.sparkSession, "everything", [0])
-    pairs = _correlate(rows.withColumn("everything", F.lit(0)), columns, everything)
+    pairs = _correlate(rows.withColumn("everything", F.lit([0])), columns, everything)
     both_ways = "array(struct(column_a, column_b), struct(column_b AS column_a, column_a AS column_b))"
     return pairs.selectExpr(f"inline(array_distinct({both_ways}))", "pair_rows", "correlation")
 
@@ -47,7 +47,8 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def correlations_by_group(rows: DataFrame, columns: Sequence[str], groups: DataFrame) -> DataFrame:
     """Like ``correlations``, with each two columns once, for every group whether it has rows or not.
 
-    ``groups`` has one integer column, which ``rows`` has too.
+    ``groups`` has one integer column. Under the same name, each row has the array of its groups. Rows in
+    the same groups are measured together, so that a row is handled once however many groups it is in.
     """
     pairs = _correlate(rows, columns, groups).where("column_a != column_b")
     denoised = pairs.withColumn("correlation", F.expr(f"IF(abs(correlation) <= {NOISE}D, 0D, correlation)"))
@@ -65,7 +66,8 @@ def rank_by_correlation(rows: DataFrame, columns: Sequence[str], target: str) ->
 def _correlate(rows: DataFrame, columns: Sequence[str], groups: DataFrame) -> DataFrame:
     group_id = f"bigint({quoted(groups.columns[0])}) AS group_id"
     matrices = ", ".join(f"{name} array<double>" for name in _Moments._fields)
-    numbers = rows.selectExpr(group_id, *[f"double({quoted(name)})" for name in columns])
+    membership = f"array_join({quoted(groups.columns[0])}::array<string>, ' ')"
+    numbers = rows.selectExpr(membership, *[f"double({quoted(name)})" for name in columns])
     per_task = numbers.mapInArrow(_summarise_task, f"group_id bigint, {matrices}")
     every_group = per_task.unionByName(groups.selectExpr(group_id), allowMissingColumns=True)
     return _pool_tasks(_by_pair(every_group, columns))
@@ -104,11 +106,12 @@ def _pool_tasks(parts: DataFrame) -> DataFrame:
 def _summarise_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, _Moments] = {}
     for batch in batches:
-        group_ids, *columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-        values = np.stack(columns)
-        for group_id in np.unique(group_ids).tolist():
-            moments = _measure(values.compress(group_ids == group_id, axis=1))
-            totals[group_id] = _pool(totals[group_id], moments) if group_id in totals else moments
+        memberships = batch.column(0).dictionary_encode()
+        values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns[1:]])
+        for number, group_ids in enumerate(memberships.dictionary.to_pylist()):
+            moments = _measure(values.compress(memberships.indices.to_numpy() == number, axis=1))
+            for group_id in map(int, group_ids.split()):
+                totals[group_id] = _pool(totals[group_id], moments) if group_id in totals else moments
     for group_id, moments in totals.items():
         matrices = {name: [matrix.ravel()] for name, matrix in moments._asdict().items()}
         yield pa.record_batch({"group_id": [group_id], **matrices})

@@ -18,16 +18,16 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return records.select(*LINE_TYPES, line_status(F.col("line_text")).alias("status"))
 
 
-def accepted_records(lines: DataFrame) -> DataFrame:
-    """The typed record of every good line, with its ``line_id`` and ``file_name``."""
-    good = check_lines(lines).where(F.col("status") == OK)
+def accepted_records(checked: DataFrame) -> DataFrame:
+    """The typed record of every good one of the ``checked`` lines, with its ``line_id`` and ``file_name``."""
+    good = checked.where(F.col("status") == OK)
     fields = good.withColumn("fields", split_fields(F.col("line_text")))
     return fields.withColumns(typed_fields("fields")).select("line_id", "file_name", *RECORD_TYPES)
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
+def rejected_lines(checked: DataFrame) -> DataFrame:
     """The other lines, with their place, their text and what is wrong with them."""
-    return check_lines(lines).where(F.col("status") != OK)
+    return checked.where(F.col("status") != OK)
 
 
 def new_customers(records: DataFrame, known: DataFrame) -> DataFrame:

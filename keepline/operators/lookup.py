@@ -64,6 +64,10 @@ class InlineLookup:
         """The entries of a few keys."""
         return InlineLookup({key: value for key, value in self.entries.items() if key in keys})
 
+    def key_of(self, value: int | float) -> str | None:
+        """A key whose entry is ``value``, if there is one."""
+        return next((key for key, own in self.entries.items() if own == value), None)
+
 
 @dataclass(frozen=True)
 class TableLookup:
@@ -80,5 +84,10 @@ class TableLookup:
         """The entries of a few keys."""
         return InlineLookup(dict(self.table.where(self.table[0].isin(*keys)).collect()))
 
+    def key_of(self, value: int | float) -> str | None:
+        """A key whose entry is ``value``, if there is one."""
+        entry = self.table.where(self.table[1] == value).first()
+        return entry[0] if entry else None
+
 
 Lookup = InlineLookup | TableLookup

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keepline.functions.values import quoted
+from keepline.functions.values import from_json, quoted
 from keepline.sources.scratch import pin_and_count
 
 # There is a slice for each shuffle partition, as far as that keeps a slice within these sizes.
@@ -19,6 +19,9 @@ MIN_SLICE_ROWS = 75_000
 MAX_SLICE_ROWS = 10_000_000
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 64
+# Long keys are sampled less often, and if need be cut into fewer slices, to keep the sample within this size.
+MAX_SAMPLE_BYTES = 64 * 2**20
+MIN_SAMPLES_PER_SLICE = 8
 
 
 class OrderedRows:
@@ -37,7 +40,9 @@ class OrderedRows:
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._slices = min(max(tasks, math.ceil(self.count / MAX_SLICE_ROWS)), self.count // MIN_SLICE_ROWS, MAX_SLICES)
         if self._slices > 1:
-            self._cut_into(self._slices)
+            samples = self._affordable_samples()
+            self._slices = max(2, min(self._slices, samples // MIN_SAMPLES_PER_SLICE))
+            self._cut_into(self._slices, samples)
 
     @property
     def rows(self) -> DataFrame:
@@ -82,9 +87,16 @@ class OrderedRows:
         parts = (f"{value} AS part_{place}" for place, value in enumerate([*self._groups, *self._order_by]))
         return f"struct({', '.join(parts)})"
 
-    def _cut_into(self, slices: int) -> None:
+    def _affordable_samples(self) -> int:
+        wanted = self._slices * SAMPLES_PER_SLICE
+        parts = self._rows.selectExpr(f"{self._sort_key()} AS key").select("key.*")
+        texts = [f"coalesce(octet_length({name}), 0)" for name, kind in parts.dtypes if kind in ("string", "binary")]
+        key_bytes = parts.selectExpr(f"avg({' + '.join(texts)})").first()[0] if texts else 0
+        return min(wanted, max(SAMPLES_PER_SLICE, int(MAX_SAMPLE_BYTES / max(key_bytes, 1))))
+
+    def _cut_into(self, slices: int, samples: int) -> None:
         """Choose cuts from a sample of bounded size, and find each row's slice by binary search."""
-        sample = self._rows.sample(min(1.0, slices * SAMPLES_PER_SLICE / self.count), seed=0)
+        sample = self._rows.sample(min(1.0, samples / self.count), seed=0)
         chosen = sample.agg(F.expr(f"sort_array(collect_list({self._sort_key()})) AS keys")).selectExpr(
             f"transform(sequence(1L, {slices - 1}L), i -> get(keys, int(i * size(keys) div {slices}))) AS cuts"
         )
@@ -92,7 +104,7 @@ class OrderedRows:
         cuts_json, self._cut_groups = chosen.selectExpr(
             "to_json(cuts)", f"array_distinct(transform(cuts, cut -> xxhash64({group_of_cut})))"
         ).first()
-        cuts = F.from_json(F.lit(cuts_json), chosen.schema["cuts"].dataType)
+        cuts = from_json(cuts_json, chosen.schema["cuts"].dataType)
         searching, found = self._rows.withColumn("_key", F.expr(self._sort_key())), F.col("_slice")
         for bit in reversed(range((slices - 1).bit_length())):
             step = F.when(F.try_element_at(cuts, found + 2**bit) <= F.col("_key"), 2**bit).otherwise(0)

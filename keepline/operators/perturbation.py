@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepline.functions.values import seeded_hash, seeded_uniform
+from keepline.functions.values import quoted, seeded_hash, seeded_uniform
 from keepline.operators.rows import top_ranked
 from keepline.operators.sampling import SEED, Lottery
 from keepline.schema import KEY, SEQUENCE
@@ -22,12 +22,16 @@ def draw_label(probability: Column, key: str = KEY, seed: int = SEED) -> Column:
 
 
 def blank_out(rows: DataFrame, shares: Mapping[str, float], key: str = SEQUENCE, seed: int = SEED) -> DataFrame:
-    """Set each column to null in exactly its share of the rows, rounded down, chosen independently."""
+    """Blank each column in exactly its share of all rows, rounded down, chosen independently.
+
+    Only values that are present, neither null nor NaN, are chosen. If there are too few, all of them go.
+    """
     for column, share in shares.items():
-        lottery = Lottery(rows, key, seed, f"blank {column}")
-        blanks = math.floor(Fraction(str(share)) * lottery.sizes[0])
+        is_missing = f"int({quoted(column)} IS NULL OR isnan(try_cast({quoted(column)} AS double)))"
+        lottery = Lottery(rows, key, seed, f"blank {column}", stratum=is_missing)
+        blanks = min(lottery.sizes[0], math.floor(Fraction(str(share)) * lottery.sizes.total()))
         dealt = lottery.deal({0: [blanks, lottery.sizes[0] - blanks]}, "_part")
-        rows = dealt.withColumn(column, F.when(F.col("_part") > 0, F.col(column))).drop("_part")
+        rows = dealt.withColumn(column, F.when(~F.col("_part").eqNullSafe(0), F.col(column))).drop("_part")
     return rows
 
 

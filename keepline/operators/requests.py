@@ -75,7 +75,7 @@ def thin_copies(requests: DataFrame) -> DataFrame:
     def is_first_in_batch(ids: pa.Array) -> pa.Array:
         return pa.array(~ids.to_pandas(integer_object_nulls=True).duplicated())
 
-    return requests.where(is_first_in_batch(REQUEST))
+    return requests.where(is_first_in_batch.asNondeterministic()(REQUEST))
 
 
 def check_forms(requests: DataFrame) -> DataFrame:

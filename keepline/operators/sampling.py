@@ -5,10 +5,12 @@ and not on row order, partitioning or retries.
 """
 
 import math
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +23,19 @@ SEED = 42
 TEST_SHARE = 0.2
 FOLDS = 5
 
-# The first twelve bits of the hash. Whatever the keys are, each bucket gets 1/4096 of them.
-_BUCKET = "shiftright(_ticket.draw, 52)"
+# A bucket is the first bits of the hash. One with too many tickets to sort is cut by as many bits again.
+BUCKET_BITS = 12
+MAX_SORTED_TICKETS = 1_000_000
 
 ClassSizes = Mapping[int, int]
 
 
+class _Bucket(NamedTuple):
+    stratum: int
+    prefix: int
+    size: int
+
+
 class Lottery:
     """Deals the rows of each stratum into random parts of exact sizes, without shuffling the table.
 
@@ -41,8 +50,8 @@ class Lottery:
         ticket = F.struct(seeded_hash(key, seed, purpose).alias("draw"), F.col(key).alias("key"))
         self._rows = rows.withColumns({"_stratum": F.expr(stratum), "_ticket": ticket})
         entered = self._rows.where("_stratum IS NOT NULL")
-        self._tickets = entered.selectExpr("_stratum AS stratum", f"{_BUCKET} AS bucket", "_ticket AS ticket")
-        self._buckets = sorted(self._tickets.groupBy("stratum", "bucket").count().collect())
+        self._tickets = entered.selectExpr("_stratum AS stratum", "_ticket AS ticket")
+        self._buckets = _count_buckets(self._tickets, BUCKET_BITS)
         self.sizes: Counter[int] = Counter()
         for number, _, size in self._buckets:
             self.sizes[number] += size
@@ -63,20 +72,63 @@ class Lottery:
 
     def _tickets_at(self, places: Mapping[int, Sequence[int]]) -> dict[int, list[dict]]:
         """The tickets at each stratum's rising places, counted from 1, as far as the stratum reaches."""
-        wanted, passed = [], Counter()
-        for stratum, bucket, size in self._buckets:
-            in_bucket = (place - passed[stratum] for place in places[stratum])
-            wanted += [(stratum, bucket, place) for place in in_bucket if 0 < place <= size]
-            passed[stratum] += size
+        bits = BUCKET_BITS
+        wanted = [
+            _find_place([bucket for bucket in self._buckets if bucket.stratum == stratum], place)
+            for stratum, own_places in places.items()
+            for place in own_places
+            if place <= self.sizes[stratum]
+        ]
         if not wanted:
             return {}
+
+        def nearby() -> DataFrame:
+            return self._tickets.where(F.expr(_prefix(bits)).isin({bucket.prefix for bucket, _ in wanted}))
+
+        while bits + BUCKET_BITS < 64 and max(bucket.size for bucket, _ in wanted) > MAX_SORTED_TICKETS:
+            parts = defaultdict(list)
+            for part in _count_buckets(nearby(), bits + BUCKET_BITS):
+                parts[part.stratum, part.prefix >> BUCKET_BITS].append(part)
+            wanted = [_find_place(parts[bucket.stratum, bucket.prefix], place) for bucket, place in wanted]
+            bits += BUCKET_BITS
         found = (
-            self._tickets.where(f"bucket IN ({', '.join(str(bucket) for _, bucket, _ in wanted)})")
-            .selectExpr("*", "row_number() OVER (PARTITION BY stratum, bucket ORDER BY ticket) AS place")
-            .where(" OR ".join(f"bucket = {bucket} AND place = {place}" for _, bucket, place in wanted))
+            nearby()
+            .withColumn("prefix", F.expr(_prefix(bits)))
+            .selectExpr("*", "row_number() OVER (PARTITION BY stratum, prefix ORDER BY ticket) AS place")
+            .where(" OR ".join(f"prefix = {bucket.prefix} AND place = {place}" for bucket, place in wanted))
         )
-        tickets = {(row.stratum, row.bucket, row.place): row.ticket.asDict() for row in found.collect()}
-        return {stratum: [tickets[spot] for spot in wanted if spot[0] == stratum] for stratum in places}
+        tickets = {(row.stratum, row.prefix, row.place): row.ticket.asDict() for row in found.collect()}
+        return {
+            stratum: [tickets[stratum, bucket.prefix, place] for bucket, place in wanted if bucket.stratum == stratum]
+            for stratum in places
+        }
+
+
+def _prefix(bits: int) -> str:
+    return f"shiftright(ticket.draw, {64 - bits})"
+
+
+def _count_buckets(tickets: DataFrame, bits: int) -> list[_Bucket]:
+    return sorted(_Bucket(*row) for row in tickets.groupBy("stratum", F.expr(_prefix(bits))).count().collect())
+
+
+def _find_place(buckets: Sequence[_Bucket], place: int) -> tuple[_Bucket, int]:
+    """The bucket that holds a place, counted from 1 through all the buckets, and the place within it."""
+    ends = list(accumulate(bucket.size for bucket in buckets))
+    index = bisect_left(ends, place)
+    return buckets[index], place - (ends[index] - buckets[index].size)
+
+
+def stratified_sample(rows: DataFrame, size: int, stratum: str, seed: int = SEED) -> DataFrame:
+    """Exactly ``size`` of more than that many rows: one of each stratum, and the rest in proportion."""
+    lottery = Lottery(rows, KEY, seed, "sample", stratum)
+    places, candidates = size - len(lottery.sizes), lottery.sizes.total() - len(lottery.sizes)
+    parts = {}
+    for number, own in lottery.sizes.items():
+        more = places * (own - 1) // max(candidates, 1)
+        parts[number] = [1 + more, own - 1 - more]
+        places, candidates = places - more, candidates - (own - 1)
+    return lottery.deal(parts, "_part").where("_part = 0").drop("_part")
 
 
 def count_classes(rows: DataFrame) -> ClassSizes:

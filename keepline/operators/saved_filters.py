@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from keepline.functions.features import COMPLAINT_BANDS
 from keepline.operators.churn_rates import churn_by, churn_rate
 from keepline.operators.correlation import correlations_by_group
-from keepline.operators.lookup import join_lookup
+from keepline.operators.lookup import join_lookup, pin_and_weigh
 from keepline.operators.rows import as_text, long_form
 from keepline.schema import BUNDLE, CITY, COMPLAINTS, GENDER, KEY, NETWORK, PAYMENT, PLAN, SATISFACTION, WALLET
 
 FILTERED_COLUMNS = (CITY, PLAN, NETWORK)
+ALLOWED_LISTS = ("cities", "plans", "networks")
 OVERVIEW_DIMENSIONS = (GENDER, CITY, PLAN, NETWORK, PAYMENT, BUNDLE, WALLET)
 
 
@@ -58,7 +59,23 @@ def heatmap_by_filter(clean: DataFrame, filters: DataFrame) -> DataFrame:
 
 def correlations_by_filter(clean: DataFrame, filters: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The correlation of every two columns under each filter."""
-    return correlations_by_group(match_filters(clean, filters, [KEY]), columns, filters.select("filter_id"))
+    return correlations_by_group(_with_passed_filters(clean, filters), columns, filters.select("filter_id"))
+
+
+def _with_passed_filters(customers: DataFrame, filters: DataFrame) -> DataFrame:
+    """Add as ``filter_id`` the array of filters that each customer passes.
+
+    If there are too many filters to hand to every task, a customer gets a row for each filter instead.
+    """
+    filters, are_few = pin_and_weigh(filters.select("filter_id", *ALLOWED_LISTS))
+    if not are_few:
+        return match_filters(customers, filters, [KEY]).withColumn("filter_id", F.array("filter_id"))
+    passes = " AND ".join(
+        f"IF(size(saved.{allowed}) > 0, array_contains(saved.{allowed}, {column}), true)"
+        for allowed, column in zip(ALLOWED_LISTS, FILTERED_COLUMNS)
+    )
+    beside = customers.withColumn("filter_id", filters.selectExpr("collect_list(struct(*))").scalar())
+    return beside.withColumn("filter_id", F.expr(f"filter(filter_id, saved -> {passes}).filter_id"))
 
 
 def _add_up(counts: DataFrame, *groups: str) -> DataFrame:

@@ -9,6 +9,7 @@ from keepline.operators.cleaning import clean_with_audit
 from keepline.operators.validation import require_clean_schema
 from keepline.schema import CLEAN_COLUMNS
 from keepline.sources.csv_files import write_csv
+from keepline.sources.scratch import frees_scratch
 from keepline.sources.storage import locate, publish_table
 
 logger = logging.getLogger(__name__)
@@ -21,6 +22,7 @@ class Cleaned(NamedTuple):
     audit: dict[str, float | None]
 
 
+@frees_scratch
 def run_cleaning(spark: SparkSession, raw_path: str, clean_path: str, csv_path: str | None = None) -> Cleaned:
     """Publish the clean table, and a CSV copy if ``csv_path`` is given. The audit rides on the write."""
     source = locate(spark, raw_path, "the raw table", made_by="ingest")

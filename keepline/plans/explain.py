@@ -9,10 +9,11 @@ from keepline.functions.tiers import HIGH
 from keepline.model import explanations
 from keepline.model.churn_model import CONTRIBUTIONS, INPUTS, ChurnModel
 from keepline.schema import KEY, PROBABILITY, SEGMENT
-from keepline.sources.scratch import pin
+from keepline.sources.scratch import frees_scratch, pin
 from keepline.sources.storage import publishing, write_reports
 
 
+@frees_scratch
 def explain_base(clean: DataFrame, model: ChurnModel, report_path: str) -> dict[str, DataFrame]:
     """Publish everybody's Shapley values, what they say about each feature, and why each High Risk score is high.
 

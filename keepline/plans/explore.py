@@ -9,6 +9,7 @@ from keepline.functions.features import engagement_score
 from keepline.operators import churn_rates, correlation, distributions
 from keepline.plans.clean import locate_clean, read_clean
 from keepline.schema import CLEAN_NUMBERS, KEY_MEASURES, LABEL, TENURE
+from keepline.sources.scratch import frees_scratch
 from keepline.sources.storage import publishing, write_reports
 
 
@@ -37,6 +38,7 @@ EXPLORATION_TABLES: Mapping[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+@frees_scratch
 def run_exploration(spark: SparkSession, clean_path: str, report_path: str) -> dict[str, DataFrame]:
     """Publish the table behind every exploratory chart, all from one version of the clean table."""
     source = locate_clean(spark, clean_path)

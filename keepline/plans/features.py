@@ -14,6 +14,7 @@ from keepline.plans.clean import locate_clean, read_clean
 from keepline.schema import CLEAN_COLUMNS, KEY
 from keepline.session import run_together
 from keepline.sources.csv_files import write_csv
+from keepline.sources.scratch import frees_scratch
 from keepline.sources.storage import locate, publishing, read_tables, write_table
 
 logger = logging.getLogger(__name__)
@@ -28,6 +29,7 @@ class FeatureSet(NamedTuple):
     scaler: DataFrame
 
 
+@frees_scratch
 def run_features(spark: SparkSession, clean_path: str, features_path: str, csv_path: str | None = None) -> FeatureSet:
     """Derive, encode and scale the features of every customer, and export a CSV copy if ``csv_path`` is given.
 

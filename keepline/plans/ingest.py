@@ -4,20 +4,24 @@ import logging
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.errors import InvalidInputError, MissingInputError
+from keepline.functions.csv_lines import OK
 from keepline.functions.values import nan_as_null
 from keepline.operators.cleaning import first_records
-from keepline.operators.exports import accepted_records, check_lines, new_customers, rejected_lines
+from keepline.operators.exports import QUARANTINE_TYPES, accepted_records, check_lines, new_customers, rejected_lines
 from keepline.schema import RAW_TYPES, RECORD_TYPES, SEQUENCE, ddl
 from keepline.session import run_together
 from keepline.sources.incremental import IncrementalTable
+from keepline.sources.scratch import frees_scratch, pin
 from keepline.sources.storage import publish_table
 
 logger = logging.getLogger(__name__)
 
+LINE_IDENTITY = ["file_name", "line_no", "line_text"]
+
 
 class Ingested(NamedTuple):
     """The two stored results of an ingest."""
@@ -34,10 +38,12 @@ class MergeCounts(NamedTuple):
     rejected: int
 
 
+@frees_scratch
 def ingest_exports(lines: DataFrame, raw_path: str, quarantine_path: str, source: str = "") -> Ingested:
     """Publish the good lines as the raw table, in the order of their ``line_id``, and the rest as quarantine."""
-    raw = accepted_records(lines).withColumnRenamed("line_id", SEQUENCE).select(*RAW_TYPES)
-    outputs = [(raw, raw_path), (rejected_lines(lines), quarantine_path)]
+    checked = pin(check_lines(lines))
+    raw = accepted_records(checked).withColumnRenamed("line_id", SEQUENCE).select(*RAW_TYPES)
+    outputs = [(raw, raw_path), (rejected_lines(checked), quarantine_path)]
     writes = [partial(publish_table, rows, path, source=source) for rows, path in outputs]
     return Ingested(*run_together(lines.sparkSession, writes))
 
@@ -47,6 +53,12 @@ def customer_table(spark: SparkSession, path: str) -> IncrementalTable:
     return IncrementalTable(spark, path, ddl({**RECORD_TYPES, "origin": "string"}))
 
 
+def merge_quarantine(spark: SparkSession, path: str) -> IncrementalTable:
+    """The lines that all merges so far have rejected, each once."""
+    return IncrementalTable(spark, path, ddl(QUARANTINE_TYPES))
+
+
+@frees_scratch
 def store_customers(raw: DataFrame, path: str) -> None:
     """Start the customer table with the first raw record of every customer."""
     table = customer_table(raw.sparkSession, path)
@@ -56,22 +68,29 @@ def store_customers(raw: DataFrame, path: str) -> None:
     table.apply(first_records(raw).select(*values, F.lit("stored").alias("origin")), batch=0)
 
 
+@frees_scratch
 def merge_exports(lines: DataFrame, path: str, quarantine_path: str) -> MergeCounts:
     """Add the customers that the table does not know yet, each with their first good line.
 
-    Stored rows never change, so only the additions are written. The same lines can be merged again.
+    Stored rows never change, so only the additions are written. Rejected lines join those of earlier merges
+    in the ``merge_quarantine``. Merging the same lines again adds nothing to either table.
     """
     table = customer_table(lines.sparkSession, path)
     last_batch = table.last_batch()
     if last_batch is None:
         raise MissingInputError(f"Cannot find the customer table at {path}. Run the store-customers stage first.")
-    before = table.read()
-    known = before.count()
-    rejected = publish_table(rejected_lines(lines), quarantine_path).count()
-    additions = new_customers(accepted_records(lines), before).select(*RECORD_TYPES, F.lit("export").alias("origin"))
-    table.apply(additions, last_batch + 1)
-    added = table.read().count() - known
-    counts = MergeCounts(added, check_lines(lines).count() - rejected - added, rejected)
+    judged, added = Observation(), Observation()
+    statuses = [F.count_if(F.col("status") == OK).alias("good"), F.count_if(F.col("status") != OK).alias("bad")]
+    checked = pin(check_lines(lines).observe(judged, *statuses))
+
+    quarantine = merge_quarantine(lines.sparkSession, quarantine_path)
+    rejected, earlier = rejected_lines(checked).dropDuplicates(LINE_IDENTITY), quarantine.read()
+    is_known = [rejected[name].eqNullSafe(earlier[name]) for name in LINE_IDENTITY]
+    quarantine.apply(rejected.join(earlier, is_known, "left_anti"), (quarantine.last_batch() or 0) + 1)
+
+    additions = new_customers(accepted_records(checked), table.read()).observe(added, F.count(F.lit(1)).alias("rows"))
+    table.apply(additions.select(*RECORD_TYPES, F.lit("export").alias("origin")), last_batch + 1)
+    counts = MergeCounts(added.get["rows"], judged.get["good"] - added.get["rows"], judged.get["bad"])
     logger.info("Merged exports: %d customers added, %d rows ignored, %d lines rejected", *counts)
     return counts
 

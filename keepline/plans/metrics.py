@@ -1,8 +1,12 @@
 """The stored evaluation of a scored table, which the dashboard's performance page reads."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepline.errors import MissingInputError
 from keepline.functions.values import share_or_zero
 from keepline.operators.evaluation import (
     CUT_RULES,
@@ -17,8 +21,8 @@ from keepline.operators.evaluation import (
 from keepline.operators.rows import long_form
 from keepline.schema import OUTCOME, SCORE
 from keepline.session import run_together
-from keepline.sources.scratch import pin
-from keepline.sources.storage import locate, publishing, read_tables, write_table
+from keepline.sources.scratch import frees_scratch, pin
+from keepline.sources.storage import Location, locate, publishing, read_tables, write_table
 
 METRIC_PARTS = {
     "summary": "the summary",
@@ -26,6 +30,12 @@ METRIC_PARTS = {
     "confusion": "the confusion counts",
     "roc_points": "the ROC curve",
 }
+TRAINING_PARTS = {
+    "importance": "the feature importances",
+    "sides": "the sizes of the train and test sides",
+    "cross_validation": "the cross-validation scores",
+    "settings": "the training settings",
+}
 
 
 def write_metrics(scored: DataFrame, folder: str, score: str = SCORE, outcome: str = OUTCOME) -> DataFrame:
@@ -60,6 +70,7 @@ def write_metrics(scored: DataFrame, folder: str, score: str = SCORE, outcome: s
     return write_table(summary, f"{folder}/summary")
 
 
+@frees_scratch
 def run_evaluation(scored: DataFrame, metrics_path: str, score: str = SCORE, outcome: str = OUTCOME) -> None:
     """Evaluate a scored table and publish the metrics."""
     with publishing(scored.sparkSession, metrics_path) as folder:
@@ -67,5 +78,28 @@ def run_evaluation(scored: DataFrame, metrics_path: str, score: str = SCORE, out
 
 
 def load_metrics(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    """The metrics that ``run_evaluation`` published at ``path``, or that training saved with a model there."""
-    return read_tables(spark, locate(spark, path, "the metrics", made_by="evaluate"), METRIC_PARTS)
+    """The metrics that ``run_evaluation`` published at ``path``, or that training saved with a model there.
+
+    Those of a model include the ``TRAINING_PARTS``, cross-validation only if it was run.
+    """
+    folder = locate(spark, path, "the metrics", made_by="evaluate or train")
+    also = {name: what for name, what in TRAINING_PARTS.items() if Location(spark, f"{folder}/{name}").matches()}
+    return read_tables(spark, folder, METRIC_PARTS | also)
+
+
+def performance_sheet(metrics: Mapping[str, DataFrame]) -> DataFrame:
+    """A model's loaded metrics as one table: test results, then fold scores and importances by ``item_no``."""
+    if absent := [TRAINING_PARTS[name] for name in ("importance", "sides", "cross_validation") if name not in metrics]:
+        raise MissingInputError(f"The metrics lack {', '.join(absent)}. Run the train stage with cross-validation.")
+    folds = metrics["cross_validation"]
+    over_folds = folds.where("fold = 1").selectExpr("stack(2, 'cv_mean', mean_auc, 'cv_std', std_auc)")
+    singles = metrics["summary"].where("metric != 'n_skipped' AND metric != 'n_test'").union(over_folds)
+    parts = [
+        singles.selectExpr("metric", "0 AS item_no", "string(NULL) AS feature", "metric_value"),
+        folds.selectExpr("'cv_auc'", "fold", "NULL", "auc"),
+        metrics["importance"].selectExpr("'importance'", "importance_rank", "feature", "importance"),
+    ]
+    sides = {"train": (0, 0), "test": (0, 0)}
+    sides |= {side.split: (side.customers, side.churners) for side in metrics["sides"].collect()}
+    sizes = {"n_train": sides["train"][0], "n_test": sides["test"][0], "test_churners": sides["test"][1]}
+    return reduce(DataFrame.union, parts).withColumns({name: F.expr(f"{size}L") for name, size in sizes.items()})

@@ -21,6 +21,7 @@ from keepline.schema import (
     RECORD_TYPES,
     TENURE,
 )
+from keepline.sources.scratch import frees_scratch
 from keepline.sources.storage import locate, publishing, write_reports
 
 
@@ -66,6 +67,7 @@ PROFILE_TABLES: Mapping[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+@frees_scratch
 def run_profiling(spark: SparkSession, raw_path: str, report_path: str) -> dict[str, DataFrame]:
     """Publish the ``PROFILE_TABLES``, all from one version of the raw table."""
     source = locate(spark, raw_path, "the raw table", made_by="ingest")

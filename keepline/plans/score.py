@@ -1,17 +1,24 @@
 """Scoring in bulk: the customer base, the contact lists that follow from its scores, and submitted forms."""
 
+import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from keepline.errors import require_columns
+from keepline.functions.tiers import HIGH
 from keepline.model.churn_model import ChurnModel
 from keepline.operators.requests import REJECTED, SCORED, answers_for_storage, check_forms, drop_redeliveries
 from keepline.operators.retention import build_audiences
 from keepline.schema import KEY, PROBABILITY, REQUEST, SCORE, SEGMENT
+from keepline.sources.scratch import frees_scratch
 from keepline.sources.storage import publish_table
 
+logger = logging.getLogger(__name__)
+
+WARNING_SCHEMA = "feature string, cause string, mapped_to string, customers bigint, high_risk bigint, share_pct double"
+
 
 class Answers(NamedTuple):
     """The two partitions of a stored table of answers."""
@@ -20,12 +27,39 @@ class Answers(NamedTuple):
     rejected: DataFrame
 
 
-def score_base(clean: DataFrame, model: ChurnModel, scores_path: str, source: str = "") -> DataFrame:
-    """Publish the margin, probability, tier and prediction of every customer."""
-    scores = model.score_customers(clean).select(KEY, "margin", PROBABILITY, SEGMENT, "prediction")
-    return publish_table(scores, scores_path, source=source)
+class ScoredBase(NamedTuple):
+    """The stored scores, and for each kind of replaced value the customers whom it concerns."""
+
+    scores: DataFrame
+    warnings: DataFrame
+
+
+@frees_scratch
+def score_base(clean: DataFrame, model: ChurnModel, scores_path: str, source: str = "") -> ScoredBase:
+    """Publish the margin, probability, tier and prediction of every customer, and warn of replaced values.
+
+    Unseen categories and tenures outside all bands are counted as the scores are written.
+    """
+    substitutions, counts = model.substitutions(), Observation()
+    is_high_risk = F.col(SEGMENT) == HIGH.name
+    observed = model.score_customers(clean).observe(
+        counts,
+        F.count(F.lit(1)).alias("everybody"),
+        F.array(*[F.count_if(each.applies) for each in substitutions]).alias("customers"),
+        F.array(*[F.count_if(each.applies & is_high_risk) for each in substitutions]).alias("high_risk"),
+    )
+    scores = publish_table(observed.select(KEY, "margin", PROBABILITY, SEGMENT, "prediction"), scores_path, source=source)
+
+    everybody, concerned, high_risk = counts.get.values()
+    warnings = []
+    for (feature, cause, mapped_to, _), customers, at_risk in zip(substitutions, concerned, high_risk):
+        warnings.append((feature, cause, mapped_to, customers, at_risk, 100 * customers / everybody if everybody else None))
+        if customers:
+            logger.warning("%s of %d customers was taken as %.80r (%s)", feature, customers, mapped_to, cause)
+    return ScoredBase(scores, clean.sparkSession.createDataFrame(warnings, WARNING_SCHEMA))
 
 
+@frees_scratch
 def publish_audiences(clean: DataFrame, scores: DataFrame, path: str, score: str = SCORE) -> DataFrame:
     """Publish the ranked contact lists, each programme's in a partition of its own."""
     require_columns(scores, [KEY, score], "the scores")

@@ -11,9 +11,11 @@ from keepline.operators.evaluation import known_outcomes, precision_recall_curve
 from keepline.operators.retention import check_tier_order, summarise_tiers
 from keepline.plans.train import run_training
 from keepline.schema import KEY, LABEL, OUTCOME, PROBABILITY, SEGMENT
+from keepline.sources.scratch import frees_scratch
 from keepline.sources.storage import publishing, write_reports, write_table
 
 
+@frees_scratch
 def run_retention_study(
     spark: SparkSession,
     features_path: str,

@@ -1,9 +1,11 @@
 """The training stage: from the feature table to a saved, evaluated model."""
 
 import logging
+from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keepline.model.boosting import TrainingSettings
 from keepline.model.churn_model import ChurnModel, feature_order
@@ -15,6 +17,7 @@ from keepline.operators.encoding import Encoder
 from keepline.plans.features import read_features
 from keepline.plans.metrics import write_metrics
 from keepline.schema import LABEL, PROBABILITY
+from keepline.sources.scratch import frees_scratch
 from keepline.sources.storage import publishing, write_tables
 
 logger = logging.getLogger(__name__)
@@ -33,6 +36,7 @@ def training_source(features_folder: str, settings: TrainingSettings) -> str:
     return f"{features_folder} with {settings}"
 
 
+@frees_scratch
 def run_training(
     spark: SparkSession,
     features_path: str,
@@ -54,6 +58,8 @@ def run_training(
         saved["nodes"] = experiment.fit()
     saved["importance"] = rank_by_gain(saved["nodes"], order)
     saved["sides"] = churn_by(experiment.examples, "split")
+    used = {**asdict(experiment.settings), "fit_rows": experiment.fit_rows}
+    saved["settings"] = spark.range(1, numPartitions=1).select([F.lit(used[name]).alias(name) for name in used])
 
     encoder = Encoder.from_tables(features.vocabulary, features.scaler, experiment.features)
     model = ChurnModel(encoder, read_ensemble(saved["nodes"], experiment.features))

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from keepline.functions.features import ENGAGEMENT_WEIGHTS, engagement_score
-from keepline.operators import churn_rates, correlation, distributions, saved_filters
+from keepline.operators import churn_rates, correlation, distributions, saved_filters, survival
 from keepline.plans import explore
 from keepline.plans.clean import run_cleaning
 from keepline.queries import tables
@@ -33,6 +33,11 @@ def churn_by_tenure_band(spark: SparkSession, folder: str) -> DataFrame:
     return churn_rates.churn_by_tenure(tables.customers(spark, folder))
 
 
+def survival_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance of staying beyond each month of tenure, overall and by city, plan and network."""
+    return survival.kaplan_meier(tables.customers(spark, folder, [*survival.SURVIVAL_DIMENSIONS, TENURE, LABEL]))
+
+
 def churn_rate_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Ranked churn rates by plan, network, add-ons, city, complaints and satisfaction."""
     return churn_rates.rank_churn_rates(tables.clean(spark, folder, [LABEL, *churn_rates.DIMENSIONS]))

@@ -1,6 +1,7 @@
 """The results of ``exploration`` in DuckDB's SQL, over views named after the tables."""
 
 from keepline.queries.features_sql import CUSTOMER_FEATURES
+from keepline.queries.preparation_sql import FIRST_RECORDS
 from keepline.queries.profiling_sql import for_each, half_even
 from keepline.schema import CLEAN_NUMBERS, KEY_MEASURES
 
@@ -206,3 +207,18 @@ EXPLORATION_REPORT = "\nUNION ALL ".join(
         (SELECT count(DISTINCT customer_id) FROM subscribers) AS customers"""
     for name, report in _REPORTS.items()
 )
+
+_BY_TENURE = "tenure_bulan, count(*) FILTER (churn = 1) AS churners, count(*) FILTER (churn = 0) AS censored FROM seen"
+
+SURVIVAL_CURVES = f"""
+WITH seen AS (SELECT * FROM ({FIRST_RECORDS}) WHERE churn IN (0, 1) AND tenure_bulan >= 0), months AS (
+    SELECT 'all' AS dimension, 'all' AS category, {_BY_TENURE} GROUP BY tenure_bulan
+    UNION ALL {for_each(["kota", "paket", "jenis_jaringan"], "SELECT '{c}', {c}, " + _BY_TENURE + " GROUP BY ALL")}
+)
+SELECT *, product(1 - hazard) OVER (PARTITION BY dimension, category ORDER BY tenure_bulan) AS survival FROM (
+    SELECT dimension, category, tenure_bulan,
+        (sum(churners + censored) OVER (PARTITION BY dimension, category ORDER BY tenure_bulan DESC))::BIGINT AS at_risk,
+        churners, censored, churners / at_risk AS hazard
+    FROM months
+)
+"""

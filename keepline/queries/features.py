@@ -1,8 +1,11 @@
 """Features and model inputs, for the customer base and for submitted forms."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keepline.functions.features import DERIVED_FROM, derived_features
+from keepline.functions.values import utc_date
+from keepline.operators.drift import stability_by_period
 from keepline.operators.encoding import Encoder, count_unseen, fit_scaler, fit_vocabulary, vocabulary_of
 from keepline.operators.profiling import describe_numbers
 from keepline.operators.requests import drop_redeliveries, form_features
@@ -65,6 +68,16 @@ def unseen_category_report(spark: SparkSession, folder: str) -> DataFrame:
     return unseen.withColumnRenamed("row_count", "requests")
 
 
+def input_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each quarter's forms differ from the customer base, feature by feature, as a stability index."""
+    customers = tables.clean(spark, folder).withColumns(derived_features())
+    received = utc_date("received_at")
+    quarter = F.concat(F.year(received), F.lit("-Q"), F.quarter(received))
+    forms = _request_features(spark, folder).withColumn("request_quarter", quarter)
+    drift = stability_by_period(customers, forms, _model_inputs(spark, folder), "request_quarter")
+    return drift.withColumnRenamed("row_count", "requests")
+
+
 def _model_inputs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, tables.path_of(folder, "model_inputs"), "the stored encoders and scaler")
 

@@ -122,3 +122,36 @@ FROM ({for_each(ENCODED, "SELECT '{c}' AS feature, {c} AS category FROM forms")}
 WHERE len(classes) > 0 AND NOT coalesce(list_contains(classes, category), false)
 GROUP BY feature, category
 """
+
+_AS_ROWS = "'{c}' AS feature, {c}::VARCHAR AS category, TRY_CAST({c} AS DOUBLE) AS number"
+
+INPUT_DRIFT_REPORT = f"""
+WITH customers AS MATERIALIZED ({CUSTOMER_FEATURES}), forms AS MATERIALIZED (
+    SELECT *, make_timestamp(epoch_us(received_at)) AS utc, year(utc) || '-Q' || quarter(utc) AS period
+    FROM ({REQUEST_FEATURES})
+), cells AS MATERIALIZED (
+    {for_each(FEATURES, "SELECT 'base' AS period, " + _AS_ROWS + " FROM customers")}
+    UNION ALL {for_each(FEATURES, "SELECT period, " + _AS_ROWS + " FROM forms")}
+), deciles AS (
+    SELECT feature, list_transform(range(1, 10), lambda k: numbers[(k * len(numbers) + 9) // 10]) AS cuts FROM (
+        SELECT feature, list(number ORDER BY number) AS numbers FROM cells
+        WHERE period = 'base' AND number IS NOT NULL GROUP BY feature
+    )
+), shares AS MATERIALIZED (
+    SELECT period, feature, bin, sum(count(*)) OVER (PARTITION BY period, feature) AS n, count(*) / n AS share FROM (
+        SELECT period, feature,
+            CASE WHEN category IS NULL THEN -1 WHEN len(classes) > 0 THEN coalesce(list_position(classes, category), 0)
+                 ELSE coalesce(len(list_filter(cuts, lambda cut: cut < number)), 0) END AS bin
+        FROM cells JOIN model_inputs USING (feature) LEFT JOIN deciles USING (feature)
+    ) GROUP BY period, feature, bin
+), compared AS (
+    SELECT period, feature, size, greatest(own.share, 0.0001) AS q, greatest(base.share, 0.0001) AS p
+    FROM (SELECT DISTINCT period, feature, n AS size FROM shares WHERE period <> 'base')
+    JOIN (SELECT DISTINCT feature, bin FROM shares) USING (feature)
+    LEFT JOIN shares own USING (period, feature, bin)
+    LEFT JOIN (SELECT feature, bin, share FROM shares WHERE period = 'base') base USING (feature, bin)
+)
+SELECT period AS request_quarter, feature, size::BIGINT AS requests,
+    CASE WHEN EXISTS (FROM customers) THEN sum((q - p) * ln(q / p)) END AS psi
+FROM compared GROUP BY period, feature, size
+"""

@@ -25,8 +25,9 @@ SELECT *,
     TRY_CAST(trunc(quota) AS INTEGER) AS clean_quota,
     TRY_CAST(trunc(coalesce(plan_csat, median(plan_csat) OVER ())) AS INTEGER) AS clean_csat,
     coalesce(used, median(used) OVER ()) AS clean_used,
-    CASE WHEN q1 IS NOT NULL THEN greatest(0, q1 - 1.5 * (q3 - q1)) END AS lower_bound,
-    q3 + 1.5 * (q3 - q1) AS upper_bound
+    CASE WHEN q1 IS NOT NULL THEN greatest(0, q1 - 1.5 * (q3 - q1)) END AS floored_fence,
+    least(floored_fence, q3 + 1.5 * (q3 - q1)) AS lower_bound,
+    greatest(floored_fence, q3 + 1.5 * (q3 - q1)) AS upper_bound
 FROM by_plan
 """
 

@@ -36,7 +36,13 @@ def risk_factors(spark: SparkSession, folder: str) -> DataFrame:
 def score_customer_base(spark: SparkSession, folder: str) -> DataFrame:
     """Score every customer with the stored model, and store probability, tier and prediction."""
     model, clean = tables.model_and_clean(spark, folder)
-    return score_base(clean, model, fresh_folder(spark, "scores"))
+    return score_base(clean, model, fresh_folder(spark, "scores")).scores
+
+
+def scoring_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every customer, and count those whose category the model never saw or whose tenure is in no band."""
+    model, clean = tables.model_and_clean(spark, folder)
+    return score_base(clean, model, fresh_folder(spark, "scores")).warnings
 
 
 def base_segment_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from keepline.queries.features_sql import CUSTOMER_FEATURES, MODEL_INPUTS, REQUEST_FEATURES
 from keepline.queries.preparation_sql import CLEAN_SUBSCRIBERS
-from keepline.queries.profiling_sql import half_even
-from keepline.schema import PROFILE
+from keepline.queries.profiling_sql import for_each, half_even
+from keepline.schema import ENCODED, PROFILE
 
 TIER = """
     CASE WHEN churn_probability >= 0.7 THEN 'High Risk' WHEN churn_probability >= 0.4 THEN 'Medium Risk'
@@ -73,6 +73,25 @@ SCORE_CUSTOMER_BASE = f"""
 SELECT customer_id, margin, churn_probability, risk_segment, prediction FROM ({SCORED_CUSTOMERS})
 """
 
+_UNSEEN = """
+    SELECT feature, 'unseen' AS cause, classes[1] AS mapped_to, risk_segment,
+        customer_id IS NOT NULL AND NOT coalesce(list_contains(classes, {c}), false) AS concerned
+    FROM model_inputs LEFT JOIN scored ON true WHERE feature = '{c}' AND len(classes) > 0
+"""
+
+SCORING_WARNINGS = f"""
+WITH scored AS MATERIALIZED ({SCORED_CUSTOMERS})
+SELECT feature, cause, mapped_to, count(*) FILTER (concerned) AS customers,
+    count(*) FILTER (concerned AND risk_segment = 'High Risk') AS high_risk,
+    100 * customers / nullif(count(risk_segment), 0) AS share_pct
+FROM (
+    {for_each(ENCODED, _UNSEEN)}
+    UNION ALL SELECT 'tenure_group', 'outside_bands', '0-6', risk_segment,
+        customer_id IS NOT NULL AND NOT coalesce(tenure_bulan BETWEEN 0 AND 72, false)
+    FROM (SELECT 1) LEFT JOIN scored ON true
+) GROUP BY feature, cause, mapped_to
+"""
+
 BASE_SEGMENT_SUMMARY = tier_summary(
     f"SELECT churn_probability, churn AS actual_churn FROM ({SCORED_CUSTOMERS}) WHERE churn IN (0, 1)"
 )

@@ -12,6 +12,7 @@ from keepline.model.training import Experiment
 from keepline.operators.churn_rates import churn_by
 from keepline.operators.requests import check_forms, drop_redeliveries, form_features, form_model
 from keepline.operators.sampling import Strata, weigh_classes
+from keepline.plans.metrics import load_metrics, performance_sheet
 from keepline.plans.refresh import run_refresh
 from keepline.plans.study import run_retention_study
 from keepline.plans.train import run_training
@@ -54,6 +55,13 @@ def train_churn_model(spark: SparkSession, folder: str, settings: TrainingSettin
     return trained.scored.select(KEY, LABEL, "split", PROBABILITY, test_auc)
 
 
+def saved_model_metrics(spark: SparkSession, folder: str, settings: TrainingSettings = STANDARD) -> DataFrame:
+    """Train a model, and load what the performance page shows of it from its saved files alone."""
+    model_path = fresh_folder(spark, "model")
+    run_training(spark, tables.stored_features(spark, folder).folder, model_path, settings)
+    return performance_sheet(load_metrics(spark, model_path))
+
+
 def cross_validated_auc(spark: SparkSession, folder: str, settings: TrainingSettings = STANDARD) -> DataFrame:
     """How stable the classifier is over five stratified folds."""
     return Experiment(tables.stored_features(spark, folder).table, settings).cross_validate()
@@ -84,11 +92,14 @@ def reload_and_score(spark: SparkSession, folder: str, settings: TrainingSetting
     return after.select(REQUEST, KEY, "probability_before", PROBABILITY, SEGMENT)
 
 
-def retention_report(spark: SparkSession, folder: str, settings: TrainingSettings = STANDARD) -> DataFrame:
+def retention_report(
+    spark: SparkSession, folder: str, settings: TrainingSettings = STANDARD, cross_validate: bool = False
+) -> DataFrame:
     """Run the whole modelling study, and return what a campaign earns at each threshold on held-out customers."""
     output = fresh_folder(spark, "study")
     features_path = tables.stored_features(spark, folder).folder
-    return run_retention_study(spark, features_path, f"{output}/model", f"{output}/report", settings)["thresholds"]
+    paths = features_path, f"{output}/model", f"{output}/report"
+    return run_retention_study(spark, *paths, settings, cross_validate=cross_validate)["thresholds"]
 
 
 def refresh_from_exports(spark: SparkSession, folder: str, settings: TrainingSettings = STANDARD) -> DataFrame:

@@ -1,74 +1,135 @@
 """A Parquet table that takes numbered batches of changes without being rewritten for each one."""
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keepline.sources.storage import Location, Version, publishing, versions
 
+# A batch merges the newest folders once this many of them are, together, no larger than this.
+MAX_SMALL_FOLDERS = 16
+SMALL_BYTES = 64 * 2**20
+# How long a reader can go on using a folder after a merge has replaced it.
+GRACE_SECONDS = 6 * 3_600
+MAX_BROADCAST_KEYS = 1_000_000
+
 _PREFIX = "batch"
 
 
 class IncrementalTable:
     """The union of some published folders, passed through ``combine``.
 
-    ``combine`` settles rows that share a key, for example by keeping the newest or adding up their
+    ``combine`` settles rows that share their ``keys``, for example by keeping the newest or adding up their
     counts. It must not matter in which groups rows reach it. Without one, batches are appended.
 
-    So that folders do not pile up, every second batch takes in the one before it, every fourth the
-    three before it, and so on. After n batches a reader opens at most log2(n) + 2 folders, and no
-    row has been written more often than that. Batch 0 is never rewritten, which suits a first load.
+    A folder holds one batch or a merged run of them, and is named after the first and last. A batch writes only
+    its own changes and now and then merges small folders, so its cost does not depend on the table's size.
+    Large folders are left to ``compact``, which may run at the same time.
+
+    An object removes the folders that it wrote itself, ``GRACE_SECONDS`` after they were replaced. Those of
+    earlier runs are never removed; ``superseded`` lists them for their owner.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        keys: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self._combine = combine or (lambda rows: rows)
-        self._written_here: list[Version] = []
+        self._keys = keys
+        self._own_folders_needed_at: dict[str, float] = {}
 
     def last_batch(self) -> int | None:
         """The number of the newest batch, or None before the first."""
-        return max((version.number for version in self._live()), default=None)
+        return max((version.number for version in versions(self.spark, self.path, _PREFIX)), default=None)
 
     def read(self) -> DataFrame:
         """The table as of its newest complete batch."""
         live = self._live()
-        if not live:
-            return self.spark.createDataFrame([], self.schema)
-        return self._scan(live) if len(live) == 1 else self._combine(self._scan(live))
+        return self._settled(live) if live else self.spark.createDataFrame([], self.schema)
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         """Add a batch in one step. A number that comes a second time is still counted once."""
-        earlier = self._live(up_to=batch - 1)
-        taken_in = [version for version in earlier if version.number > _last_left_out(batch)]
-        rows = self._scan(taken_in).unionByName(changes) if taken_in else changes
-        with publishing(self.spark, self.path, prefix=_PREFIX, number=batch) as folder:
-            self._combine(rows).write.parquet(folder)
-        self._written_here.append(Version(batch, folder))
-        self._remove_own_folders(before=batch, still_read={version.number for version in earlier})
-
-    def _live(self, up_to: int | None = None) -> list[Version]:
-        live = []
-        for version in reversed(versions(self.spark, self.path, _PREFIX)):
-            if up_to is None or version.number <= up_to:
-                live.append(version)
-                up_to = _last_left_out(version.number)
-        return live
-
-    def _scan(self, chosen: list[Version]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*[version.folder for version in chosen])
-
-    def _remove_own_folders(self, before: int, still_read: set[int]) -> None:
-        """Remove what this object wrote and later took in, once readers have had a batch to finish."""
-        for version in list(self._written_here):
-            if version.number < before and version.number not in still_read:
-                Location(self.spark, version.folder).remove()
-                self._written_here.remove(version)
-
-
-def _last_left_out(batch: int) -> int:
-    """The highest batch number that the folder of ``batch`` does not cover."""
-    return batch & (batch - 1) if batch else -1
+        self._publish(self._combine(changes), batch, batch)
+        live = self._live()
+        if len(live) >= MAX_SMALL_FOLDERS:
+            newest = live[-MAX_SMALL_FOLDERS:]
+            if sum(self._sizes(newest)) <= SMALL_BYTES:
+                self._merge(newest)
+        self._remove_own_expired_folders(live)
+
+    def compact(self) -> None:
+        """Merge the oldest folder that is no larger than all later ones together with those.
+
+        A row is thus rewritten only when that doubles its folder, and the folders left are logarithmically few.
+        """
+        live = self._live()
+        sizes = self._sizes(live)
+        outgrown = (place for place, size in enumerate(sizes[:-1]) if size <= sum(sizes[place + 1 :]))
+        if (oldest := next(outgrown, None)) is not None:
+            self._merge(live[oldest:])
+
+    def superseded(self) -> list[str]:
+        """The complete folders that a reader who starts now does not need."""
+        published, live = versions(self.spark, self.path, _PREFIX), self._live()
+        return [version.folder for version in published if version not in live]
+
+    def _live(self) -> list[Version]:
+        """Oldest first, the folders that hold every batch once. Of those that end alike, the widest and newest wins."""
+        live, remaining = [], versions(self.spark, self.path, _PREFIX)
+        while remaining:
+            last = [version for version in reversed(remaining) if version.number == remaining[-1].number]
+            live.append(min(last, key=_first_batch))
+            remaining = [version for version in remaining if version.number < _first_batch(live[-1])]
+        return live[::-1]
+
+    def _sizes(self, folders: list[Version]) -> list[int]:
+        return [Location(self.spark, version.folder).size() for version in folders]
+
+    def _settled(self, folders: list[Version]) -> DataFrame:
+        """If few keys have changed since the oldest folder, its other rows pass by without a shuffle."""
+        reader = self.spark.read.schema(self.schema)
+        base = reader.parquet(folders[0].folder)
+        if len(folders) == 1:
+            return base
+        changes = reader.parquet(*[version.folder for version in folders[1:]])
+        if not self._keys or changes.count() > MAX_BROADCAST_KEYS:
+            return self._combine(base.union(changes))
+        changed = F.broadcast(changes.select(F.xxhash64(*self._keys).alias("_changed")))
+        untouched, touched = (
+            base.join(changed, F.xxhash64(*self._keys) == F.col("_changed"), how) for how in ("left_anti", "left_semi")
+        )
+        return untouched.unionByName(self._combine(touched.union(changes)))
+
+    def _merge(self, folders: list[Version]) -> None:
+        self._publish(self._settled(folders), _first_batch(folders[0]), folders[-1].number)
+
+    def _publish(self, rows: DataFrame, first: int, last: int) -> None:
+        with publishing(self.spark, self.path, prefix=f"{_PREFIX}-{first:06d}", number=last) as folder:
+            rows.write.parquet(folder)
+        self._own_folders_needed_at[folder] = time.monotonic()
+
+    def _remove_own_expired_folders(self, live: list[Version]) -> None:
+        now, needed = time.monotonic(), {version.folder.rpartition("/")[2] for version in live}
+        for folder, needed_at in list(self._own_folders_needed_at.items()):
+            if folder.rpartition("/")[2] in needed:
+                self._own_folders_needed_at[folder] = now
+            elif now - needed_at > GRACE_SECONDS:
+                Location(self.spark, folder).remove()
+                del self._own_folders_needed_at[folder]
+
+
+def _first_batch(version: Version) -> int:
+    first = version.folder.split("-")[-3]
+    if first.isdigit():
+        return int(first)
+    # Keepline 0.1 named only the last batch, and took in as many as the lowest set bit of that number.
+    return (version.number & (version.number - 1)) + 1 if version.number else 0

@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder.
 
-Whatever is stored here outlives the executor that computed it.
+Whatever is stored here outlives the executor that computed it. The jobs remove what they stored
+when they end. An operator's result is still read from here after the call, so whoever calls operators
+directly should do so, and write the result, inside a ``scratch_scope``.
 """
 
 import atexit
@@ -8,9 +10,11 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +22,8 @@ from pyspark.sql import functions as F
 from keepline.errors import MissingInputError
 from keepline.sources.storage import Location
 
+Job = TypeVar("Job", bound=Callable)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -65,6 +71,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             Location(spark, folder).remove()
 
 
+def frees_scratch(job: Job) -> Job:
+    """Run a job in a ``scratch_scope``. It must take a session or DataFrame first, and return no pinned table."""
+
+    @wraps(job)
+    def scoped(first: SparkSession | DataFrame, *arguments, **options):
+        with scratch_scope(first.sparkSession if isinstance(first, DataFrame) else first):
+            return job(first, *arguments, **options)
+
+    return scoped
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each action in the block as soon as that action ends.

@@ -43,6 +43,10 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files under the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_note(self) -> str:
         stream = self._files.open(self._path)
         try:

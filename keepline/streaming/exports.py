@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keepline.operators.exports import QUARANTINE_TYPES, accepted_records, rejected_lines
+from keepline.operators.exports import QUARANTINE_TYPES, accepted_records, check_lines, rejected_lines
 from keepline.schema import KEY, LINE_TYPES, RECORD_TYPES, ddl
 from keepline.sources.export_files import number_lines, with_file_position
 from keepline.sources.incremental import IncrementalTable
-from keepline.sources.scratch import scratch_scope
+from keepline.sources.scratch import pin, scratch_scope
 from keepline.sources.storage import locate
 from keepline.streaming.running import start, stream_parquet, stream_reader
 
@@ -36,8 +36,9 @@ def start_ingest(arrivals: DataFrame, root: str, every: str | None = None) -> St
     @scratch_scope(spark)
     def load(batch: DataFrame, batch_id: int) -> None:
         lines = batch if "line_id" in batch.columns else number_lines(batch, batch_id * LINE_IDS_PER_BATCH + 1)
-        quarantine.apply(rejected_lines(lines), batch_id + 1)
-        customers.apply(accepted_records(lines).selectExpr("*", "1L AS deliveries"), batch_id + 1)
+        checked = pin(check_lines(lines))
+        quarantine.apply(rejected_lines(checked), batch_id + 1)
+        customers.apply(accepted_records(checked).selectExpr("*", "1L AS deliveries"), batch_id + 1)
 
     return start(spark, arrivals.writeStream.foreachBatch(load), root, every)
 
@@ -52,8 +53,13 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return _quarantine_table(spark, root).read()
 
 
+def tables_under(spark: SparkSession, root: str) -> list[IncrementalTable]:
+    """The incremental tables that the job keeps under ``root``."""
+    return [_customer_table(spark, root), _quarantine_table(spark, root)]
+
+
 def _customer_table(spark: SparkSession, root: str) -> IncrementalTable:
-    return IncrementalTable(spark, f"{root}/customers", ddl(CUSTOMER_TYPES), _first_deliveries)
+    return IncrementalTable(spark, f"{root}/customers", ddl(CUSTOMER_TYPES), _first_deliveries, [KEY])
 
 
 def _quarantine_table(spark: SparkSession, root: str) -> IncrementalTable:

@@ -114,13 +114,18 @@ def read_alerts(spark: SparkSession, root: str) -> DataFrame:
     return _alert_table(spark, root).read().drop("received_at")
 
 
+def tables_under(spark: SparkSession, root: str) -> list[IncrementalTable]:
+    """The incremental tables that a job on forms may keep under ``root``."""
+    return [_risk_table(spark, root), _day_table(spark, root), _alert_table(spark, root)]
+
+
 def _risk_table(spark: SparkSession, root: str) -> IncrementalTable:
-    return IncrementalTable(spark, f"{root}/risk", ddl(RISK_TYPES), requests.latest_per_customer)
+    return IncrementalTable(spark, f"{root}/risk", ddl(RISK_TYPES), requests.latest_per_customer, [KEY])
 
 
 def _day_table(spark: SparkSession, root: str) -> IncrementalTable:
-    return IncrementalTable(spark, f"{root}/days", ddl(DAY_TYPES), requests.add_up_days)
+    return IncrementalTable(spark, f"{root}/days", ddl(DAY_TYPES), requests.add_up_days, ["request_date", SEGMENT])
 
 
 def _alert_table(spark: SparkSession, root: str) -> IncrementalTable:
-    return IncrementalTable(spark, f"{root}/alerts", ddl(ALERT_TYPES), requests.earliest_per_alert)
+    return IncrementalTable(spark, f"{root}/alerts", ddl(ALERT_TYPES), requests.earliest_per_alert, [KEY, "alert"])

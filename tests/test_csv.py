@@ -60,7 +60,7 @@ def test_lines_are_judged_as_a_character_by_character_reader_does(spark):
     statuses = dict(check_lines(table).select("line_id", "status").collect())
     assert statuses == {line_id: status for line_id, (status, _) in judged.items()}
     assert set(statuses.values()) == {"ok", "bad_shape", "bad_number", "no_key"}
-    records = {row.line_id: tuple(row[2:]) for row in accepted_records(table).collect()}
+    records = {row.line_id: tuple(row[2:]) for row in accepted_records(check_lines(table)).collect()}
     assert records == {line_id: values for line_id, (_, values) in judged.items() if values}
 
 

@@ -9,17 +9,20 @@ from keepline.cli import main
 from keepline.errors import InvalidInputError, MissingInputError
 from keepline.model.boosting import TrainingSettings
 from keepline.model.churn_model import SAVED_PARTS, ChurnModel
+from keepline.operators.cleaning import clean_customers
 from keepline.plans import ingest, refresh
 from keepline.plans.clean import run_cleaning
 from keepline.plans.features import read_features, run_features
 from keepline.plans.metrics import load_metrics
 from keepline.plans.profile import PROFILE_TABLES
-from keepline.plans.score import score_forms
+from keepline.plans.score import score_base, score_forms
+from keepline.plans.train import run_training
 from keepline.queries import tables
 from keepline.queries.features_sql import CHECKED_REQUESTS
 from keepline.queries.preparation_sql import CLEAN_SUBSCRIBERS, CLEANING_AUDIT, INGEST_EXPORT_FILES
 from keepline.queries.training import refresh_from_exports
 from keepline.schema import CLEAN_TYPES, FORM_TYPES, KEY, LINE_TYPES, PROBABILITY, RAW_TYPES, RECORD_TYPES, ddl
+from keepline.sources import scratch
 from keepline.sources.csv_files import read_csv
 from keepline.sources.storage import locate, publishing, read_table, versions
 from tests.comparing import assert_same_rows, run_sql
@@ -56,6 +59,7 @@ def test_the_stages_from_the_command_line(spark, awkward_tables, tmp_path, capsy
     run("explain --clean @clean --model @model --output @explained")
     run("audiences --clean @clean --scores @scores --output @audiences")
     run(f"stream-latest-risk --requests {awkward_tables}/form_requests.parquet --model @model --output @latest")
+    run("compact --stream @latest")
     run(f"query duplicate_count --tables {awkward_tables}")
     run(f"query top_risk_customers --tables {awkward_tables} --count 7 --output @top")
 
@@ -70,7 +74,8 @@ def test_the_stages_from_the_command_line(spark, awkward_tables, tmp_path, capsy
     metrics = load_metrics(spark, str(tmp_path / "model"))
     assert dict(metrics["summary"].collect())["n_test"] == 40
     assert not any(KEY in table.columns for table in metrics.values())
-    assert stored("model") == {*SAVED_PARTS, *metrics, "cross_validation", "importance", "sides"}
+    assert stored("model") == {*SAVED_PARTS, *metrics}
+    assert {"cross_validation", "importance", "sides", "settings"} <= set(metrics)
     assert stored("study") == set(
         "scored_test thresholds precision_recall shapley_summary shapley_waterfall tiers tier_order impact".split()
     )
@@ -164,6 +169,37 @@ def test_a_merge_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):
         ingest.store_customers(raw, path)
 
 
+def test_the_quarantine_keeps_the_rejects_of_every_merge_once(spark, tmp_path):
+    path, quarantine = str(tmp_path / "customers"), str(tmp_path / "quarantine")
+    ingest.store_customers(frame(spark, [subscriber(1)], RAW_TYPES), path)
+    # Made-up junk, partly at the same place in files of the same name.
+    first, second = (frame(spark, export_lines(texts), LINE_TYPES) for texts in (["junk", "junk"], ["other junk"]))
+    assert [ingest.merge_exports(lines, path, quarantine).rejected for lines in (first, second, first)] == [2, 1, 2]
+    kept = ingest.merge_quarantine(spark, quarantine).read().select("line_no", "line_text")
+    assert sorted(kept.collect()) == [(2, "junk"), (2, "other junk"), (3, "junk")]
+
+
+def test_scoring_warns_of_the_values_that_it_replaces(spark, awkward_tables, tmp_path, caplog):
+    rows = [subscriber(1, kota="Atlantis", tenure_bulan=80), subscriber(2, kota=None), subscriber(3, kota="it's")]
+    clean = clean_customers(frame(spark, rows, RAW_TYPES))
+    assert score_base(clean, ChurnModel.load(spark, awkward_tables), str(tmp_path)).scores.count() == 3
+    assert "kota of 2 customers was taken as" in caplog.text
+    assert "tenure_group of 1 customers was taken as '0-6' (outside_bands)" in caplog.text
+
+
+def test_jobs_called_from_python_leave_no_pinned_table(spark, awkward_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "MAX_CHECKPOINT_BYTES", -1)
+    shared = Path(scratch.shared_folder(spark))
+    before = set(shared.iterdir())
+    lines = tables.read(spark, awkward_tables, "export_lines")
+    ingest.ingest_exports(lines, str(tmp_path / "raw"), str(tmp_path / "quarantine"))
+    run_cleaning(spark, str(tmp_path / "raw"), str(tmp_path / "clean"))
+    run_features(spark, str(tmp_path / "clean"), str(tmp_path / "features"))
+    trained = run_training(spark, str(tmp_path / "features"), str(tmp_path / "model"), TINY_MODEL, cross_validate=False)
+    assert set(shared.iterdir()) == before
+    assert trained.scored.where(f"{PROBABILITY} > 0").count() > 100
+
+
 def test_a_refresh_resumes_and_never_mixes_old_and_new_stages(spark, tmp_path, monkeypatch):
     exports, root = _land_exports(tmp_path / "exports", range(60)), str(tmp_path / "refresh")
 

@@ -54,6 +54,14 @@ def test_one_huge_group_is_spread_over_the_tasks(spark, monkeypatch):
     assert _largest_partition(correct) < 3_000
 
 
+def test_long_keys_are_sampled_within_a_size_and_still_ranked_exactly(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 100)
+    monkeypatch.setattr(ordering, "MAX_SAMPLE_BYTES", 6_000_000)
+    ordered = OrderedRows(spark.range(800).selectExpr("id", "repeat('x', 60000) AS team"), ["id"], ["team"])
+    assert ordered._affordable_samples() == 100
+    assert ordered.numbered("place").where("place = id + 1").count() == 800
+
+
 @pytest.mark.parametrize("buffered", [0, 10_000])
 def test_quartiles_match_numpy(spark, monkeypatch, buffered):
     monkeypatch.setattr(frequencies, "MAX_BUFFERED_VALUES", buffered)

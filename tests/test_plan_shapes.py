@@ -95,3 +95,9 @@ def test_no_cross_join_row_wise_python_or_repeated_explaining(spark, awkward_tab
     plan = plan_of(query(spark, awkward_tables))
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
     assert plan.count("shapley_values(") <= 1
+    assert plan.count("sum_of_leaves") == (query.__module__ == scoring.__name__)
+
+
+def test_each_customer_reaches_python_once_under_all_filters(spark, awkward_tables):
+    _, below_python = plan_of(exploration.filtered_correlations(spark, awkward_tables)).split("MapInArrow")
+    assert not re.search("Generate|Join", below_python)

@@ -25,7 +25,8 @@ SIZE_DEPENDENT = """
     clean_subscribers describe_numeric duplicate_rows outlier_report churn_rate_by_dimension box_stats
     engagement_histogram_by_class filtered_overview filtered_correlations category_vocabulary transform_requests
     roc_auc roc_points precision_recall_points auc_by_quarter performance_by_group campaign_audiences
-    score_request_stream early_warning_stream score_customer_base kpi_summary
+    score_request_stream early_warning_stream score_customer_base kpi_summary survival_curves input_drift_report
+    scoring_warnings
 """.split()
 
 DEDUPLICATING = "clean_subscribers cleaning_audit class_distribution derive_features customer_search".split()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keepline import schema
 from keepline.functions.values import seeded_hash
+from keepline.operators import sampling
 from keepline.operators.cleaning import first_records
 from keepline.operators.sampling import Lottery, Strata, apportion_test_rows, churner_weight
 from keepline.queries import preparation, scoring, tables, training
@@ -116,6 +117,29 @@ def test_planted_defects_are_exact_and_change_nothing_else(spark, tmp_path):
     assert len(copies) == 10 and copies <= {original[number][1:] for number in range(1_025)}
 
 
+def test_blanks_are_planted_among_the_values_that_are_present(spark, tmp_path):
+    gaps = [None, math.nan, 3.0, 4.0]
+    rows = [subscriber(number, **{SATISFACTION: gaps[number % 4], USAGE: None}) for number in range(1_000)]
+    rows[0][USAGE] = 1.0
+    blanked = preparation.inject_nulls(spark, write_tables(tmp_path, {"subscribers": rows})).collect()
+    assert sum(row[SATISFACTION] is None for row in blanked) == 250 + 20
+    assert sum(row[SATISFACTION] in (3.0, 4.0) for row in blanked) == 500 - 20
+    assert all(row[USAGE] is None for row in blanked)
+
+
+def test_cutting_large_buckets_finer_does_not_change_the_deal(spark, medium_tables, monkeypatch):
+    customers = tables.customers(spark, medium_tables, [LABEL])
+    dealt = Strata(customers).rows
+    monkeypatch.setattr(sampling, "BUCKET_BITS", 3)
+    monkeypatch.setattr(sampling, "MAX_SORTED_TICKETS", 40)
+    assert_same_rows(Strata(customers).rows, dealt)
+
+
+def test_a_stratified_sample_is_exact_and_leaves_out_no_stratum(spark):
+    rows = spark.range(1_001).selectExpr(f"string(id) AS {KEY}", "int(id >= 800) + int(id = 1000) AS kind")
+    assert Counter(row.kind for row in sampling.stratified_sample(rows, 103, "kind").collect()) == {0: 81, 1: 21, 2: 1}
+
+
 def test_drawn_labels_follow_the_rule_score(spark, medium_tables):
     drawn = scoring.bernoulli_label(spark, medium_tables).toArrow().to_pandas()
     for score, labels in drawn.groupby("score").drawn_churn:

@@ -3,6 +3,8 @@
 import math
 import random
 import statistics
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -16,7 +18,10 @@ from keepline.model import boosting, trees
 from keepline.model.boosting import MISSING, TrainingSettings, node_table
 from keepline.model.churn_model import ChurnModel
 from keepline.model.training import Experiment
+from keepline.operators.economics import Campaign
 from keepline.operators.requests import answer_requests
+from keepline.plans.metrics import load_metrics
+from keepline.plans.study import run_retention_study
 from keepline.plans.train import run_training
 from keepline.queries import tables, training
 from keepline.queries.features_sql import VALIDATE_REQUESTS
@@ -25,7 +30,7 @@ from keepline.schema import KEY, LABEL, PROBABILITY, REQUEST, SATISFACTION, SATI
 from keepline.session import run_together
 from keepline.sources.storage import locate
 from tests.comparing import assert_same_rows, run_sql
-from tests.made_up import frame, subscriber, write_tables
+from tests.made_up import csv_line, export_lines, frame, subscriber, write_tables
 
 FEW_TREES = TrainingSettings(trees=3, max_depth=3)
 
@@ -71,7 +76,7 @@ class TestOnAwkwardRows:
         def run(name):
             return lambda: (name, getattr(training, name)(spark, awkward_tables, FEW_TREES).toArrow().to_pandas())
 
-        return dict(run_together(spark, map(run, [*names.split(), "retention_report"])))
+        return dict(run_together(spark, map(run, [*names.split(), "retention_report", "saved_model_metrics"])))
 
     def test_every_labelled_customer_is_scored_on_their_side(self, spark, awkward_tables, results):
         scored = results["train_churn_model"]
@@ -110,6 +115,19 @@ class TestOnAwkwardRows:
         assert scored[PROBABILITY].between(0, 1).all() and scored[PROBABILITY].nunique() > 1
         assert list(scored[PROBABILITY]) == list(scored.probability_before)
 
+    def test_the_saved_metrics_are_those_of_training(self, results):
+        sheet, scored = results["saved_model_metrics"].sort_values("item_no"), results["train_churn_model"]
+        test, folds = scored[scored.split == "test"], results["cross_validated_auc"].sort_values("fold")
+        single = dict(zip(sheet.metric, sheet.metric_value))
+        assert len(sheet) == len(sheet.drop_duplicates(["metric", "item_no"])) == 32
+        sizes = set(zip(sheet.n_train, sheet.n_test, sheet.test_churners))
+        assert sizes == {(len(scored) - len(test), len(test), test[LABEL].sum())}
+        assert single["tp"] == test[LABEL][test[PROBABILITY] > 0.5].sum() == test[LABEL].sum() - single["fn"]
+        assert (single["roc_auc"], single["cv_std"]) == pytest.approx((scored.test_auc[0], statistics.pstdev(folds.auc)))
+        assert list(sheet.metric_value[sheet.metric == "cv_auc"]) == pytest.approx(list(folds.auc))
+        ranked = results["trained_feature_importance"].sort_values("importance_rank")
+        assert list(sheet.feature.dropna()) == list(ranked.feature)
+
     def test_the_study_counts_held_out_customers_only(self, results):
         scored, report = results["train_churn_model"], results["retention_report"].sort_values("threshold")
         test = scored[scored.split == "test"]
@@ -130,6 +148,36 @@ def test_a_fit_does_not_depend_on_the_layout_of_its_input(spark, awkward_tables,
         Experiment(table.limit(0))
 
 
+def test_a_study_with_a_bounded_fit_still_judges_everybody(spark, awkward_tables, tmp_path, monkeypatch):
+    placed = []
+
+    def place_and_count(examples, tasks):
+        placed.append((examples.count(), tasks))
+        return boosting.place_vectors(examples, tasks)
+
+    monkeypatch.setattr("keepline.model.training.place_vectors", place_and_count)
+    features, bounded = tables.stored_features(spark, awkward_tables), replace(FEW_TREES, max_fit_rows=150, fit_partitions=2)
+    paths = features.folder, str(tmp_path / "model"), str(tmp_path / "report")
+    report = {name: table.toPandas() for name, table in run_retention_study(spark, *paths, bounded, Campaign(), True).items()}
+    metrics, labelled = load_metrics(spark, paths[1]), features.table.where(f"{LABEL} IN (0, 1)").count()
+    assert placed == [(150, 2)]
+    assert metrics["settings"].select("max_fit_rows", "fit_partitions", "fit_rows").collect() == [(150, 2, 150)]
+    assert sum(fold.fold_rows for fold in metrics["cross_validation"].collect()) == labelled > 300
+
+    test = report["scored_test"]
+    assert len(test) == math.ceil(labelled / 5)
+    for point in report["precision_recall"].itertuples():
+        targeted = test.actual_churn[test[PROBABILITY] >= point.threshold]
+        assert (point.precision, point.recall) == pytest.approx((targeted.mean(), targeted.sum() / test.actual_churn.sum()))
+    tiers = report["tiers"].dropna().set_index("risk_segment").sort_index()
+    assert tiers.customers.to_dict() == test.risk_segment.value_counts().to_dict()
+    assert list(tiers.actual_churn_pct) == pytest.approx(list(100 * test.groupby("risk_segment").actual_churn.mean()), abs=0.051)
+    rates = [tiers.actual_churn_pct.get(f"{tier} Risk", math.nan) for tier in ("Low", "Medium", "High")]
+    assert report["tier_order"].is_monotonic[0] == (rates[0] <= rates[1] <= rates[2])
+    assert report["impact"].targeted[0] == (test.risk_segment == "High Risk").sum() * 100_000 // len(test)
+    assert report["shapley_waterfall"].sort_values("step_no").running_total.iloc[-1] == pytest.approx(test.margin.max())
+
+
 def test_a_handful_of_stayers_gives_probabilities_but_no_area(spark, tmp_path):
     folder = write_tables(tmp_path, {"subscribers": [subscriber(number, churn=0) for number in range(3)]})
     scored = training.train_churn_model(spark, folder, FEW_TREES).collect()
@@ -142,14 +190,25 @@ class TestQualityWithStandardSettings:
 
     @pytest.fixture(scope="class")
     @classmethod
-    def saved(cls, spark, medium_tables, tmp_path_factory):
+    def refreshed(cls, spark, tmp_path_factory):
+        """A refresh from 10,000 made-up export lines. It runs beside the other fits, which leave cores idle."""
+        records = [subscriber(number) for number in range(10_000)]
+        tables_of_records = {"subscribers": records, "export_lines": export_lines([*map(csv_line, records)], 5_000)}
+        folder = write_tables(tmp_path_factory.mktemp("exports"), tables_of_records)
+        with ThreadPoolExecutor() as pool:
+            yield pool.submit(lambda: training.refresh_from_exports(spark, folder).join(rule_score(spark, folder), KEY))
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def saved(cls, spark, medium_tables, tmp_path_factory, refreshed):
         features, path = tables.stored_features(spark, medium_tables), str(tmp_path_factory.mktemp("model"))
         scored = run_training(spark, features.folder, path).scored.select(KEY, LABEL, "split", PROBABILITY)
         beside_rules = scored.join(rule_score(spark, medium_tables), KEY).toArrow().to_pandas()
         return locate(spark, path, "the model"), beside_rules, features.table
 
-    def test_held_out_ranking_and_balance(self, saved):
-        _, scored, _ = saved
+    @pytest.mark.parametrize("job", ["train", "refresh"])
+    def test_held_out_ranking_and_balance(self, saved, refreshed, job):
+        scored = saved[1] if job == "train" else refreshed.result().toPandas()
         test, train = (scored[scored.split == side] for side in ("test", "train"))
         assert auc_by_pairs(test, PROBABILITY) >= auc_by_pairs(test, "score") - 0.07
         assert 0.9 <= train.groupby(LABEL)[PROBABILITY].mean().sum() <= 1.1
