@@ -7,6 +7,7 @@ advert, or a long comment from the article, so a block also notes what kind of e
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -36,6 +37,9 @@ MARGIN_NAMES = frozenset(
 ARTICLE_TAGS = frozenset(["article", "main"])
 ARTICLE_NAMES = frozenset("article content entry main post story".split())
 
+# How many times more its words count if an element has a headline, and again if it is marked as the article.
+MARK_WEIGHT = 4
+
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -46,12 +50,20 @@ class _Element:
     parent: "_Element | None" = None
     unseen: bool = False
     in_margin: bool = False
+    is_marked: bool = False
+    under_mark: bool = False
     in_article: bool = False
     in_densest: bool = False
     has_headline: bool = False
     plain_words: int = 0
     density: float = 0.0
 
+    def lineage(self) -> Iterator["_Element"]:
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
 
 @dataclass
 class _Block:
@@ -72,7 +84,8 @@ def text_blocks(html: str) -> list[tuple]:
     page.feed(html.replace("<![", "<!_["))
     page.close()
     blocks = page.blocks
-    _settle_regions(page.elements, blocks)
+    _settle_margins(page.elements, blocks)
+    _settle_article(page.elements, blocks)
     has_article = any(block.element.in_article and not block.element.in_margin for block in blocks)
     shallow = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
     rows = []
@@ -83,8 +96,8 @@ def text_blocks(html: str) -> list[tuple]:
     return rows
 
 
-def _settle_regions(elements: list[_Element], blocks: list[_Block]) -> None:
-    """Hand marks down to descendants, and find the element whose own paragraphs hold the most plain words."""
+def _settle_margins(elements: list[_Element], blocks: list[_Block]) -> None:
+    """Put everything inside a marked margin in the margin too."""
     root, *inner = elements
     for block in blocks:
         block.element.plain_words += block.plain_words
@@ -95,15 +108,28 @@ def _settle_regions(elements: list[_Element], blocks: list[_Block]) -> None:
         # Whatever holds the headline and most of the text wraps the page, even if it is a form or "with-sidebar".
         wraps_page = element.has_headline and 2 * element.plain_words > root.plain_words and element.tag != "header"
         element.in_margin = element.parent.in_margin or (element.in_margin and not wraps_page)
-        element.in_article |= element.parent.in_article
+
+
+def _settle_article(elements: list[_Element], blocks: list[_Block]) -> None:
+    """Find the element whose own paragraphs hold the most plain words, and the marked article around it.
+
+    Marks are often nested, as in a main column that holds the article and what follows it. The article is the
+    closest element under a mark that also holds a headline, or else the closest marked one.
+    """
+    for element in elements[1:]:
+        element.under_mark = element.is_marked or element.parent.under_mark
     for block in blocks:
         if not block.element.in_margin:
             holder = block.element.parent if block.element.tag in PARAGRAPHS else block.element
             holder.density += block.plain_words
             (holder.parent or holder).density += block.plain_words / 2
-    max(elements, key=lambda element: element.density * (2 if element.has_headline else 1)).in_densest = True
-    for element in inner:
+    densest = max(elements, key=lambda at: at.density * MARK_WEIGHT ** (at.under_mark + at.has_headline))
+    densest.in_densest = True
+    if around := [element for element in densest.lineage() if element.under_mark]:
+        min(around, key=lambda at: 0 if at.has_headline else 1 if at.is_marked else 2).in_article = True
+    for element in elements[1:]:
         element.in_densest |= element.parent.in_densest
+        element.in_article |= element.parent.in_article
 
 
 class _Flattener(HTMLParser):
@@ -158,7 +184,7 @@ class _Flattener(HTMLParser):
         named = " ".join(attrs.get(name) or "" for name in ("class", "id", "role")) if attrs else ""
         names = set(map(str.lower, _NAME_PARTS.findall(named)))
         element.in_margin = tag in MARGIN_TAGS or not names.isdisjoint(MARGIN_NAMES)
-        element.in_article = tag in ARTICLE_TAGS or not names.isdisjoint(ARTICLE_NAMES)
+        element.is_marked = tag in ARTICLE_TAGS or not names.isdisjoint(ARTICLE_NAMES)
         element.unseen |= "hidden" in attrs or bool(_INVISIBLE_STYLE.search(attrs.get("style") or ""))
         self.elements.append(element)
         self._open_tags[tag] += 1

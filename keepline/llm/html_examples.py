@@ -21,12 +21,19 @@ LAYOUTS = (
     <article><p>{text}</p></article></section></main><aside><p>{text}</p>{menu}</aside><footer>{line}</footer>""",
     """<nav>{menu}</nav><div>{line}</div><article><h1>{headline}</h1>{body}</article>
     <div><h3>{label}</h3><p>{text}</p><p>{text}</p></div><div>{line}</div>""",
+    """<main><p>{links}</p><article><h1>{headline}</h1><section>{body}</section><section>{body}</section>
+    <aside>{text}</aside><div>{passage}</div></article><div><p>{line}</p></div></main>""",
+    """<p>{label}</p><article><div class="post-header"><h1>{headline}</h1></div><div class="share">{label}</div>
+    <div><div>{body}</div></div><div class="advert"><p>{line}</p></div><div><div>{body}</div></div><div>{links}</div>
+    <div><div>{body}</div></div><div class="comments"><p>{text}</p></div></article><div><p>{line}</p></div>""",
+    """<div>{menu}</div><div><div><h1>{headline}</h1></div><div><div>{body}{body}</div></div></div>
+    <div><p>{line}</p><p>{links}</p></div>""",
     """<form><div id="header">{label}{menu}</div><div class="page with-sidebar"><div class="post"><h1>{headline}</h1>
     <div class="entry-content">{body}{body}</div>{menu}<div class="comment">{text}</div></div>
     <div class="sidebar"><h4>{label}</h4><p>{text}</p></div></div><div class="footer"><p>{line}</p></div></form>""",
     """<div>{menu}</div><div>{line}</div><div><h1>{headline}</h1>{body}{body}</div>
     <div><h4>{label}</h4>{menu}<p>{line}</p></div><div><div><b>{label}</b><p>{line}</p></div></div><div>{line}</div>""",
-    """<table><tr><td colspan="2">{label} {links}<tr><td>{menu}</td><td><h2>{headline}</h2>{body}{body}</td></tr>
+    """<table><tr><td colspan="2"><h1>{label}</h1>{links}<tr><td>{menu}</td><td><h2>{headline}</h2>{body}{body}</td></tr>
     <tr><td>{line}</td><td>{links}</td></tr></table>""",
     """<div>{links}</div><div>{label}</div><h1>{headline}</h1>{body}{body}<p>{links}</p><div>{label} {links}</div>
     <form><p>{line}</p><button>{label}</button></form>""",
@@ -57,9 +64,11 @@ def _fill(slot: str, choose: random.Random) -> str:
         plain = f"<p>{words(ARTICLE_WORD, 1, 250)}</p>"
         others = [
             f"<p>{words(ARTICLE_WORD, 5, 90)} {link(ARTICLE_WORD)} {words(ARTICLE_WORD, 1, 30)}</p>",
+            f"{plain}<p>{words(ARTICLE_WORD, 4, 9)} {link(ARTICLE_WORD)}</p>",
             f"<h2>{words(ARTICLE_WORD, 1, 9)}</h2>{plain}",
             f"{plain}<ul><li>{words(ARTICLE_WORD, 1, 20)}<li>{words(ARTICLE_WORD, 1, 20)}</ul>",
             f"{plain}<blockquote>{words(ARTICLE_WORD, 3, 40)}</blockquote>",
+            f"{plain}<table><tr><td>{words(ARTICLE_WORD, 1, 4)}<td>{words(ARTICLE_WORD, 1, 4)}</table>",
         ]
         return choose.choice([plain] * 4 + others)
 
