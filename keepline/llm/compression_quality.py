@@ -61,7 +61,8 @@ class CompressionClassifier:
         sample = pin(texts.groupBy("doc_id", "label").agg(F.min("data").alias("data")))
         calibrates = F.pmod(F.xxhash64("data"), F.lit(2)) == 0
 
-        chunks = [_chunks(sample.where(~calibrates & (F.col("label") == label)), max_chunks_per_label) for label in totals]
+        teaching = sample.where(~calibrates)
+        chunks = [_chunks(teaching.where(f"label = {label}"), max_chunks_per_label) for label in (BAD, GOOD)]
         # Equal sizes, or the larger dictionary would win on any text.
         size = min(DICTIONARY_BYTES, *(sum(map(len, own)) // 4 for own in chunks))
         dictionaries = _dictionary(chunks[BAD], size), _dictionary(chunks[GOOD], size)

@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keepline.llm.arrays import window_hashes
@@ -82,21 +82,20 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, passage_tokens: int) -> DataFr
     leaks = passages.where("tokens >= needed AND agreements >= conflicts")
     return leaks.groupBy(ROW_KEY).agg(
         F.expr("max(struct(tokens, filled)) AS longest"),
-        F.expr("sort_array(array_distinct(flatten(collect_list(item_ids)))) AS item_ids"),
+        F.sort_array(_united("item_ids")).alias("item_ids"),
     )
 
 
 def _best_matches(joined: DataFrame) -> DataFrame:
     """For each window of a document, the places of slots that agree and conflict with the closest benchmark window."""
 
-    def places_where(condition: str) -> str:
-        return f"array_compact(transform(expected, (wanted, at) -> IF({condition}, place + at, NULL)))"
+    def places_where(condition: str) -> Column:
+        return F.expr(f"array_compact(transform(expected, (wanted, at) -> IF({condition}, place + at, NULL)))")
 
     # A name that is new in the question must not have occurred since the question began.
     conflict = "IF(wanted = 0, back[at] BETWEEN 1 AND lead + at, wanted > 0 AND back[at] != wanted)"
-    compared = joined.selectExpr(
-        "*", f"{places_where(conflict)} AS conflicts", f"{places_where('wanted > 0 AND back[at] = wanted')} AS agreements"
-    )
+    agreement = "wanted > 0 AND back[at] = wanted"
+    compared = joined.withColumns({"conflicts": places_where(conflict), "agreements": places_where(agreement)})
     best = F.expr("min(struct(size(conflicts), needed, item_id, conflicts, agreements)) AS best")
     return compared.groupBy(*ROW_KEY, "filled", "place", "length").agg(best).select("*", "best.*")
 
@@ -111,10 +110,15 @@ def _passages(matches: DataFrame) -> DataFrame:
         F.expr("sum(greatest(0, place + length - greatest(place, reach))) AS tokens"),
         F.min("needed").alias("needed"),
         F.collect_set("item_id").alias("item_ids"),
-        *[F.expr(f"size(array_distinct(flatten(collect_list({name})))) {name}") for name in ("agreements", "conflicts")],
+        *[F.size(_united(name)).alias(name) for name in ("agreements", "conflicts")],
     )
 
 
+def _united(arrays: str) -> Column:
+    """The distinct elements of a group's arrays. No group here is more than one document."""
+    return F.array_distinct(F.flatten(F.collect_list(arrays)))
+
+
 def _bloom_filter(index: DataFrame, n_windows: int) -> Broadcast:
     """A filter of at most 16 MiB that keeps nearly all other windows out of the join, and never a matching one."""
     n_words = min(MAX_FILTER_WORDS, 4 * 2 ** n_windows.bit_length())

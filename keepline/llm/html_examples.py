@@ -33,7 +33,8 @@ LAYOUTS = (
     <div class="sidebar"><h4>{label}</h4><p>{text}</p></div></div><div class="footer"><p>{line}</p></div></form>""",
     """<div>{menu}</div><div>{line}</div><div><h1>{headline}</h1>{body}{body}</div>
     <div><h4>{label}</h4>{menu}<p>{line}</p></div><div><div><b>{label}</b><p>{line}</p></div></div><div>{line}</div>""",
-    """<table><tr><td colspan="2"><h1>{label}</h1>{links}<tr><td>{menu}</td><td><h2>{headline}</h2>{body}{body}</td></tr>
+    """<table><tr><td colspan="2"><h1>{label}</h1>{links}
+    <tr><td>{menu}</td><td><h2>{headline}</h2>{body}{body}</td></tr>
     <tr><td>{line}</td><td>{links}</td></tr></table>""",
     """<div>{links}</div><div>{label}</div><h1>{headline}</h1>{body}{body}<p>{links}</p><div>{label} {links}</div>
     <form><p>{line}</p><button>{label}</button></form>""",

@@ -15,6 +15,7 @@ from keepline.llm.html_blocks import FEATURES, text_blocks
 from keepline.sources.scratch import fresh_folder, pin_and_count, scratch_scope
 
 MAX_LABELLED_BLOCKS = 100_000
+MIN_LEAF_BLOCKS = 8
 
 
 def page_blocks() -> Column:
@@ -45,7 +46,9 @@ class BlockClassifier:
             vectors, n_rows = pin_and_count(vectors)
             if not n_rows:
                 raise InvalidInputError("There are no labelled blocks to learn from.")
-            learner = DecisionTreeClassifier(labelCol="is_article", maxDepth=max_depth, minInstancesPerNode=8, seed=SEED)
+            learner = DecisionTreeClassifier(
+                labelCol="is_article", maxDepth=max_depth, minInstancesPerNode=MIN_LEAF_BLOCKS, seed=SEED
+            )
             folder = fresh_folder(spark, "block-tree")
             learner.fit(vectors).write().save(folder)
             nodes = {node.id: node for node in spark.read.parquet(f"{folder}/data").collect()}

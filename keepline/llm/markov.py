@@ -99,7 +99,8 @@ def _random_string(serial: Column) -> Column:
     base64 = F.base64(F.unhex(hexadecimal))
     base62 = F.translate(base64, "+/", "")
     url_safe = F.translate(base64, "+/", "-_")
-    return _one_of([hexadecimal, F.upper(hexadecimal), base64, url_safe, base62, F.upper(base62), F.lower(base62)], serial)
+    styles = [hexadecimal, F.upper(hexadecimal), base64, url_safe, base62, F.upper(base62), F.lower(base62)]
+    return _one_of(styles, serial)
 
 
 def _transitions(token: Column) -> Column:

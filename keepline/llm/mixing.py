@@ -42,7 +42,8 @@ def smoothed_weights(docs: DataFrame, exponent: float = 0.7, parts: int = 10_000
     """
     sizes = docs.where("source IS NOT NULL").groupBy("source").count()
     named = dict(sizes.orderBy(F.desc("count"), "source").limit(max_sources).collect())
-    powers = {name: size**exponent for name, size in (named | {OTHERS: docs.count() - sum(named.values())}).items() if size}
+    named[OTHERS] = docs.count() - sum(named.values())
+    powers = {name: size**exponent for name, size in named.items() if size}
     return {name: max(1, round(parts * power / sum(powers.values()))) for name, power in powers.items()}
 
 
@@ -65,7 +66,7 @@ def mix_sources(
     get their own position; if ids are mostly null or equal, add ``text`` so that those rows spread over tasks.
     """
     if block_docs < 1 or min(weights.values(), default=0) < 0 or sum(weights.values()) > MAX_PERIOD:
-        raise InvalidInputError(f"Blocks need a document, and weights must be from 0 and add up to at most {MAX_PERIOD}.")
+        raise InvalidInputError(f"Blocks need a document, and weights must be from 0 and total at most {MAX_PERIOD}.")
     names = list(weights)
     named = translate("source", {name: stream for stream, name in enumerate(names) if name is not OTHERS})
     stream = F.coalesce(named, F.lit(names.index(OTHERS) if OTHERS in weights else None)).cast("int")

@@ -32,6 +32,8 @@ BASE_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wo
 COUNTS = [*BASE_COUNTS, "n_lines", "n_capitals", "n_punctuation", "n_stutters"]
 BASE_FAILED = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
 
+_CHOICE_SCHEMA = "level int, good_rejected long, good_labelled long, rejection_bound double"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -110,7 +112,7 @@ class QualityFilter:
                 good[cell["level"] - 1], bad[cell["level"] - 1] = cell["good"], cell["bad"]
             return choose_level(good, bad, max_false_rejection, error)
 
-        choice = F.udf(choose, "level int, good_rejected long, good_labelled long, rejection_bound double", useArrow=True)
+        choice = F.udf(choose, _CHOICE_SCHEMA, useArrow=True)
         large = testable.where(F.col("good") >= trials_needed(max_false_rejection, error))
         levels = pin(large.select("stratum", choice("cells").alias("choice")).select("stratum", "choice.*"))
         pooled = tally.groupBy("level").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))

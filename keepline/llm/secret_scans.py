@@ -55,7 +55,8 @@ def redact_secrets(docs: DataFrame, model: RandomnessModel, placeholder: str = P
     """
 
     def redacted(text: Column) -> Column:
-        return _let(_secret_spans(text, model), lambda spans: F.when(F.size(spans) > 0, _replace(text, spans, placeholder)))
+        found = _secret_spans(text, model)
+        return _let(found, lambda spans: F.when(F.size(spans) > 0, _replace(text, spans, placeholder)))
 
     return docs.withColumn("text", F.coalesce(_let(whole_text(), redacted), "text"))
 

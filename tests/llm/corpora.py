@@ -50,7 +50,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (9002, ""),
         (9003, " \t\r\n\x0b\x0c "),
         (9004, "one"),
-        (9005, "ÀB ÿ 😀 x y \x00 日本語\x1f z"),
+        (9005, "ÀB ÿ 😀\xa0x\u2003y \x00 日本語\x1f z"),
         (9006, prose(9006, 30_000)),
         (9007, prose(9007, 120)),
         (9007, prose(9007, 120)),

@@ -26,12 +26,14 @@ def test_held_out_documents_are_classified_and_their_labels_unused(spark, medium
     labels.loc[labels.doc_id.isin(judged.doc_id), "quality"] ^= 1
     labels.to_parquet(tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{medium_tables}/documents.parquet")
-    assert queries.quality_scores(spark, str(tmp_path)).toPandas().sort_values("doc_id", ignore_index=True).equals(found)
+    with_flipped_labels = queries.quality_scores(spark, str(tmp_path)).toPandas()
+    assert with_flipped_labels.sort_values("doc_id", ignore_index=True).equals(found)
 
 
 def test_a_bounded_sample_scores_odd_rows_and_whole_texts(spark):
     rows = [(number, (prose if number % 2 else junk)(number, 200)) for number in range(240)]
-    labels = [*((number, number % 2) for number in range(240)), (1, 1), (3, 0), (5, None), (None, 0), (9001, 1), (777, 1)]
+    labels = [(number, number % 2) for number in range(240)]
+    labels += [(1, 1), (3, 0), (5, None), (None, 0), (9001, 1), (777, 1)]
     docs = with_clashing_columns(documents(spark, [*rows, *odd_rows(), (500, f"{prose(1, 300)} {junk(2, 9_000)}")]))
     classifier = CompressionClassifier.fit(docs, labels_of(spark, labels), max_docs_per_label=80)
     found = scores(classifier, docs)
@@ -46,4 +48,5 @@ def test_a_bounded_sample_scores_odd_rows_and_whole_texts(spark):
 @pytest.mark.parametrize("rows", [[], odd_rows()])
 def test_without_labels_every_score_is_a_half(spark, rows):
     docs = documents(spark, rows)
-    assert scores(CompressionClassifier.fit(docs, labels_of(spark, [])), docs) == in_order((row[0], 0.5) for row in rows)
+    classifier = CompressionClassifier.fit(docs, labels_of(spark, []))
+    assert scores(classifier, docs) == in_order((doc_id, 0.5) for doc_id, _ in rows)

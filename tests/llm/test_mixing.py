@@ -22,7 +22,10 @@ def slot_by_slot(weights, n_slots):
     shares = {source: Fraction(weight, sum(weights.values())) for source, weight in weights.items()}
     done = Counter()
     for slot in range(n_slots):
-        next_blocks = [(name, done[name], done[name] // share, math.ceil((done[name] + 1) / share)) for name, share in shares.items()]
+        next_blocks = [
+            (name, done[name], done[name] // share, math.ceil((done[name] + 1) / share))
+            for name, share in shares.items()
+        ]
         chosen = min((block for block in next_blocks if block[2] <= slot), key=lambda block: block[3])
         done[chosen[0]] += 1
         yield chosen
@@ -39,7 +42,8 @@ def test_mixture_follows_the_schedule_and_uses_every_row(spark, rows):
     mixed = sorted(mix_sources(docs, WEIGHTS | {"absent": 9}, block_docs=3).collect(), key=lambda row: row.position)
     assert [row.position for row in mixed] == list(range(len(mixed)))
     expected = [block for block in slot_by_slot(WEIGHTS, len(mixed) // 3) for _ in range(3)]
-    assert [(row.source if row.source in WEIGHTS else OTHERS, row.block, row.release, row.deadline) for row in mixed] == expected
+    found = [(row.source if row.source in WEIGHTS else OTHERS, row.block, row.release, row.deadline) for row in mixed]
+    assert found == expected
     assert in_order(row[:3] for row in mixed if row.epoch == 0) == in_order(rows)
     assert any(row.epoch == 0 for row in mixed[-3:])
     assert {row.stream for row in mixed} == {"not ours"}

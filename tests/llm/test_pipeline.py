@@ -21,7 +21,8 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     clean = [(number, prose(number, 80)) for number in range(120)]
     spoiled = [(200 + number, junk(number, 80)) for number in range(9)]
     # The password is made up.
-    planted = [(300, prose(7, 80).lower()), (301, f"{prose(301, 80)} {QUESTION}"), (302, f"{prose(302, 80)} password: hunter22")]
+    planted = [(302, f"{prose(302, 80)} password: hunter22")]
+    planted += [(300, prose(7, 80).lower()), (301, f"{prose(301, 80)} {QUESTION}")]
     labels = [(doc_id, int(doc_id < 200)) for doc_id, _ in clean + spoiled[:6]]
     mixed = run_on(spark, tmp_path, clean + spoiled + planted + odd_rows(), labels)
 

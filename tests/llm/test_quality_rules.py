@@ -12,7 +12,16 @@ from keepline.llm import queries
 from keepline.llm.quality_rules import QualityFilter
 from keepline.llm.risk_control import binomial_upper_bound, choose_level, trials_needed
 from keepline.operators import lookup
-from tests.llm.corpora import documents, in_order, junk, labels_of, odd_rows, prose, stored_documents, with_clashing_columns
+from tests.llm.corpora import (
+    documents,
+    in_order,
+    junk,
+    labels_of,
+    odd_rows,
+    prose,
+    stored_documents,
+    with_clashing_columns,
+)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -72,7 +81,8 @@ def test_query_rejects_junk_and_keeps_good_documents(spark, medium_tables):
     found = queries.quality_verdicts(spark, medium_tables).collect()
     assert in_order(row[:7] for row in found) == in_order(plain_base(*row) for row in stored_documents(medium_tables))
     quality = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{medium_tables}/labels.parquet").to_pylist()}
-    kept = [np.mean([row.kept for row in found if quality.get(row.doc_id) == label and not row.base_failed]) for label in (0, 1)]
+    judged = [row for row in found if not row.base_failed]
+    kept = [np.mean([row.kept for row in judged if quality.get(row.doc_id) == label]) for label in (0, 1)]
     assert kept[0] < 0.1 and kept[1] > 0.99
 
 

@@ -42,12 +42,15 @@ def model(spark):
 
 
 def test_pattern_spans_of_odd_rows(spark, model):
-    parts = ["Token", "api_key", "APIKEY", "toKen", "=", ": ", '"', " ", "\n", "é😀", "short", "longer", HEX[:12], ACCESS[:10]]
+    parts = ["Token", "api_key", "APIKEY", "to\N{KELVIN SIGN}en", "=", ": ", '"', " ", "\n", "é😀"]
+    parts += ["short", "longer", HEX[:12], ACCESS[:10]]
     choose = random.Random(0)
     rows = [(number, "".join(choose.choices(parts, k=60))) for number in range(150)]
     rows += [*odd_rows(), (200, "token=token: abcdefg"), (201, f"é token = '{HEX}' {ACCESS} " * 3_000)]
     found = scan_secrets(with_clashing_columns(documents(spark, rows)), model).collect()
-    by_pattern = [(doc_id, [(at.kind, at.start, at.end) for at in spans if at.kind != "random"]) for doc_id, spans in found]
+    by_pattern = [
+        (doc_id, [(kind, start, end) for start, end, kind in spans if kind != "random"]) for doc_id, spans in found
+    ]
     assert in_order(by_pattern) == in_order((doc_id, plain_spans(text)) for doc_id, text in rows)
 
 
@@ -68,7 +71,7 @@ def test_redaction_replaces_each_secret_once(spark, model):
         "": "",
         "no secret here": "no secret here",
         HEX: "[SECRET]",
-        f'﻿😀 token = "{HEX}"﻿ {RANDOM}, {ACCESS}': '﻿😀 token = "[SECRET]"﻿ [SECRET], [SECRET]',
+        f'\ufeff😀 token = "{HEX}"\ufeff {RANDOM}, {ACCESS}': '\ufeff😀 token = "[SECRET]"\ufeff [SECRET], [SECRET]',
         f"password: x.{HEX}.{HEX}.y é": "password: [SECRET] é",
     }
     docs = with_clashing_columns(documents(spark, enumerate(cases)))

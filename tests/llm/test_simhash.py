@@ -63,7 +63,8 @@ def test_empty_table(spark):
 
 
 def test_query_writes_fingerprints_as_hex(spark, small_tables):
-    expected = [(doc_id, f"{value:016x}", *rest) for doc_id, value, *rest in expected_groups(stored_documents(small_tables))]
+    groups = expected_groups(stored_documents(small_tables))
+    expected = [(doc_id, f"{value:016x}", *rest) for doc_id, value, *rest in groups]
     assert in_order(queries.simhash_groups(spark, small_tables).collect()) == in_order(expected)
 
 

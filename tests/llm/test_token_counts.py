@@ -44,7 +44,7 @@ def test_odd_rows_get_the_librarys_counts(spark, tmp_path, name):
 
 
 @hypothesis_settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from([*" \n\t\xa0\x85 \x1f'sé1.日😀", "  ", "the", "<|endoftext|>"])).map("".join)))
+@given(st.lists(st.lists(st.sampled_from([*" \n\t\xa0\x85\u2003\x1f'sé1.日😀", "  ", "the", "<|endoftext|>"])).map("".join)))
 def test_counting_by_words_equals_encoding_whole_texts(byte_level, texts):
     expected = [len(byte_level.encode(text, add_special_tokens=False)) for text in texts]
     assert _WordCounter(byte_level)(pa.array(["skipped", *texts])[1:]).tolist() == expected
@@ -55,7 +55,8 @@ def test_only_distinct_misses_are_appended(spark, tmp_path):
 
     def run(texts, vocabulary=vocabulary, normalise=None):
         counts = count_tokens(documents(spark, enumerate(texts)), vocabulary, str(tmp_path), normalise)
-        return [(row.n_tokens, row.cached) for row in sorted(counts.collect())], spark.read.parquet(str(tmp_path)).count()
+        entries = spark.read.parquet(str(tmp_path)).count()
+        return [(row.n_tokens, row.cached) for row in sorted(counts.collect())], entries
 
     assert run(["a b", "a b", None, ""]) == ([(2, False), (2, False), (0, False), (0, False)], 2)
     assert run([" a b ", "c"], normalise=F.trim) == ([(2, True), (1, False)], 3)
