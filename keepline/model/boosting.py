@@ -64,7 +64,8 @@ class TrainingSettings:
         More tasks share the work, but each adds its start to every job. The two balance at a square
         root. The cluster's size plays no part, or another cluster would give another model.
         """
-        return self.fit_partitions or max(1, math.isqrt(rows // TASK_START_IN_ROWS), math.ceil(rows / MAX_ROWS_PER_TASK))
+        balanced = math.isqrt(rows // TASK_START_IN_ROWS)
+        return self.fit_partitions or max(1, balanced, math.ceil(rows / MAX_ROWS_PER_TASK))
 
 
 def place_vectors(examples: DataFrame, tasks: int) -> DataFrame:

@@ -81,7 +81,8 @@ class Experiment:
     def _vectors(self) -> DataFrame:
         chosen = self.examples
         if self.fit_rows < sum(self.strata.sizes.values()):
-            chosen = stratified_sample(chosen, self.fit_rows, f"2 * int({LABEL}) + int(split = 'test')", self.settings.seed)
+            class_and_side = f"2 * int({LABEL}) + int(split = 'test')"
+            chosen = stratified_sample(chosen, self.fit_rows, class_and_side, self.settings.seed)
         return place_vectors(chosen, self.settings.fit_partitions)
 
     def _fit_on(self, chosen: str, weighed_by: ClassSizes) -> Callable[[], DataFrame]:

@@ -74,7 +74,8 @@ def fit_cleaning(customers: DataFrame) -> CleaningStatistics:
     else:
         by_plan = TableLookup(pin(summary.where(f"{PLAN} IS NOT NULL").select(PLAN, "q2")))
     # Mostly negative fees put the upper bound below the floor of zero. The two then change places.
-    lower_fee, upper_fee = sorted([overall[FEE].lower_bound, overall[FEE].upper_bound]) if FEE in overall else (None, None)
+    fees = overall.get(FEE)
+    lower_fee, upper_fee = sorted([fees.lower_bound, fees.upper_bound]) if fees else (None, None)
     return CleaningStatistics(
         plan_satisfaction=by_plan,
         satisfaction=overall[SATISFACTION].q2 if SATISFACTION in overall else None,

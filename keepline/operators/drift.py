@@ -47,13 +47,14 @@ def _deciles(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
         return {}
     values = long_form(rows, {name: F.col(name).cast("double") for name in columns}).dropna()
     counts = values.groupBy("column_name", "value").agg(F.expr("count(*) AS occurrences"))
-    placed = OrderedRows(counts, ["value"], ["column_name"]).accumulate({"reached": "occurrences"}, {"n": "occurrences"})
+    ordered = OrderedRows(counts, ["value"], ["column_name"])
+    placed = ordered.accumulate({"reached": "occurrences"}, totals={"n": "occurrences"})
     cuts = [F.expr(f"min(IF(reached * {BINS} >= {tenth} * n, value, NULL))") for tenth in range(1, BINS)]
     return {name: [] for name in columns} | dict(placed.groupBy("column_name").agg(F.array(*cuts)).collect())
 
 
 def _bin_shares(
-    rows: DataFrame, model_inputs: DataFrame, features: Sequence[str], cuts: Mapping[str, list[float]], by: Sequence[str]
+    rows: DataFrame, model_inputs: DataFrame, features: list[str], cuts: Mapping[str, list[float]], by: list[str]
 ) -> DataFrame:
     """``by``, ``feature``, ``bin``, ``row_count`` and ``share``. Categories are counted before they are looked up."""
 

@@ -30,7 +30,8 @@ def kaplan_meier(customers: DataFrame, dimensions: Sequence[str] = SURVIVAL_DIME
         .agg(F.expr(f"count_if({LABEL} = 1) AS churners"), F.expr(f"count_if({LABEL} = 0) AS censored"))
     )
     from_longest = OrderedRows(by_month, [f"-{TENURE}"], groups).accumulate({"at_risk": "churners + censored"})
-    hazards = from_longest.selectExpr(*groups, TENURE, "at_risk", "churners", "censored", "churners / at_risk AS hazard")
+    hazard = "churners / at_risk AS hazard"
+    hazards = from_longest.selectExpr(*groups, TENURE, "at_risk", "churners", "censored", hazard)
     step = f"IF(hazard < 1, bigint(log1p(-hazard) * {_LOG_SCALE}), 0L)"
     curves = OrderedRows(hazards, [TENURE], groups).accumulate({"log_survival": step})
     return curves.selectExpr(*hazards.columns, f"IF(hazard < 1, exp(log_survival / {_LOG_SCALE}), 0D) AS survival")

@@ -48,12 +48,14 @@ def score_base(clean: DataFrame, model: ChurnModel, scores_path: str, source: st
         F.array(*[F.count_if(each.applies) for each in substitutions]).alias("customers"),
         F.array(*[F.count_if(each.applies & is_high_risk) for each in substitutions]).alias("high_risk"),
     )
-    scores = publish_table(observed.select(KEY, "margin", PROBABILITY, SEGMENT, "prediction"), scores_path, source=source)
+    stored = observed.select(KEY, "margin", PROBABILITY, SEGMENT, "prediction")
+    scores = publish_table(stored, scores_path, source=source)
 
     everybody, concerned, high_risk = counts.get.values()
     warnings = []
     for (feature, cause, mapped_to, _), customers, at_risk in zip(substitutions, concerned, high_risk):
-        warnings.append((feature, cause, mapped_to, customers, at_risk, 100 * customers / everybody if everybody else None))
+        share_pct = 100 * customers / everybody if everybody else None
+        warnings.append((feature, cause, mapped_to, customers, at_risk, share_pct))
         if customers:
             logger.warning("%s of %d customers was taken as %.80r (%s)", feature, customers, mapped_to, cause)
     return ScoredBase(scores, clean.sparkSession.createDataFrame(warnings, WARNING_SCHEMA))

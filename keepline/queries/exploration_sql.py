@@ -217,7 +217,8 @@ WITH seen AS (SELECT * FROM ({FIRST_RECORDS}) WHERE churn IN (0, 1) AND tenure_b
 )
 SELECT *, product(1 - hazard) OVER (PARTITION BY dimension, category ORDER BY tenure_bulan) AS survival FROM (
     SELECT dimension, category, tenure_bulan,
-        (sum(churners + censored) OVER (PARTITION BY dimension, category ORDER BY tenure_bulan DESC))::BIGINT AS at_risk,
+        (sum(churners + censored) OVER (PARTITION BY dimension, category ORDER BY tenure_bulan DESC))::BIGINT
+            AS at_risk,
         churners, censored, churners / at_risk AS hazard
     FROM months
 )

@@ -18,7 +18,6 @@ from keepline.model import boosting, trees
 from keepline.model.boosting import MISSING, TrainingSettings, node_table
 from keepline.model.churn_model import ChurnModel
 from keepline.model.training import Experiment
-from keepline.operators.economics import Campaign
 from keepline.operators.requests import answer_requests
 from keepline.plans.metrics import load_metrics
 from keepline.plans.study import run_retention_study
@@ -123,7 +122,8 @@ class TestOnAwkwardRows:
         sizes = set(zip(sheet.n_train, sheet.n_test, sheet.test_churners))
         assert sizes == {(len(scored) - len(test), len(test), test[LABEL].sum())}
         assert single["tp"] == test[LABEL][test[PROBABILITY] > 0.5].sum() == test[LABEL].sum() - single["fn"]
-        assert (single["roc_auc"], single["cv_std"]) == pytest.approx((scored.test_auc[0], statistics.pstdev(folds.auc)))
+        assert single["roc_auc"] == pytest.approx(scored.test_auc[0])
+        assert single["cv_std"] == pytest.approx(statistics.pstdev(folds.auc))
         assert list(sheet.metric_value[sheet.metric == "cv_auc"]) == pytest.approx(list(folds.auc))
         ranked = results["trained_feature_importance"].sort_values("importance_rank")
         assert list(sheet.feature.dropna()) == list(ranked.feature)
@@ -156,22 +156,26 @@ def test_a_study_with_a_bounded_fit_still_judges_everybody(spark, awkward_tables
         return boosting.place_vectors(examples, tasks)
 
     monkeypatch.setattr("keepline.model.training.place_vectors", place_and_count)
-    features, bounded = tables.stored_features(spark, awkward_tables), replace(FEW_TREES, max_fit_rows=150, fit_partitions=2)
+    features = tables.stored_features(spark, awkward_tables)
+    bounded = replace(FEW_TREES, max_fit_rows=150, fit_partitions=2)
     paths = features.folder, str(tmp_path / "model"), str(tmp_path / "report")
-    report = {name: table.toPandas() for name, table in run_retention_study(spark, *paths, bounded, Campaign(), True).items()}
+    study = run_retention_study(spark, *paths, bounded, cross_validate=True)
+    report = {name: table.toPandas() for name, table in study.items()}
     metrics, labelled = load_metrics(spark, paths[1]), features.table.where(f"{LABEL} IN (0, 1)").count()
     assert placed == [(150, 2)]
     assert metrics["settings"].select("max_fit_rows", "fit_partitions", "fit_rows").collect() == [(150, 2, 150)]
-    assert sum(fold.fold_rows for fold in metrics["cross_validation"].collect()) == labelled > 300
+    assert sum(fold.fold_rows for fold in metrics["cross_validation"].collect()) == labelled > bounded.max_fit_rows
 
     test = report["scored_test"]
     assert len(test) == math.ceil(labelled / 5)
     for point in report["precision_recall"].itertuples():
         targeted = test.actual_churn[test[PROBABILITY] >= point.threshold]
-        assert (point.precision, point.recall) == pytest.approx((targeted.mean(), targeted.sum() / test.actual_churn.sum()))
+        assert point.precision == pytest.approx(targeted.mean())
+        assert point.recall == pytest.approx(targeted.sum() / test.actual_churn.sum())
     tiers = report["tiers"].dropna().set_index("risk_segment").sort_index()
     assert tiers.customers.to_dict() == test.risk_segment.value_counts().to_dict()
-    assert list(tiers.actual_churn_pct) == pytest.approx(list(100 * test.groupby("risk_segment").actual_churn.mean()), abs=0.051)
+    churn_by_tier = 100 * test.groupby("risk_segment").actual_churn.mean()
+    assert list(tiers.actual_churn_pct) == pytest.approx(list(churn_by_tier), abs=0.051)
     rates = [tiers.actual_churn_pct.get(f"{tier} Risk", math.nan) for tier in ("Low", "Medium", "High")]
     assert report["tier_order"].is_monotonic[0] == (rates[0] <= rates[1] <= rates[2])
     assert report["impact"].targeted[0] == (test.risk_segment == "High Risk").sum() * 100_000 // len(test)

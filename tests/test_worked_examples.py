@@ -8,7 +8,7 @@ import pytest
 from keepline import schema
 from keepline.queries import evaluation, exploration, features, preparation, profiling, retention, scoring
 from keepline.schema import CITY, COMPLAINTS, FEE, KEY, LOGINS, PLAN, SATISFACTION, TENURE, USAGE
-from tests.made_up import request, subscriber, write_tables
+from tests.made_up import TABLE_TYPES, request, subscriber, write_tables
 
 COLUMNS = (CITY, PLAN, TENURE, COMPLAINTS, SATISFACTION, "churn")
 CUSTOMERS = [
@@ -31,7 +31,8 @@ def stump(feature: str, threshold: float, below: float, otherwise: float) -> lis
     nodes = [{"node_id": node, **dict(zip(("yes_id", "no_id", "missing_id"), links[node]))} for node in range(3)]
     leaf = {"tree_no": 0, "node_depth": 1, "is_leaf": True, "feature": "", "threshold": 0, "gain": 0, "cover": 1}
     root = leaf | {"node_depth": 0, "is_leaf": False, "feature": feature, "threshold": threshold, "cover": 2}
-    return [node | kind | {"leaf_value": value} for node, kind, value in zip(nodes, (root, leaf, leaf), (0, below, otherwise))]
+    values = [{"leaf_value": value} for value in (0, below, otherwise)]
+    return [node | kind | value for node, kind, value in zip(nodes, (root, leaf, leaf), values)]
 
 
 def inputs_with_cities(cities: list[str]) -> list[dict]:
@@ -53,17 +54,19 @@ def close_to(rows: list[tuple]) -> list:
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
     records = [subscriber(number, **ALIKE, **dict(zip(COLUMNS, row))) for number, row in enumerate(CUSTOMERS, 1)]
-    repeats = [subscriber(place, customer_id=f"CUST-0000{own}", kota="Bandung") for place, own in ((9, 5), (10, 2), (11, 5))]
+    again = {9: "CUST-00005", 10: "CUST-00002", 11: "CUST-00005"}
+    repeats = [subscriber(place, customer_id=customer, kota="Bandung") for place, customer in again.items()]
     scores = [
-        {KEY: f"CUST-0000{own}", "scored_at": datetime(2026, month, 9, tzinfo=UTC), "score": score, "actual_churn": left}
+        dict(zip(TABLE_TYPES["legacy_scores"], (f"CUST-0000{own}", datetime(2026, month, 9, tzinfo=UTC), score, left)))
         for own, month, score, left in SCORES
     ]
     forms = [request(1, kota="Medan", tenure_bulan=3), *[request(2, kota="Atlantis", tenure_bulan=4)] * 2]
+    filters = [{"filter_id": 1, "cities": ["Medan"]}, {"filter_id": 2, "plans": ["none"]}, {"filter_id": 3}]
     tables = {
         "subscribers": records + repeats,
         "legacy_scores": scores,
         "form_requests": forms,
-        "overview_filters": [{"filter_id": 1, "cities": ["Medan"]}, {"filter_id": 2, "plans": ["none"]}, {"filter_id": 3}],
+        "overview_filters": filters,
         "model_inputs": inputs_with_cities(["Bandung", "Medan"]),
         "model_nodes": stump(TENURE, 3, 1.0, -1.0),
     }
@@ -72,7 +75,8 @@ def folder(tmp_path_factory):
 
 def test_histograms(spark, folder):
     # Eight tenures over a range of 40 with a narrow middle: 2 * sqrt(8), rounded up, gives six bins.
-    tenures = rows_of(exploration.numeric_histograms(spark, folder), f"column_name = '{TENURE}'", "bin_end", "customers")
+    histograms = exploration.numeric_histograms(spark, folder)
+    tenures = rows_of(histograms, f"column_name = '{TENURE}'", "bin_end", "customers")
     assert tenures == close_to([(40 * end / 6, count) for end, count in enumerate([6, 1, 0, 0, 0, 1], 1)])
     # Engagement is 2 + 2 * satisfaction here, so 4, 4, 6, 8 and three times 12.
     by_class = rows_of(exploration.engagement_histogram_by_class(spark, folder), "true", "*")
@@ -110,7 +114,8 @@ def test_saved_filters(spark, folder):
     heatmap = rows_of(exploration.filtered_churn_heatmap(spark, folder), "filter_id < 3", "*")
     assert heatmap == [(1, "0", 5, 2, 0), (1, "2", 1, 2, 50)]
     pairs = exploration.filtered_correlations(spark, folder)
-    with_churn = rows_of(pairs, f"column_a = '{TENURE}' AND column_b = 'churn'", "filter_id", "pair_rows", "correlation")
+    tenure_and_churn = f"column_a = '{TENURE}' AND column_b = 'churn'"
+    with_churn = rows_of(pairs, tenure_and_churn, "filter_id", "pair_rows", "correlation")
     overall = (4 - 58 * 2 / 7) / math.sqrt((1_676 - 58**2 / 7) * (2 - 4 / 7))
     assert with_churn == close_to([(1, 4, -2 / math.sqrt(8 * 0.75)), (2, 0, None), (3, 7, overall)])
 
@@ -130,7 +135,8 @@ def test_survival(spark, folder):
 
 def test_repeated_customers_and_their_cities(spark, folder):
     repeats = rows_of(profiling.duplicate_rows(spark, folder), "true", "id_rank", "copy_no", "ingest_seq", CITY)
-    assert repeats == [(1, 1, 2, "Medan"), (1, 2, 10, "Bandung"), *((2, n, at, "Bandung") for n, at in enumerate((5, 9, 11), 1))]
+    assert repeats[:2] == [(1, 1, 2, "Medan"), (1, 2, 10, "Bandung")]
+    assert repeats[2:] == [(2, 1, 5, "Bandung"), (2, 2, 9, "Bandung"), (2, 3, 11, "Bandung")]
     described = rows_of(profiling.describe_categorical(spark, folder), f"column_name IN ('{KEY}', '{CITY}')", "*")
     assert described == [(KEY, 11, 8, "CUST-00005", 3), (CITY, 10, 2, "Bandung", 6)]
 
@@ -143,15 +149,20 @@ def test_quality_of_past_scores(spark, folder):
     assert by_city == close_to([("Bandung", 2, 1, 0, 0, 0.5), ("Medan", 4, 2, 2 / 3, 1, 3.5 / 4)])
     # The rules give the three churners 0.75, 0.2 and 0.65, and the three stayers 0.75, 0.2 and 0.05.
     assert rows_of(evaluation.compare_scorers(spark, folder), "true", "*") == close_to(
-        [("legacy", 6, 7 / 9, 5, 3, 470_000), ("rule", 6, 6 / 9, 3, 2, 330_000), ("stored_model", 6, 3 / 9, 3, 1, 90_000)]
+        [
+            ("legacy", 6, 7 / 9, 5, 3, 470_000),
+            ("rule", 6, 6 / 9, 3, 2, 330_000),
+            ("stored_model", 6, 3 / 9, 3, 1, 90_000),
+        ]
     )
 
 
 def test_audiences(spark, folder):
-    lists = {}
-    for programme, _, customer in rows_of(retention.campaign_audiences(spark, folder), "true", "programme", "contact_rank", KEY):
+    audiences, lists = retention.campaign_audiences(spark, folder), {}
+    for programme, _, customer in rows_of(audiences, "true", "programme", "contact_rank", KEY):
         lists.setdefault(programme, []).append(int(customer[-1]))
-    assert lists == {"bundle_trial": [2], "critical_care": [2], "onboarding": [2, 4, 3], "wallet_link": [2, 4, 6, 3, 7, 8]}
+    assert lists.pop("wallet_link") == [2, 4, 6, 3, 7, 8]
+    assert lists == {"bundle_trial": [2], "critical_care": [2], "onboarding": [2, 4, 3]}
 
 
 def test_warnings_and_drift(spark, folder):
@@ -176,7 +187,8 @@ def test_fee_bounds_that_cross_change_places(spark, tmp_path):
 @pytest.mark.parametrize("more_values", [0, 70], ids=["inline", "joined"])
 def test_a_very_long_category_disturbs_no_lookup(spark, tmp_path, more_values):
     values = ["a", "b" * 60_000, "c", *(f"d{number}" for number in range(more_values))]
-    records = [subscriber(at, kota=value, paket=value, **{SATISFACTION: 5 if at else 1}) for at, value in enumerate(values)]
+    records = [subscriber(at, kota=value, paket=value, **{SATISFACTION: 5}) for at, value in enumerate(values)]
+    records[0][SATISFACTION] = 1
     records.append(subscriber(99, kota="c", paket="a", **{SATISFACTION: None}))
     made_up = {
         "subscribers": records,
@@ -187,5 +199,7 @@ def test_a_very_long_category_disturbs_no_lookup(spark, tmp_path, more_values):
     tables, first_three = write_tables(tmp_path, made_up), f"{KEY} < 'CUST-00003'"
     assert rows_of(preparation.clean_subscribers(spark, tables), f"{KEY} = 'CUST-00099'", SATISFACTION) == [(1,)]
     assert [code for _, code in rows_of(features.build_features(spark, tables), first_three, KEY, CITY)] == [0, 1, 2]
-    assert rows_of(features.transform_requests(spark, tables), "true", "request_id", CITY) == [(0, 0), (1, 1), (2, 2), (3, 0)]
-    assert [own for _, own in rows_of(scoring.score_customer_base(spark, tables), first_three, KEY, "margin")] == [-1, 1, 1]
+    forms = features.transform_requests(spark, tables)
+    assert rows_of(forms, "true", "request_id", CITY) == [(0, 0), (1, 1), (2, 2), (3, 0)]
+    scores = scoring.score_customer_base(spark, tables)
+    assert [margin for _, margin in rows_of(scores, first_three, KEY, "margin")] == [-1, 1, 1]
