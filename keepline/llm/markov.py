@@ -87,11 +87,17 @@ def _one_of(options: list[Column], chooser: Column) -> Column:
 
 
 def _identifier(phrase: Column) -> Column:
-    number = F.abs(F.hash(phrase).cast("long")).cast("string")
-    cased = _one_of([phrase, phrase, F.initcap(phrase), F.upper(phrase)], F.hash(phrase, F.lit("case")))
-    endings = [F.lit(None)] * 4 + [F.left(number, F.lit(1)), F.left(number, F.lit(4)), number]
-    joint = _one_of([F.lit(each) for each in ("", "", "_", "_", "-", "/")], F.hash(phrase, F.lit("joint")))
-    return F.replace(F.concat_ws(" ", cased, _one_of(endings, F.hash(phrase, F.lit("ending")))), F.lit(" "), joint)
+    def pick(purpose: str, options: list[Column]) -> Column:
+        return _one_of(options, F.hash(phrase, F.lit(purpose)))
+
+    serial = F.abs(F.hash(phrase).cast("long"))
+    digits = serial.cast("string")
+    date = F.date_from_unix_date((serial % 25_000).cast("int")).cast("string")
+    number = pick("number", [F.left(digits, F.lit(1)), F.left(digits, F.lit(4)), digits, date])
+    words = pick("case", [phrase, phrase, F.initcap(phrase), F.upper(phrase)])
+    numbered = [F.concat_ws(" ", words, number), F.concat_ws(" ", words, number), F.concat_ws(" ", number, words)]
+    joint = pick("joint", [F.lit(each) for each in ("", "", "_", "_", "__", "-", "-", "/")])
+    return F.replace(pick("shape", [words] * 4 + numbered), F.lit(" "), joint)
 
 
 def _random_string(serial: Column) -> Column:

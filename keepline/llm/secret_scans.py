@@ -36,7 +36,9 @@ BASE_PATTERNS = (
     Pattern("access", r"(AKIA[A-Z0-9]{16,})"),
     Pattern("hex", r"([0-9a-f]{24,})"),
 )
-LONG_TOKENS = Pattern("random", r"((?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2})")
+# A UUID is random too, but it names something and unlocks nothing.
+_UUID = r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}(?![A-Za-z0-9+/_-])"
+LONG_TOKENS = Pattern("random", rf"((?<![A-Za-z0-9+/_-])(?!{_UUID})[A-Za-z0-9+/_-]{{16,}}={{0,2}})")
 
 
 def scan_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:

@@ -22,6 +22,7 @@ HEX, ACCESS, RANDOM = "0123456789abcdef" * 2, "AKIA" + "MADEUP00" * 2, "q7Zk2XvB
 IDENTIFIERS = """
     getUserAccountBalance maximum_reconnect_attempts DEFAULT_SOCKET_TIMEOUT_MS internationalization
     src/main/resources/templates 4111111111111111 Donaudampfschifffahrt quarterly-report-2024 AbstractSingletonProxyBean
+    2024-03-12_10-22-31 123e4567-e89b-12d3-a456-426614174000
 """.split()
 
 
