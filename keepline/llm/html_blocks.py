@@ -40,6 +40,7 @@ ARTICLE_NAMES = frozenset("article content entry main post story".split())
 # How many times more its words count if an element has a headline, and again if it is marked as the article.
 MARK_WEIGHT = 4
 
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -80,8 +81,9 @@ class _Block:
 def text_blocks(html: str) -> list[tuple]:
     """The text of each visible block, followed by its ``FEATURES``. Broken markup is read as far as it goes."""
     page = _Flattener()
-    # The standard parser gives up at a marked section that it does not know. Browsers take it for a comment.
-    page.feed(html.replace("<![", "<!_["))
+    # The standard parser gives up at an unknown marked section, which browsers take for a comment, and at a
+    # character number of thousands of digits.
+    page.feed(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.replace("<![", "<!_[")))
     page.close()
     blocks = page.blocks
     _settle_margins(page.elements, blocks)

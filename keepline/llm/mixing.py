@@ -25,6 +25,7 @@ from keepline.llm.documents import SEED, whole_row
 # The key of the weight that all sources without one of their own share, the null source included.
 OTHERS = None
 MAX_PERIOD = 100_000
+MAX_EPOCHS = 10_000
 BLOCK_DOCS = 4
 BUCKETS_PER_TASK = 16
 MAX_BUCKETS = 2**18
@@ -34,15 +35,19 @@ SCHEDULE = ["position", "slot", "block", "release", "deadline", "epoch", "target
 Weights = Mapping[str | None, int]
 
 
-def smoothed_weights(docs: DataFrame, exponent: float = 0.7, parts: int = 10_000, max_sources: int = 1_000) -> Weights:
+def smoothed_weights(docs: DataFrame, exponent: float = 0.7, parts: int = 10_000, min_share: float = 0.001) -> Weights:
     """Weights in proportion to a power of each source's size, in whole ``parts`` of the mixture.
 
-    An ``exponent`` of 1 keeps the shares as they are, and 0 makes them equal. Only the ``max_sources``
-    largest sources are named, and the rest mix as one.
+    An ``exponent`` of 1 keeps the shares as they are, and 0 makes them equal. Sources with less than
+    ``min_share`` of the documents mix as one, together with the next smallest if they are still too few. So
+    there are at most ``1 / min_share`` weights, and no stray document is repeated without end.
     """
-    sizes = docs.where("source IS NOT NULL").groupBy("source").count()
-    named = dict(sizes.orderBy(F.desc("count"), "source").limit(max_sources).collect())
-    named[OTHERS] = docs.count() - sum(named.values())
+    total = docs.count()
+    sizes = docs.where("source IS NOT NULL").groupBy("source").count().where(F.col("count") >= min_share * total)
+    named = dict(sorted(sizes.collect(), key=lambda row: (-row["count"], row.source)))
+    if 0 < total - sum(named.values()) < min_share * total:
+        named.popitem()
+    named[OTHERS] = total - sum(named.values())
     powers = {name: size**exponent for name, size in named.items() if size}
     return {name: max(1, round(parts * power / sum(powers.values()))) for name, power in powers.items()}
 
@@ -79,6 +84,8 @@ def mix_sources(
     shares = [weight if size else 0 for weight, size in zip(weights.values(), sizes)]
     slots, period = pfair_period(shares), max(1, sum(shares))
     draws = [block_docs * blocks for blocks in _blocks_drawn(slots, sizes, block_docs, repeat)]
+    if too_small := [name for name, drawn, size in zip(names, draws, sizes) if drawn > MAX_EPOCHS * size]:
+        raise InvalidInputError(f"At these weights, {too_small} would be repeated more than {MAX_EPOCHS} times.")
 
     ranked = _ranked(rows, sizes).withColumns(
         {"size": _of_stream(sizes), "draws": _of_stream(draws), "share": _of_stream(shares)}

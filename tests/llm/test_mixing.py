@@ -72,7 +72,13 @@ def test_no_source_is_ever_a_block_off(shares):
 
 def test_small_sources_share_one_weight(spark, rows):
     docs = documents(spark, rows, ["source"])
-    assert smoothed_weights(docs, exponent=1, parts=251, max_sources=2) == {"web": 200, "books": 31, OTHERS: 20}
+    assert smoothed_weights(docs, exponent=1, parts=251, min_share=0.05) == {"web": 200, "books": 31, OTHERS: 20}
+    assert smoothed_weights(docs, exponent=0, parts=10, min_share=0.1) == {"web": 5, OTHERS: 5}
+
+
+def test_endless_repeats_are_refused(spark, rows):
+    with pytest.raises(InvalidInputError, match="forum"):
+        mix_sources(documents(spark, rows, ["source"]), {"web": 1, "forum": 999})
 
 
 def test_empty_table_and_bad_weights(spark):
