@@ -81,10 +81,7 @@ class _Block:
 def text_blocks(html: str) -> list[tuple]:
     """The text of each visible block, followed by its ``FEATURES``. Broken markup is read as far as it goes."""
     page = _Flattener()
-    # The standard parser gives up at an unknown marked section, which browsers take for a comment, and at a
-    # character number of thousands of digits.
-    page.feed(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.replace("<![", "<!_[")))
-    page.close()
+    page.read(html)
     blocks = page.blocks
     _settle_margins(page.elements, blocks)
     _settle_article(page.elements, blocks)
@@ -147,6 +144,16 @@ class _Flattener(HTMLParser):
         self._pieces: list[str] = []
         self._linked_words = 0
 
+    def read(self, html: str) -> None:
+        """Parse a whole page, around three faults of the standard parser.
+
+        It gives up at an unknown marked section, which browsers take for a comment, and at a character number of
+        thousands of digits. Its ``close`` would turn a tag that is cut off into text, in quadratic time, so a
+        last tag flushes the text instead.
+        """
+        self.feed(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.replace("<![", "<!_[")) + "<br>")
+        self._end_block()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self._pieces.append(" ")
@@ -177,10 +184,6 @@ class _Flattener(HTMLParser):
             if self._link_holder:
                 self._linked_words += len(data.split())
 
-    def close(self) -> None:
-        super().close()
-        self._end_block()
-
     def _open(self, tag: str, attrs: dict[str, str | None]) -> None:
         element = _Element(tag, self._current, self._current.unseen or tag in UNSEEN, has_headline=tag == "h1")
         named = " ".join(attrs.get(name) or "" for name in ("class", "id", "role")) if attrs else ""

@@ -19,6 +19,8 @@ MENU = '<ul><li><a href="/a">Home</a><li><a href="/b">Latest news</a><li><a href
 PAGES = {
     None: "",
     "": "",
+    "R&amp;D &amp": "R&D &",
+    "<p>Cut off " + '<a href="' * 50_000: "Cut off",
     f"a &#{'9' * 5_000}; b": "a \N{REPLACEMENT CHARACTER} b",
     "<html><head><title>Nothing</title><body><nav>Only a menu</nav>": "",
     f"<p>{FIRST}<![odd]]><!-- <p>{NOISE}</p> --></div></p></b>": FIRST,
