@@ -70,7 +70,8 @@ def labelled_samples(
     which teach the corpus's own languages, and from common words of code. Random ones are digests in the
     alphabets that keys are written in.
     """
-    texts = bounded_sample(docs.select("doc_id", "text"), docs.count(), max_docs, "identifiers")
+    chosen = bounded_sample(docs.select("doc_id"), docs.count(), max_docs, "identifiers")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
     three_words = F.regexp_extract_all(whole_text(), F.lit(r"(?<!\S)[a-z]{1,30} [a-z]{1,30} [a-z]{1,30}(?!\S)"), 0)
     own = texts.select(F.explode(three_words).alias("phrase")).orderBy(F.xxhash64("phrase")).limit(max_per_kind)
 

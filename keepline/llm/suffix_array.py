@@ -54,7 +54,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     run_lengths = np.diff(starts, append=len(text))
     rising = np.repeat(np.append(text[starts[:-1]] < text[starts[1:]], False), run_lengths)
     peaks = np.flatnonzero(rising[:-1] & ~rising[1:])
-    buckets = _Buckets(text, rising, starts, run_lengths)
+    buckets = _Buckets(text, rising, starts + run_lengths - 1, run_lengths)
     buckets.induce_rising(peaks[_order_of_peaks(text, peaks)])
     buckets.induce_falling()
     return buckets.suffixes
@@ -137,11 +137,11 @@ def _order_of_peaks(text: np.ndarray, peaks: np.ndarray) -> np.ndarray:
 class _Buckets:
     """The second stage. Each first byte has a bucket, with its falling suffixes before its rising ones."""
 
-    def __init__(self, text: np.ndarray, rising: np.ndarray, run_starts: np.ndarray, run_lengths: np.ndarray):
+    def __init__(self, text: np.ndarray, rising: np.ndarray, run_ends: np.ndarray, run_lengths: np.ndarray):
         self.suffixes = np.empty(len(text), np.int64)
         self._text = text
         self._run_length = np.zeros(len(text), np.int32)
-        self._run_length[run_starts + run_lengths - 1] = run_lengths
+        self._run_length[run_ends] = run_lengths
         sizes = np.bincount(text, minlength=256)
         self._used = np.flatnonzero(sizes)
         self._ends = np.cumsum(sizes)
