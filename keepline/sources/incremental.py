@@ -70,12 +70,14 @@ class IncrementalTable:
         """Merge the oldest folder that is no larger than all later ones together with those.
 
         A row is thus rewritten only when that doubles its folder, and the folders left are logarithmically few.
+        The small folders at the end of a large table are left out, since a running stream may merge them meanwhile.
         """
         live = self._live()
         sizes = self._sizes(live)
-        outgrown = (place for place, size in enumerate(sizes[:-1]) if size <= sum(sizes[place + 1 :]))
+        end = sum(sum(sizes[place:]) > SMALL_BYTES for place in range(len(sizes))) or len(sizes)
+        outgrown = (place for place in range(end - 1) if sizes[place] <= sum(sizes[place + 1 : end]))
         if (oldest := next(outgrown, None)) is not None:
-            self._merge(live[oldest:])
+            self._merge(live[oldest:end])
 
     def superseded(self) -> list[str]:
         """The complete folders that a reader who starts now does not need."""

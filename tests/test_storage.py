@@ -80,9 +80,11 @@ def test_a_large_base_is_rewritten_only_by_compaction_after_as_many_changes(spar
 
     monkeypatch.setattr(incremental, "MAX_BROADCAST_KEYS", 100)
     table.apply(spark.range(10_000, 50_000).selectExpr("id", "1L AS n"), 5)
+    table.apply(spark.range(1).selectExpr("-1L AS id", "3L AS n"), 6)
+    (newest,) = (folder for folder in _folders_read(table) if folder.startswith("batch-000006"))
     table.compact()
-    assert base not in _folders_read(table) and len(_folders_read(table)) == 1
-    assert dict(table.read().groupBy("n").count().collect()) == {1: 39_998, 2: 10_000, 4: 2}
+    assert base not in _folders_read(table) and newest in _folders_read(table) and len(_folders_read(table)) == 2
+    assert dict(table.read().groupBy("n").count().collect()) == {1: 39_998, 2: 10_000, 3: 1, 4: 2}
 
 
 def test_a_reader_outlives_later_batches_and_only_own_folders_expire(spark, tmp_path, monkeypatch):
