@@ -7,6 +7,7 @@ does no harm.
 
 import hashlib
 import json
+import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from importlib.metadata import version
@@ -30,9 +31,9 @@ from keepline.sources.storage import Location
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 CACHE_SCHEMA = "content_digest binary, n_tokens long"
 MAX_VOCABULARY_BYTES = 64 * 2**20
-TEXTS_AT_ONCE = 64
-WORDS_AT_ONCE = 8_192
-MAX_REMEMBERED_BYTES = 64 * 2**20
+TEXTS_AT_ONCE = 512
+WORDS_AT_ONCE = 1_024
+MAX_REMEMBERED_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -80,9 +81,9 @@ def count_tokens(
     if n_misses:
         # Stored by themselves, few misses are seen to be few, and only their texts are shuffled.
         misses = pin(looked_up.where("n_tokens IS NULL").select("content_digest"))
-        missing = texts.select("content_digest", "text").join(misses, "content_digest", "left_semi")
+        distinct = texts.groupBy("content_digest").agg(F.first("text").alias("text"))
         with releasing_shuffles(spark):
-            encoded = pin(_encode(missing.dropDuplicates(["content_digest"]), vocabulary))
+            encoded = pin(_encode(distinct.join(misses, "content_digest", "left_semi"), vocabulary))
         encoded.write.mode("append").parquet(folder)
         counts = counts.unionByName(encoded.withColumn("cached", F.lit(False)))
     return salted_join(rows, counts, "content_digest", ["origin"]).select("doc_id", "n_bytes", "n_tokens", "cached")
@@ -100,9 +101,12 @@ def _encode(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("long")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A task has one core. Threads would only add a heap each.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         count = _counter(library, content.value)
         for batch in batches:
-            yield pa.array(count(batch), pa.int64())
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                yield pa.array(count(batch[start : start + TEXTS_AT_ONCE]), pa.int64())
 
     return texts.select("content_digest", n_tokens("text").alias("n_tokens"))
 
@@ -116,7 +120,7 @@ def _counter(library: str, content: bytes) -> Callable[[pa.Array], list[int] | n
     tokenizer.no_padding()
     if _stops_at_spaces(json.loads(content)):
         return _WordCounter(tokenizer)
-    return lambda texts: _lengths(tokenizer, values_of(texts), TEXTS_AT_ONCE)
+    return lambda texts: _lengths(tokenizer, values_of(texts), at_once=1)
 
 
 def _lengths(tokenizer: tokenizers.Tokenizer, texts: Iterator[str], at_once: int) -> list[int]:

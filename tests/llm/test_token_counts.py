@@ -16,6 +16,8 @@ from keepline.llm import queries
 from keepline.llm.token_counts import Vocabulary, _WordCounter, count_tokens
 from tests.llm.corpora import documents, in_order, odd_rows, stored_documents, with_clashing_columns
 
+PIECES = [*" \n\t\xa0\x85\u2003\x1f'sé1.日😀", "  ", "the", "<|endoftext|>"]
+
 
 def file_of(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -44,7 +46,7 @@ def test_odd_rows_get_the_librarys_counts(spark, tmp_path, name):
 
 
 @hypothesis_settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from([*" \n\t\xa0\x85\u2003\x1f'sé1.日😀", "  ", "the", "<|endoftext|>"])).map("".join)))
+@given(st.lists(st.lists(st.sampled_from(PIECES)).map("".join)))
 def test_counting_by_words_equals_encoding_whole_texts(byte_level, texts):
     expected = [len(byte_level.encode(text, add_special_tokens=False)) for text in texts]
     assert _WordCounter(byte_level)(pa.array(["skipped", *texts])[1:]).tolist() == expected
