@@ -44,7 +44,7 @@ from keepline.sources.scratch import pin, pin_and_count, releasing_shuffles
 # Long texts are anchored and dealt in segments of this many windows.
 SEGMENT = 2**13
 # An anchor is crowded when its text is longer than this many windows laid end to end.
-CROWD = 512
+CROWD = 128
 SEARCHED_BYTES = 2**19
 
 _PLACE = [("row_id", pa.int64()), ("row_digest", pa.int64()), ("offset", pa.int64())]
@@ -143,8 +143,11 @@ class _Level:
 
     @property
     def choices(self) -> int:
-        """How many sequences of a window compete to be its anchor. In the end that is only the whole window."""
-        first = self.window - self.window // 6
+        """How many sequences of a window compete to be its anchor.
+
+        At first they are a third of the window, too long to be a stock phrase, and in the end the whole of it.
+        """
+        first = self.window - self.window // 3
         return (first, math.isqrt(first), 1)[min(self.depth, 2)]
 
     def anchor_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
