@@ -10,6 +10,7 @@ import numpy as np
 import xxhash
 
 WORD, NUMBER, NAME, UNIT = range(4)
+MAX_REMEMBERED_SPELLINGS = 200_000
 
 # Numbers spelled out in English, and common units of length, mass, volume, time, money and data.
 NUMBER_WORDS = frozenset(
@@ -75,6 +76,8 @@ class Canonicaliser(dict):
         return code
 
     def tokens(self, texts: Sequence[str]) -> Tokens:
+        if len(self) > MAX_REMEMBERED_SPELLINGS:
+            self.clear()
         spellings = [_TOKEN.findall(unicodedata.normalize("NFKC", text)) for text in texts]
         lengths = np.array([len(own) for own in spellings], np.int64)
         codes = np.fromiter(map(self.__getitem__, chain.from_iterable(spellings)), np.uint64)
