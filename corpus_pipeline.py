@@ -24,19 +24,29 @@ from keepline.session import start_session
 from keepline.sources.scratch import fresh_folder, releasing_shuffles, scratch_scope
 from keepline.sources.storage import publish_table, write_table
 
+# Python workers keep the memory of their largest batch through all later stages, so batches are kept small.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, BATCH_BYTES))
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a base rule, or a rule certified for their language."""
+    _use_small_batches(spark)
     return QualityFilter.calibrate(docs, read(spark, sf_dir, "labels")).keep(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of SimHash near copies."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark question."""
+    _use_small_batches(spark)
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
