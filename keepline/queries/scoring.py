@@ -105,5 +105,7 @@ def shapley_waterfall(spark: SparkSession, folder: str) -> DataFrame:
 def high_risk_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """For every High Risk customer, the three features that push the score up most."""
     model, clean = tables.model_and_clean(spark, folder)
-    high_risk = model.score_customers(clean).where(F.col(PROBABILITY) >= HIGH.floor)
+    # Exploding a list of one keeps the filter from walking the trees a second time.
+    scored = model.score_customers(clean).withColumn(PROBABILITY, F.explode_outer(F.array(PROBABILITY)))
+    high_risk = scored.where(F.col(PROBABILITY) >= HIGH.floor)
     return explanations.strongest_pushes(model.explain(high_risk), model.features)
