@@ -24,7 +24,7 @@ _SPANS = "array<struct<start int, precedence int, end int, kind string>>"
 
 @dataclass(frozen=True)
 class Pattern:
-    """Matches leftmost and without overlap. Group 1 is the secret, unless it is shorter than ``min_length``."""
+    """Matches leftmost and without overlap. Group 1 ends the match, and is the secret if it has ``min_length``."""
 
     kind: str
     regex: str
@@ -44,20 +44,24 @@ LONG_TOKENS = Pattern("random", rf"((?<![A-Za-z0-9+/_-])(?!{_UUID})[A-Za-z0-9+/_
 def scan_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     """Each row's ``doc_id`` and ``spans``: structs of ``kind``, ``start`` and ``end``, empty without secrets.
 
-    Positions are code points from 0, with exclusive ends. Spans are ordered by start and then by pattern. The
-    patterns' spans may overlap each other; a random token is added unless one of them already covers it.
+    Positions are code points from 0, with exclusive ends. A span is a whole match, so that of an assignment starts
+    at its keyword. Spans are ordered by start and then by pattern. The patterns' spans may overlap each other; a
+    random token is added unless one of them already covers it. A null text has no spans. Every row is scanned by
+    itself, whether its id is null or repeated, and further columns are left out.
     """
-    return docs.select("doc_id", _let(whole_text(), lambda text: _secret_spans(text, model)).alias("spans"))
+    spans = _let(whole_text(), lambda text: _secret_spans(text, model, with_keywords=True))
+    return docs.select("doc_id", spans.alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, model: RandomnessModel, placeholder: str = PLACEHOLDER) -> DataFrame:
     """Every document, with one ``placeholder`` for each secret or group of overlapping ones.
 
-    A text without secrets stays as it is, null included.
+    An assignment keeps its keyword and loses its value. A text without secrets stays as it is, null included, and
+    so do all other columns.
     """
 
     def redacted(text: Column) -> Column:
-        found = _secret_spans(text, model)
+        found = _secret_spans(text, model, with_keywords=False)
         return _let(found, lambda spans: F.when(F.size(spans) > 0, _replace(text, spans, placeholder)))
 
     return docs.withColumn("text", F.coalesce(_let(whole_text(), redacted), "text"))
@@ -68,7 +72,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _secret_spans(text: Column, model: RandomnessModel) -> Column:
+def _secret_spans(text: Column, model: RandomnessModel, with_keywords: bool) -> Column:
     def looks_random(token: Column) -> Column:
         needed = F.greatest(F.lit(MIN_EVIDENCE), MIN_EVIDENCE_PER_CHARACTER * F.length(token))
         return model.log_likelihood_ratio(token) >= needed
@@ -79,21 +83,26 @@ def _secret_spans(text: Column, model: RandomnessModel) -> Column:
 
         return F.transform(_let(_reaches(spans), is_new), lambda span: span.dropFields("precedence"))
 
-    found = [_spans_of(text, pattern, precedence) for precedence, pattern in enumerate(BASE_PATTERNS)]
-    found.append(_spans_of(text, LONG_TOKENS, len(found), looks_random))
+    found = [_spans_of(text, pattern, precedence, with_keywords) for precedence, pattern in enumerate(BASE_PATTERNS)]
+    found.append(_spans_of(text, LONG_TOKENS, len(found), with_keywords, looks_random))
     return _let(F.sort_array(F.concat(*found)), without_covered)
 
 
 def _spans_of(
-    text: Column, pattern: Pattern, precedence: int, accept: Callable[[Column], Column] = lambda _: F.lit(True)
+    text: Column,
+    pattern: Pattern,
+    precedence: int,
+    with_keywords: bool,
+    accept: Callable[[Column], Column] = lambda _: F.lit(True),
 ) -> Column:
     """Spark gives no positions of matches, so they are summed from the lengths of matches and gaps."""
 
-    def secret_length(match: Column) -> Column:
-        return _let(
-            F.regexp_extract(match, pattern.regex, 1),
-            lambda secret: F.when((F.length(secret) >= pattern.min_length) & accept(secret), F.length(secret)),
-        )
+    def span_length(match: Column) -> Column:
+        def if_accepted(secret: Column) -> Column:
+            accepted = (F.length(secret) >= pattern.min_length) & accept(secret)
+            return F.when(accepted, F.length(match if with_keywords else secret))
+
+        return _let(F.regexp_extract(match, pattern.regex, 1), if_accepted)
 
     def span(length: Column, end: Column) -> Column:
         return F.when(length.isNotNull(), F.struct(end - length, F.lit(precedence), end, F.lit(pattern.kind)))
@@ -105,7 +114,7 @@ def _spans_of(
 
     return _let(
         F.regexp_extract_all(text, F.lit(pattern.regex), 0),
-        lambda matches: _let(F.transform(matches, secret_length), lambda lengths: placed(matches, lengths)),
+        lambda matches: _let(F.transform(matches, span_length), lambda lengths: placed(matches, lengths)),
     )
 
 

@@ -28,7 +28,7 @@ IDENTIFIERS = """
 
 def plain_spans(text):
     found = [
-        (match.start(group), order, match.end(group), kind)
+        (match.start(), order, match.end(), kind)
         for order, (kind, pattern, group, least) in enumerate(KINDS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -55,6 +55,17 @@ def test_pattern_spans_of_odd_rows(spark, model):
     assert in_order(by_pattern) == in_order((doc_id, plain_spans(text)) for doc_id, text in rows)
 
 
+def test_an_assignment_spans_its_keyword_and_value(spark, model):
+    cases = {
+        "é my_Password = 'hunter22'": [(5, 25, "assign")],
+        "password=short": [],
+        f"token:{HEX}": [(0, 38, "assign"), (6, 38, "hex")],
+        f"secret={RANDOM} {RANDOM}": [(0, 31, "assign"), (32, 56, "random")],
+    }
+    found = sorted(scan_secrets(documents(spark, enumerate(cases)), model).collect())
+    assert [row.spans for row in found] == list(cases.values())
+
+
 def test_models_tell_unseen_random_strings_from_identifiers(spark, model):
     choose = random.Random(1)
     alphabets = [string.ascii_letters + string.digits, "0123456789ABCDEF", string.ascii_lowercase + string.digits]
