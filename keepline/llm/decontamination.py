@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from keepline.llm.arrays import window_hashes
 from keepline.llm.documents import ROW_KEY, row_key, whole_text, without_rows
-from keepline.llm.templates import NAME, WORD, Canonicaliser, Tokens
+from keepline.llm.templates import NAME, WORD, Tokens, tokenise
 from keepline.operators.lookup import join_lookup
 from keepline.sources.scratch import pin, pin_and_count
 
@@ -139,11 +139,10 @@ def _may_contain(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
-    canonicaliser = Canonicaliser()
     for batch in batches:
         for start in range(0, len(batch), TEXTS_AT_ONCE):
             some = batch[start : start + TEXTS_AT_ONCE]
-            yield some.drop_columns("text"), canonicaliser.tokens(some["text"].to_pylist())
+            yield some.drop_columns("text"), tokenise(some["text"].to_pylist())
 
 
 def _hashed(tokens: Tokens, lengths: Sequence[int]) -> Iterator[tuple[int, bool, np.ndarray]]:

@@ -1,16 +1,23 @@
-"""Texts as templates: their words, with typed placeholders for numbers, names and units."""
+"""Texts as templates: their words, with typed placeholders for numbers, names and units.
+
+A token is a run of letters, a run of digits with single points or commas inside, or the sign of a unit.
+Tokens are found and hashed on arrays of code points, so that no Python object is made for any of them.
+"""
 
 import re
+import sys
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from functools import cache
 
 import numpy as np
-import xxhash
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from keepline.llm.arrays import MIXER
 
 WORD, NUMBER, NAME, UNIT = range(4)
-MAX_REMEMBERED_SPELLINGS = 200_000
 
 # Numbers spelled out in English, and common units of length, mass, volume, time, money and data.
 NUMBER_WORDS = frozenset(
@@ -18,15 +25,17 @@ NUMBER_WORDS = frozenset(
     seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million
     billion dozen half""".split()
 )
+UNIT_SIGNS = "$€£¥%°"
 UNITS = frozenset(
-    """$ € £ ¥ % ° mm cm m km ft inch inches foot feet yard mile meter metre centimeter centimetre kilometer kilometre
+    """mm cm m km ft inch inches foot feet yard mile meter metre centimeter centimetre kilometer kilometre
     acre hectare mg g kg lb oz gram kilogram ounce pound ton tonne ml l liter litre cup pint quart gallon h hr min sec
     second minute hour day week month year mph kph cent dollar euro peso rupee rupiah yen usd eur percent degree
     kb mb gb tb byte volt watt kw kwh joule calorie""".split()
 )
 
-_TOKEN = re.compile(r"[^\W\d_]+|\d+(?:[.,]\d+)*|[$€£¥%°]")
-_KIND_BITS = 3
+_LETTER, _DIGIT, _SIGN, _POINT, _CAPITAL, _SMALL = (2**bit for bit in range(6))
+# Text is worked through in stretches that end at white space, which keeps the arrays per character small.
+_STRETCH = re.compile(r".{1,32768}\S*", re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -58,34 +67,81 @@ class Tokens:
         return distances
 
 
-class Canonicaliser(dict):
-    """Cuts texts into tokens, remembering the code of each spelling. Case and punctuation do not affect values.
+def tokenise(texts: Sequence[str]) -> Tokens:
+    """The tokens of one or more texts. Case, compatibility forms and punctuation do not affect values.
 
     A capitalised word is a name, and a unit is one only next to a number.
     """
-
-    def __missing__(self, token: str) -> int:
-        folded = token.casefold()
-        if token[0].isdigit() or folded in NUMBER_WORDS:
-            kind = NUMBER
-        elif folded in UNITS or folded.removesuffix("s") in UNITS:
-            kind = UNIT
-        else:
-            kind = NAME if token[0].isupper() and not token[1:].isupper() else WORD
-        self[token] = code = xxhash.xxh3_64_intdigest(folded) & ~_KIND_BITS | kind
-        return code
-
-    def tokens(self, texts: Sequence[str]) -> Tokens:
-        if len(self) > MAX_REMEMBERED_SPELLINGS:
-            self.clear()
-        spellings = [_TOKEN.findall(unicodedata.normalize("NFKC", text)) for text in texts]
-        lengths = np.array([len(own) for own in spellings], np.int64)
-        codes = np.fromiter(map(self.__getitem__, chain.from_iterable(spellings)), np.uint64)
-        owners = np.repeat(np.arange(len(texts)), lengths)
-        kinds = codes & np.uint64(_KIND_BITS)
-        values = codes - kinds
-        beside_number, neighbours = np.zeros(len(codes), bool), owners[1:] == owners[:-1]
-        beside_number[1:] = neighbours & (kinds[:-1] == NUMBER)
-        beside_number[:-1] |= neighbours & (kinds[1:] == NUMBER)
-        kinds[(kinds == UNIT) & ~beside_number] = WORD
-        return Tokens(owners, np.arange(len(codes)) - (np.cumsum(lengths) - lengths)[owners], values, kinds)
+    spaced = [f"{unicodedata.normalize('NFKC', text)} " for text in texts]
+    stretches = [_scan(stretch[0], stretch.start()) for stretch in _STRETCH.finditer("".join(spaced))]
+    starts, values, kinds = map(np.concatenate, zip(*stretches))
+    firsts = np.searchsorted(starts, np.cumulative_sum([len(text) for text in spaced], include_initial=True))
+    owners = np.repeat(np.arange(len(texts)), np.diff(firsts))
+
+    is_number_word, is_unit = (np.asarray(pc.is_in(values, known)) for known in _number_words_and_units())
+    kinds[is_number_word] = NUMBER
+    beside_number, neighbours = np.zeros(len(values), bool), owners[1:] == owners[:-1]
+    beside_number[1:] = neighbours & (kinds[:-1] == NUMBER)
+    beside_number[:-1] |= neighbours & (kinds[1:] == NUMBER)
+    kinds[is_unit] = np.where(beside_number[is_unit], UNIT, WORD)
+    return Tokens(owners, np.arange(len(values)) - firsts[owners], values, kinds)
+
+
+def _scan(text: str, offset: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each token starts, counted from ``offset``, its value, and the kind that its spelling suggests."""
+    character_flags, folded_lengths = _character_tables()
+    points = _code_points(text)
+    flags = character_flags.take(points)
+    runs = flags & (_LETTER | _DIGIT | _SIGN)
+    runs[1:-1][(flags[1:-1] == _POINT) & (runs[:-2] == _DIGIT) & (runs[2:] == _DIGIT)] = _DIGIT
+    opens = (np.diff(runs, prepend=np.uint8(0)) != 0) | (runs == _SIGN)
+
+    inside = np.flatnonzero(runs != 0)
+    points, flags, heads = points[inside], flags[inside], np.flatnonzero(opens[inside])
+    initials = flags[heads]
+    flags[heads] = 0
+    rest_is_capitals = np.bitwise_or.reduceat(flags, heads) & (_CAPITAL | _SMALL) == _CAPITAL
+    kinds = np.select([initials & _DIGIT != 0, (initials & _CAPITAL != 0) & ~rest_is_capitals], [NUMBER, NAME], WORD)
+
+    folded = _code_points(points.tobytes().decode("utf-32-le").casefold())
+    lengths = np.add.reduceat(folded_lengths.take(points), heads, dtype=np.int64)
+    return offset + inside[heads], _hash_tokens(folded, lengths), kinds.astype(np.uint64)
+
+
+def _hash_tokens(points: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For tokens laid end to end, the sum of a hash of each code point together with its place in the token."""
+    heads = np.cumsum(lengths) - lengths
+    hashes = ((np.arange(len(points)) - np.repeat(heads, lengths)) << 32 | points).view(np.uint64)
+    for _ in range(3):
+        hashes *= np.uint64(MIXER)
+        hashes ^= hashes >> np.uint64(32)
+    return np.add.reduceat(hashes, heads)
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+@cache
+def _character_tables() -> tuple[np.ndarray, np.ndarray]:
+    """For every code point, its flags, and how many code points it becomes when its case is folded."""
+    characters = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
+    flags = np.zeros(len(characters), np.uint8)
+    flags[np.strings.isalnum(characters)] = _LETTER
+    flags[np.strings.isdecimal(characters)] = _DIGIT
+    flags[_code_points(UNIT_SIGNS)] = _SIGN
+    flags[_code_points(".,")] = _POINT
+    flags[np.strings.isupper(characters)] |= _CAPITAL
+    flags[np.strings.islower(characters)] |= _SMALL
+    is_cased = np.strings.istitle(characters) | (flags & _SMALL != 0)
+    folded_lengths = np.ones(len(characters), np.uint8)
+    folded_lengths[is_cased] = [len(character.casefold()) for character in characters[is_cased]]
+    return flags, folded_lengths
+
+
+@cache
+def _number_words_and_units() -> tuple[pa.Array, pa.Array]:
+    def values(words: Iterable[str]) -> pa.Array:
+        return pa.array(_scan(" ".join(words))[1])
+
+    return values(NUMBER_WORDS), values([*UNIT_SIGNS, *UNITS, *(f"{unit}s" for unit in UNITS)])
