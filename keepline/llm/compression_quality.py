@@ -71,7 +71,10 @@ class CompressionClassifier:
         return cls(dictionaries, _calibrate(evidence, np.array([row.label for row in seen], int), totals))
 
     def score(self) -> Column:
-        """The probability that ``text`` is good. An empty text has no difference, and gets the score of that."""
+        """The probability that ``text`` is good, from the whole of it and from no other column.
+
+        Equal texts get equal scores. A null or empty text has no difference, and gets the score of that.
+        """
         terms = F.zip_with(_evidence(self.dictionaries, text_bytes()), F.lit(list(self.weights)), lambda x, w: x * w)
         return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
 

@@ -43,6 +43,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, passage_tokens: in
     one. Items that are null or have under five tokens identify nothing and are ignored, so empty documents are
     clean. ``leaked_tokens`` measures the longest passage, and ``reparameterised`` tells whether it has other
     values than the benchmark. ``item_ids`` names, for each window, the first ``item_id`` that has it.
+
+    A null text is empty. Every row is judged by its own whole text, also if its id is null or repeated, and
+    further columns are left out. With an empty benchmark, all documents are clean.
     """
     return (
         docs.select("doc_id", *row_key())

@@ -37,6 +37,9 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, crowd: in
     all are judged on the input. A text shorter than a window loses nothing. Returns each row's ``doc_id``,
     ``n_words``, ``n_removed``, removed ``spans`` of word positions from 0 with exclusive ends, and
     ``kept_text``, the other words joined by one space.
+
+    A null text has no words. Every row is a document, whatever its id, so a repeated row repeats all its
+    windows. Further columns are left out, and an empty table gives an empty result.
     """
     removed = remove_repeats(docs, WORDS, window, find_repeated_words, crowd)
     return removed.selectExpr("doc_id", "n_units AS n_words", "n_removed", "spans", "string(kept) AS kept_text")

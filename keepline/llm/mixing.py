@@ -69,6 +69,7 @@ def mix_sources(
 
     A seeded hash of the columns ``shuffle_by`` orders each source. Rows that tie, such as repeated ones, each
     get their own position; if ids are mostly null or equal, add ``text`` so that those rows spread over tasks.
+    A null source counts among ``OTHERS``. Texts pass through, null or not, and an empty table stays empty.
     """
     if block_docs < 1 or min(weights.values(), default=0) < 0 or sum(weights.values()) > MAX_PERIOD:
         raise InvalidInputError(f"Blocks need a document, and weights must be from 0 and total at most {MAX_PERIOD}.")

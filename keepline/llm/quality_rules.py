@@ -121,7 +121,8 @@ class QualityFilter:
     def judge(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, base counts, ``base_failed``, ``kept``, and the calibrated ``broken_rules``.
 
-        An empty text has counts of 0, and fails the base rules.
+        A null or empty text has counts of 0, and fails the base rules. A ratio equal to its cutoff passes. Every
+        row is judged by itself, whatever its id. Further columns are left out, and an empty table stays empty.
         """
         broken = [F.when(rule.first_level() <= F.col("level"), rule.name) for rule in self.rules]
         return self._judged(docs, F.col("doc_id")).select(

@@ -82,7 +82,8 @@ def near_duplicate_groups(
     """Each row's ``doc_id``, ``fingerprint``, ``component_id`` and ``component_size``.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and a component's id
-    is the smallest ``doc_id`` in it, null only if all are. Empty texts are copies of each other.
+    is the smallest ``doc_id`` in it, null only if all are. Null and empty texts are copies of each other, and
+    so are repeated rows. Further columns are left out, and an empty table gives an empty result.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     return grouped.select("doc_id", "fingerprint", "component_id", "component_size")
@@ -91,7 +92,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep exactly one row of every component, one with its smallest ``doc_id``."""
+    """Keep exactly one row of every component, one with its smallest ``doc_id``, with all its columns.
+
+    A null id ranks last. Among equal ids, the content of the rows decides, so that every run keeps the same one.
+    """
     in_company = pin(_grouped(docs, shingle_words, max_distance).where("component_size > 1").select(*ROW_KEY, "leads"))
     twinned, n_twinned = pin_and_count(in_company.where("leads").groupBy(ROW_KEY).count().where("count > 1"))
     kept = without_rows(docs, in_company.where("NOT leads").select(ROW_KEY).union(twinned.select(ROW_KEY)))

@@ -25,6 +25,9 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, crowd: in
     the input. A text shorter than a window loses nothing. Returns each row's ``doc_id``, ``n_bytes``,
     ``n_removed``, maximal removed ``spans`` of byte positions from 0 with exclusive ends, and ``kept_bytes``.
     Those are binary, since a cut may fall inside a character.
+
+    A null text has no bytes. Every row is a document, whatever its id, so a repeated row repeats all its
+    windows. Further columns are left out, and an empty table gives an empty result.
     """
     removed = remove_repeats(docs, BYTES, window, find_repeated_bytes, crowd)
     return removed.withColumnsRenamed({"n_units": "n_bytes", "kept": "kept_bytes"})

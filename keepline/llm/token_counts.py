@@ -67,6 +67,9 @@ def count_tokens(
     Texts are encoded whole, with no special tokens added and no padding. A null text is normalised to an
     empty one, and ``normalise`` may do more, such as trimming. Digests and counts are both taken from
     the normalised text, so that callers who normalise differently can share the folder ``cache``.
+
+    Rows with a null or repeated id each get their own count, and further columns are left out. An empty table
+    gives an empty result and adds nothing to the cache.
     """
     spark = docs.sparkSession
     folder = f"{cache}/tokenizer_digest={vocabulary.digest}"

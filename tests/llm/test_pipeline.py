@@ -1,6 +1,7 @@
-"""The whole pipeline on a made-up corpus with one case for each stage."""
+"""The whole pipeline on a made-up corpus with one case for each stage, and each stage alone on odd rows."""
 
 import corpus_pipeline
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, in_order, junk, labels_of, odd_rows, prose, with_clashing_columns
@@ -8,15 +9,43 @@ from tests.llm.corpora import documents, in_order, junk, labels_of, odd_rows, pr
 QUESTION = prose(500, 30)
 
 
-def run_on(spark, folder, rows, labels):
+def write_tables(spark, folder, rows, labels):
     described = [(doc_id, text, None, [None, "web", "web", "books"][(doc_id or 0) % 4]) for doc_id, text in rows]
     docs = documents(spark, described, ["lang", "source"]).withColumn("n_chars", F.length("text").cast("long"))
     with_clashing_columns(docs).write.parquet(f"{folder}/documents.parquet")
     labels_of(spark, labels).write.parquet(f"{folder}/labels.parquet")
     documents(spark, [(1, QUESTION)]).toDF("item_id", "text").write.parquet(f"{folder}/benchmark.parquet")
+
+
+def run_on(spark, folder, rows, labels):
+    write_tables(spark, folder, rows, labels)
     return corpus_pipeline.run(spark, str(folder)).collect()
 
 
+@pytest.fixture(scope="module")
+def odd_tables(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_tables(spark, folder, odd_rows(), [(None, 1), (9006, None), (9007, 0), (9007, 1)])
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_takes_odd_rows_without_the_stages_before_it(spark, odd_tables, name):
+    expected = {
+        "quality_rules": [(doc_id, text) for doc_id, text in odd_rows() if len((text or "").split()) >= 20],
+        "simhash_near_dedup": {(doc_id, text) for doc_id, text in odd_rows() if text is None or text.strip()},
+        # A long run of the letter a is hexadecimal.
+        "secret_scans": [(doc_id, "[SECRET]" if set(text or "") == {"a"} else text) for doc_id, text in odd_rows()],
+    }
+    docs = spark.read.parquet(f"{odd_tables}/documents.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, odd_tables)
+    if name == "source_mixing":
+        result = result.where("epoch = 0")
+    else:
+        assert result.dtypes == docs.dtypes
+    assert in_order(row[:2] for row in result.collect()) == in_order(expected.get(name, odd_rows()))
+
+
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     clean = [(number, prose(number, 80)) for number in range(120)]
     spoiled = [(200 + number, junk(number, 80)) for number in range(9)]
