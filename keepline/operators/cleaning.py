@@ -46,10 +46,10 @@ class CleaningStatistics:
     upper_fee: float | None = None
 
 
-def first_records(raw: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
-    """The first raw record of every customer, or the key and some ``columns`` of it."""
+def first_records(raw: DataFrame, columns: Collection[str] | None = None, store_wide: bool = False) -> DataFrame:
+    """The first raw record of every customer, or the key and some ``columns`` of it. See ``drop_repeats``."""
     require_columns(raw, RAW_TYPES, "the raw table")
-    return drop_repeats(raw, columns)
+    return drop_repeats(raw, columns, store_wide=store_wide)
 
 
 def clean_customers(raw: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
@@ -124,7 +124,7 @@ def apply_cleaning(customers: DataFrame, statistics: CleaningStatistics) -> Data
 
 def clean_with_audit(raw: DataFrame) -> tuple[DataFrame, list[Column]]:
     """The clean rows with some raw values beside them, and the aggregates that make these an audit."""
-    rows, statistics = _clean_beside_raw(raw)
+    rows, statistics = _clean_beside_raw(first_records(raw, store_wide=True))
     rows_before = raw.count()
     null_cells = " + ".join(f"int({name} IS NULL)" for name in CLEAN_COLUMNS)
     changed = {name: F.expr(f"count_if({happened}) AS {name}") for name, (_, happened) in _CHANGES.items()}
@@ -151,7 +151,7 @@ def audit_cleaning(raw: DataFrame) -> DataFrame:
 
 def list_changes(raw: DataFrame) -> DataFrame:
     """A row for each value that the audit counts as unreadable, imputed or capped, with what it became."""
-    rows, _ = _clean_beside_raw(raw)
+    rows, _ = _clean_beside_raw(first_records(raw, [QUOTA, PLAN, *FITTED_COLUMNS]))
     entries = ", ".join(f"'{name}', {happened}, double({column})" for name, (column, happened) in _CHANGES.items())
     return (
         rows.selectExpr("*", f"stack({len(_CHANGES)}, {entries}) AS (change, happened, clean_value)")
@@ -166,8 +166,7 @@ def list_changes(raw: DataFrame) -> DataFrame:
     )
 
 
-def _clean_beside_raw(raw: DataFrame) -> tuple[DataFrame, CleaningStatistics]:
-    customers = first_records(raw)
+def _clean_beside_raw(customers: DataFrame) -> tuple[DataFrame, CleaningStatistics]:
     statistics = fit_cleaning(customers)
     before = {
         "raw_quota": F.col(QUOTA),

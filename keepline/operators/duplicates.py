@@ -23,13 +23,18 @@ MAX_PINNED_COLUMNS = 12
 
 
 def drop_repeats(
-    rows: DataFrame, columns: Collection[str] | None = None, key: str = KEY, position: str = SEQUENCE
+    rows: DataFrame,
+    columns: Collection[str] | None = None,
+    key: str = KEY,
+    position: str = SEQUENCE,
+    store_wide: bool = False,
 ) -> DataFrame:
     """The first row of every key, or the key and some ``columns`` of it.
 
     Few keys repeat. If their list is measured to be small, it is broadcast, and the later rows are
     filtered out where they lie. Otherwise the rows are shuffled by key. A narrow result of that
     shuffle is stored for its readers, while each reader of a wide one shuffles its own columns.
+    ``store_wide`` stores that too, which pays if one of several readers needs every row and column.
     """
     kept = [name for name in rows.columns if columns is None or name == key or name in columns]
     if input_bytes(rows) in SEARCHED_BYTES:
@@ -38,7 +43,7 @@ def drop_repeats(
             comes_later = F.expr(f"{quoted(key)} <=> _key AND {quoted(position)} > _first")
             return rows.join(F.broadcast(repeated), comes_later, "left_anti").select(kept)
     first = first_per_key(rows, [key], [position]).select(kept)
-    return pin(first) if len(kept) <= MAX_PINNED_COLUMNS else first
+    return pin(first) if store_wide or len(kept) <= MAX_PINNED_COLUMNS else first
 
 
 def count_repeats(rows: DataFrame, key: str = KEY) -> DataFrame:

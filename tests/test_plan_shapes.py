@@ -6,6 +6,7 @@ import pytest
 
 from keepline.model.churn_model import ChurnModel
 from keepline.operators import encoding, lookup
+from keepline.operators.cleaning import clean_with_audit
 from keepline.operators.requests import answers_for_storage
 from keepline.queries import evaluation, exploration, retention, scoring, tables, training
 
@@ -54,6 +55,11 @@ def test_a_narrow_clean_table_is_deduplicated_once_and_kept_narrow(spark, small_
     assert "Window" not in plan
 
 
+def test_the_cleaning_job_does_not_deduplicate_again_after_fitting(spark, small_tables):
+    cleaned, _ = clean_with_audit(tables.raw(spark, small_tables))
+    assert not re.search("Window|Exchange", plan_of(cleaned))
+
+
 def test_filters_reach_the_scan(spark, small_tables):
     counting = plan_of(evaluation.confusion_counts(spark, small_tables))
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(score,1.0\)", counting)
