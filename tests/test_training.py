@@ -16,7 +16,7 @@ from keepline.errors import InvalidInputError
 from keepline.functions.rules import rule_probability
 from keepline.model import boosting, trees
 from keepline.model.boosting import MISSING, TrainingSettings, node_table
-from keepline.model.churn_model import ChurnModel
+from keepline.model.churn_model import CONTRIBUTIONS, ChurnModel, with_inputs
 from keepline.model.training import Experiment
 from keepline.operators.requests import answer_requests
 from keepline.plans.metrics import load_metrics
@@ -181,6 +181,15 @@ def test_a_study_with_a_bounded_fit_still_judges_everybody(spark, awkward_tables
     assert report["impact"].targeted[0] == (test.risk_segment == "High Risk").sum() * 100_000 // len(test)
     assert report["shapley_waterfall"].sort_values("step_no").running_total.iloc[-1] == pytest.approx(test.margin.max())
 
+    saved = ChurnModel.load(spark, paths[1])
+    explained = saved.explain(with_inputs(study["scored_test"], saved.features)).toPandas()
+    effects = np.stack(explained[CONTRIBUTIONS])
+    assert list(explained.base_value + effects.sum(axis=1)) == pytest.approx(list(explained.margin))
+    sizes = dict(zip(saved.features, abs(effects).mean(axis=0)))
+    summary = report["shapley_summary"].sort_values("effect_rank")
+    assert list(summary.mean_abs_effect) == pytest.approx([sizes[name] for name in summary.feature])
+    assert list(summary.mean_abs_effect) == pytest.approx(sorted(sizes.values(), reverse=True)[:12])
+
 
 def test_a_handful_of_stayers_gives_probabilities_but_no_area(spark, tmp_path):
     folder = write_tables(tmp_path, {"subscribers": [subscriber(number, churn=0) for number in range(3)]})
