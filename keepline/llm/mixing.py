@@ -6,7 +6,8 @@ slot ``floor(k / w)`` and due before slot ``ceil((k + 1) / w)``. Every slot take
 earliest deadline. No source is then ever a whole block ahead of its weight or behind it.
 
 With whole-numbered weights the schedule repeats after as many slots as they add up to. One period is worked
-out from the weights alone, and every document finds its place from its rank by arithmetic.
+out from the weights alone, and every document finds its place from its rank by arithmetic. A table of weights
+may hold any number of sources and has no short period, so its slots are worked out in tasks (see ``pfair``).
 """
 
 import heapq
@@ -21,6 +22,10 @@ from pyspark.sql import functions as F
 from keepline.errors import InvalidInputError
 from keepline.functions.values import constant, quoted, translate
 from keepline.llm.documents import SEED, whole_row
+from keepline.llm.pfair import Tiers
+from keepline.operators.lookup import join_lookup, pin_and_weigh
+from keepline.operators.ordering import OrderedRows
+from keepline.sources.scratch import pin
 
 # The key of the weight that all sources without one of their own share, the null source included.
 OTHERS = None
@@ -35,26 +40,17 @@ SCHEDULE = ["position", "slot", "block", "release", "deadline", "epoch", "target
 Weights = Mapping[str | None, int]
 
 
-def smoothed_weights(docs: DataFrame, exponent: float = 0.7, parts: int = 10_000, min_share: float = 0.001) -> Weights:
-    """Weights in proportion to a power of each source's size, in whole ``parts`` of the mixture.
+def smoothed_weights(docs: DataFrame, exponent: float = 0.7) -> DataFrame:
+    """Every ``source``, the null one included, with a power of its size as its ``weight``.
 
-    An ``exponent`` of 1 keeps the shares as they are, and 0 makes them equal. Sources with less than
-    ``min_share`` of the documents mix as one, together with the next smallest if they are still too few. So
-    there are at most ``1 / min_share`` weights, and no stray document is repeated without end.
+    An ``exponent`` of 1 keeps the shares as they are, and 0 makes them equal.
     """
-    total = docs.count()
-    sizes = docs.where("source IS NOT NULL").groupBy("source").count().where(F.col("count") >= min_share * total)
-    named = dict(sorted(sizes.collect(), key=lambda row: (-row["count"], row.source)))
-    if 0 < total - sum(named.values()) < min_share * total:
-        named.popitem()
-    named[OTHERS] = total - sum(named.values())
-    powers = {name: size**exponent for name, size in named.items() if size}
-    return {name: max(1, round(parts * power / sum(powers.values()))) for name, power in powers.items()}
+    return docs.groupBy("source").agg(F.pow(F.count("*"), F.lit(exponent)).alias("weight"))
 
 
 def mix_sources(
     docs: DataFrame,
-    weights: Weights,
+    weights: Weights | DataFrame,
     block_docs: int = BLOCK_DOCS,
     repeat: bool = True,
     shuffle_by: Sequence[str] = ("doc_id",),
@@ -70,15 +66,68 @@ def mix_sources(
     A seeded hash of the columns ``shuffle_by`` orders each source. Rows that tie, such as repeated ones, each
     get their own position; if ids are mostly null or equal, add ``text`` so that those rows spread over tasks.
     A null source counts among ``OTHERS``. Texts pass through, null or not, and an empty table stays empty.
+
+    ``weights`` may also be a table with one ``weight`` for each ``source``. There, null is a source like any other,
+    and equal deadlines are served by falling weight and then by name.
     """
-    if block_docs < 1 or min(weights.values(), default=0) < 0 or sum(weights.values()) > MAX_PERIOD:
-        raise InvalidInputError(f"Blocks need a document, and weights must be from 0 and total at most {MAX_PERIOD}.")
+    if block_docs < 1:
+        raise InvalidInputError("Blocks need a document.")
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *shuffle_by), 1)
+    rows = docs.select(whole_row(docs), "source", draw.alias("draw"))
+    scheduled = (_by_table if isinstance(weights, DataFrame) else _by_period)(rows, weights, block_docs, repeat)
+    placed = scheduled.withColumn("position", F.expr(f"slot * {block_docs} + (epoch * size + rank) % {block_docs}"))
+    carried = [f"document.{quoted(name)}" for name in docs.columns if name.lower() not in SCHEDULE]
+    return placed.select(*carried, *SCHEDULE)
+
+
+def _by_table(rows: DataFrame, weights: DataFrame, block_docs: int, repeat: bool) -> DataFrame:
+    """Only distinct weights are collected. Weights by size have at most ``sqrt(2 * n)`` of them for n documents."""
+    stream = F.expr("coalesce(concat('=', source), 'null') AS stream")
+    rows = rows.select("document", "draw", stream)
+    given = weights.groupBy(stream).agg(
+        F.first("source").alias("source"), F.expr("max(double(weight)) AS weight"), F.count("*").alias("entries")
+    )
+    sized = rows.groupBy("stream").agg(F.count("*").alias("size")).join(given.where("weight != 0"), "stream")
+    streams = OrderedRows(sized, ["stream"], ["weight"])
+    extents = map(F.expr, ["count(*) AS members", "min(size) AS least", "max(size) AS most", "sum(size) AS docs"])
+    levels = streams.rows.groupBy("weight").agg(*extents, F.max("entries").alias("entries")).collect()
+    levels.sort(reverse=True)
+    if not all(0 < level.weight < math.inf and level.entries == 1 for level in levels):
+        raise InvalidInputError("A source can have only one weight, which must be finite and from 0.")
+
+    tiers = Tiers([level.weight for level in levels], [level.members for level in levels])
+    ending, short = (max, 1) if repeat else (min, 0)
+    last_blocks = [(ending(level.least, level.most) - short) // block_docs for level in levels]
+    latest_end = ending((tiers.deadline(tier, block) for tier, block in enumerate(last_blocks)), default=0)
+    described = [
+        {"weight": level.weight, "tier": tier, "target_weight": share / tiers.total}
+        for tier, (level, share) in enumerate(zip(levels, tiers.shares))
+    ]
+    of_weight = rows.sparkSession.range(0, 1, 1, 1).select(
+        F.inline(constant(described, "array<struct<weight double, tier long, target_weight double>>"))
+    )
+    members = streams.numbered("member").withColumn("member", F.col("member") - 1)
+    members = pin(members.join(F.broadcast(of_weight), "weight"))
+    epochs = F.col("target_weight") * float(latest_end * block_docs) / F.col("size")
+    if small := members.where(epochs > MAX_EPOCHS).first():
+        raise InvalidInputError(f"At these weights, {small.source!r} could be repeated more than {MAX_EPOCHS} times.")
+
+    slots, are_few = pin_and_weigh(tiers.schedule(rows.sparkSession, latest_end))
+    last = members.selectExpr("tier", "member", f"(size - {short}) div {block_docs} AS block")
+    end = slots.join(last, last.columns).agg(F.max("slot") + 1 if repeat else F.min("slot")).first()[0] or 0
+    draws = slots.where(f"slot < {end}").groupBy("tier", "member").agg((F.count("*") * block_docs).alias("draws"))
+    members = pin(members.join(draws, ["tier", "member"]).drop("source", "weight", "entries"))
+    ranked = _ranked(join_lookup(rows, members, "stream", ["draw"], "inner"), sum(level.docs for level in levels))
+    return _in_blocks(ranked, block_docs).join(F.broadcast(slots) if are_few else slots, last.columns)
+
+
+def _by_period(rows: DataFrame, weights: Weights, block_docs: int, repeat: bool) -> DataFrame:
+    if min(weights.values(), default=0) < 0 or sum(weights.values()) > MAX_PERIOD:
+        raise InvalidInputError(f"Weights must be from 0 and total at most {MAX_PERIOD}.")
     names = list(weights)
     named = translate("source", {name: stream for stream, name in enumerate(names) if name is not OTHERS})
     stream = F.coalesce(named, F.lit(names.index(OTHERS) if OTHERS in weights else None)).cast("int")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *shuffle_by), 1)
-    rows = docs.select(whole_row(docs), stream.alias("stream"), draw.alias("draw"))
-    rows = rows.where(_of_stream(list(weights.values())) > 0)
+    rows = rows.select("document", "draw", stream.alias("stream")).where(_of_stream(list(weights.values())) > 0)
 
     counted = dict(rows.groupBy("stream").count().collect())
     sizes = [counted.get(stream, 0) for stream in range(len(names))]
@@ -88,23 +137,17 @@ def mix_sources(
     if too_small := [name for name, drawn, size in zip(names, draws, sizes) if drawn > MAX_EPOCHS * size]:
         raise InvalidInputError(f"At these weights, {too_small} would be repeated more than {MAX_EPOCHS} times.")
 
-    ranked = _ranked(rows, sizes).withColumns(
-        {"size": _of_stream(sizes), "draws": _of_stream(draws), "share": _of_stream(shares)}
-    )
-    drawn = ranked.where("rank < draws").selectExpr("*", "explode(sequence(0L, (draws - 1 - rank) div size)) AS epoch")
-    blocked = drawn.withColumn("block", F.expr(f"(epoch * size + rank) div {block_docs}"))
+    sized = rows.withColumns({"size": _of_stream(sizes), "draws": _of_stream(draws), "share": _of_stream(shares)})
+    blocked = _in_blocks(_ranked(sized, sum(sizes)), block_docs)
     entry = _of_stream(list(accumulate(shares, initial=0))) + F.col("block") % F.col("share")
     in_period = F.get(constant([slot for own in slots for slot in own], "array<long>"), entry.cast("int"))
-    scheduled = blocked.withColumn("slot", F.expr(f"block div share * {period}") + in_period).withColumns(
+    return blocked.withColumn("slot", F.expr(f"block div share * {period}") + in_period).withColumns(
         {
-            "position": F.expr(f"slot * {block_docs} + (epoch * size + rank) % {block_docs}"),
             "release": F.expr(f"block * {period} div share"),
             "deadline": F.expr(f"((block + 1) * {period} + share - 1) div share"),
             "target_weight": F.col("share") / period,
         }
     )
-    carried = [f"document.{quoted(name)}" for name in docs.columns if name.lower() not in SCHEDULE]
-    return scheduled.select(*carried, *SCHEDULE)
 
 
 def pfair_period(shares: Sequence[int]) -> list[list[int]]:
@@ -140,22 +183,26 @@ def _of_stream(values: list[int]) -> Column:
     return F.get(constant(values, "array<long>"), "stream")
 
 
-def _ranked(rows: DataFrame, sizes: list[int]) -> DataFrame:
-    """Add each row's ``rank`` in its stream by ``draw``, from 0.
+def _in_blocks(ranked: DataFrame, block_docs: int) -> DataFrame:
+    """One row for each of a stream's ``draws``, with its ``epoch`` and ``block``."""
+    drawn = ranked.where("rank < draws").selectExpr("*", "explode(sequence(0L, (draws - 1 - rank) div size)) AS epoch")
+    return drawn.withColumn("block", F.expr(f"(epoch * size + rank) div {block_docs}"))
+
+
+def _ranked(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Add each row's ``rank`` by ``draw``, from 0, in its stream of ``size`` rows.
 
     A stream is cut into ranges of draws, the more the larger it is, and only a range is sorted in one task.
-    The ranges are at most ``MAX_BUCKETS`` and one for each stream, and their number changes no rank.
+    The streams that are cut have at most twice ``MAX_BUCKETS`` ranges together, and their number changes no rank.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(MAX_BUCKETS, tasks * BUCKETS_PER_TASK)
-    cuts = [math.ceil(wanted * size / max(1, sum(sizes))) for size in sizes]
-    firsts = list(accumulate(cuts, initial=0))
-    within = F.shiftright(F.shiftright("draw", 31) * _of_stream(cuts), 32)
-    bucketed = rows.withColumn("bucket", (_of_stream(firsts) + within).cast("int"))
-
-    counts = dict(bucketed.groupBy("bucket").count().collect())
-    before = []
-    for first, own_cuts in zip(firsts, cuts):
-        before += list(accumulate((counts.get(first + cut, 0) for cut in range(own_cuts)), initial=0))[:-1]
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("draw", F.xxhash64(F.to_json("document"))))
-    return bucketed.withColumn("rank", F.get(constant(before, "array<long>"), "bucket") + place - 1)
+    cuts = F.ceil(F.col("size") * wanted / max(1, n_rows))
+    bucketed = rows.withColumn("bucket", F.shiftright(F.shiftright("draw", 31) * cuts, 32))
+
+    counts = bucketed.where(cuts > 1).groupBy("stream", "bucket").count()
+    before = F.sum("count").over(Window.partitionBy("stream").orderBy("bucket")) - F.col("count")
+    offsets = F.broadcast(counts.select("stream", "bucket", before.alias("before")))
+    in_bucket = Window.partitionBy("stream", "bucket").orderBy("draw", F.xxhash64(F.to_json("document")))
+    placed = bucketed.withColumn("place", F.row_number().over(in_bucket)).join(offsets, ["stream", "bucket"], "left")
+    return placed.withColumn("rank", F.expr("coalesce(before, 0) + place - 1"))

@@ -1,6 +1,7 @@
 """The mixture against a slot-by-slot scheduler, and its deviation from the weights."""
 
 import math
+import random
 from collections import Counter
 from fractions import Fraction
 
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from keepline.errors import InvalidInputError
 from keepline.llm import queries
 from keepline.llm.mixing import OTHERS, mix_sources, pfair_period, smoothed_weights
+from keepline.llm.pfair import Tiers
 from tests.llm.corpora import documents, in_order, odd_rows, stored_documents, with_clashing_columns
 
 WEIGHTS = {"web": 5, "books": 3, OTHERS: 2}
@@ -70,10 +72,52 @@ def test_no_source_is_ever_a_block_off(shares):
         assert all(abs(sum(slot < now for slot in slots) * period - now * share) < period for now in range(period))
 
 
-def test_small_sources_share_one_weight(spark, rows):
+def test_every_source_has_its_own_weight(spark, rows):
     docs = documents(spark, rows, ["source"])
-    assert smoothed_weights(docs, exponent=1, parts=251, min_share=0.05) == {"web": 200, "books": 31, OTHERS: 20}
-    assert smoothed_weights(docs, exponent=0, parts=10, min_share=0.1) == {"web": 5, OTHERS: 5}
+    assert dict(smoothed_weights(docs, exponent=1).collect()) == {"web": 200, "books": 31, "forum": 7, None: 13}
+    assert dict(smoothed_weights(docs, exponent=0).collect()) == {"web": 1, "books": 1, "forum": 1, None: 1}
+
+
+def test_thousands_of_small_sources_keep_their_weights_beside_a_hot_one(spark):
+    sizes = Counter({"hot": 4_000} | {f"site{number}": 3 + number % 3 for number in range(2_000)})
+    docs = documents(spark, [(number, "text", source) for number, source in enumerate(sizes.elements())], ["source"])
+    mixed = sorted(mix_sources(docs, smoothed_weights(docs)).collect(), key=lambda row: row.position)
+    assert sum(row.source == "hot" for row in mixed) / len(mixed) == pytest.approx(0.06, abs=0.002)
+    assert [row.position for row in mixed] == list(range(len(mixed)))
+    assert sorted(row.doc_id for row in mixed if row.epoch == 0) == list(range(sizes.total()))
+    total, done = sum(size**0.7 for size in sizes.values()), Counter()
+    for row in mixed[::4]:
+        assert math.isclose(row.target_weight, sizes[row.source] ** 0.7 / total)
+        assert row.block == done[row.source] and row.release <= row.slot < row.deadline
+        assert all(abs(row.block + step - (row.slot + step) * row.target_weight) < 1 for step in (0, 1))
+        done[row.source] += 1
+    assert all(abs(done[source] - len(mixed) / 4 * size**0.7 / total) < 1 for source, size in sizes.items())
+
+
+@pytest.mark.parametrize("stretches", [1, 2, 7, 31, 90, 400])
+def test_stretches_join_up_to_the_schedule_of_a_single_run(spark, settings, stretches):
+    choose = random.Random(stretches)
+    weights, members = [choose.randint(1, 4**tier) ** 0.7 for tier in range(7)], choose.choices(range(1, 5), k=7)
+    each = {(tier, member): Fraction(weights[tier]) for tier in range(7) for member in range(members[tier])}
+    settings({"spark.sql.shuffle.partitions": str(stretches)})
+    found = sorted(Tiers(weights, members).schedule(spark, 400).collect())
+    assert found == [(slot, *name, *block) for slot, (name, *block) in enumerate(slot_by_slot(each, 400))]
+
+
+@pytest.mark.usefixtures("as_if_huge")
+class TestWithoutBroadcasts:
+    @pytest.mark.parametrize("repeat", [True, False])
+    def test_a_table_of_weights_mixes_like_the_same_mapping(self, spark, rows, repeat):
+        docs, weights = documents(spark, rows, ["source"]), {"web": 5, "books": 2, "forum": 2, None: 1}
+        table = spark.createDataFrame(list(weights.items()), "source string, weight int")
+        by_table, by_mapping = (mix_sources(docs, given, repeat=repeat).collect() for given in (table, weights))
+        assert in_order(by_table) == in_order(by_mapping)
+
+
+@pytest.mark.parametrize("weights", [[("web", -1)], [("web", 1), ("web", 2)], [("web", 1), ("forum", 999)]])
+def test_bad_tables_of_weights_are_refused(spark, rows, weights):
+    with pytest.raises(InvalidInputError):
+        mix_sources(documents(spark, rows, ["source"]), spark.createDataFrame(weights, "source string, weight int"))
 
 
 def test_endless_repeats_are_refused(spark, rows):
