@@ -6,6 +6,9 @@ the question repeats a value the document does too, and different names stay dif
 
 Names are known by their capitals, so a copy in upper or lower case has another template. Each window is
 therefore joined a second time with its slots filled in, where they are consistent by construction.
+
+A window of little but placeholders matches any table or list of names. It therefore counts only in a passage whose
+windows all belong to one item, and which holds some plain words as a whole.
 """
 
 from collections.abc import Iterator, Sequence
@@ -34,6 +37,7 @@ FILTER_SHIFTS = (8, 14, 20, 26)
 TEXTS_AT_ONCE = 128
 
 _WINDOW = "place long, length int, filled boolean, hash long, back array<int>"
+_VIEW = [*ROW_KEY, "filled"]
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, passage_tokens: int = PASSAGE_TOKENS) -> DataFrame:
@@ -67,13 +71,16 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, passage_tokens: int
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, passage_tokens: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
-    windows = items.mapInArrow(_item_windows, f"item_id long, {_WINDOW}, item_tokens long")
+    windows = items.mapInArrow(_item_windows, f"item_id long, {_WINDOW}, item_tokens long, plain long")
+    members = pin(
+        windows.groupBy("hash", F.col("back").alias("expected"), "plain", "item_id", "item_tokens")
+        .agg(F.min("place").alias("lead"))
+        .withColumn("needed", F.least("item_tokens", F.lit(passage_tokens)))
+    )
     # Items that share a window and its pattern of slots become one row, so a stock phrase multiplies nothing.
     index, n_windows = pin_and_count(
-        windows.groupBy("hash", F.col("back").alias("expected")).agg(
-            F.min("item_id").alias("item_id"),
-            F.min("place").alias("lead"),
-            F.least(F.min("item_tokens"), F.lit(passage_tokens)).alias("needed"),
+        members.groupBy("hash", "expected", "plain").agg(
+            *[F.min(name).alias(name) for name in ("item_id", "lead", "needed")]
         )
     )
     lengths = [length for (length,) in index.select(F.size("expected")).distinct().collect()]
@@ -81,15 +88,30 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, passage_tokens: int) -> DataFr
     texts = docs.select(*row_key(), whole_text().alias("text"))
     candidates = pin(texts.mapInArrow(likely, f"row_id long, row_digest long, {_WINDOW}"))
 
-    passages = _passages(_best_matches(join_lookup(candidates, index, "hash", ROW_KEY, "inner")))
-    leaks = passages.where("tokens >= needed AND agreements >= conflicts")
+    matches = pin(_best_matches(join_lookup(candidates, index, "hash", ROW_KEY, "inner"), _VIEW))
+    wordy = _leaking_passages(matches.where(F.bit_count("plain") >= MIN_PLAIN_WORDS), _VIEW)
+    of_one_item = _leaks_by_item(matches.join(wordy, ROW_KEY, "left_anti"), members)
+    leaks = wordy.unionByName(of_one_item)
     return leaks.groupBy(ROW_KEY).agg(
         F.expr("max(struct(tokens, filled)) AS longest"),
         F.sort_array(_united("item_ids")).alias("item_ids"),
     )
 
 
-def _best_matches(joined: DataFrame) -> DataFrame:
+def _leaks_by_item(matches: DataFrame, members: DataFrame) -> DataFrame:
+    """The passages that leak by one item's windows alone. Only chains that could hold one meet all their items."""
+    chain = Window.partitionBy(*_VIEW, "passage")
+    is_long = F.sum("new_tokens").over(chain) >= F.min("least_needed").over(chain)
+    has_words = F.sum("new_words").over(chain) >= MIN_PLAIN_WORDS
+    suspects = _chained(matches, _VIEW).withColumn("suspect", is_long & has_words).where("suspect")
+    windows = suspects.select(*_VIEW, "place", "length", "hash", "back")
+    by = [*_VIEW, "item_id", "item_tokens"]
+    leaks = _leaking_passages(_best_matches(join_lookup(windows, members, "hash", ROW_KEY, "inner"), by), by)
+    # A run of placeholders can go on matching where the item has already ended.
+    return leaks.select(*_VIEW, F.least("tokens", "item_tokens").alias("tokens"), "item_ids")
+
+
+def _best_matches(joined: DataFrame, by: Sequence[str]) -> DataFrame:
     """For each window of a document, the places of slots that agree and conflict with the closest benchmark window."""
 
     def places_where(condition: str) -> Column:
@@ -99,22 +121,38 @@ def _best_matches(joined: DataFrame) -> DataFrame:
     conflict = "IF(wanted = 0, back[at] BETWEEN 1 AND lead + at, wanted > 0 AND back[at] != wanted)"
     agreement = "wanted > 0 AND back[at] = wanted"
     compared = joined.withColumns({"conflicts": places_where(conflict), "agreements": places_where(agreement)})
-    best = F.expr("min(struct(size(conflicts), needed, item_id, conflicts, agreements)) AS best")
-    return compared.groupBy(*ROW_KEY, "filled", "place", "length").agg(best).select("*", "best.*")
+    best = F.expr("min(struct(size(conflicts) AS misfit, needed, item_id AS closest, conflicts, agreements)) AS best")
+    windows = compared.groupBy(*by, "place", "length", "hash", "back", "plain")
+    return windows.agg(best, F.min("needed").alias("least_needed")).select("*", "best.*").drop("best")
 
 
-def _passages(matches: DataFrame) -> DataFrame:
-    """Chain each document's matching windows across small gaps, and count the tokens and slots of each chain."""
-    in_order = Window.partitionBy(*ROW_KEY, "filled").orderBy("place", "length")
+def _chained(matches: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Chain matching windows across small gaps into a ``passage``, and count the tokens and words that each adds."""
+    in_order = Window.partitionBy(*by).orderBy("place", "length")
     reach = F.max(F.col("place") + F.col("length")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     starts_anew = F.expr(f"int(reach IS NULL OR place > reach + {MAX_GAP_TOKENS})")
-    chained = matches.withColumn("reach", reach).withColumn("passage", F.sum(starts_anew).over(in_order))
-    return chained.groupBy(*ROW_KEY, "filled", "passage").agg(
-        F.expr("sum(greatest(0, place + length - greatest(place, reach))) AS tokens"),
+    overlap = "int(greatest(place, reach) - place)"
+    return matches.withColumn("reach", reach).withColumns(
+        {
+            "passage": F.sum(starts_anew).over(in_order),
+            "new_tokens": F.expr(f"greatest(0, length - {overlap})"),
+            "new_words": F.expr(f"bit_count(shiftright(plain, {overlap}))"),
+        }
+    )
+
+
+def _leaking_passages(matches: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The chains that have enough tokens and plain words, and whose slots are consistent."""
+    chained = _chained(matches, by)
+    passages = chained.groupBy(*by, "passage").agg(
+        F.sum("new_tokens").alias("tokens"),
+        F.sum("new_words").alias("words"),
         F.min("needed").alias("needed"),
-        F.collect_set("item_id").alias("item_ids"),
+        F.collect_set("closest").alias("item_ids"),
         *[F.size(_united(name)).alias(name) for name in ("agreements", "conflicts")],
     )
+    leaks = passages.where(f"tokens >= needed AND words >= {MIN_PLAIN_WORDS} AND agreements >= conflicts")
+    return leaks.select(*by, "tokens", "item_ids")
 
 
 def _united(arrays: str) -> Column:
@@ -171,19 +209,20 @@ def _window_rows(
 
 
 def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All windows of the items. In ``back``, -1 stands for a token on which a document is free."""
+    """All windows of the items. In ``back``, -1 stands for a token on which a document is free.
+
+    ``plain`` has a bit for each token that is no placeholder, the lowest for the first.
+    """
     for keys, tokens in _tokenised(batches):
         sizes, back = np.bincount(tokens.owners)[tokens.owners], tokens.distances_back()
         back[(back == 0) & (tokens.kinds != NAME)] = -1
-        plain_words = np.cumulative_sum(tokens.kinds == WORD, include_initial=True)
         for view in _hashed(tokens, range(MIN_ITEM_TOKENS, WINDOW_TOKENS + 1)):
             length, filled, _ = view
             starts = np.flatnonzero((np.minimum(sizes, WINDOW_TOKENS) == length) & (tokens.places + length <= sizes))
-            if not filled:
-                # A template of little but placeholders would match any table or list of names.
-                starts = starts[plain_words[starts + length] - plain_words[starts] >= MIN_PLAIN_WORDS]
+            is_plain = filled | (tokens.kinds[starts[:, None] + np.arange(length)] == WORD)
+            plain = pa.array(is_plain @ 2 ** np.arange(length))
             rows = _window_rows(keys, tokens, np.full_like(back, -1) if filled else back, view, starts)
-            yield rows.append_column("item_tokens", pa.array(sizes[starts]))
+            yield rows.append_column("item_tokens", pa.array(sizes[starts])).append_column("plain", plain)
 
 
 def _likely_windows(

@@ -42,6 +42,24 @@ def test_leaks_are_found_and_lookalikes_are_not(spark, monkeypatch, max_broadcas
     assert found[0].leaked_tokens == len(QUESTION.split())
 
 
+def test_questions_that_are_dense_in_slots_are_found_with_other_values(spark):
+    money, mean = "{} has ${} and {} ${}. Who has more money left?", "Find the mean of {}"
+    numbers, others = "3 5 7 9 11 13 15 17 19 21", "2 4 6 8 10 12 14 16 18 20"
+    items = [(1, money.format("Tom", 12, "Ann", 7)), (2, mean.format(numbers)), (3, LONG)]
+    cases = {
+        money.format("Mei", 30, "Olu", 9): (True, 13, True, [1]),
+        mean.format(others): (True, 14, True, [2]),
+        mean.format(f"{numbers} {others}"): (True, 14, False, [2]),
+        f"{others} {numbers}": (False, 0, False, []),
+        f"a total of {others} {numbers}": (False, 0, False, []),
+        f"{' '.join(LONG.split()[20:29])} {others}": (False, 0, False, []),
+    }
+    rows = [(number, f"{prose(100 + number, 30)} {text} {prose(200, 30)}") for number, text in enumerate(cases)]
+    docs, benchmark = documents(spark, rows), benchmark_of(spark, items)
+    assert [row[1:] for row in sorted(find_contamination(docs, benchmark).collect())] == list(cases.values())
+    assert sorted(row.doc_id for row in drop_contaminated(docs, benchmark).collect()) == [3, 4, 5]
+
+
 def test_only_leaking_rows_go_among_odd_ones(spark):
     halves = [(1, "Why is the"), (2, "deep sea salty?")]
     leaking = [(9007, QUESTION), (None, LONG), (None, LONG), (3, f"{prose(3, 30_000)} {SHORT}")]
