@@ -46,14 +46,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, passage_tokens: in
     A document is contaminated by ``passage_tokens`` tokens of a benchmark ``text``, or by the whole of a shorter
     one. Items that are null or have under five tokens identify nothing and are ignored, so empty documents are
     clean. ``leaked_tokens`` measures the longest passage, and ``reparameterised`` tells whether it has other
-    values than the benchmark. ``item_ids`` names, for each window, the first ``item_id`` that has it.
+    values than the benchmark. ``item_ids`` names every item that contaminates the document on its own, also one that
+    repeats another or lies inside it. If only pieces of several items together do, it names one for each window.
 
     A null text is empty. Every row is judged by its own whole text, also if its id is null or repeated, and
     further columns are left out. With an empty benchmark, all documents are clean.
     """
     return (
         docs.select("doc_id", *row_key())
-        .join(_leaks(docs, benchmark, passage_tokens), ROW_KEY, "left")
+        .join(_leaks(docs, benchmark, passage_tokens, name_all=True), ROW_KEY, "left")
         .selectExpr(
             "doc_id",
             "longest IS NOT NULL AS contaminated",
@@ -66,10 +67,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, passage_tokens: in
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, passage_tokens: int = PASSAGE_TOKENS) -> DataFrame:
     """The documents that ``find_contamination`` finds clean."""
-    return without_rows(docs, _leaks(docs, benchmark, passage_tokens))
+    return without_rows(docs, _leaks(docs, benchmark, passage_tokens, name_all=False))
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, passage_tokens: int) -> DataFrame:
+def _leaks(docs: DataFrame, benchmark: DataFrame, passage_tokens: int, name_all: bool) -> DataFrame:
+    """The contaminated rows. ``name_all`` changes only their evidence, at the cost of meeting every item of a leak."""
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
     windows = items.mapInArrow(_item_windows, f"item_id long, {_WINDOW}, item_tokens long, plain long")
     members = pin(
@@ -90,11 +92,12 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, passage_tokens: int) -> DataFr
 
     matches = pin(_best_matches(join_lookup(candidates, index, "hash", ROW_KEY, "inner"), _VIEW))
     wordy = _leaking_passages(matches.where(F.bit_count("plain") >= MIN_PLAIN_WORDS), _VIEW)
-    of_one_item = _leaks_by_item(matches.join(wordy, ROW_KEY, "left_anti"), members)
-    leaks = wordy.unionByName(of_one_item)
+    of_one_item = _leaks_by_item(matches if name_all else matches.join(wordy, ROW_KEY, "left_anti"), members)
+    leaks = wordy.withColumnRenamed("item_ids", "pieces").unionByName(of_one_item, allowMissingColumns=True)
+    named = F.when(F.count("item_ids") > 0, _united("item_ids")).otherwise(_united("pieces"))
     return leaks.groupBy(ROW_KEY).agg(
         F.expr("max(struct(tokens, filled)) AS longest"),
-        F.sort_array(_united("item_ids")).alias("item_ids"),
+        F.sort_array(named).alias("item_ids"),
     )
 
 

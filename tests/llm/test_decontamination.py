@@ -29,8 +29,8 @@ def test_leaks_are_found_and_lookalikes_are_not(spark, monkeypatch, max_broadcas
         RIDE.format("Mei", "3.5", "m", "Olu", "Olu"): (False, False, []),
         RIDE.format("Mei", "many", "horses", "nobody", "Mei"): (True, True, [1]),
         RIDE.format("Mei", "many", "horses", "nobody", "she"): (False, False, []),
-        edited(LONG, 0, 2): (True, False, [2]),
-        " ".join(LONG.split()[20:33]): (True, False, [2]),
+        edited(LONG, 0, 2): (True, False, [2, 7]),
+        " ".join(LONG.split()[20:33]): (True, False, [2, 7]),
         " ".join(LONG.split()[20:32]): (False, False, []),
         SHORT.lower(): (True, False, [3]),
         "Why is the deep sea blue?": (False, False, []),
@@ -60,6 +60,15 @@ def test_questions_that_are_dense_in_slots_are_found_with_other_values(spark):
     assert sorted(row.doc_id for row in drop_contaminated(docs, benchmark).collect()) == [3, 4, 5]
 
 
+def test_every_leaked_item_is_named_and_none_that_only_shares_a_phrase(spark):
+    words, other = LONG.split(), prose(2, 30)
+    inner, sharing = " ".join(words[20:30]), f"{' '.join(words[40:49])} {prose(3, 20)}"
+    items = [(0, sharing), (1, LONG), (2, LONG), (3, inner), (4, other)]
+    rows = [(1, LONG), (2, inner), (3, " ".join(words[:9] + other.split()[:9]))]
+    found = sorted(find_contamination(documents(spark, rows), benchmark_of(spark, items)).collect())
+    assert [row.item_ids for row in found] == [[1, 2, 3], [3], [1, 4]]
+
+
 def test_only_leaking_rows_go_among_odd_ones(spark):
     halves = [(1, "Why is the"), (2, "deep sea salty?")]
     leaking = [(9007, QUESTION), (None, LONG), (None, LONG), (3, f"{prose(3, 30_000)} {SHORT}")]
