@@ -28,17 +28,21 @@ class OrderedRows:
     """``rows`` in ascending order of the SQL expressions ``order_by``, within each group.
 
     The order must have no ties within a group. The rows are computed once and stored. A
-    sample decides only where the slices are cut; every result is exact.
+    sample decides only where the slices are cut; every result is exact. A table that is too small to
+    give every task a full slice uses fewer tasks, unless ``use_all_tasks`` is set.
     """
 
-    def __init__(self, rows: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = ()):
+    def __init__(
+        self, rows: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = (), use_all_tasks: bool = False
+    ):
         self._columns = rows.columns
         self._order_by = list(order_by)
         self._groups = [quoted(name) for name in partition_by] or ["_everything"]
         self._rows, self.count = pin_and_count(rows.selectExpr("*", "0 AS _slice", "true AS _everything"))
         self._cut_groups: list[int] = []
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self._slices = min(max(tasks, math.ceil(self.count / MAX_SLICE_ROWS)), self.count // MIN_SLICE_ROWS, MAX_SLICES)
+        filled = self.count // min(MIN_SLICE_ROWS, SAMPLES_PER_SLICE if use_all_tasks else MIN_SLICE_ROWS)
+        self._slices = min(max(tasks, math.ceil(self.count / MAX_SLICE_ROWS)), filled, MAX_SLICES)
         if self._slices > 1:
             samples = self._affordable_samples()
             self._slices = max(2, min(self._slices, samples // MIN_SAMPLES_PER_SLICE))
