@@ -4,13 +4,16 @@
 ``html_extraction``        the article of a web page, by a decision tree over its text blocks
 ``quality_rules``          junk filters whose cutoffs are certified on labelled documents
 ``compression_quality``    a quality score from two zstandard dictionaries
+``chunk_recipes``          groups of exact copies, by recipes of content-defined chunks
 ``simhash``                groups of near copies, by SimHash with pigeonring filtering
 ``lempel_ziv``             removal of repeated word sequences, by relative Lempel-Ziv parsing
 ``suffix_array``           removal of repeated byte strings, by two-stage suffix sorting
+``periodic_runs``          loops of words inside a text, by string synchronising sets
 ``decontamination``        benchmark questions in the corpus, also with other numbers and names
 ``secret_scans``           keys and passwords, by patterns and character Markov models
 ``token_counts``           tokens per document, through a cache of content digests
 ``mixing``                 an order of the documents in which every source has its target share
+``merkle``                 a manifest that proves each document, with a version for each tampered one
 =========================  ==========================================================================
 
 Documents are DataFrames with a long ``doc_id`` and a string ``text``. Unless an operator says otherwise:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.errors import MissingInputError
+from keepline.llm.chunk_recipes import ChunkedCorpus
 from keepline.llm.compression_quality import CompressionClassifier
 from keepline.llm.decontamination import find_contamination
 from keepline.llm.html_examples import example_blocks
@@ -18,6 +19,7 @@ from keepline.llm.lempel_ziv import remove_repeated_words
 from keepline.llm.markov import RandomnessModel, labelled_samples
 from keepline.llm.mixing import mix_sources, smoothed_weights
 from keepline.llm.quality_rules import QualityFilter
+from keepline.llm.reports import audit_report, run_report
 from keepline.llm.secret_scans import BASE_PATTERNS, LONG_TOKENS, scan_secrets
 from keepline.llm.simhash import near_duplicate_groups
 from keepline.llm.suffix_array import remove_repeated_bytes
@@ -111,3 +113,21 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Schedule all documents so that large sources weigh less than their size, and small ones more."""
     docs = read(spark, folder, "documents").select("doc_id", "source")
     return mix_sources(docs, smoothed_weights(docs))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for every document how many have the very same text, and which of them stays."""
+    return ChunkedCorpus.of(read(spark, folder, "documents")).duplicate_groups()
+
+
+def manifest_audit(spark: SparkSession, folder: str, received: str | None = None) -> DataFrame:
+    """Prove every document to be part of the corpus, by a Merkle manifest.
+
+    ``received`` is the folder of a copy to audit. Without one, the corpus is held against itself.
+    """
+    return audit_report(read(spark, folder, "documents"), read(spark, received or folder, "documents"))
+
+
+def periodic_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the loops of words in every document, and describe the one with the most repeats."""
+    return run_report(read(spark, folder, "documents"))

@@ -15,3 +15,9 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 """
+
+EXACT_DUPLICATES = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size, doc_id = keep_id AS kept,
+    sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
