@@ -1,185 +1,188 @@
 """Finding benchmark questions in a corpus, also where their numbers, names and units were changed.
 
-Both sides become templates (see ``templates``), whose windows are hashed and joined. Matching windows that
-follow each other in a document form a passage. A long passage is a leak if its slots are consistent: where
-the question repeats a value the document does too, and different names stay different.
-
-Names are known by their capitals, so a copy in upper or lower case has another template. Each window is
-therefore joined a second time with its slots filled in, where they are consistent by construction.
-
-A window of little but placeholders matches any table or list of names. It therefore counts only in a passage whose
-windows all belong to one item, and which holds some plain words as a whole.
+1. The benchmark tells which words are ordinary: those that it mostly writes in lower case, and rarely after a number.
+   With these, items and documents become templates (see ``templates``). Each is also kept verbatim, without slots.
+2. Windows of both forms are hashed. The windows of a document that pass a Bloom filter of the benchmark's are chained
+   into *stretches*. Equal stretches become one, so a passage that many documents share is judged only once.
+3. The stretches' windows are joined to the items' windows. Matches with one item that follow each other form a
+   *passage*; in a template they must also line up with the item place by place.
+4. A passage that is long enough is a leak if its slots are consistent: whatever the item repeats, the document
+   repeats at the same places, and different names stay different. One conflict clears the passage.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from keepline.llm.arrays import window_hashes
+from keepline.llm import tokens as trait
+from keepline.llm.arrays import batch_of, run_starts, window_hashes
+from keepline.llm.bloom import BloomFilter
 from keepline.llm.documents import ROW_KEY, row_key, whole_text, without_rows
-from keepline.llm.templates import NAME, WORD, Tokens, tokenise
+from keepline.llm.templates import NAME, WORD, Template, roles
+from keepline.llm.tokens import Tokens, tokenise
 from keepline.operators.lookup import join_lookup
+from keepline.operators.rows import first_per_key
 from keepline.sources.scratch import pin, pin_and_count
 
 WINDOW_TOKENS = 8
 PASSAGE_TOKENS = 13
-MIN_ITEM_TOKENS = 5
 MIN_PLAIN_WORDS = 3
 MAX_GAP_TOKENS = 3
-
-MAX_FILTER_WORDS = 2**21
-FILTER_SHIFTS = (8, 14, 20, 26)
+# A word that follows a number once for every so many other uses is a thing that is counted.
+USES_PER_COUNT = 4
 TEXTS_AT_ONCE = 128
 
-_WINDOW = "place long, length int, filled boolean, hash long, back array<int>"
-_VIEW = [*ROW_KEY, "filled"]
-
-
-def find_contamination(docs: DataFrame, benchmark: DataFrame, passage_tokens: int = PASSAGE_TOKENS) -> DataFrame:
+# ``expected`` holds the item's distances back, and -1 where a document is free. The two masks have a bit for each
+# place of the window, the lowest for the first.
+_ITEM_WINDOWS = """item_id long, item long, verbatim boolean, item_tokens long, lead long, hash long,
+    expected array<long>, plain_mask long, character_mask long"""
+_STRETCHES = pa.schema(
+    [(name, pa.int64()) for name in ROW_KEY]
+    + [("stretch", pa.binary())]
+    + [(name, pa.list_(pa.int64())) for name in ("places", "hashes", "back")]
+)
+
+
+def find_contamination(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    passage_tokens: int = PASSAGE_TOKENS,
+    min_plain_words: int = MIN_PLAIN_WORDS,
+    min_item_tokens: int = 1,
+) -> DataFrame:
     """Each row's ``doc_id``, whether it is ``contaminated``, and the evidence.
 
     A document is contaminated by ``passage_tokens`` tokens of a benchmark ``text``, or by the whole of a shorter
-    one. Items that are null or have under five tokens identify nothing and are ignored, so empty documents are
-    clean. ``leaked_tokens`` measures the longest passage, and ``reparameterised`` tells whether it has other
-    values than the benchmark. ``item_ids`` names every item that contaminates the document on its own, also one that
-    repeats another or lies inside it. If only pieces of several items together do, it names one for each window.
+    one, however short. Case and punctuation do not matter, and in a script without spaces two characters count as
+    one token. Raise ``min_item_tokens`` to leave out items that are too short to identify anything. An item
+    without any token, such as a null one, matches nothing.
+
+    Other values in the slots are accepted in a passage that has at least ``min_plain_words`` words beside them, since
+    mere placeholders match any table, and only for items of at least eight places. Others must be verbatim.
+
+    ``leaked_tokens`` measures the longest passage. ``reparameterised`` tells whether other values hide the leak from a
+    verbatim comparison. ``item_ids`` names every item that contaminates the document on its own, also one that
+    repeats another or lies inside it. If only verbatim pieces of several items together do, it names those.
 
-    A null text is empty. Every row is judged by its own whole text, also if its id is null or repeated, and
-    further columns are left out. With an empty benchmark, all documents are clean.
+    A null text is empty, and clean. Every row is judged by its own whole text, also if its id is null or repeated,
+    and further columns are left out. With an empty benchmark, all documents are clean.
     """
+    leaks = _leaks(docs, benchmark, passage_tokens, min_plain_words, min_item_tokens)
     return (
         docs.select("doc_id", *row_key())
-        .join(_leaks(docs, benchmark, passage_tokens, name_all=True), ROW_KEY, "left")
+        .join(pin(_evidence(leaks, ROW_KEY)), ROW_KEY, "left")
         .selectExpr(
             "doc_id",
-            "longest IS NOT NULL AS contaminated",
-            "coalesce(longest.tokens, 0) AS leaked_tokens",
-            "coalesce(NOT longest.filled, false) AS reparameterised",
-            "coalesce(item_ids, array()) AS item_ids",
+            "tokens IS NOT NULL AS contaminated",
+            "coalesce(tokens, 0) AS leaked_tokens",
+            "coalesce(NOT verbatim, false) AS reparameterised",
+            "sort_array(IF(size(item_ids) > 0, item_ids, coalesce(pieces, array()))) AS item_ids",
         )
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, passage_tokens: int = PASSAGE_TOKENS) -> DataFrame:
-    """The documents that ``find_contamination`` finds clean."""
-    return without_rows(docs, _leaks(docs, benchmark, passage_tokens, name_all=False))
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    passage_tokens: int = PASSAGE_TOKENS,
+    min_plain_words: int = MIN_PLAIN_WORDS,
+    min_item_tokens: int = 1,
+) -> DataFrame:
+    """The documents that ``find_contamination`` finds clean, with all their columns."""
+    leaks = _leaks(docs, benchmark, passage_tokens, min_plain_words, min_item_tokens)
+    return without_rows(docs, leaks.select(ROW_KEY).distinct())
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, passage_tokens: int, name_all: bool) -> DataFrame:
-    """The contaminated rows. ``name_all`` changes only their evidence, at the cost of meeting every item of a leak."""
+def _leaks(
+    docs: DataFrame, benchmark: DataFrame, passage_tokens: int, min_plain_words: int, min_item_tokens: int
+) -> DataFrame:
+    """A row for each leaking stretch of each document."""
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
-    windows = items.mapInArrow(_item_windows, f"item_id long, {_WINDOW}, item_tokens long, plain long")
-    members = pin(
-        windows.groupBy("hash", F.col("back").alias("expected"), "plain", "item_id", "item_tokens")
-        .agg(F.min("place").alias("lead"))
-        .withColumn("needed", F.least("item_tokens", F.lit(passage_tokens)))
-    )
-    # Items that share a window and its pattern of slots become one row, so a stock phrase multiplies nothing.
-    index, n_windows = pin_and_count(
-        members.groupBy("hash", "expected", "plain").agg(
-            *[F.min(name).alias(name) for name in ("item_id", "lead", "needed")]
-        )
-    )
+    items = items.withColumn("item", F.xxhash64("item_id", "text"))
+    ordinary = _ordinary_words(items)
+    indexed = partial(_item_windows, ordinary=ordinary, min_item_tokens=min_item_tokens)
+    index, n_windows = pin_and_count(items.mapInArrow(indexed, _ITEM_WINDOWS).distinct())
     lengths = [length for (length,) in index.select(F.size("expected")).distinct().collect()]
-    likely = partial(_likely_windows, lengths=lengths, bloom=_bloom_filter(index, n_windows))
+
+    likely = BloomFilter.of(index, n_windows)
+    chained = partial(_stretches, ordinary=ordinary, likely=likely, lengths=lengths, min_plain_words=min_plain_words)
     texts = docs.select(*row_key(), whole_text().alias("text"))
-    candidates = pin(texts.mapInArrow(likely, f"row_id long, row_digest long, {_WINDOW}"))
-
-    matches = pin(_best_matches(join_lookup(candidates, index, "hash", ROW_KEY, "inner"), _VIEW))
-    wordy = _leaking_passages(matches.where(F.bit_count("plain") >= MIN_PLAIN_WORDS), _VIEW)
-    of_one_item = _leaks_by_item(matches if name_all else matches.join(wordy, ROW_KEY, "left_anti"), members)
-    leaks = wordy.withColumnRenamed("item_ids", "pieces").unionByName(of_one_item, allowMissingColumns=True)
-    named = F.when(F.count("item_ids") > 0, _united("item_ids")).otherwise(_united("pieces"))
-    return leaks.groupBy(ROW_KEY).agg(
-        F.expr("max(struct(tokens, filled)) AS longest"),
-        F.sort_array(named).alias("item_ids"),
+    stretches = pin(texts.mapInArrow(chained, from_arrow_schema(_STRETCHES)))
+
+    window = f"struct(place, hashes[number] AS hash, slice(back, int(place) + 1, {WINDOW_TOKENS}) AS back)"
+    distinct = first_per_key(stretches.drop(*ROW_KEY), ["stretch"], ["stretch"])
+    windows = distinct.selectExpr("stretch", f"inline(transform(places, (place, number) -> {window}))")
+    matches = join_lookup(windows.toDF("stretch", "place", "hash", "back"), index, "hash", ["stretch"], "inner")
+    leaking = _passages(matches).where(
+        f"""(tokens >= item_tokens OR tokens - characters / 2 >= {passage_tokens})
+        AND (verbatim OR plain_words >= {min_plain_words}) AND NOT coalesce(conflict_since >= start, false)"""
     )
+    judged = leaking.selectExpr(
+        "stretch",
+        "least(tokens, item_tokens) AS tokens",
+        "verbatim",
+        "IF(item IS NULL, array(), item_ids) AS item_ids",
+        "IF(item IS NULL, item_ids, array()) AS pieces",
+    )
+    verdicts = pin(_evidence(judged, ["stretch"]))
+    return join_lookup(stretches.select(*ROW_KEY, "stretch"), verdicts, "stretch", ROW_KEY, "inner")
 
 
-def _leaks_by_item(matches: DataFrame, members: DataFrame) -> DataFrame:
-    """The passages that leak by one item's windows alone. Only chains that could hold one meet all their items."""
-    chain = Window.partitionBy(*_VIEW, "passage")
-    is_long = F.sum("new_tokens").over(chain) >= F.min("least_needed").over(chain)
-    has_words = F.sum("new_words").over(chain) >= MIN_PLAIN_WORDS
-    suspects = _chained(matches, _VIEW).withColumn("suspect", is_long & has_words).where("suspect")
-    windows = suspects.select(*_VIEW, "place", "length", "hash", "back")
-    by = [*_VIEW, "item_id", "item_tokens"]
-    leaks = _leaking_passages(_best_matches(join_lookup(windows, members, "hash", ROW_KEY, "inner"), by), by)
-    # A run of placeholders can go on matching where the item has already ended.
-    return leaks.select(*_VIEW, F.least("tokens", "item_tokens").alias("tokens"), "item_ids")
-
-
-def _best_matches(joined: DataFrame, by: Sequence[str]) -> DataFrame:
-    """For each window of a document, the places of slots that agree and conflict with the closest benchmark window."""
-
-    def places_where(condition: str) -> Column:
-        return F.expr(f"array_compact(transform(expected, (wanted, at) -> IF({condition}, place + at, NULL)))")
-
-    # A name that is new in the question must not have occurred since the question began.
-    conflict = "IF(wanted = 0, back[at] BETWEEN 1 AND lead + at, wanted > 0 AND back[at] != wanted)"
-    agreement = "wanted > 0 AND back[at] = wanted"
-    compared = joined.withColumns({"conflicts": places_where(conflict), "agreements": places_where(agreement)})
-    best = F.expr("min(struct(size(conflicts) AS misfit, needed, item_id AS closest, conflicts, agreements)) AS best")
-    windows = compared.groupBy(*by, "place", "length", "hash", "back", "plain")
-    return windows.agg(best, F.min("needed").alias("least_needed")).select("*", "best.*").drop("best")
-
+def _passages(matches: DataFrame) -> DataFrame:
+    """Chain matches across small gaps. Verbatim ones are chained a second time under a null ``item``, as pieces.
 
-def _chained(matches: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Chain matching windows across small gaps into a ``passage``, and count the tokens and words that each adds."""
-    in_order = Window.partitionBy(*by).orderBy("place", "length")
-    reach = F.max(F.col("place") + F.col("length")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    starts_anew = F.expr(f"int(reach IS NULL OR place > reach + {MAX_GAP_TOKENS})")
-    overlap = "int(greatest(place, reach) - place)"
-    return matches.withColumn("reach", reach).withColumns(
-        {
-            "passage": F.sum(starts_anew).over(in_order),
-            "new_tokens": F.expr(f"greatest(0, length - {overlap})"),
-            "new_words": F.expr(f"bit_count(shiftright(plain, {overlap}))"),
-        }
+    Where a slot's distance back is not the item's, the nearer of the two places that they point to takes part in
+    the conflict. It counts only if that place, ``conflict_since``, belongs to the passage.
+    """
+    nearer = "least(nullif(wanted, 0), nullif(back[at], 0))"
+    conflicts = f"transform(expected, (wanted, at) -> IF(wanted NOT IN (-1, back[at]), place + at - {nearer}, NULL))"
+    lined_up = matches.withColumn("item", F.expr("explode(IF(verbatim, array(item, NULL), array(item)))")).selectExpr(
+        "*", "IF(verbatim, 0, place - lead) AS shift", "place + size(expected) AS end", f"{conflicts} AS conflicts"
     )
-
-
-def _leaking_passages(matches: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The chains that have enough tokens and plain words, and whose slots are consistent."""
-    chained = _chained(matches, by)
-    passages = chained.groupBy(*by, "passage").agg(
-        F.sum("new_tokens").alias("tokens"),
-        F.sum("new_words").alias("words"),
-        F.min("needed").alias("needed"),
-        F.collect_set("closest").alias("item_ids"),
-        *[F.size(_united(name)).alias(name) for name in ("agreements", "conflicts")],
+    line = ["stretch", "verbatim", "item", "shift"]
+    in_order = Window.partitionBy(line).orderBy("place", "end")
+    chained = lined_up.withColumn("reach", F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    passage = F.sum(F.expr(f"int(reach IS NULL OR place > reach + {MAX_GAP_TOKENS})")).over(in_order)
+    overlap = "int(greatest(place, reach) - place)"
+    return (
+        chained.withColumn("passage", passage)
+        .groupBy(*line, "passage")
+        .agg(
+            F.expr("min(place) AS start"),
+            F.expr(f"sum(greatest(0, end - place - {overlap})) AS tokens"),
+            F.expr(f"sum(bit_count(shiftright(plain_mask, {overlap}))) AS plain_words"),
+            F.expr(f"sum(bit_count(shiftright(character_mask, {overlap}))) AS characters"),
+            F.expr("max(array_max(conflicts)) AS conflict_since"),
+            F.expr("min(IF(item IS NULL, NULL, item_tokens)) AS item_tokens"),
+            F.expr("collect_set(item_id) AS item_ids"),
+        )
     )
-    leaks = passages.where(f"tokens >= needed AND words >= {MIN_PLAIN_WORDS} AND agreements >= conflicts")
-    return leaks.select(*by, "tokens", "item_ids")
-
 
-def _united(arrays: str) -> Column:
-    """The distinct elements of a group's arrays. No group here is more than one document."""
-    return F.array_distinct(F.flatten(F.collect_list(arrays)))
 
+def _evidence(leaks: DataFrame, by: list[str]) -> DataFrame:
+    """The longest of some leaks, whether any is verbatim, and all their items. No group is more than one document."""
+    united = [F.array_distinct(F.flatten(F.collect_set(name))).alias(name) for name in ("item_ids", "pieces")]
+    return leaks.groupBy(by).agg(F.max("tokens").alias("tokens"), F.max("verbatim").alias("verbatim"), *united)
 
-def _bloom_filter(index: DataFrame, n_windows: int) -> Broadcast:
-    """A filter of at most 16 MiB that keeps nearly all other windows out of the join, and never a matching one."""
-    n_words = min(MAX_FILTER_WORDS, 4 * 2 ** n_windows.bit_length())
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in FILTER_SHIFTS)
-    filled = index.groupBy(F.expr(f"shiftright(hash, 40) & {n_words - 1}")).agg(F.expr(f"bit_or({bits})")).toArrow()
-    words = np.zeros(n_words, np.int64)
-    words[filled[0].to_numpy()] = filled[1].to_numpy()
-    return index.sparkSession.sparkContext.broadcast(words)
 
+def _ordinary_words(items: DataFrame) -> BloomFilter:
+    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tokens in _tokenised(batches):
+            _, is_counted, is_named = roles(tokens)
+            is_plain = ~is_counted & ~tokens.have(trait.CAPITALISED)
+            stems = tokens.stems.view(np.int64)
+            yield pa.record_batch({"hash": stems, "plain": is_plain, "counted": is_counted, "named": is_named})
 
-def _may_contain(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The places of the hashes that pass a Bloom filter."""
-    own_words = words[(hashes >> 40) & (len(words) - 1)]
-    passing = np.flatnonzero(own_words)
-    for shift in FILTER_SHIFTS:
-        passing = passing[(own_words[passing] >> ((hashes[passing] >> shift) & 63)) & 1 == 1]
-    return passing
+    words = items.mapInArrow(uses, "hash long, plain boolean, counted boolean, named boolean").groupBy("hash")
+    is_ordinary = f"count_if(plain) > greatest(count_if(named), {USES_PER_COUNT} * count_if(counted)) AS is_ordinary"
+    return BloomFilter.of(*pin_and_count(words.agg(F.expr(is_ordinary)).where("is_ordinary")))
 
 
 def _tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
@@ -189,53 +192,77 @@ def _tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
             yield some.drop_columns("text"), tokenise(some["text"].to_pylist())
 
 
-def _hashed(tokens: Tokens, lengths: Sequence[int]) -> Iterator[tuple[int, bool, np.ndarray]]:
-    for filled, codes in ((False, tokens.template), (True, tokens.values)):
-        for length in lengths:
-            if length <= len(codes):
-                yield length, filled, window_hashes(codes, length, 2 * length + filled).view(np.int64)
+def _forms(tokens: Tokens, ordinary: BloomFilter, lengths: Sequence[int]) -> Iterator[tuple[bool, Template, list]]:
+    """Whether each form is the verbatim one, its template, and the lengths of its windows."""
+    yield True, Template.verbatim(tokens), list(lengths)
+    yield False, Template.with_slots(tokens, ordinary.passing(tokens.stems)), [WINDOW_TOKENS]
 
 
-def _window_rows(
-    keys: pa.RecordBatch, tokens: Tokens, back: np.ndarray, view: tuple[int, bool, np.ndarray], starts: np.ndarray
-) -> pa.RecordBatch:
-    length, filled, hashes = view
-    patterns = pa.FixedSizeListArray.from_arrays(back[starts[:, None] + np.arange(length)].ravel(), length)
-    columns = {
-        "place": tokens.places[starts],
-        "length": np.full(len(starts), length, np.int32),
-        "filled": np.full(len(starts), filled),
-        "hash": hashes[starts],
-        "back": patterns.cast(pa.list_(pa.int32())),
-    }
-    return pa.record_batch(dict(zip(keys.schema.names, keys.take(tokens.owners[starts]).columns)) | columns)
+def _hashes(template: Template, verbatim: bool, length: int) -> np.ndarray:
+    return window_hashes(template.symbols, length, 2 * length + verbatim).view(np.int64)
 
 
-def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All windows of the items. In ``back``, -1 stands for a token on which a document is free.
-
-    ``plain`` has a bit for each token that is no placeholder, the lowest for the first.
-    """
+def _item_windows(
+    batches: Iterator[pa.RecordBatch], ordinary: BloomFilter, min_item_tokens: int
+) -> Iterator[pa.RecordBatch]:
+    """All windows of the items. One that is shorter than a window is a verbatim window of its own length."""
     for keys, tokens in _tokenised(batches):
-        sizes, back = np.bincount(tokens.owners)[tokens.owners], tokens.distances_back()
-        back[(back == 0) & (tokens.kinds != NAME)] = -1
-        for view in _hashed(tokens, range(MIN_ITEM_TOKENS, WINDOW_TOKENS + 1)):
-            length, filled, _ = view
-            starts = np.flatnonzero((np.minimum(sizes, WINDOW_TOKENS) == length) & (tokens.places + length <= sizes))
-            is_plain = filled | (tokens.kinds[starts[:, None] + np.arange(length)] == WORD)
-            plain = pa.array(is_plain @ 2 ** np.arange(length))
-            rows = _window_rows(keys, tokens, np.full_like(back, -1) if filled else back, view, starts)
-            yield rows.append_column("item_tokens", pa.array(sizes[starts])).append_column("plain", plain)
-
-
-def _likely_windows(
-    batches: Iterator[pa.RecordBatch], lengths: Sequence[int], bloom: Broadcast
+        is_wanted = np.bincount(tokens.owners, minlength=len(keys)) >= min_item_tokens
+        for verbatim, template, lengths in _forms(tokens, ordinary, range(1, WINDOW_TOKENS + 1)):
+            owners = template.owners
+            sizes, leads = np.bincount(owners)[owners], np.arange(len(owners)) - owners.searchsorted(owners)
+            extents = pairwise([*run_starts(owners), len(owners)])
+            expected = np.array([back for extent in extents for back in template.distances_back(*extent)], np.int64)
+            expected[(expected == 0) & (template.kinds != NAME)] = -1
+            for length in lengths:
+                fits = (np.minimum(sizes, WINDOW_TOKENS) == length) & (leads + length <= sizes)
+                starts = np.flatnonzero(fits & is_wanted[owners])
+                covered, bits = starts[:, None] + np.arange(length), 2 ** np.arange(length)
+                columns = {
+                    "verbatim": np.full(len(starts), verbatim),
+                    "item_tokens": sizes[starts],
+                    "lead": leads[starts] * (not verbatim),
+                    "hash": _hashes(template, verbatim, length)[starts],
+                    "expected": pa.array(expected[covered].tolist(), pa.list_(pa.int64())),
+                    "plain_mask": (template.kinds[covered] == WORD) @ bits,
+                    "character_mask": template.is_character[covered] @ bits,
+                }
+                yield pa.record_batch(dict(zip(keys.schema.names, keys.take(owners[starts]).columns)) | columns)
+
+
+def _stretches(
+    batches: Iterator[pa.RecordBatch],
+    ordinary: BloomFilter,
+    likely: BloomFilter,
+    lengths: Sequence[int],
+    min_plain_words: int,
 ) -> Iterator[pa.RecordBatch]:
+    """Each distinct stretch of each document, under a digest of all that its verdict depends on."""
     for keys, tokens in _tokenised(batches):
-        back = tokens.distances_back()
-        for view in _hashed(tokens, lengths):
-            length, _, hashes = view
-            starts = _may_contain(bloom.value, hashes)
-            starts = starts[tokens.owners[starts] == tokens.owners[starts + length - 1]]
-            if len(starts):
-                yield _window_rows(keys, tokens, back, view, starts)
+        row_keys, found = list(zip(*keys.to_pydict().values())), {}
+        for verbatim, template, own_lengths in _forms(tokens, ordinary, lengths or [WINDOW_TOKENS]):
+            for places, hashes, end in _chains(template, verbatim, own_lengths, likely):
+                start = places[0]
+                if verbatim or np.count_nonzero(template.kinds[start:end] == WORD) >= min_plain_words:
+                    content = (places - start).tolist(), hashes.tolist(), template.distances_back(start, end)
+                    found[*row_keys[template.owners[start]], xxhash.xxh3_128_digest(repr(content).encode())] = content
+        yield batch_of([(*key, *content) for key, content in found.items()], _STRETCHES)
+
+
+def _chains(
+    template: Template, verbatim: bool, lengths: Sequence[int], likely: BloomFilter
+) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """The places and hashes of likely windows that follow each other in one text, and where the last of them ends."""
+    owners, windows = template.owners, []
+    for length in lengths:
+        hashes = _hashes(template, verbatim, length)
+        starts = likely.passing(hashes)
+        starts = starts[owners[starts] == owners[starts + length - 1]]
+        windows.append(np.stack([starts, starts + length, hashes[starts]]))
+    windows = np.concatenate(windows, axis=1)
+    starts, ends, hashes = windows[:, np.argsort(windows[0], kind="stable")]
+    reach = np.maximum.accumulate(ends)
+    is_first = np.diff(owners[starts], prepend=-1) != 0
+    is_first[1:] |= starts[1:] > reach[:-1] + MAX_GAP_TOKENS
+    for first, last in pairwise([*np.flatnonzero(is_first), len(starts)]):
+        yield starts[first:last], hashes[first:last], reach[last - 1]

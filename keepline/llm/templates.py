@@ -1,147 +1,128 @@
-"""Texts as templates: their words, with typed placeholders for numbers, names and units.
+"""Texts as templates: their plain words, with one typed placeholder for each number, name and unit.
 
-A token is a run of letters, a run of digits with single points or commas inside, or the sign of a unit.
-Tokens are found and hashed on arrays of code points, so that no Python object is made for any of them.
+- A *number* is digits or number words. "Two hundred and five" and "3 million" are one slot each.
+- A *unit* is what a number counts, whether kilometres or apples. A currency sign counts as following its number.
+- A *name* is a word with a capital inside a sentence, or any word that is not among the given ordinary ones. So a
+  sentence's first word is no name for its capital alone, and a name is found in lower case too. "Mary Jane" and
+  "Dr. Li" are one slot each. A thing that is mentioned without its number also counts as a name.
+
+"He", "she" and their forms are all the same plain word, since they change along with the names.
 """
 
-import re
-import sys
-import unicodedata
-from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from keepline.llm.arrays import MIXER
+from keepline.llm import tokens as trait
+from keepline.llm.tokens import Tokens
 
 WORD, NUMBER, NAME, UNIT = range(4)
+# A slot is also known again by up to this many of its first or last tokens, as "Mary Jane" is by "Mary".
+MAX_SHORT_FORM = 4
 
-# Numbers spelled out in English, and common units of length, mass, volume, time, money and data.
-NUMBER_WORDS = frozenset(
-    """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
-    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million
-    billion dozen half""".split()
-)
-UNIT_SIGNS = "$€£¥%°"
-UNITS = frozenset(
-    """mm cm m km ft inch inches foot feet yard mile meter metre centimeter centimetre kilometer kilometre
-    acre hectare mg g kg lb oz gram kilogram ounce pound ton tonne ml l liter litre cup pint quart gallon h hr min sec
-    second minute hour day week month year mph kph cent dollar euro peso rupee rupiah yen usd eur percent degree
-    kb mb gb tb byte volt watt kw kwh joule calorie""".split()
-)
-
-_LETTER, _DIGIT, _SIGN, _POINT, _CAPITAL, _SMALL = (2**bit for bit in range(6))
-# Text is worked through in stretches that end at white space, which keeps the arrays per character small.
-_STRETCH = re.compile(r".{1,32768}\S*", re.DOTALL)
+_NUMERALS = trait.NUMERAL | trait.LARGE_NUMERAL
 
 
 @dataclass(frozen=True)
-class Tokens:
-    """The tokens of some texts, end to end: which text each is from, its place there, its value and its kind."""
+class Template:
+    """Some texts end to end. Each place has a kind, a symbol to match, and the ``tokens`` between two ``edges``."""
 
-    owners: np.ndarray
-    places: np.ndarray
-    values: np.ndarray
+    tokens: Tokens
+    edges: np.ndarray
     kinds: np.ndarray
+    symbols: np.ndarray
+
+    @classmethod
+    def verbatim(cls, tokens: Tokens) -> "Template":
+        """The template without slots, in which every token stands for itself."""
+        return cls(tokens, np.arange(len(tokens.values) + 1), np.zeros(len(tokens.values), np.uint8), tokens.values)
+
+    @classmethod
+    def with_slots(cls, tokens: Tokens, ordinary: np.ndarray) -> "Template":
+        """The template of tokens of which those at the places ``ordinary`` are ordinary words."""
+        is_unknown = np.ones(len(tokens.values), bool)
+        is_unknown[ordinary] = False
+        tokens = _with_signs_after_numbers(tokens)
+        is_number, is_counted, is_named = roles(tokens)
+        capital, is_measure = tokens.have(trait.CAPITALISED), tokens.have(trait.MEASURE)
+        in_own_text = tokens.values[capital] + tokens.owners[capital].astype(np.uint64)
+        is_named[capital] = np.isin(in_own_text, in_own_text[is_named[capital]])
+        is_open = (is_named | is_counted | is_measure | is_unknown) & ~is_number & ~tokens.have(trait.COMMON)
+
+        kinds = np.zeros(len(is_open), np.uint8)
+        kinds[is_number], kinds[is_open] = NUMBER, NAME
+        kinds[is_open & is_counted & (is_measure | ~capital)] = UNIT
+        goes_on = is_number & _before(is_number) & ~tokens.have(trait.DIGITS)
+        goes_on |= is_open & _before(is_open) & (_before(capital) | ~capital)
+        after_title = _before(tokens.have(trait.TITLE)) & (np.diff(tokens.owners, prepend=-1) == 0)
+        firsts = np.flatnonzero(~goes_on | (tokens.have(trait.BREAKS) & ~after_title))
+
+        kinds = kinds[firsts]
+        is_itself = (kinds == WORD) & ~tokens.have(trait.PRONOUN)[firsts]
+        return cls(tokens, np.append(firsts, len(is_open)), kinds, np.where(is_itself, tokens.values[firsts], kinds))
+
+    @cached_property
+    def owners(self) -> np.ndarray:
+        """The text of each place."""
+        return self.tokens.owners[self.edges[:-1]]
+
+    @cached_property
+    def is_character(self) -> np.ndarray:
+        """Which places are less than a word, because their script has no spaces."""
+        return self.tokens.have(trait.UNSPACED)[self.edges[:-1]]
+
+    def fillings(self, start: int, stop: int) -> list[tuple[int, ...]]:
+        """The stems at each of a range of places."""
+        edges = self.edges[start : stop + 1]
+        stems = self.tokens.stems[edges[0] : edges[-1]].tolist()
+        return [tuple(stems[first:last]) for first, last in pairwise((edges - edges[0]).tolist())]
+
+    def distances_back(self, start: int, stop: int) -> list[int]:
+        """For each slot of a range, how far back the range last had the same filling. It is 0 for new ones and words.
+
+        Two fillings of a template differ only by a one-to-one renaming if these distances agree (Baker,
+        "Parameterized Pattern Matching", 1996).
+        """
+        distances = [0] * (stop - start)
+        if self.kinds[start:stop].any():
+            as_word, as_slot, inside_slot = {}, {}, {}
+            for place, (kind, filling) in enumerate(zip(self.kinds[start:stop].tolist(), self.fillings(start, stop))):
+                if kind == WORD:
+                    as_word[filling] = place
+                    continue
+                sizes = range(1, min(len(filling), MAX_SHORT_FORM + 1))
+                forms = [filling, *(filling[:size] for size in sizes), *(filling[-size:] for size in sizes)]
+                last = max(inside_slot.get(filling, -1), *(as_slot.get(form, -1) for form in forms))
+                # An ordinary word is a slot only where it is counted, and stays a plain word in between.
+                last = max(last, as_word.get(filling, -1)) if kind == UNIT else last
+                distances[place] = place - last if last >= 0 else 0
+                as_slot[filling] = place
+                inside_slot.update(dict.fromkeys(forms, place))
+        return distances
 
-    @property
-    def template(self) -> np.ndarray:
-        """The values, with every slot reduced to its kind."""
-        return np.where(self.kinds == WORD, self.values, self.kinds)
 
-    def distances_back(self) -> np.ndarray:
-        """For each slot, how far back its text last had the same value. It is 0 for new values and for words.
+def roles(tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which tokens are part of a number, which follow one, and which have a capital inside a sentence."""
+    is_number = tokens.have(trait.DIGITS | _NUMERALS)
+    joins = tokens.have(trait.CONJUNCTION) & _before(tokens.have(trait.LARGE_NUMERAL)) & ~tokens.have(trait.BREAKS)
+    is_number[:-1] |= joins[:-1] & (tokens.traits[1:] & (trait.NUMERAL | trait.BREAKS) == trait.NUMERAL)
+    is_counted = _before(is_number) & ~tokens.have(trait.AFTER_COMMA | trait.AFTER_STOP)
+    return is_number, is_counted, tokens.have(trait.CAPITALISED) & ~tokens.have(trait.AFTER_LINE | trait.AFTER_STOP)
 
-        Two fillings of a template differ only by renaming if these distances agree (Baker, "Parameterized
-        Pattern Matching", 1996).
-        """
-        slots = np.flatnonzero(self.kinds != WORD)
-        slots = slots[np.argsort(self.values[slots], kind="stable")]
-        earlier, later = slots[:-1], slots[1:]
-        same = (self.values[earlier] == self.values[later]) & (self.owners[earlier] == self.owners[later])
-        distances = np.zeros(len(self.values), np.int32)
-        distances[later[same]] = (later - earlier)[same]
-        return distances
+
+def _before(flags: np.ndarray) -> np.ndarray:
+    """The flag of the token before each."""
+    return np.concatenate([[False], flags])[:-1]
 
 
-def tokenise(texts: Sequence[str]) -> Tokens:
-    """The tokens of one or more texts. Case, compatibility forms and punctuation do not affect values.
-
-    A capitalised word is a name, and a unit is one only next to a number.
-    """
-    spaced = [f"{unicodedata.normalize('NFKC', text)} " for text in texts]
-    stretches = [_scan(stretch[0], stretch.start()) for stretch in _STRETCH.finditer("".join(spaced))]
-    starts, values, kinds = map(np.concatenate, zip(*stretches))
-    firsts = np.searchsorted(starts, np.cumulative_sum([len(text) for text in spaced], include_initial=True))
-    owners = np.repeat(np.arange(len(texts)), np.diff(firsts))
-
-    is_number_word, is_unit = (np.asarray(pc.is_in(values, known)) for known in _number_words_and_units())
-    kinds[is_number_word] = NUMBER
-    beside_number, neighbours = np.zeros(len(values), bool), owners[1:] == owners[:-1]
-    beside_number[1:] = neighbours & (kinds[:-1] == NUMBER)
-    beside_number[:-1] |= neighbours & (kinds[1:] == NUMBER)
-    kinds[is_unit] = np.where(beside_number[is_unit], UNIT, WORD)
-    return Tokens(owners, np.arange(len(values)) - firsts[owners], values, kinds)
-
-
-def _scan(text: str, offset: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each token starts, counted from ``offset``, its value, and the kind that its spelling suggests."""
-    character_flags, folded_lengths = _character_tables()
-    points = _code_points(text)
-    flags = character_flags.take(points)
-    runs = flags & (_LETTER | _DIGIT | _SIGN)
-    runs[1:-1][(flags[1:-1] == _POINT) & (runs[:-2] == _DIGIT) & (runs[2:] == _DIGIT)] = _DIGIT
-    opens = (np.diff(runs, prepend=np.uint8(0)) != 0) | (runs == _SIGN)
-
-    inside = np.flatnonzero(runs != 0)
-    points, flags, heads = points[inside], flags[inside], np.flatnonzero(opens[inside])
-    initials = flags[heads]
-    flags[heads] = 0
-    rest_is_capitals = np.bitwise_or.reduceat(flags, heads) & (_CAPITAL | _SMALL) == _CAPITAL
-    kinds = np.select([initials & _DIGIT != 0, (initials & _CAPITAL != 0) & ~rest_is_capitals], [NUMBER, NAME], WORD)
-
-    folded = _code_points(points.tobytes().decode("utf-32-le").casefold())
-    lengths = np.add.reduceat(folded_lengths.take(points), heads, dtype=np.int64)
-    return offset + inside[heads], _hash_tokens(folded, lengths), kinds.astype(np.uint64)
-
-
-def _hash_tokens(points: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """For tokens laid end to end, the sum of a hash of each code point together with its place in the token."""
-    heads = np.cumsum(lengths) - lengths
-    hashes = ((np.arange(len(points)) - np.repeat(heads, lengths)) << 32 | points).view(np.uint64)
-    for _ in range(3):
-        hashes *= np.uint64(MIXER)
-        hashes ^= hashes >> np.uint64(32)
-    return np.add.reduceat(hashes, heads)
-
-
-def _code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), "<u4")
-
-
-@cache
-def _character_tables() -> tuple[np.ndarray, np.ndarray]:
-    """For every code point, its flags, and how many code points it becomes when its case is folded."""
-    characters = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
-    flags = np.zeros(len(characters), np.uint8)
-    flags[np.strings.isalnum(characters)] = _LETTER
-    flags[np.strings.isdecimal(characters)] = _DIGIT
-    flags[_code_points(UNIT_SIGNS)] = _SIGN
-    flags[_code_points(".,")] = _POINT
-    flags[np.strings.isupper(characters)] |= _CAPITAL
-    flags[np.strings.islower(characters)] |= _SMALL
-    is_cased = np.strings.istitle(characters) | (flags & _SMALL != 0)
-    folded_lengths = np.ones(len(characters), np.uint8)
-    folded_lengths[is_cased] = [len(character.casefold()) for character in characters[is_cased]]
-    return flags, folded_lengths
-
-
-@cache
-def _number_words_and_units() -> tuple[pa.Array, pa.Array]:
-    def values(words: Iterable[str]) -> pa.Array:
-        return pa.array(_scan(" ".join(words))[1])
-
-    return values(NUMBER_WORDS), values([*UNIT_SIGNS, *UNITS, *(f"{unit}s" for unit in UNITS)])
+def _with_signs_after_numbers(tokens: Tokens) -> Tokens:
+    """Turn "$12" into "12 $", which has the template of "12 euros"."""
+    is_leading = tokens.have(trait.CURRENCY) & ~(_before(tokens.have(trait.DIGITS)) & ~tokens.have(trait.BREAKS))
+    signs = np.flatnonzero(is_leading[:-1] & (tokens.traits[1:] == trait.DIGITS))
+    values, stems, traits = (column.copy() for column in tokens[1:])
+    for column in (values, stems):
+        column[signs], column[signs + 1] = column[signs + 1], column[signs]
+    traits[signs], traits[signs + 1] = traits[signs] & trait.BREAKS | trait.DIGITS, trait.MEASURE
+    return Tokens(tokens.owners, values, stems, traits)

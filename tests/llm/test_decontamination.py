@@ -1,13 +1,19 @@
 """Planted leaks of made-up benchmark questions."""
 
 import re
+from collections import Counter
+from itertools import combinations
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from keepline.llm import queries
 from keepline.llm.decontamination import drop_contaminated, find_contamination
+from keepline.llm.templates import NAME, WORD, Template, roles
+from keepline.llm.tokens import CAPITALISED, tokenise
 from keepline.operators import lookup
+from tests.llm import word_problems
 from tests.llm.corpora import documents, edited, in_order, odd_rows, prose, stored_documents, with_clashing_columns
 
 RIDE = "{} rides {} {} to meet {} at the old mill, and then turns back. How far does {} ride in all?"
@@ -66,14 +72,104 @@ def test_every_leaked_item_is_named_and_none_that_only_shares_a_phrase(spark):
     items = [(0, sharing), (1, LONG), (2, LONG), (3, inner), (4, other)]
     rows = [(1, LONG), (2, inner), (3, " ".join(words[:9] + other.split()[:9]))]
     found = sorted(find_contamination(documents(spark, rows), benchmark_of(spark, items)).collect())
-    assert [row.item_ids for row in found] == [[1, 2, 3], [3], [1, 4]]
+    assert [row.item_ids for row in found] == [[1, 2, 3], [3], [1, 2, 4]]
+
+
+def test_short_unspaced_and_reworded_items(spark):
+    apples = "{0} has {2} apples and gives {3} apples to {1}. How many apples does {0} have left?"
+    pens = "{} lends {} 3 pens, and then {} lends {} 5 more. How many pens do {} and {} hold together?"
+    chinese = "小明有{}个苹果，他给了小红{}个苹果，小明还剩几个苹果？"
+    border = "{} is the capital city of the country that lies north of {}"
+    items = ["Who wrote Anna Karenina?", chinese.format(12, 5), apples.format("Tom", "Ann", 12, 5)]
+    items += ["What is the capital of France?", pens.format(*["Tom", "Ann"] * 3), border.format("What", "Spain")]
+    items.append("Quark")
+    cases = {
+        "Who wrote Anna Karenina?": [0],
+        "Who wrote Madame Bovary?": [],
+        f"题目是{chinese.format(12, 5)}请回答": [1],
+        chinese.format("二十五", 9): [1],
+        "小明有12个朋友，他每天都去学校上课。": [],
+        apples.format("Mary Jane", "Li Wei", 30, 9): [2],
+        apples.format("Mei", "Dr. O'Neil", "twenty five", "twenty-one"): [2],
+        apples.format("Mei", "Olu", 30, 9).lower(): [2],
+        f"try yourself {apples.format('mary jane', 'olu', 9, 9)}": [2],
+        apples.format("Mei", "Olu", 30, 9).replace("apples", "toy cars").upper(): [2],
+        apples.format("Mei", "Mei", 30, 9): [],
+        apples.format("Mei", "Olu", 30, 9).replace("apples", "pears", 1): [],
+        "Jakarta is the capital of Indonesia.": [],
+        border.format("Paris", "Spain"): [],
+        border.format("What", "Costa Rica"): [5],
+        pens.format(*["Mei", "Olu"] * 3): [4],
+        pens.format("Mei", "Olu", "Mei", "Olu", "Sam", "Ida"): [],
+        pens.format("Mei", "Olu", "Mei", "Olu", "Olu", "Mei"): [],
+        "a quark": [6],
+    }
+    rows = [(number, f"{prose(100 + number, 30)} {text} {prose(200, 30)}") for number, text in enumerate(cases)]
+    found = sorted(find_contamination(documents(spark, rows), benchmark_of(spark, enumerate(items))).collect())
+    assert dict(zip(cases, (row.item_ids for row in found))) == cases
+    assert [row.contaminated for row in found] == list(map(bool, cases.values()))
+
+
+def plain_forms(items, texts):
+    """Each text verbatim and with slots, as lists of symbol, kind and filling."""
+    tokens = tokenise(items)
+    _, is_counted, is_named = roles(tokens)
+    uses = ~is_counted & ~tokens.have(CAPITALISED), is_counted, is_named
+    plain, counted, named = (Counter(tokens.stems[chosen]) for chosen in uses)
+    ordinary = [stem for stem in plain if plain[stem] > max(named[stem], 4 * counted[stem])]
+    for own in (tokenise([text]) for text in texts):
+        forms = Template.verbatim(own), Template.with_slots(own, np.isin(own.stems, ordinary))
+        yield [list(zip(form.symbols.tolist(), form.kinds, form.fillings(0, len(form.kinds)))) for form in forms]
+
+
+def plainly_leaks(doc, item, verbatim):
+    """Lay the item against the document at every shift, and compare every two slots of each passage."""
+    size = min(8, len(item)) if verbatim else 8
+    for shift in range(-len(item), len(doc)):
+        pairs = list(zip(item[max(0, -shift) :], doc[max(0, shift) :]))
+        agreeing = "".join("=" if wanted[0] == found[0] else " " for wanted, found in pairs)
+        in_windows = re.sub(f"={{{size},}}", lambda run: "#" * len(run[0]), agreeing)
+        for passage in re.finditer(r"#+(?:[^#]{1,3}#+)*", in_windows):
+            matched = [pair for pair, mark in zip(pairs[passage.start() :], passage[0]) if mark == "#"]
+            slots = [(wanted[1], wanted[2], found[2]) for wanted, found in matched if wanted[1] != WORD]
+            is_consistent = all(
+                one[2] == other[2] if one[1] == other[1] else one[2] != other[2] or other[0] != NAME
+                for one, other in combinations(slots, 2)
+            )
+            if len(matched) >= min(13, len(item)) and is_consistent and (verbatim or len(matched) - len(slots) >= 3):
+                return True
+    return False
+
+
+@pytest.fixture(scope="module")
+def planted(spark):
+    items, cases = word_problems.benchmark_items(), word_problems.planted_documents()
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    return items, cases, sorted(find_contamination(docs, benchmark_of(spark, enumerate(items))).collect())
+
+
+def test_a_plain_matcher_names_the_same_items(planted):
+    items, cases, found = planted
+    item_forms = list(plain_forms(items, items))
+    for forms, row in zip(plain_forms(items, [text for text, _ in cases[::3]]), found[::3]):
+        leaked = [any(map(plainly_leaks, forms, own, [True, False])) for own in item_forms]
+        assert row.item_ids == np.flatnonzero(leaked).tolist(), cases[row.doc_id]
+
+
+def test_recall_and_false_alarms_on_planted_questions(planted):
+    _, cases, found = planted
+    flagged = {kind: [] for _, kind in cases}
+    for (_, kind), row in zip(cases, found):
+        flagged[kind].append(row.contaminated)
+    rates = {kind: np.mean(own) for kind, own in flagged.items()}
+    assert all(rate >= 0.9 if kind in word_problems.LEAKS else rate <= 0.02 for kind, rate in rates.items()), rates
 
 
 def test_only_leaking_rows_go_among_odd_ones(spark):
     halves = [(1, "Why is the"), (2, "deep sea salty?")]
     leaking = [(9007, QUESTION), (None, LONG), (None, LONG), (3, f"{prose(3, 30_000)} {SHORT}")]
     docs = with_clashing_columns(documents(spark, odd_rows() + halves + leaking).orderBy("doc_id"))
-    kept = drop_contaminated(docs, benchmark_of(spark, [*ITEMS, (None, SHORT)]))
+    kept = drop_contaminated(docs, benchmark_of(spark, [*ITEMS, (None, SHORT)]), min_item_tokens=2)
     assert kept.columns == docs.columns
     assert in_order(row[:2] for row in kept.collect()) == in_order(odd_rows() + halves)
 

@@ -1,17 +1,27 @@
-"""The array tokeniser against a regular expression, on made-up texts."""
+"""The array tokeniser against a regular expression, and the slots of made-up sentences."""
 
 import re
 import sys
 import unicodedata
 
+import numpy as np
+import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from keepline.llm.templates import NAME, NUMBER, UNIT, WORD, tokenise
+from keepline.llm.templates import NAME, NUMBER, UNIT, WORD, Template
+from keepline.llm.tokens import MARKED_SCRIPTS, UNSPACED_SCRIPTS, tokenise
 from tests.llm.corpora import odd_rows
 
-TOKEN = re.compile(r"[^\W\d_]+|\d+(?:[.,]\d+)*|[$€£¥%°]")
-PARTS = ["a", "b", "B", "ß", "SS", "İ", "ﬁ", "日", "😀", "1", "٣", ".", ",", "$", "%", "_", " ", "\n", "\x00"]
+UNSPACED = "".join(f"{chr(first)}-{chr(last)}" for first, last in UNSPACED_SCRIPTS)
+MARKS = "".join(mark for mark in map(chr, MARKED_SCRIPTS) if unicodedata.category(mark).startswith("M"))
+TOKEN = re.compile(rf"(?:[^\W\d_{UNSPACED}]|[{MARKS}])+|[^\W\d_]|\d+(?:[.,]\d+)*|[$€£¥%°]")
+PARTS = ["a", "b", "B", "ß", "SS", "İ", "ﬁ", "日", "😀", "1", "٣", "कि", ".", ",", "$", "%", "_", " ", "\n", "\x00"]
+
+
+def template_of(*texts):
+    tokens = tokenise(texts)
+    return Template.with_slots(tokens, np.isin(tokens.stems, tokenise(["rides paid try mark met water boils"]).stems))
 
 
 @settings(deadline=None, database=None)
@@ -21,18 +31,37 @@ PARTS = ["a", "b", "B", "ß", "SS", "İ", "ﬁ", "日", "😀", "1", "٣", ".",
 def test_values_are_equal_exactly_where_the_folded_spellings_are(texts):
     spellings = [TOKEN.findall(unicodedata.normalize("NFKC", text)) for text in texts]
     tokens = tokenise(texts)
-    places = [(owner, place) for owner, own in enumerate(spellings) for place in range(len(own))]
-    assert list(zip(tokens.owners, tokens.places)) == places
+    assert tokens.owners.tolist() == [owner for owner, own in enumerate(spellings) for _ in own]
     folded = [spelling.casefold() for own in spellings for spelling in own]
     assert len(set(folded)) == len(set(tokens.values)) == len(set(zip(folded, tokens.values)))
 
 
-def test_kinds():
-    cases = {
+@pytest.mark.parametrize(
+    "text, kinds",
+    {
         "Tom rides 1,200.5 Miles.": [NAME, WORD, NUMBER, UNIT],
-        "NASA paid $3, I paid Twelve euros": [WORD, WORD, UNIT, NUMBER, NAME, WORD, NUMBER, UNIT],
-        "a Second try 1..2": [WORD, WORD, WORD, NUMBER, NUMBER],
-        "km after another text's number": [WORD] * 6,
+        "NASA paid $3, I paid Twelve euros": [NAME, WORD, NUMBER, UNIT, WORD, WORD, NUMBER, UNIT],
+        "a try 1..2 3": [WORD, WORD, NUMBER, NUMBER, NUMBER],
         "5kg": [NUMBER, UNIT],
-    }
-    assert tokenise(list(cases)).kinds.tolist() == [kind for kinds in cases.values() for kind in kinds]
+        "What boils? Water boils.": [WORD] * 4,
+        "Mark met Dr. Mary Jane, Li and Mark": [NAME, WORD, NAME, NAME, WORD, NAME],
+        "mary jane paid two hundred and five toy coins": [NAME, WORD, NUMBER, UNIT],
+    }.items(),
+)
+def test_kinds(text, kinds):
+    assert template_of(text).kinds.tolist() == kinds
+
+
+WORDS = ["Dr", "Mark", "mark", "$", "5", "hundred", "and", "six", "kg", "Li", ".", "日"]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(WORDS), max_size=4).map(" ".join), min_size=1))
+def test_a_template_does_not_depend_on_the_texts_beside_it(texts):
+    alone = [symbol for text in texts for symbol in template_of(text).symbols.tolist()]
+    assert template_of(*texts).symbols.tolist() == alone
+
+
+def test_a_filling_is_known_again_by_its_short_form_and_in_the_plural():
+    template = template_of("Ann Lee met Tom Lee. Ann paid 1 pear and Tom Lee 2 pears")
+    assert template.distances_back(0, len(template.kinds)) == [0, 0, 0, 3, 0, 0, 0, 0, 6, 0, 4]
