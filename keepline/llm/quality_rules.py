@@ -4,6 +4,9 @@ Two base rules are fixed: a document needs 20 words, and at most 30% of them may
 The other rules each have a ladder of cutoffs from lenient to strict, and all climb it together. The ladder
 is fixed before any label is seen, so every labelled document serves as holdout. Each stratum gets the level
 that makes the fewest mistakes among those whose exact binomial bound on false rejection is low enough.
+
+Only a stratum's own labels certify its level. What is junk in one language can be ordinary in another, so a
+stratum with too few labels borrows nothing: it stays at level 0, where only the base rules apply.
 """
 
 import operator
@@ -33,6 +36,7 @@ COUNTS = [*BASE_COUNTS, "n_lines", "n_capitals", "n_punctuation", "n_stutters"]
 BASE_FAILED = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
 
 _CHOICE_SCHEMA = "level int, good_rejected long, good_labelled long, rejection_bound double"
+_CERTIFICATE = ["level", "rejection_bound"]
 
 
 @dataclass(frozen=True)
@@ -70,14 +74,14 @@ RULES = (
 class QualityFilter:
     """Rules with a level for each stratum.
 
-    ``levels`` has a ``stratum`` and the fields of ``Choice`` for each stratum with enough labels for a guarantee
-    of its own. All others, and new ones, take ``pooled``, whose guarantee holds for the corpus as a whole.
+    ``levels`` has a ``stratum`` and the fields of ``Choice`` for each stratum that has labels. One with fewer than
+    ``labels_needed`` good ones is at level 0, and so is any stratum that the table lacks.
     """
 
     rules: Sequence[Rule]
     strata: Sequence[str]
     levels: DataFrame
-    pooled: Choice
+    labels_needed: int
 
     @classmethod
     def calibrate(
@@ -93,41 +97,41 @@ class QualityFilter:
 
         With the given ``confidence``, and by Bonferroni's correction in all strata at once, the rules reject
         at most ``max_false_rejection`` of the good documents that pass the base rules. Null is a stratum like
-        any other. Null and contradictory labels are ignored, and with too few labels only the base rules apply.
+        any other. Null and contradictory labels are ignored. Copies of a text count as one trial, since they
+        pass or fail together.
         """
         holdout = _labelled_counts(docs, labels, strata).where(f"NOT ({BASE_FAILED})")
-        placed = holdout.select("stratum", "label", _first_level(rules).alias("level"))
-        tally = pin(placed.groupBy("stratum", "level").agg(F.expr("sum(label) good"), F.expr("sum(1 - label) bad")))
+        trials = holdout.select("stratum", "label", "text_hash", _first_level(rules).alias("level")).distinct()
+        tally = trials.groupBy("stratum", "level").agg(F.expr("sum(label) AS good"), F.expr("sum(1 - label) AS bad"))
         cells = F.collect_list(F.struct("level", "good", "bad")).alias("cells")
-        by_stratum = tally.groupBy("stratum").agg(cells, F.sum("good").alias("good"))
         # A stratum too small to pass any test uses up none of the error.
-        testable, n_testable = pin_and_count(
-            by_stratum.where(F.col("good") >= trials_needed(max_false_rejection, 1 - confidence))
-        )
-        error = (1 - confidence) / (n_testable + 1)
+        is_testable = f"int(good >= {trials_needed(max_false_rejection, 1 - confidence)})"
+        by_stratum = tally.groupBy("stratum").agg(cells, F.sum("good").alias("good"))
+        by_stratum, n_testable = pin_and_count(by_stratum, is_testable)
+        error = (1 - confidence) / max(1, n_testable)
 
+        @F.udf(returnType=_CHOICE_SCHEMA, useArrow=True)
         def choose(cells: list) -> Choice:
             good, bad = [0] * (LEVELS + 1), [0] * (LEVELS + 1)
             for cell in cells:
                 good[cell["level"] - 1], bad[cell["level"] - 1] = cell["good"], cell["bad"]
             return choose_level(good, bad, max_false_rejection, error)
 
-        choice = F.udf(choose, _CHOICE_SCHEMA, useArrow=True)
-        large = testable.where(F.col("good") >= trials_needed(max_false_rejection, error))
-        levels = pin(large.select("stratum", choice("cells").alias("choice")).select("stratum", "choice.*"))
-        pooled = tally.groupBy("level").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
-        return cls(rules, strata, levels, choose(pooled.collect()))
+        levels = pin(by_stratum.select("stratum", choose("cells").alias("choice")).select("stratum", "choice.*"))
+        return cls(rules, strata, levels, trials_needed(max_false_rejection, error))
 
     def judge(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, base counts, ``base_failed``, ``kept``, and the calibrated ``broken_rules``.
 
+        ``level`` is that of the row's stratum, and ``rejection_bound`` the certified bound on the share of its good
+        documents that this level rejects. Both are 0 where only the base rules apply.
+
         A null or empty text has counts of 0, and fails the base rules. A ratio equal to its cutoff passes. Every
         row is judged by itself, whatever its id. Further columns are left out, and an empty table stays empty.
         """
         broken = [F.when(rule.first_level() <= F.col("level"), rule.name) for rule in self.rules]
-        return self._judged(docs, F.col("doc_id")).select(
-            "doc_id", *BASE_COUNTS, "base_failed", "kept", F.array_compact(F.array(*broken)).alias("broken_rules")
-        )
+        judged = self._judged(docs, F.col("doc_id")).withColumn("broken_rules", F.array_compact(F.array(*broken)))
+        return judged.select("doc_id", *BASE_COUNTS, "base_failed", "kept", "broken_rules", *_CERTIFICATE)
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The documents that pass the base rules and the calibrated ones."""
@@ -135,9 +139,9 @@ class QualityFilter:
 
     def _judged(self, docs: DataFrame, carried: Column) -> DataFrame:
         rows = docs.select(carried, "text", _stratum(self.strata), F.xxhash64("doc_id").alias("spread"))
-        placed = join_lookup(rows, self.levels.select("stratum", "level"), "stratum", ["spread"])
-        level = F.coalesce("level", F.lit(self.pooled.level))
-        counted = _with_counts(placed).withColumns({"level": level, "base_failed": F.expr(BASE_FAILED)})
+        certified = self.levels.where("level > 0").select("stratum", *_CERTIFICATE)
+        placed = join_lookup(rows, certified, "stratum", ["spread"]).fillna(0, _CERTIFICATE)
+        counted = _with_counts(placed).withColumn("base_failed", F.expr(BASE_FAILED))
         return counted.withColumn("kept", ~F.col("base_failed") & (_first_level(self.rules) > F.col("level")))
 
 
@@ -152,7 +156,7 @@ def _first_level(rules: Sequence[Rule]) -> Column:
 def _labelled_counts(docs: DataFrame, labels: DataFrame, strata: Sequence[str]) -> DataFrame:
     """Few labels go to the texts, and many meet the counts of all texts. No text is shuffled either way."""
     known, are_few = pin_and_weigh(known_labels(labels, "quality"))
-    texts = docs.select("doc_id", "text", _stratum(strata))
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), _stratum(strata))
     if are_few:
         return _with_counts(texts.join(F.broadcast(known), "doc_id"))
     return _with_counts(texts).join(known, "doc_id")

@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from itertools import batched
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -51,7 +52,7 @@ def test_base_rules_alone_judge_odd_rows_without_labels(spark):
     docs = with_clashing_columns(documents(spark, [(*row, None) for row in rows], ["lang"]))
     rules = QualityFilter.calibrate(docs, labels_of(spark, []))
     expected = [plain_base(*row) for row in rows]
-    assert in_order(rules.judge(docs).collect()) == in_order((*base, not base[-1], []) for base in expected)
+    assert in_order(rules.judge(docs).collect()) == in_order((*base, not base[-1], [], 0, 0.0) for base in expected)
     kept = rules.keep(docs)
     assert kept.columns == docs.columns
     assert in_order(row[:2] for row in kept.collect()) == in_order(row for row in rows if not plain_base(*row)[-1])
@@ -69,7 +70,26 @@ def test_each_stratum_gets_cutoffs_that_spare_its_good_documents(spark, monkeypa
     rules = QualityFilter.calibrate(docs, labels_of(spark, labels))
     assert {row.doc_id for row in rules.keep(docs).collect()} == {row[0] for row in good} | {3000, 3002}
     bounds = {row.good_labelled: row.rejection_bound for row in rules.levels.collect()}
-    assert bounds == pytest.approx({size: 1 - (0.05 / 3) ** (1 / size) for size in (149, 150)})
+    assert bounds == pytest.approx({size: 1 - (0.05 / 2) ** (1 / size) for size in (149, 150)})
+
+
+def test_no_stratum_is_judged_by_cutoffs_that_its_own_labels_do_not_certify(spark):
+    def compounds(seed):
+        return " ".join(map("".join, batched(prose(seed, 300).split(), 5)))
+
+    needed = trials_needed(0.05, 0.05 / 3)
+    sizes = {"large": 300, "just enough": needed, "one short": needed - 1}
+    good = [(prose(seed, 60), stratum) for stratum, size in sizes.items() for seed in range(size)]
+    good += [(compounds(seed), "long words") for seed in range(50)] + [(prose(0, 60), "copies")] * 200
+    bad = [(compounds(seed), stratum) for stratum in [*sizes, "copies"] for seed in range(20)]
+    rows = [(doc_id, *row) for doc_id, row in enumerate([*good, *bad, (compounds(0), "unseen")])]
+    docs, labels = documents(spark, rows, ["lang"]), labels_of(spark, enumerate([1] * len(good) + [0] * len(bad)))
+    rules = QualityFilter.calibrate(docs, labels)
+    assert rules.labels_needed == needed
+    for (doc_id, _, stratum), found in zip(rows, sorted(rules.judge(docs).collect()), strict=True):
+        is_certified = stratum in ("large", "just enough")
+        assert (found.level > 0) == is_certified == (0 < found.rejection_bound <= 0.05)
+        assert found.kept == (doc_id < len(good) or not is_certified)
 
 
 def test_empty_table(spark):
@@ -81,7 +101,9 @@ def test_query_rejects_junk_and_keeps_good_documents(spark, medium_tables):
     found = queries.quality_verdicts(spark, medium_tables).collect()
     assert in_order(row[:7] for row in found) == in_order(plain_base(*row) for row in stored_documents(medium_tables))
     quality = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{medium_tables}/labels.parquet").to_pylist()}
-    judged = [row for row in found if not row.base_failed]
+    assert all(row.kept != row.base_failed for row in found if row.level == 0)
+    judged = [row for row in found if not row.base_failed and row.level > 0]
+    assert len(judged) > len(found) / 2
     kept = [np.mean([row.kept for row in judged if quality.get(row.doc_id) == label]) for label in (0, 1)]
     assert kept[0] < 0.1 and kept[1] > 0.99
 
