@@ -1,47 +1,61 @@
 """A web page as a flat list of text blocks, each with the features that tell an article from its frame.
 
-Word count and link density of a block and its neighbours are from Kohlschütter et al., "Boilerplate
-Detection Using Shallow Text Features" (2010). They cannot tell a one-word paragraph from a caption of an
-advert, or a long comment from the article, so a block also notes what kind of elements enclose it.
+The word count and link density of a block and of its two neighbours are from Kohlschütter et al., "Boilerplate
+Detection Using Shallow Text Features" (2010), and work on any page. They cannot tell a long comment from a paragraph,
+so a block also notes what the markup around it hints at. No hint removes or keeps a block here. Many pages have none
+and some mislead, and how far each can be trusted is for the classifier to learn.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
-FEATURES = """
-    words link_density previous_words previous_link_density next_words next_link_density
-    is_paragraph is_headline in_margin in_article in_densest page_has_article
-""".split()
+SHALLOW_FEATURES = "words link_density previous_words previous_link_density next_words next_link_density".split()
+MARKUP_FEATURES = {
+    "previous_gap": "the elements that end or begin between the block before and this one",
+    "next_gap": "the same towards the next block",
+    "element": "0 for loose text, 1 in a paragraph, item or cell, 2 in a heading and 3 in a main heading",
+    "frame_hint": "the strongest hint of a frame around the block, unless its element wraps the whole page",
+    "article_hint": "the strongest hint of the article around the block",
+    "rival_words": "the words outside links and frames that lie under a stronger hint of the article",
+}
+FEATURES = [*SHALLOW_FEATURES, *MARKUP_FEATURES]
 
 # HTML elements by their effect on the text.
 INLINE = frozenset(
-    """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp
-    small span strike strong sub sup time tt u var wbr""".split()
+    """a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s samp
+    small span strike strong sub sup time tt u var""".split()
 )
+INLINE_EMPTY = {"br": " ", "img": "", "wbr": ""}
 EMPTY = frozenset("area base col embed hr input link meta param source track".split())
 UNSEEN = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
-PARAGRAPHS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
 ENDED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
-
-# Elements, and words in a class, id or role, by which pages commonly mark their margins and their article.
-MARGIN_TAGS = frozenset("aside button dialog footer form header label menu nav".split())
-MARGIN_NAMES = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr header
-    login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended
-    related replies reply share sharing side sidebar signup social sponsor sponsored subscribe topbar widget""".split()
+TEXT_ELEMENTS = dict.fromkeys("blockquote dd dt figcaption li p pre td th".split(), 1)
+TEXT_ELEMENTS |= dict.fromkeys("h2 h3 h4 h5 h6".split(), 2) | {"h1": 3}
+
+# Elements, and words in a class, id or role, that hint at the frame or at the article, by the strength of the hint.
+# An ambiguous word may also be a topic, most of all in an id, which is often made from a heading.
+TOPICAL, AMBIGUOUS, CLEAR, CERTAIN = 1, 2, 3, 4
+FRAME_TAGS = dict.fromkeys("aside button dialog footer label menu nav".split(), CERTAIN)
+FRAME_TAGS |= {"form": CLEAR, "header": AMBIGUOUS}
+AMBIGUOUS_NAMES = frozenset(
+    """advertising alert banner cookie cookies discussion header login menu navigation notice recommended related
+    share sharing side social""".split()
 )
-ARTICLE_TAGS = frozenset(["article", "main"])
-ARTICLE_NAMES = frozenset("article content entry main post story".split())
-
-# How many times more its words count if an element has a headline, and again if it is marked as the article.
-MARK_WEIGHT = 4
+CLEAR_NAMES = frozenset(
+    """ad ads adsbygoogle advert advertisement adverts breadcrumb breadcrumbs comment comments complementary consent
+    contentinfo copyright dialog disclaimer footer gdpr masthead modal nav navbar newsletter pager pagination popup
+    promo replies reply sidebar signup sponsor sponsored subscribe topbar widget""".split()
+)
+ARTICLE_TAGS = {"main": 1, "article": 2}
+ARTICLE_NAMES = {"content": 1, "main": 1, "article": 2, "entry": 2, "post": 2, "story": 2}
+OPENING_WORDS = 20
 
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A name such as "has-sidebar" or "category-social" describes the element's content or state, not the element.
+_MODIFIER = re.compile(r"(?<![A-Za-z])(?:category|has|no|tag|topic|with|without)[-_A-Z]\S*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -50,89 +64,83 @@ class _Element:
     tag: str
     parent: "_Element | None" = None
     unseen: bool = False
-    in_margin: bool = False
-    is_marked: bool = False
-    under_mark: bool = False
-    in_article: bool = False
-    in_densest: bool = False
-    has_headline: bool = False
-    plain_words: int = 0
-    density: float = 0.0
-
-    def lineage(self) -> Iterator["_Element"]:
-        element = self
-        while element:
-            yield element
-            element = element.parent
+    frame_hint: int = 0
+    article_hint: int = 0
+    closest_block_tag: str = ""
 
 
 @dataclass
 class _Block:
-    text: str
-    words: int
-    link_density: float
     element: _Element
-
-    @property
-    def plain_words(self) -> int:
-        return round(self.words * (1 - self.link_density))
+    gap: int = 0
+    pieces: list[str] = field(default_factory=list)
+    linked_words: int = 0
 
 
 def text_blocks(html: str) -> list[tuple]:
     """The text of each visible block, followed by its ``FEATURES``. Broken markup is read as far as it goes."""
     page = _Flattener()
     page.read(html)
-    blocks = page.blocks
-    _settle_margins(page.elements, blocks)
-    _settle_article(page.elements, blocks)
-    has_article = any(block.element.in_article and not block.element.in_margin for block in blocks)
-    shallow = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
+    texts = ["".join(block.pieces).split() for block in page.blocks]
+    plain = [max(0, len(words) - block.linked_words) for block, words in zip(page.blocks, texts)]
+    shallow = [(0, 0), *((len(words), 1 - own / len(words)) for words, own in zip(texts, plain)), (0, 0)]
+    gaps = [*(block.gap for block in page.blocks), 0]
+    hints = _hints(page.elements, [(block.element, own) for block, own in zip(page.blocks, plain)])
     rows = []
-    for block, previous, own, following in zip(blocks, shallow, shallow[1:], shallow[2:]):
-        at = block.element
-        marks = at.tag in PARAGRAPHS, at.tag == "h1", at.in_margin, at.in_article, at.in_densest, has_article
-        rows.append((block.text, *map(float, (*own, *previous, *following, *marks))))
+    for place, (block, words) in enumerate(zip(page.blocks, texts)):
+        neighbours = *shallow[place + 1], *shallow[place], *shallow[place + 2], *gaps[place : place + 2]
+        element = TEXT_ELEMENTS.get(block.element.closest_block_tag, 0)
+        rows.append((" ".join(words), *map(float, (*neighbours, element, *hints[place]))))
     return rows
 
 
-def _settle_margins(elements: list[_Element], blocks: list[_Block]) -> None:
-    """Put everything inside a marked margin in the margin too."""
-    root, *inner = elements
-    for block in blocks:
-        block.element.plain_words += block.plain_words
-    for element in reversed(inner):
-        element.parent.plain_words += element.plain_words
-        element.parent.has_headline |= element.has_headline
-    for element in inner:
-        # Whatever holds the headline and most of the text wraps the page, even if it is a form or "with-sidebar".
-        wraps_page = element.has_headline and 2 * element.plain_words > root.plain_words and element.tag != "header"
-        element.in_margin = element.parent.in_margin or (element.in_margin and not wraps_page)
+def _hints(elements: list[_Element], blocks: list[tuple[_Element, int]]) -> list[tuple[int, int, int]]:
+    """The last three features of blocks, given as their elements and their words outside links."""
+    frame = _frame_hints(elements, blocks)
+    unframed = Counter()
+    for element, words in blocks:
+        unframed[element.article_hint] += words if frame[element] < CLEAR else 0
+    rivals = {own: sum(words for hint, words in unframed.items() if hint > own) for own in unframed}
+    return [(frame[element], element.article_hint, rivals[element.article_hint]) for element, _ in blocks]
 
 
-def _settle_article(elements: list[_Element], blocks: list[_Block]) -> None:
-    """Find the element whose own paragraphs hold the most plain words, and the marked article around it.
+def _frame_hints(elements: list[_Element], blocks: list[tuple[_Element, int]]) -> dict[_Element | None, int]:
+    """The strongest hint on each element or around it. ``elements`` has parents before their children.
 
-    Marks are often nested, as in a main column that holds the article and what follows it. The article is the
-    closest element under a mark that also holds a headline, or else the closest marked one.
+    A form or a "sidebar-left" wraps the page if it holds most of its words. Long comments hold as many, so it must
+    also hold the opening: the first block that is marked as the article, or else the first of some length.
     """
-    for element in elements[1:]:
-        element.under_mark = element.is_marked or element.parent.under_mark
-    for block in blocks:
-        if not block.element.in_margin:
-            holder = block.element.parent if block.element.tag in PARAGRAPHS else block.element
-            holder.density += block.plain_words
-            (holder.parent or holder).density += block.plain_words / 2
-    densest = max(elements, key=lambda at: at.density * MARK_WEIGHT ** (at.under_mark + at.has_headline))
-    densest.in_densest = True
-    if around := [element for element in densest.lineage() if element.under_mark]:
-        min(around, key=lambda at: 0 if at.has_headline else 1 if at.is_marked else 2).in_article = True
-    for element in elements[1:]:
-        element.in_densest |= element.parent.in_densest
-        element.in_article |= element.parent.in_article
+    words = Counter()
+    for element, own in blocks:
+        words[element] += own
+    for element in reversed(elements):
+        words[element.parent] += words[element]
+    large = {at for at in elements if 2 * words[at] > words[None] and 0 < at.frame_hint < CERTAIN}
+
+    def inherited(ignored: set[_Element]) -> dict[_Element | None, int]:
+        hints = {None: 0}
+        for at in elements:
+            hints[at] = max(hints[at.parent], 0 if at in ignored else at.frame_hint)
+        return hints
+
+    hints = inherited(large)
+    if not large:
+        return hints
+    free = [(element, own) for element, own in blocks if own and hints[element] < AMBIGUOUS]
+    openings = [at for at, _ in free if at.article_hint > 1] + [at for at, own in free if own >= OPENING_WORDS]
+    opening, around_opening = next(iter(openings), None), set()
+    while opening:
+        around_opening.add(opening)
+        opening = opening.parent
+    return inherited(large & around_opening) if around_opening else hints
 
 
 class _Flattener(HTMLParser):
-    """Ends a block at every tag that is not inline, and keeps track of the elements that are open."""
+    """Ends a block at every tag that is not inline, and keeps track of the elements that are open.
+
+    An inline element with a strong hint of a frame, such as an advert inside a paragraph, is a block of its own. It
+    follows the block around it, which it does not cut in two.
+    """
 
     def __init__(self):
         super().__init__()
@@ -141,8 +149,8 @@ class _Flattener(HTMLParser):
         self._current = self.elements[0]
         self._open_tags: Counter[str] = Counter()
         self._link_holder: _Element | None = None
-        self._pieces: list[str] = []
-        self._linked_words = 0
+        self._unfinished: dict[_Element, _Block] = {}
+        self._gap = 0
 
     def read(self, html: str) -> None:
         """Parse a whole page, around three faults of the standard parser.
@@ -152,58 +160,78 @@ class _Flattener(HTMLParser):
         last tag flushes the text instead.
         """
         self.feed(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.replace("<![", "<!_[")) + "<br>")
-        self._end_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "br":
-            self._pieces.append(" ")
-        elif tag == "a" and any(name == "href" for name, _ in attrs):
-            self._link_holder = self._current
-        elif tag not in INLINE:
+        if tag in INLINE_EMPTY:
+            self.handle_data(INLINE_EMPTY[tag])
+        elif tag in INLINE:
+            if tag == "a" and any(name == "href" for name, _ in attrs):
+                self._link_holder = self._current
+            element = self._described(tag, attrs)
+            # In a listing, a span of the class "comment" is highlighted code.
+            is_frame = element.frame_hint >= CLEAR and not self._open_tags["pre"]
+            if is_frame or element.unseen or self._current.tag == tag:
+                self._open(element)
+        else:
             if tag not in UNSEEN:
-                self._end_block()
-                if self._current.tag == "p":
-                    self._close_current()
-            if tag in ENDED_BY_SIBLING and self._current.tag == tag:
-                self._close_current()
+                self._unfinished = {}
+                if self._current.closest_block_tag == "p":
+                    self._close("p")
+            if tag in ENDED_BY_SIBLING and self._current.closest_block_tag == tag:
+                self._close(tag)
             if tag not in EMPTY:
-                self._open(tag, {} if tag in ("html", "body") else dict(attrs))
+                self._open(self._described(tag, [] if tag in ("html", "body") else attrs))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._link_holder = None
-        elif tag not in INLINE and tag != "br":
-            if tag not in UNSEEN:
-                self._end_block()
-            while self._open_tags[tag] and self._close_current() != tag:
-                pass
+        if tag not in INLINE and tag not in INLINE_EMPTY and tag not in UNSEEN:
+            self._unfinished = {}
+        if tag not in INLINE or self._current.tag == tag:
+            self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self._current.unseen:
-            self._pieces.append(data)
-            if self._link_holder:
-                self._linked_words += len(data.split())
-
-    def _open(self, tag: str, attrs: dict[str, str | None]) -> None:
-        element = _Element(tag, self._current, self._current.unseen or tag in UNSEEN, has_headline=tag == "h1")
-        named = " ".join(attrs.get(name) or "" for name in ("class", "id", "role")) if attrs else ""
-        names = set(map(str.lower, _NAME_PARTS.findall(named)))
-        element.in_margin = tag in MARGIN_TAGS or not names.isdisjoint(MARGIN_NAMES)
-        element.is_marked = tag in ARTICLE_TAGS or not names.isdisjoint(ARTICLE_NAMES)
-        element.unseen |= "hidden" in attrs or bool(_INVISIBLE_STYLE.search(attrs.get("style") or ""))
+        block = self._unfinished.get(self._current)
+        if not block and data.strip() and not self._current.unseen:
+            block = self._unfinished[self._current] = _Block(self._current, self._gap if self.blocks else 0)
+            self.blocks.append(block)
+            self._gap = 0
+        if block:
+            block.pieces.append(data)
+            block.linked_words += len(data.split()) if self._link_holder else 0
+
+    def _described(self, tag: str, attrs: list[tuple[str, str | None]]) -> _Element:
+        parent = self._current
+        element = _Element(
+            tag,
+            parent,
+            unseen=parent.unseen or tag in UNSEEN,
+            frame_hint=FRAME_TAGS.get(tag, 0),
+            article_hint=max(parent.article_hint, ARTICLE_TAGS.get(tag, 0)),
+            closest_block_tag=parent.closest_block_tag if tag in INLINE else tag,
+        )
+        for name, value in attrs:
+            if name == "hidden" or (name == "style" and _INVISIBLE_STYLE.search(value or "")):
+                element.unseen = True
+            elif name in ("class", "id", "role"):
+                for word in map(str.lower, _NAME_PARTS.findall(_MODIFIER.sub("", value or ""))):
+                    doubtful = (word in AMBIGUOUS_NAMES) * (TOPICAL if name == "id" else AMBIGUOUS)
+                    element.frame_hint = max(element.frame_hint, doubtful, (word in CLEAR_NAMES) * CLEAR)
+                    element.article_hint = max(element.article_hint, ARTICLE_NAMES.get(word, 0))
+        return element
+
+    def _open(self, element: _Element) -> None:
         self.elements.append(element)
-        self._open_tags[tag] += 1
+        self._open_tags[element.tag] += 1
+        self._gap += not element.unseen
         self._current = element
 
-    def _close_current(self) -> str:
-        closed, self._current = self._current, self._current.parent
-        self._open_tags[closed.tag] -= 1
-        if self._link_holder is closed:
-            self._link_holder = None
-        return closed.tag
-
-    def _end_block(self) -> None:
-        if words := "".join(self._pieces).split():
-            density = min(1.0, self._linked_words / len(words))
-            self.blocks.append(_Block(" ".join(words), len(words), density, self._current))
-        self._pieces, self._linked_words = [], 0
+    def _close(self, tag: str) -> None:
+        """Close the innermost open element of this tag, if there is one, and all that are open inside it."""
+        still_open = self._open_tags[tag] - 1
+        while 0 <= still_open < self._open_tags[tag]:
+            closed, self._current = self._current, self._current.parent
+            self._open_tags[closed.tag] -= 1
+            self._gap += not closed.unseen
+            if self._link_holder is closed:
+                self._link_holder = None

@@ -1,87 +1,181 @@
 """The labelled table that the block classifier learns from when a user brings none.
 
-Its pages are made up: common layouts, from fully marked to not marked at all, filled with blocks of
-varying length. Features never look at what a word says, so each filler word can simply name its label.
+Its pages are made up. Each is put together from the usual parts of a page, in random sizes. Some pages mark all their
+parts by elements or class names, some only a few, and many none at all. Others carry marks that mislead: an article
+inside a form, or a section whose topic is also the name of a frame. The classifier therefore has to rely on the
+blocks themselves, and learns when a mark is worth believing.
+
+Features never look at what a word says, so each filler word can simply name its label.
 """
 
 import random
-import re
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from keepline.llm.arrays import batch_of
 from keepline.llm.html_blocks import FEATURES, text_blocks
 
 ARTICLE_WORD, FRAME_WORD = "article", "frame"
-PAGES_PER_LAYOUT = 25
-
-LAYOUTS = (
-    """<header><h1>{label}</h1><p>{line}</p></header><nav>{menu}</nav><div class="cookie-notice"><p>{text}</p></div>
-    <main><article><header><h1>{headline}</h1><p>{label}</p></header>{body}<div class="ad">{line}</div>{body}
-    <footer>{line}</footer></article><section id="comments"><h3>{label}</h3><article><p>{text}</p></article>
-    <article><p>{text}</p></article></section></main><aside><p>{text}</p>{menu}</aside><footer>{line}</footer>""",
-    """<nav>{menu}</nav><div>{line}</div><article><h1>{headline}</h1>{body}</article>
-    <div><h3>{label}</h3><p>{text}</p><p>{text}</p></div><div>{line}</div>""",
-    """<main><p>{links}</p><article><h1>{headline}</h1><section>{body}</section><section>{body}</section>
-    <aside>{text}</aside><div>{passage}</div></article><div><p>{line}</p></div></main>""",
-    """<p>{label}</p><article><div class="post-header"><h1>{headline}</h1></div><div class="share">{label}</div>
-    <div><div>{body}</div></div><div class="advert"><p>{line}</p></div><div><div>{body}</div></div><div>{links}</div>
-    <div><div>{body}</div></div><div class="comments"><p>{text}</p></div></article><div><p>{line}</p></div>""",
-    """<div>{menu}</div><div><div><h1>{headline}</h1></div><div><div>{body}{body}</div></div></div>
-    <div><p>{line}</p><p>{links}</p></div>""",
-    """<form><div id="header">{label}{menu}</div><div class="page with-sidebar"><div class="post"><h1>{headline}</h1>
-    <div class="entry-content">{body}{body}</div>{menu}<div class="comment">{text}</div></div>
-    <div class="sidebar"><h4>{label}</h4><p>{text}</p></div></div><div class="footer"><p>{line}</p></div></form>""",
-    """<div>{menu}</div><div>{line}</div><div><h1>{headline}</h1>{body}{body}</div>
-    <div><h4>{label}</h4>{menu}<p>{line}</p></div><div><div><b>{label}</b><p>{line}</p></div></div><div>{line}</div>""",
-    """<table><tr><td colspan="2"><h1>{label}</h1>{links}
-    <tr><td>{menu}</td><td><h2>{headline}</h2>{body}{body}</td></tr>
-    <tr><td>{line}</td><td>{links}</td></tr></table>""",
-    """<div>{links}</div><div>{label}</div><h1>{headline}</h1>{body}{body}<p>{links}</p><div>{label} {links}</div>
-    <form><p>{line}</p><button>{label}</button></form>""",
-    """<div class="menu">{links}</div><div id="story"><div>{headline}</div><div>{passage}</div><div>{passage}</div>
-    <div>{links}</div></div><div>{line}</div>""",
-    """<div>{links}</div><div><h1>{headline}</h1>{passage}<br>{passage}<br>{passage}</div><div>{label}</div>""",
-    "{body}",
-    "{passage}",
-)
-
-
-def example_blocks(spark: SparkSession) -> DataFrame:
-    """A few thousand blocks with their features, and ``is_article`` as their label. They are always the same."""
-    choose = random.Random(0)
-    pages = [re.sub(r"{(\w+)}", lambda slot: _fill(slot[1], choose), page) for page in LAYOUTS * PAGES_PER_LAYOUT]
-    rows = [(ARTICLE_WORD in text, *features) for page in pages for text, *features in text_blocks(page)]
-    return spark.createDataFrame(rows, ", ".join(["is_article boolean", *(f"{name} double" for name in FEATURES)]))
-
-
-def _fill(slot: str, choose: random.Random) -> str:
-    def words(word: str, fewest: int, most: int) -> str:
-        return " ".join([word] * round(fewest * (most / fewest) ** choose.random()))
-
-    def link(word: str) -> str:
-        return f'<a href="/">{words(word, 1, 6)}</a>'
-
-    def paragraph() -> str:
-        plain = f"<p>{words(ARTICLE_WORD, 1, 250)}</p>"
-        others = [
-            f"<p>{words(ARTICLE_WORD, 5, 90)} {link(ARTICLE_WORD)} {words(ARTICLE_WORD, 1, 30)}</p>",
-            f"{plain}<p>{words(ARTICLE_WORD, 4, 9)} {link(ARTICLE_WORD)}</p>",
-            f"<h2>{words(ARTICLE_WORD, 1, 9)}</h2>{plain}",
-            f"{plain}<ul><li>{words(ARTICLE_WORD, 1, 20)}<li>{words(ARTICLE_WORD, 1, 20)}</ul>",
-            f"{plain}<blockquote>{words(ARTICLE_WORD, 3, 40)}</blockquote>",
-            f"{plain}<table><tr><td>{words(ARTICLE_WORD, 1, 4)}<td>{words(ARTICLE_WORD, 1, 4)}</table>",
-        ]
-        return choose.choice([plain] * 4 + others)
-
-    several = range(choose.randint(1, 4))
-    fillers = {
-        "headline": lambda: words(ARTICLE_WORD, 1, 14),
-        "passage": lambda: words(ARTICLE_WORD, 2, 200),
-        "body": lambda: "".join(paragraph() for _ in several),
-        "label": lambda: words(FRAME_WORD, 1, 4),
-        "line": lambda: words(FRAME_WORD, 3, 25),
-        "text": lambda: words(FRAME_WORD, 5, 150),
-        "links": lambda: " | ".join(link(FRAME_WORD) for _ in several),
-        "menu": lambda: f"<ul>{''.join(f'<li>{link(FRAME_WORD)}</li>' for _ in several)}</ul>",
-    }
-    return fillers[slot]()
+PAGES = 4_000
+
+_LABELLED = pa.schema([("is_article", pa.bool_()), *((name, pa.float64()) for name in FEATURES)])
+
+
+def example_blocks(spark: SparkSession, pages: int = PAGES) -> DataFrame:
+    """The blocks of some pages with their features, and ``is_article`` as their label. They are always the same."""
+
+    def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = (block for seed in batch["id"].to_pylist() for block in text_blocks(example_page(seed)))
+            yield batch_of([(ARTICLE_WORD in text, *features) for text, *features in blocks], _LABELLED)
+
+    return spark.range(pages).mapInArrow(labelled, from_arrow_schema(_LABELLED))
+
+
+def example_page(seed: int) -> str:
+    """A made-up page, in which every word is either ``ARTICLE_WORD`` or ``FRAME_WORD``."""
+    return _PageMaker(random.Random(seed)).page()
+
+
+class _PageMaker:
+    """The parts of one page. It decides once how well they are marked, and whether paragraphs have their element."""
+
+    def __init__(self, choose: random.Random):
+        self.choose = choose
+        self.marked_share = choose.choice([0, 0, 0.6, 1, 1])
+        self.is_fully_marked = self.marked_share == 1
+        self.p, self.h1, self.h2 = choose.choice([("p", "h1", "h2")] * 8 + [("p", "h2", "h3"), ("div",) * 3])
+
+    def page(self) -> str:
+        if self.choose.random() < 0.12:
+            return self.choose.choice([self.article, self.paragraph, lambda: self.words(ARTICLE_WORD, 1, 50)])()
+        top = self.some((0.4, self.masthead), (0.85, self.menu), (0.15, self.notice), (0.3, self.advert))
+        if self.is_fully_marked and self.choose.random() < 0.05:
+            return top + self.some((0.5, self.footer))
+        after = self.some((0.2, self.link_list), (0.35, self.comments), (0.1, self.advert), (0.1, self.form))
+        columns = [self.article() + after, self.some((0.3, self.sidebar))]
+        if self.choose.random() < 0.3:
+            columns[0] = self.marked(columns[0], "main", ".content")
+        middle = "".join(columns[:: self.choose.choice([1, 1, -1])])
+        if self.choose.random() < 0.2:
+            middle = self.marked(middle, "form", ".sidebar-left", ".nav-closed", ".header-fixed")
+        return top + middle + self.some((0.8, self.footer))
+
+    def article(self) -> str:
+        headline = self.some((0.85, lambda: self.text(self.h1, ARTICLE_WORD, 1, 14)))
+        if self.choose.random() < 0.15:
+            headline = self.marked(headline, "header", ".entry-header")
+        parts = [self.paragraph] * 10 + [self.listing] + [self.section, self.inset] * (4 if self.is_fully_marked else 1)
+        body = self.paragraph() + "".join(part() for part in self.choose.choices(parts, k=self.count(1, 9) - 1))
+        if self.choose.random() < 0.15:
+            body = self.marked(body, ".entry-content", ".text")
+        above, inside = (headline, body) if self.choose.random() < 0.15 else ("", headline + body)
+        return above + self.marked(inside, "article", "article", "article", ".post", ".story", ".post social", ".text")
+
+    def paragraph(self) -> str:
+        fewest, most = self.choose.choice([(1, 20), (15, 120), (15, 120), (30, 300)])
+        link = self.some((0.2, lambda: f"{self.words(ARTICLE_WORD, 4, 9)} {self.link(ARTICLE_WORD)}"))
+        advert = self.some((0.02 * self.marked_share, lambda: f'<ins class="ad">{self.words(FRAME_WORD, 1, 30)}</ins>'))
+        return f"<{self.p}>{self.words(ARTICLE_WORD, fewest, most)} {link} {advert}</{self.p}>"
+
+    def section(self) -> str:
+        heading = self.some((0.8, lambda: self.text(self.h2, ARTICLE_WORD, 1, 8)))
+        paragraphs = self.several(2, lambda: self.text(self.p, ARTICLE_WORD, 20, 200))
+        if self.is_fully_marked and self.choose.random() < 0.3:
+            return heading.replace(">", ' id="cookies">', 1) + paragraphs
+        return self.marked(heading + paragraphs, "section", "#discussion", "#related-work", ".discussion")
+
+    def listing(self) -> str:
+        items = self.several(4, lambda: self.text("li", ARTICLE_WORD, 1, 25))
+        rows = self.several(2, lambda: f"<tr>{self.text('td', ARTICLE_WORD, 1, 4) * 2}</tr>")
+        quotation = f"<blockquote>{self.paragraph()}</blockquote>"
+        return self.choose.choice([f"<ul>{items}</ul>", f"<table>{rows}</table>", quotation])
+
+    def inset(self) -> str:
+        """A part of the frame inside the article. One that only its mark gives away always has that mark."""
+        if not self.is_fully_marked:
+            return self.link_list()
+        return self.choose.choice([self.advert, self.appeal, self.link_list, self.sidebar, self.form, self.replies])()
+
+    def appeal(self) -> str:
+        return self.marked(self.choose.choice([self.words(FRAME_WORD, 2, 25), self.line()]), ".share", ".notice")
+
+    def masthead(self) -> str:
+        name = self.text(self.choose.choice([self.h1, "div"]), FRAME_WORD, 1, 4)
+        return self.marked(name + self.some((0.4, self.line)), "header", ".masthead", "#header")
+
+    def menu(self) -> str:
+        return self.marked(self.links(), "nav", "#menu", ".breadcrumbs")
+
+    def notice(self) -> str:
+        text = self.text(self.choose.choice([self.p, "div"]), FRAME_WORD, 8, 70) + self.some((0.6, self.links))
+        return self.marked(text, ".cookie", "#notice", ".consent")
+
+    def advert(self) -> str:
+        text = self.words(FRAME_WORD, 1, 60 if self.is_fully_marked else 16)
+        return self.marked(self.choose.choice([text, text, f"<{self.p}>{text}</{self.p}>"]), ".ad", ".sponsored")
+
+    def link_list(self) -> str:
+        return self.marked(self.some((0.5, self.label)) + self.links(), ".related", ".share", "nav")
+
+    def comments(self) -> str:
+        return self.marked(self.some((0.7, self.label)) + self.several(4, self.comment), ".comments", "#discussion")
+
+    def replies(self) -> str:
+        return self.marked(self.some((0.7, self.label)) + self.several(4, self.comment), ".replies")
+
+    def comment(self) -> str:
+        author = self.choose.choice(["", self.text("div", FRAME_WORD, 1, 6), f"<div>{self.link(FRAME_WORD)}</div>"])
+        text = author + self.text(self.p, FRAME_WORD, 3, 400 if self.is_fully_marked else 50)
+        is_bare = self.is_fully_marked and self.choose.random() < 0.5
+        return text if is_bare else self.marked(text, ".comment", ".item")
+
+    def form(self) -> str:
+        return self.marked(self.line() + self.text("button", FRAME_WORD, 1, 3), "form", ".newsletter")
+
+    def sidebar(self) -> str:
+        about = self.text(self.p, FRAME_WORD, 5, 150 if self.is_fully_marked else 30)
+        return self.marked(self.some((0.6, self.label), (0.6, lambda: about), (0.7, self.links)), "aside", ".sidebar")
+
+    def footer(self) -> str:
+        loose = self.words(FRAME_WORD, 3, 30)
+        parts = [loose, loose, self.line(), self.links() + self.line(), self.line() + self.links()]
+        return self.marked(self.choose.choice(parts), "footer", ".footer", ".copyright")
+
+    def label(self) -> str:
+        return self.text(self.h2, FRAME_WORD, 1, 4)
+
+    def line(self) -> str:
+        return self.text(self.p, FRAME_WORD, 3, 25)
+
+    def links(self) -> str:
+        links = [self.link(FRAME_WORD) for _ in range(self.count(1, 3))]
+        return self.choose.choice([f"<ul><li>{'<li>'.join(links)}</ul>", f"<div>{' | '.join(links)}</div>"])
+
+    def link(self, word: str) -> str:
+        return f'<a href="/">{self.words(word, 1, 6)}</a>'
+
+    def text(self, tag: str, word: str, fewest: int, most: int) -> str:
+        return f"<{tag}>{self.words(word, fewest, most)}</{tag}>"
+
+    def words(self, word: str, fewest: int, most: int) -> str:
+        return " ".join([word] * self.count(fewest, most))
+
+    def count(self, fewest: int, most: int) -> int:
+        return round(fewest * (most / fewest) ** self.choose.random())
+
+    def several(self, most: int, part: Callable[[], str]) -> str:
+        return "".join(part() for _ in range(self.count(1, most)))
+
+    def some(self, *chances: tuple[float, Callable[[], str]]) -> str:
+        return "".join(part() for chance, part in chances if self.choose.random() < chance)
+
+    def marked(self, content: str, *marks: str) -> str:
+        """The content in a plain ``div``, or under one of the marks: an ``element``, ``.class`` or ``#id``."""
+        mark = self.choose.choice(marks) if self.choose.random() < self.marked_share else "div"
+        if attribute := {".": "class", "#": "id"}.get(mark[0]):
+            return f'<div {attribute}="{mark[1:]}">{content}</div>'
+        return f"<{mark}>{content}</{mark}>"

@@ -15,7 +15,8 @@ from keepline.llm.html_blocks import FEATURES, text_blocks
 from keepline.sources.scratch import fresh_folder, pin_and_count, scratch_scope
 
 MAX_LABELLED_BLOCKS = 100_000
-MIN_LEAF_BLOCKS = 8
+MAX_DEPTH = 14
+MIN_LEAF_BLOCKS = 10
 
 
 def page_blocks() -> Column:
@@ -36,7 +37,9 @@ class BlockClassifier:
     condition: str
 
     @classmethod
-    def fit(cls, labelled: DataFrame, max_depth: int = 8, max_blocks: int = MAX_LABELLED_BLOCKS) -> "BlockClassifier":
+    def fit(
+        cls, labelled: DataFrame, max_depth: int = MAX_DEPTH, max_blocks: int = MAX_LABELLED_BLOCKS
+    ) -> "BlockClassifier":
         """Learn ``is_article`` from the features of at most ``max_blocks`` rows. Rows with nulls are ignored."""
         spark = labelled.sparkSession
         rows = labelled.select(F.col("is_article").cast("double"), *FEATURES).dropna()
@@ -47,7 +50,11 @@ class BlockClassifier:
             if not n_rows:
                 raise InvalidInputError("There are no labelled blocks to learn from.")
             learner = DecisionTreeClassifier(
-                labelCol="is_article", maxDepth=max_depth, minInstancesPerNode=MIN_LEAF_BLOCKS, seed=SEED
+                labelCol="is_article",
+                impurity="entropy",
+                maxDepth=max_depth,
+                minInstancesPerNode=MIN_LEAF_BLOCKS,
+                seed=SEED,
             )
             folder = fresh_folder(spark, "block-tree")
             learner.fit(vectors).write().save(folder)

@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from keepline.errors import InvalidInputError
 from keepline.llm import queries
-from keepline.llm.html_blocks import FEATURES, text_blocks
-from keepline.llm.html_examples import example_blocks
+from keepline.llm.html_blocks import FEATURES, SHALLOW_FEATURES, text_blocks
+from keepline.llm.html_examples import ARTICLE_WORD, example_blocks, example_page
 from keepline.llm.html_extraction import BlockClassifier
 from tests.llm.corpora import in_order, prose, with_clashing_columns
 
@@ -39,6 +40,26 @@ PAGES = {
         f"Title {FIRST} Short one. {SECOND} More"
     ),
 }
+BODY, WHOLE = f"<p>{FIRST}</p><p>{SECOND}</p>", f"Title {FIRST} {SECOND}"
+MISLEADING = {
+    f'<div class="layout has-sidebar"><article><h2>Title</h2>{BODY}</article></div>': WHOLE,
+    f'<div class="sidebar-right"><div>{MENU}</div><div><h1>Title</h1>{BODY}</div></div><footer>{NOISE}': WHOLE,
+    f'<h1>Title</h1><article class="post category-social">{BODY}</article>': WHOLE,
+    f'<h1>Title</h1><article class="social">{BODY}</article>': WHOLE,
+    f"<form><nav>{MENU}</nav><div><h1>Title</h1>{BODY}</div><footer>{NOISE}</footer></form>": WHOLE,
+    f"<article><header><h1>Title</h1></header>{BODY}<footer>{NOISE}</footer></article>": WHOLE,
+    f'<article><h1>Title</h1><p>{FIRST}<section id="discussion"><h2>Discussion</h2><p>{SECOND}</section></article>': (
+        f"Title {FIRST} Discussion {SECOND}"
+    ),
+    f'<article><h1>Title</h1>{BODY}</article><section id="discussion"><p>{prose(5, 60)}</p></section>': WHOLE,
+    f'<article><h1>Title</h1>{BODY}<section id="comments"><article><p>{prose(5, 60)}</article></section>': WHOLE,
+    f"""<article><h1>Title</h1><p>{FIRST} <span class="advert">Buy <span>this</span> now</span></p>
+    <ins class="ad">{NOISE}</ins><p>{SECOND}<span hidden>{NOISE}</span></p></article>""": WHOLE,
+    f'<article><h1>Title</h1><p>{FIRST}<ins class="ad">{NOISE}</ins> {SECOND}<span hidden>Cut off</article>': WHOLE,
+    f'<article><h1>Title</h1><p>{FIRST}</p><pre>x <span class="comment"># y</span></pre><p>{SECOND}</p></article>': (
+        f"Title {FIRST} x # y {SECOND}"
+    ),
+}
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +71,17 @@ def pages_of(spark, rows):
     return spark.createDataFrame(rows, "page_id long, url string, html string")
 
 
+def neutralised(page):
+    """The page without classes and ids, and with a plain ``div`` for every element that names a part of a page."""
+    return re.sub(r"<(/?)(?:article|aside|div|footer|form|header|main|nav|section)\b[^>]*>", r"<\1div>", page)
+
+
+def stored_articles(folder):
+    pages = pq.read_table(f"{folder}/pages.parquet").to_pylist()
+    articles = (re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1] for page in pages)
+    return list(zip(pages, (" ".join(html.unescape(re.sub("<[^>]*>", " ", own)).split()) for own in articles)))
+
+
 def test_odd_and_unfamiliar_pages(spark, classifier):
     rows = [(number or None, None, page) for number, page in enumerate(PAGES)]
     rows.append(rows[-1])
@@ -57,6 +89,32 @@ def test_odd_and_unfamiliar_pages(spark, classifier):
     assert in_order(found.collect()) == in_order((page_id, url, PAGES[page]) for page_id, url, page in rows)
 
 
+def test_misleading_marks_lose_no_article_and_inline_adverts_go(spark, classifier):
+    found = classifier.extract(pages_of(spark, [(number, None, page) for number, page in enumerate(MISLEADING)]))
+    assert dict(zip(MISLEADING, (row.text for row in sorted(found.collect())))) == MISLEADING
+
+
+def test_only_the_shallow_features_find_the_article_without_any_marks(spark, classifier, medium_tables):
+    cases = stored_articles(medium_tables)
+    pages = pages_of(spark, [(number, None, neutralised(page["html"])) for number, (page, _) in enumerate(cases)])
+
+    def exact_share(tree):
+        found = sorted(tree.extract(pages).collect())
+        return sum(row.text == text for row, (_, text) in zip(found, cases)) / len(cases)
+
+    blind = BlockClassifier.fit(example_blocks(spark).withColumns(dict.fromkeys(SHALLOW_FEATURES, F.lit(0.0))))
+    assert all(f"block.{name} " in classifier.condition for name in SHALLOW_FEATURES)
+    assert exact_share(classifier) >= 0.9 and exact_share(blind) < 0.5
+
+
+def test_held_out_pages_keep_their_article_words_and_few_others(spark, classifier):
+    held_out = [example_page(10**6 + seed) for seed in range(300)]
+    found = classifier.extract(pages_of(spark, [(None, None, page) for page in held_out])).collect()
+    kept = Counter(word for row in found for word in row.text.split())
+    present = sum(text.count(ARTICLE_WORD) for page in held_out for text, *_ in text_blocks(page))
+    assert kept[ARTICLE_WORD] >= 0.97 * present and kept[ARTICLE_WORD] >= 0.95 * kept.total()
+
+
 def test_empty_table(spark, classifier):
     assert classifier.extract(pages_of(spark, [])).collect() == []
 
@@ -76,9 +134,5 @@ def test_the_labelled_table_decides(spark):
 
 
 def test_query_returns_exactly_the_articles(spark, medium_tables):
-    expected = []
-    for page in pq.read_table(f"{medium_tables}/pages.parquet").to_pylist():
-        article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
-        expected.append((page["page_id"], page["url"], text, len(text)))
+    expected = [(page["page_id"], page["url"], text, len(text)) for page, text in stored_articles(medium_tables)]
     assert in_order(queries.page_texts(spark, medium_tables).collect()) == in_order(expected)
