@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from keepline.functions.values import constant
 from keepline.llm.documents import bounded_sample, whole_text
 
-CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
+SEPARATORS = "+/_-"
+CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, SEPARATORS)
 ALPHABET = "".join(CLASSES)
 # Transitions that a character needs before its own counts outweigh those of its class.
 SMOOTHING = 50
@@ -57,8 +58,12 @@ class RandomnessModel:
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """The evidence, in nats, that ``token`` is random rather than an ordinary identifier."""
+        return F.aggregate(F.array_compact(self.gains(token)), F.lit(0.0), lambda total, gain: total + gain)
+
+    def gains(self, token: Column) -> Column:
+        """What each character adds to that evidence. It is null for the first, and next to one outside the alphabet."""
         table = constant(self.log_ratios, "array<double>")
-        return F.aggregate(_transitions(token), F.lit(0.0), lambda total, step: total + F.get(table, step))
+        return F.transform(_transitions(token), lambda step: F.get(table, step))
 
 
 def labelled_samples(
@@ -94,7 +99,8 @@ def _identifier(phrase: Column) -> Column:
     serial = F.abs(F.hash(phrase).cast("long"))
     digits = serial.cast("string")
     date = F.date_from_unix_date((serial % 25_000).cast("int")).cast("string")
-    number = pick("number", [F.left(digits, F.lit(1)), F.left(digits, F.lit(4)), digits, date])
+    digit = F.left(digits, F.lit(1))
+    number = pick("number", [digit, F.concat(F.lit("v"), digit), F.left(digits, F.lit(4)), digits, date])
     words = pick("case", [phrase, phrase, F.initcap(phrase), F.upper(phrase)])
     numbered = [F.concat_ws(" ", words, number), F.concat_ws(" ", words, number), F.concat_ws(" ", number, words)]
     joint = pick("joint", [F.lit(each) for each in ("", "", "_", "_", "__", "-", "-", "/")])
@@ -111,11 +117,10 @@ def _random_string(serial: Column) -> Column:
 
 
 def _transitions(token: Column) -> Column:
-    """The table cell of each two neighbouring characters that are both in the alphabet."""
+    """For each character, the table cell of the step to it, null unless both its ends are in the alphabet."""
 
     def cells(places: Column) -> Column:
-        steps = F.transform(places, lambda place, at: F.get(places, at - 1) * len(ALPHABET) + place)
-        return F.array_compact(steps)
+        return F.transform(places, lambda place, at: F.get(places, at - 1) * len(ALPHABET) + place)
 
     places = F.transform(F.split(token, ""), lambda letter: F.nullif(F.position(letter, F.lit(ALPHABET)), F.lit(0)) - 1)
     return F.transform(F.array(places), cells)[0]

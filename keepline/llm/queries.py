@@ -20,7 +20,7 @@ from keepline.llm.markov import RandomnessModel, labelled_samples
 from keepline.llm.mixing import mix_sources, smoothed_weights
 from keepline.llm.quality_rules import QualityFilter
 from keepline.llm.reports import audit_report, run_report
-from keepline.llm.secret_scans import BASE_PATTERNS, LONG_TOKENS, scan_secrets
+from keepline.llm.secret_scans import BASE_PATTERNS, RANDOM, scan_secrets
 from keepline.llm.simhash import near_duplicate_groups
 from keepline.llm.suffix_array import remove_repeated_bytes
 from keepline.llm.token_counts import Vocabulary, count_tokens
@@ -95,7 +95,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
-    by_pattern = f"filter(spans, span -> span.kind != '{LONG_TOKENS.kind}')"
+    by_pattern = f"filter(spans, span -> span.kind != '{RANDOM}')"
     return scan_secrets(docs, RandomnessModel.fit(labelled_samples(docs))).selectExpr(
         "doc_id",
         *[f"bigint(size(filter(spans, span -> span.kind = '{each.kind}'))) AS n_{each.kind}" for each in BASE_PATTERNS],

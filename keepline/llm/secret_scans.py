@@ -1,24 +1,27 @@
 """Finding and redacting keys and passwords, with column expressions alone and no shuffle.
 
-Three patterns find the secrets that announce themselves. Every other long token is judged by the
-log-likelihood ratio of two character Markov models, and is a secret of the kind ``random`` if the model
-of random strings explains it much better than that of identifiers.
+Three patterns find the secrets that announce themselves. Every long token is also walked with two character
+Markov models. A stretch of it is a secret of the kind ``random`` if, by their log-likelihood ratio, the model of
+random strings explains it much better than that of identifiers. A key is thus found inside a name or a path too,
+and the rest of these is left alone.
 """
 
 import codecs
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepline.llm.documents import whole_text
-from keepline.llm.markov import RandomnessModel
+from keepline.llm.markov import SEPARATORS, RandomnessModel
 
-MIN_EVIDENCE = 12.0
-MIN_EVIDENCE_PER_CHARACTER = 0.5
 PLACEHOLDER = "[SECRET]"
+# The evidence that a stretch gives up for an end at a separator, and for one in the middle of letters and digits.
+SEPARATOR_COST, INNER_COST = 2.0, 6.0
 
+_RANGES = "array<struct<start int, end int>>"
 _SPANS = "array<struct<start int, precedence int, end int, kind string>>"
 
 
@@ -36,24 +39,35 @@ BASE_PATTERNS = (
     Pattern("access", r"(AKIA[A-Z0-9]{16,})"),
     Pattern("hex", r"([0-9a-f]{24,})"),
 )
+RANDOM = "random"
 # A UUID is random too, but it names something and unlocks nothing.
-_UUID = r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}(?![A-Za-z0-9+/_-])"
-LONG_TOKENS = Pattern("random", rf"((?<![A-Za-z0-9+/_-])(?!{_UUID})[A-Za-z0-9+/_-]{{16,}}={{0,2}})")
+_UUID, _UUID_LENGTH = r"(?<![A-Za-z0-9])\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}(?![A-Za-z0-9])", 36
 
 
-def scan_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
+@dataclass(frozen=True)
+class Sensitivity:
+    """What a random stretch needs: characters, and evidence in nats, both in all and for each character."""
+
+    min_length: int = 16
+    min_evidence: float = 12.0
+    min_evidence_per_character: float = 0.5
+
+
+def scan_secrets(docs: DataFrame, model: RandomnessModel, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
     """Each row's ``doc_id`` and ``spans``: structs of ``kind``, ``start`` and ``end``, empty without secrets.
 
     Positions are code points from 0, with exclusive ends. A span is a whole match, so that of an assignment starts
     at its keyword. Spans are ordered by start and then by pattern. The patterns' spans may overlap each other; a
-    random token is added unless one of them already covers it. A null text has no spans. Every row is scanned by
+    random stretch is added unless one of them already covers it. A null text has no spans. Every row is scanned by
     itself, whether its id is null or repeated, and further columns are left out.
     """
-    spans = _let(whole_text(), lambda text: _secret_spans(text, model, with_keywords=True))
+    spans = _let(whole_text(), lambda text: _secret_spans(text, model, sensitivity, with_keywords=True))
     return docs.select("doc_id", spans.alias("spans"))
 
 
-def redact_secrets(docs: DataFrame, model: RandomnessModel, placeholder: str = PLACEHOLDER) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, model: RandomnessModel, placeholder: str = PLACEHOLDER, sensitivity: Sensitivity = Sensitivity()
+) -> DataFrame:
     """Every document, with one ``placeholder`` for each secret or group of overlapping ones.
 
     An assignment keeps its keyword and loses its value. A text without secrets stays as it is, null included, and
@@ -61,7 +75,7 @@ def redact_secrets(docs: DataFrame, model: RandomnessModel, placeholder: str = P
     """
 
     def redacted(text: Column) -> Column:
-        found = _secret_spans(text, model, with_keywords=False)
+        found = _secret_spans(text, model, sensitivity, with_keywords=False)
         return _let(found, lambda spans: F.when(F.size(spans) > 0, _replace(text, spans, placeholder)))
 
     return docs.withColumn("text", F.coalesce(_let(whole_text(), redacted), "text"))
@@ -72,50 +86,112 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _secret_spans(text: Column, model: RandomnessModel, with_keywords: bool) -> Column:
-    def looks_random(token: Column) -> Column:
-        needed = F.greatest(F.lit(MIN_EVIDENCE), MIN_EVIDENCE_PER_CHARACTER * F.length(token))
-        return model.log_likelihood_ratio(token) >= needed
+def _secret_spans(text: Column, model: RandomnessModel, sensitivity: Sensitivity, with_keywords: bool) -> Column:
+    def by_pattern(pattern: Pattern) -> Callable[[Column], Column]:
+        def secret_range(match: Column, length: Column) -> Column:
+            start = F.lit(0) if with_keywords else F.length(match) - length
+            return F.array_compact(F.array(F.when(length >= pattern.min_length, F.struct(start, F.length(match)))))
+
+        return lambda match: _let(F.length(F.regexp_extract(match, pattern.regex, 1)), partial(secret_range, match))
 
     def without_covered(spans: Column) -> Column:
         def is_new(reaches: Column) -> Column:
-            return F.filter(spans, lambda span, at: (span["kind"] != LONG_TOKENS.kind) | (span["end"] > reaches[at]))
+            return F.filter(spans, lambda span, at: (span["kind"] != RANDOM) | (span["end"] > reaches[at]))
 
         return F.transform(_let(_reaches(spans), is_new), lambda span: span.dropFields("precedence"))
 
-    found = [_spans_of(text, pattern, precedence, with_keywords) for precedence, pattern in enumerate(BASE_PATTERNS)]
-    found.append(_spans_of(text, LONG_TOKENS, len(found), with_keywords, looks_random))
+    long_tokens = rf"(?<![A-Za-z0-9{SEPARATORS}])[A-Za-z0-9{SEPARATORS}]{{{sensitivity.min_length},}}={{0,2}}"
+    finders = [(pattern.kind, pattern.regex, by_pattern(pattern)) for pattern in BASE_PATTERNS]
+    finders.append((RANDOM, long_tokens, lambda token: _random_ranges(token, model, sensitivity)))
+    found = [_spans_of(text, precedence, *finder) for precedence, finder in enumerate(finders)]
     return _let(F.sort_array(F.concat(*found)), without_covered)
 
 
-def _spans_of(
-    text: Column,
-    pattern: Pattern,
-    precedence: int,
-    with_keywords: bool,
-    accept: Callable[[Column], Column] = lambda _: F.lit(True),
-) -> Column:
-    """Spark gives no positions of matches, so they are summed from the lengths of matches and gaps."""
+def _random_ranges(padded: Column, model: RandomnessModel, sensitivity: Sensitivity) -> Column:
+    """The best-scoring stretches of a token, in one walk over its characters. One that ends it takes its padding."""
+
+    def walk(token: Column, gains: Column) -> Column:
+        # A character's cost is that of a stretch which begins just after it or ends just before it.
+        costs = F.transform(F.split(token, ""), _cost_of_ending_at)
+        stretches = _let(costs, lambda costs: _best_stretches(gains, costs, sensitivity.min_evidence))
+
+        def is_secret(stretch: Column) -> Column:
+            length = stretch["end"] - stretch["start"]
+            needed = F.greatest(F.lit(sensitivity.min_evidence), sensitivity.min_evidence_per_character * length)
+            return (length >= sensitivity.min_length) & (stretch["evidence"] >= needed)
+
+        def with_padding(stretch: Column) -> Column:
+            is_last = stretch["end"] == F.size(gains)
+            return F.struct(stretch["start"], F.when(is_last, F.length(padded)).otherwise(stretch["end"]))
+
+        at_most = F.aggregate(gains, F.lit(0.0), lambda total, gain: total + F.greatest(gain, F.lit(0.0)))
+        ranges = F.transform(F.filter(stretches, is_secret), with_padding).cast(_RANGES)
+        return F.when(at_most >= sensitivity.min_evidence, ranges).otherwise(F.array().cast(_RANGES))
+
+    unpadded = F.regexp_replace(F.replace(padded, F.lit("=")), _UUID, " " * _UUID_LENGTH)
+    return _let(unpadded, lambda token: _let(model.gains(token), partial(walk, token)))
+
+
+def _cost_of_ending_at(character: Column) -> Column:
+    return F.when(character.isin(*SEPARATORS), SEPARATOR_COST).otherwise(INNER_COST)
+
+
+def _best_stretches(gains: Column, costs: Column, drop: float) -> Column:
+    """Kadane's search for the largest sum, which goes on to a new stretch once the sum has fallen by ``drop``.
+
+    The state has the stretches that are ``done``, the ``open`` one with the best score that reaches the current
+    character, and the ``best`` one since the last that was done. A score is the evidence less the costs of the ends.
+    """
+
+    def cost(at: Column) -> Column:
+        return F.coalesce(F.get(costs, at), F.lit(0.0))
+
+    def stretch(start: Column, end: Column, evidence: Column, score: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"), evidence.alias("evidence"), score.alias("score"))
+
+    def state(done: Column, opened: Column, best: Column) -> Column:
+        return F.struct(done.alias("done"), opened.alias("open"), best.alias("best"))
+
+    def step(before: Column, gain: Column) -> Column:
+        done, opened, best = before["done"], before["open"], before["best"]
+        at = opened["end"]
+        longer = stretch(opened["start"], at + 1, opened["evidence"] + gain, opened["score"] + gain)
+        anew = stretch(at, at + 1, F.lit(0.0), -cost(at - 1))
+
+        def ended(own: Column) -> Column:
+            return own.withField("score", own["score"] - cost(at + 1))
+
+        goes_on = (longer["score"] >= anew["score"]) & (longer["score"] > best["score"] - drop)
+        improved = F.when(ended(longer)["score"] >= best["score"], ended(longer)).otherwise(best)
+        closed = F.when(best["evidence"] >= drop, F.array_append(done, best)).otherwise(done)
+        return F.when(goes_on, state(done, longer, improved)).otherwise(state(closed, anew, ended(anew)))
+
+    kind = "struct<start int, end int, evidence double, score double>"
+    nothing = F.struct(*[F.lit(0)] * 4).cast(kind)
+    first = state(F.array().cast(f"array<{kind}>"), nothing, nothing)
+    return F.aggregate(gains, first, step, lambda last: F.array_append(last["done"], last["best"]))
+
+
+def _spans_of(text: Column, precedence: int, kind: str, regex: str, ranges_of: Callable[[Column], Column]) -> Column:
+    """The ranges inside all matches. Spark gives no positions of matches, so they are summed from lengths."""
 
-    def span_length(match: Column) -> Column:
-        def if_accepted(secret: Column) -> Column:
-            accepted = (F.length(secret) >= pattern.min_length) & accept(secret)
-            return F.when(accepted, F.length(match if with_keywords else secret))
+    def spans(ranges: Column, offset: Column) -> Column:
+        def span(own: Column) -> Column:
+            return F.struct(offset + own["start"], F.lit(precedence), offset + own["end"], F.lit(kind))
 
-        return _let(F.regexp_extract(match, pattern.regex, 1), if_accepted)
+        return F.transform(ranges, span)
 
-    def span(length: Column, end: Column) -> Column:
-        return F.when(length.isNotNull(), F.struct(end - length, F.lit(precedence), end, F.lit(pattern.kind)))
+    def placed(matches: Column, ranges: Column) -> Column:
+        steps = F.zip_with(F.split(text, regex), matches, lambda gap, match: F.length(gap) + F.length(match))
+        ends = _running(steps, lambda one, other: one + other)
+        starts = F.zip_with(ends, matches, lambda end, match: end - F.length(match))
+        found = F.flatten(F.array_compact(F.zip_with(ranges, starts, spans))).cast(_SPANS)
+        return F.when(F.exists(ranges, lambda own: F.size(own) > 0), found).otherwise(F.array().cast(_SPANS))
 
-    def placed(matches: Column, lengths: Column) -> Column:
-        steps = F.zip_with(F.split(text, pattern.regex), matches, lambda gap, match: F.length(gap) + F.length(match))
-        spans = F.array_compact(F.zip_with(lengths, _running(steps, lambda one, other: one + other), span))
-        return F.when(F.array_max(lengths).isNotNull(), spans.cast(_SPANS)).otherwise(F.array().cast(_SPANS))
+    def of_matches(matches: Column) -> Column:
+        return _let(F.transform(matches, lambda match: ranges_of(match).cast(_RANGES)), partial(placed, matches))
 
-    return _let(
-        F.regexp_extract_all(text, F.lit(pattern.regex), 0),
-        lambda matches: _let(F.transform(matches, span_length), lambda lengths: placed(matches, lengths)),
-    )
+    return _let(F.regexp_extract_all(text, F.lit(regex), 0), of_matches)
 
 
 def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:

@@ -4,16 +4,18 @@ Every key and password here is made up for the test.
 """
 
 import hashlib
+import math
 import random
 import re
 import string
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from keepline.llm import queries
-from keepline.llm.markov import RandomnessModel, labelled_samples
-from keepline.llm.secret_scans import redact_secrets, scan_secrets
+from keepline.llm.markov import CLASSES, RandomnessModel, labelled_samples
+from keepline.llm.secret_scans import Sensitivity, redact_secrets, scan_secrets
 from tests.llm.corpora import documents, in_order, odd_rows, prose, stored_documents, with_clashing_columns
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -77,6 +79,57 @@ def test_models_tell_unseen_random_strings_from_identifiers(spark, model):
     assert sum(caught) >= 0.95 * len(keys)
 
 
+def test_a_key_is_cut_out_of_a_longer_token(spark, model):
+    short, uuid = RANDOM[:20], IDENTIFIERS[-1]
+    cases = {
+        "my_service_account_production_credential_{}": [short],
+        "https://example.com/api/v1/{}/download": [RANDOM],
+        "hooks/services/{}/payment/request/handler/status/{}": [short, RANDOM[::-1]],
+        f"users/{uuid}/{{}}": [f"{RANDOM}=="],
+        f"users/{uuid}/settings": [],
+        "{}": [f"ab/{RANDOM}+x9"],
+    }
+    texts = [frame.format(*keys) for frame, keys in cases.items()]
+    found = sorted(scan_secrets(documents(spark, enumerate(texts)), model).collect())
+    assert [[text[span.start : span.end] for span in row.spans] for text, row in zip(texts, found)] == [*cases.values()]
+    assert scan_secrets(documents(spark, [(1, RANDOM[:12])]), model, Sensitivity(min_length=10)).first().spans
+
+
+def test_the_ratio_is_that_of_two_plain_markov_models(spark):
+    samples = labelled_samples(documents(spark, [(1, prose(1, 900))]), max_per_kind=300)
+    steps = {True: [], False: []}
+    for text, is_random in samples.collect():
+        steps[is_random] += pairwise(text.rstrip("="))
+
+    def class_of(letter):
+        return next(members for members in CLASSES if letter in members)
+
+    def log_probability(seen, first, second):
+        after_class = [other for one, other in seen if one in class_of(first)]
+        after_letter = [other for one, other in seen if one == first]
+        prior = (sum(other in class_of(second) for other in after_class) + 1) / (len(after_class) + len(CLASSES))
+        return math.log((after_letter.count(second) + 50 * prior / len(class_of(second))) / (len(after_letter) + 50))
+
+    tokens, fitted = [RANDOM, HEX, *IDENTIFIERS[:4]], RandomnessModel.fit(samples)
+    found = spark.range(1).select([fitted.log_likelihood_ratio(F.lit(token)) for token in tokens]).first()
+    for token, ratio in zip(tokens, found):
+        random_, ordinary = (sum(log_probability(steps[own], *step) for step in pairwise(token)) for own in steps)
+        assert ratio == pytest.approx(random_ - ordinary, abs=0.02)
+
+
+def test_query_lists_planted_keys_after_the_patterns_spans(spark, tmp_path):
+    choose, frames = random.Random(2), ["{}", "backup_storage_account_{}", "https://example.org/files/{}/view"]
+    rows, expected = [], []
+    for doc_id in range(90):
+        key = "".join(choose.choices(string.ascii_letters + string.digits, k=choose.randint(20, 40)))
+        text = f"{HEX} é {prose(doc_id, 40)} {frames[doc_id % 3].format(key)} {prose(doc_id, 5)}"
+        rows.append((doc_id, text))
+        expected.append(f"hex:0:32,random:{text.index(key)}:{text.index(key) + len(key)}")
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = [row.spans for row in sorted(queries.secret_findings(spark, str(tmp_path)).collect())]
+    assert sum(map(str.__eq__, found, expected)) >= 0.95 * len(rows)
+
+
 def test_redaction_replaces_each_secret_once(spark, model):
     cases = {
         None: None,
