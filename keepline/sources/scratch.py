@@ -11,7 +11,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import wraps
 from typing import TypeVar
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.errors import MissingInputError
+from keepline.session import unless_configured
 from keepline.sources.storage import Location
 
 Job = TypeVar("Job", bound=Callable)
@@ -82,19 +83,13 @@ def frees_scratch(job: Job) -> Job:
     return scoped
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Have Spark free the shuffle files of each action in the block as soon as that action ends.
 
     They would otherwise stay on the executors' disks until some later garbage collection, although
     a result that has been pinned never needs them again.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    return unless_configured(spark, {SHUFFLE_CLEANUP_SETTING: "true"})
 
 
 def input_bytes(rows: DataFrame) -> int:

@@ -1,13 +1,13 @@
 """What the streaming jobs share: how they read arriving files, and how they are started."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from keepline.schema import ddl
+from keepline.session import unless_configured
 from keepline.sources.storage import Location, locate
 
 BATCH_BYTES_PER_CORE = 256 * 2**20
@@ -48,18 +48,6 @@ def stream_parquet(
 def start(spark: SparkSession, writer: DataStreamWriter, root: str, every: str | None) -> StreamingQuery:
     """Start a stream, or resume it from its checkpoint under ``root``."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _changing_settings, _unless_configured(spark, STATE_SETTINGS):
+    # A query copies the session's settings as it starts, so these need not outlast the start.
+    with _changing_settings, unless_configured(spark, STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start()
-
-
-@contextmanager
-def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so these need not outlast the start."""
-    added = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)
