@@ -2,10 +2,14 @@
 
 A text is compressed in independent chunks, so that the dictionaries matter as much at its end as at its
 start. The difference of the two sizes, as a share of the larger, becomes a probability by Platt's logistic
-calibration. Text that only repeats itself shrinks to nothing under either dictionary and so shows no
-difference; the calibration therefore also sees how far the text shrank.
+calibration. That difference is the only evidence for a text, and one that shows none scores low.
+
+Noise hardly shrinks under either dictionary, and text that only repeats itself shrinks to nothing. The little
+difference that they show is an accident of the dictionaries' letter frequencies. A difference in favour of the good
+dictionary therefore fades as a text shrinks more or less than good texts do. This never raises a score.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,15 +30,19 @@ LEVEL = 3
 EMPTY_FRAME_BYTES = 9
 MAX_DOCS_PER_LABEL = 4_000
 MAX_CHUNKS_PER_LABEL = 8_000
+MAX_SCORE_WITHOUT_EVIDENCE = 0.2
+USUAL_QUANTILES = (0.05, 0.95)
 NEWTON_STEPS = 50
 
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """The bad and the good dictionary, and the calibration's weights for 1, the difference and the shrinkage."""
+    """The bad and the good dictionary, the usual compression ratios of good text, and the calibration."""
 
     dictionaries: tuple[bytes, bytes]
-    weights: tuple[float, float, float]
+    usual_ratios: tuple[float, float] = (0.0, 1.0)
+    intercept: float = 0.0
+    slope: float = 0.0
 
     @classmethod
     def fit(
@@ -44,12 +52,14 @@ class CompressionClassifier:
         label_column: str = "quality",
         max_docs_per_label: int = MAX_DOCS_PER_LABEL,
         max_chunks_per_label: int = MAX_CHUNKS_PER_LABEL,
+        max_score_without_evidence: float = MAX_SCORE_WITHOUT_EVIDENCE,
     ) -> "CompressionClassifier":
         """Learn from a sample of at most ``max_docs_per_label`` documents labelled 1 (good), and as many labelled 0.
 
         Half of them give at most ``max_chunks_per_label`` chunks to each dictionary. The other half, which
         holds no copy of those texts, is weighted back to the labels' true shares and calibrates the score.
-        Null and contradictory labels are ignored. Without any label, every text scores 0.5.
+        However few of them are bad, a difference of zero scores at most ``max_score_without_evidence``.
+        Null and contradictory labels are ignored. Unless both labels are left to calibrate, every text scores 0.5.
         """
         known = pin(known_labels(labels, label_column).join(docs.select("doc_id"), "doc_id", "left_semi"))
         totals = {BAD: 0, GOOD: 0} | dict(known.groupBy("label").count().collect())
@@ -66,17 +76,29 @@ class CompressionClassifier:
         # Equal sizes, or the larger dictionary would win on any text.
         size = min(DICTIONARY_BYTES, *(sum(map(len, own)) // 4 for own in chunks))
         dictionaries = _dictionary(chunks[BAD], size), _dictionary(chunks[GOOD], size)
-        seen = sample.where(calibrates).select("label", _evidence(dictionaries, F.col("data"))).collect()
-        evidence = np.array([row[1] for row in seen]).reshape(-1, 3)
-        return cls(dictionaries, _calibrate(evidence, np.array([row.label for row in seen], int), totals))
+        measured = sample.where(calibrates).select("label", _measures(dictionaries, F.col("data")).alias("measures"))
+        seen = np.array(sorted(measured.select("label", "measures.*").collect())).reshape(-1, 3)
+        is_good, differences, ratios = seen[:, 0] == GOOD, seen[:, 1], seen[:, 2]
+        if is_good.all() or not is_good.any():
+            return cls(dictionaries)
+        usual = tuple(np.quantile(ratios[is_good], USUAL_QUANTILES).tolist())
+        evidence = _evidence(differences, ratios, usual)
+        return cls(dictionaries, usual, *_calibrate(evidence, is_good, totals, max_score_without_evidence))
 
     def score(self) -> Column:
         """The probability that ``text`` is good, from the whole of it and from no other column.
 
-        Equal texts get equal scores. A null or empty text has no difference, and gets the score of that.
+        Equal texts get equal scores. A null or empty text shows no difference, nor does noise that neither
+        dictionary shrinks. These score at most the ``max_score_without_evidence`` of the fit, by default 0.2.
         """
-        terms = F.zip_with(_evidence(self.dictionaries, text_bytes()), F.lit(list(self.weights)), lambda x, w: x * w)
-        return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
+        dictionaries, usual = self.dictionaries, self.usual_ratios
+
+        @F.arrow_udf("double")
+        def size_difference(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for differences, ratios in _compressed(dictionaries, batches):
+                yield pa.array(_evidence(differences, ratios, usual))
+
+        return 1 / (1 + F.exp(-self.intercept - self.slope * size_difference(text_bytes())))
 
 
 def _chunks(texts: DataFrame, max_chunks: int) -> list[bytes]:
@@ -94,37 +116,51 @@ def _dictionary(chunks: list[bytes], size: int) -> bytes:
         return b"".join(chunks)[:size]
 
 
-def _evidence(dictionaries: tuple[bytes, bytes], data: Column) -> Column:
-    @F.arrow_udf("array<double>")
-    def compressed_sizes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compressors = [
-            zstandard.ZstdCompressor(
-                LEVEL, zstandard.ZstdCompressionDict(content), write_content_size=False, write_dict_id=False
-            )
-            for content in dictionaries
-        ]
+def _compressed(dictionaries: tuple[bytes, bytes], batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:
+    """For each batch of texts, a row of their normalised size differences and a row of their compression ratios."""
+    compressors = [
+        zstandard.ZstdCompressor(LEVEL, dictionary, write_content_size=False, write_dict_id=False)
+        for dictionary in map(zstandard.ZstdCompressionDict, dictionaries)
+    ]
+
+    def measure(text: bytes) -> tuple[float, float]:
+        chunks = [text[start : start + CHUNK_BYTES] for start in range(0, max(len(text), 1), CHUNK_BYTES)]
+        bad, good = (sum(map(len, map(compressor.compress, chunks))) for compressor in compressors)
+        return (bad - good) / max(bad, good), min(bad, good) / (len(text) + EMPTY_FRAME_BYTES * len(chunks))
 
-        def measure(text: bytes) -> tuple[float, float, float]:
-            chunks = [text[start : start + CHUNK_BYTES] for start in range(0, max(len(text), 1), CHUNK_BYTES)]
-            bad, good = (sum(map(len, map(compressor.compress, chunks))) for compressor in compressors)
-            return 1.0, (bad - good) / max(bad, good), min(bad, good) / (len(text) + EMPTY_FRAME_BYTES * len(chunks))
+    for batch in batches:
+        yield np.array([measure(text) for text in values_of(batch)]).reshape(-1, 2).T
 
-        for batch in batches:
-            yield pa.array([measure(text) for text in values_of(batch)], pa.list_(pa.float64()))
+
+def _measures(dictionaries: tuple[bytes, bytes], data: Column) -> Column:
+    @F.arrow_udf("difference double, ratio double")
+    def compressed_sizes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for measures in _compressed(dictionaries, batches):
+            yield pa.StructArray.from_arrays(measures, ["difference", "ratio"])
 
     return compressed_sizes(data)
 
 
-def _calibrate(evidence: np.ndarray, labels: np.ndarray, totals: dict[int, int]) -> tuple[float, float, float]:
+def _evidence(differences: np.ndarray, ratios: np.ndarray, usual: tuple[float, float]) -> np.ndarray:
+    """A positive difference loses as much as its ratio lies outside the usual range, down to zero."""
+    return differences - np.minimum(np.abs(ratios - ratios.clip(*usual)), differences.clip(0))
+
+
+def _calibrate(evidence: np.ndarray, is_good: np.ndarray, totals: dict[int, int], max_at_zero: float) -> list[float]:
     """Logistic regression on Platt's softened targets, which keep the weights finite if the labels separate."""
-    counts = np.bincount(labels, minlength=2)
-    targets = np.where(labels == GOOD, (counts[GOOD] + 1) / (counts[GOOD] + 2), 1 / (counts[BAD] + 2))
-    stands_for = np.array([totals[BAD], totals[GOOD]])[labels] / counts[labels]
-    shares = stands_for / max(stands_for.sum(), 1)
-    weights, ridge = np.zeros(3), 1e-7
-    for _ in range(NEWTON_STEPS):
-        predicted = (1 + np.tanh(evidence @ weights / 2)) / 2
-        slope = evidence.T @ (shares * (targets - predicted)) - ridge * weights
-        curvature = (evidence.T * shares * predicted * (1 - predicted)) @ evidence + ridge * np.eye(3)
-        weights += np.linalg.solve(curvature, slope) / 2
-    return tuple(weights.tolist())
+    n_good, n_bad = is_good.sum(), (~is_good).sum()
+    targets = np.where(is_good, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
+    shares = np.where(is_good, totals[GOOD] / n_good, totals[BAD] / n_bad) / sum(totals.values())
+
+    def regress(inputs: np.ndarray, offset: float) -> list[float]:
+        weights, ridge = np.zeros(len(inputs)), 1e-7
+        for _ in range(NEWTON_STEPS):
+            predicted = (1 + np.tanh((offset + weights @ inputs) / 2)) / 2
+            gradient = inputs @ (shares * (targets - predicted)) - ridge * weights
+            curvature = (inputs * shares * predicted * (1 - predicted)) @ inputs.T + ridge * np.eye(len(inputs))
+            weights += np.linalg.solve(curvature, gradient) / 2
+        return weights.tolist()
+
+    highest = math.log(max_at_zero / (1 - max_at_zero))
+    free = regress(np.stack([np.ones(len(evidence)), evidence]), 0)
+    return free if free[0] <= highest else [highest, *regress(evidence[None], highest)]

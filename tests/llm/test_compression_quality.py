@@ -1,19 +1,79 @@
-"""The compression classifier, by its accuracy on documents that it has not seen."""
+"""The compression classifier, by its accuracy on documents that it has not seen and against plain zstandard."""
 
+import base64
+import math
+import random
+import string
 import zlib
 
 import pyarrow.parquet as pq
 import pytest
+import zstandard
 
 from keepline.llm import queries
 from keepline.llm.compression_quality import CompressionClassifier
-from tests.llm.corpora import documents, in_order, junk, labels_of, odd_rows, prose, with_clashing_columns
+from keepline.queries.tables import read
+from tests.llm.corpora import (
+    documents,
+    in_order,
+    junk,
+    labels_of,
+    odd_rows,
+    prose,
+    stored_documents,
+    with_clashing_columns,
+)
 
 
 def scores(classifier, docs):
     return in_order(docs.select("doc_id", classifier.score()).collect())
 
 
+def noise():
+    """Made-up texts without any content."""
+    choose = random.Random(0)
+    return [
+        None,
+        "",
+        base64.b64encode(choose.randbytes(1_500)).decode(),
+        "".join(choose.choices(string.punctuation, k=2_000)),
+        *(" ".join("".join(choose.choices(string.ascii_lowercase, k=6)) for _ in range(size)) for size in (20, 300)),
+        " ".join(str(choose.randrange(10**5)) for _ in range(300)),
+        "the " * 500,
+    ]
+
+
+@pytest.fixture(scope="module")
+def fitted(spark, medium_tables):
+    return CompressionClassifier.fit(read(spark, medium_tables, "documents"), read(spark, medium_tables, "labels"))
+
+
+def test_noise_and_empty_texts_score_low(spark, fitted):
+    assert all(score <= 0.2 + 1e-12 for _, score in scores(fitted, documents(spark, enumerate(noise()))))
+
+
+def test_plain_zstandard_gives_the_same_scores_and_only_the_difference_raises_them(spark, fitted, small_tables):
+    def compressed_size(chunk, content):
+        dictionary = zstandard.ZstdCompressionDict(content)
+        compressor = zstandard.ZstdCompressor(3, dictionary, write_content_size=False, write_dict_id=False)
+        return len(compressor.compress(chunk))
+
+    def calibrated(difference):
+        return 1 / (1 + math.exp(-fitted.intercept - fitted.slope * difference))
+
+    texts, (low, high) = [*noise(), *(text for _, text in stored_documents(small_tables))], fitted.usual_ratios
+    found, n_by_difference_alone = dict(scores(fitted, documents(spark, enumerate(texts)))), 0
+    for doc_id, data in enumerate((text or "").encode() for text in texts):
+        chunks = [data[start : start + 512] for start in range(0, len(data), 512)] or [b""]
+        bad, good = (sum(compressed_size(chunk, content) for chunk in chunks) for content in fitted.dictionaries)
+        difference, ratio = (bad - good) / max(bad, good), min(bad, good) / (len(data) + 9 * len(chunks))
+        faded = min(difference, max(0, low - ratio, ratio - high)) if difference > 0 else 0
+        assert found[doc_id] == pytest.approx(calibrated(difference - faded))
+        assert found[doc_id] <= calibrated(difference) + 1e-12
+        n_by_difference_alone += not faded
+    assert fitted.slope > 0 and n_by_difference_alone > 0.7 * len(texts)
+
+
 def test_held_out_documents_are_classified_and_their_labels_unused(spark, medium_tables, tmp_path):
     labels = pq.read_table(f"{medium_tables}/labels.parquet").to_pandas()
     found = queries.quality_scores(spark, medium_tables).toPandas().sort_values("doc_id", ignore_index=True)
@@ -40,7 +100,7 @@ def test_a_bounded_sample_scores_odd_rows_and_whole_texts(spark):
     assert len(found) == len(rows) + len(odd_rows()) + 1
     assert all(0 <= score <= 1 for _, score in found)
     by_id = dict(found)
-    assert by_id[9001] == by_id[9002]
+    assert by_id[9001] == by_id[9002] < 0.3
     assert by_id[500] < 0.3 < by_id[9006]
     assert all((by_id[number] > 0.5) == number % 2 for number in range(240))
 
