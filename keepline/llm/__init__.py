@@ -23,5 +23,6 @@ Documents are DataFrames with a long ``doc_id`` and a string ``text``. Unless an
   repeated row is a copy of its twin.
 - An empty table gives an empty result with the usual columns.
 - Further columns never change a result, whatever their names. Functions that filter or rewrite
-  documents pass them on unchanged, and the others leave them out.
+  documents pass them on unchanged, and the others leave them out. Mixing alone adds columns to
+  documents, and those replace any of the same names.
 """

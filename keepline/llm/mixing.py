@@ -8,6 +8,9 @@ earliest deadline. No source is then ever a whole block ahead of its weight or b
 With whole-numbered weights the schedule repeats after as many slots as they add up to. One period is worked
 out from the weights alone, and every document finds its place from its rank by arithmetic. A table of weights
 may hold any number of sources and has no short period, so its slots are worked out in tasks (see ``pfair``).
+
+``mix_sources`` carries its rows through every step, and suits ids and other small rows. ``mix_documents`` schedules
+only keys, and moves each text once, to the shard that holds its position.
 """
 
 import heapq
@@ -16,29 +19,34 @@ from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepline.errors import InvalidInputError
 from keepline.functions.values import constant, quoted, translate
+from keepline.llm.arrays import batch_of
 from keepline.llm.documents import SEED, whole_row
 from keepline.llm.pfair import Tiers
 from keepline.operators.lookup import join_lookup, pin_and_weigh
 from keepline.operators.ordering import OrderedRows
-from keepline.sources.scratch import pin
+from keepline.operators.rows import first_per_key
+from keepline.sources.scratch import pin, releasing_shuffles
 
 # The key of the weight that all sources without one of their own share, the null source included.
 OTHERS = None
 MAX_PERIOD = 100_000
 MAX_EPOCHS = 10_000
+MAX_DISTINCT_WEIGHTS = 2**19
 BLOCK_DOCS = 4
-BUCKETS_PER_TASK = 16
-MAX_BUCKETS = 2**18
+SHUFFLE_ROUNDS = 24
 
 SCHEDULE = ["position", "slot", "block", "release", "deadline", "epoch", "target_weight"]
 
 Weights = Mapping[str | None, int]
 
+_TIERS = pa.schema([("weight", pa.float64()), ("tier", pa.int64()), ("target_weight", pa.float64())])
+
 
 def smoothed_weights(docs: DataFrame, exponent: float = 0.7) -> DataFrame:
     """Every ``source``, the null one included, with a power of its size as its ``weight``.
@@ -63,24 +71,58 @@ def mix_sources(
     Without, it ends when the first source runs out. A source without a weight is left out, and the weight of
     a source without documents goes to the others. Equal deadlines are served in the order of ``weights``.
 
-    A seeded hash of the columns ``shuffle_by`` orders each source. Rows that tie, such as repeated ones, each
-    get their own position; if ids are mostly null or equal, add ``text`` so that those rows spread over tasks.
-    A null source counts among ``OTHERS``. Texts pass through, null or not, and an empty table stays empty.
+    A seeded hash of the columns ``shuffle_by`` orders each source, and every later epoch has a new order. No block
+    holds a document twice, so with ``repeat`` a block has ``block_docs`` documents or as many as the smallest source.
+    Rows that tie, such as repeated ones or those with a null id, each get their own position. A null source counts
+    among ``OTHERS``. Texts pass through, null or not, and an empty table stays empty.
 
     ``weights`` may also be a table with one ``weight`` for each ``source``. There, null is a source like any other,
-    and equal deadlines are served by falling weight and then by name.
+    and equal deadlines are served by falling weight and then by name. It may have any number of sources, but more than
+    ``MAX_DISTINCT_WEIGHTS`` different weights are refused. Weights by size stay below that up to 10**11 documents.
     """
     if block_docs < 1:
         raise InvalidInputError("Blocks need a document.")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *shuffle_by), 1)
     rows = docs.select(whole_row(docs), "source", draw.alias("draw"))
-    scheduled = (_by_table if isinstance(weights, DataFrame) else _by_period)(rows, weights, block_docs, repeat)
-    placed = scheduled.withColumn("position", F.expr(f"slot * {block_docs} + (epoch * size + rank) % {block_docs}"))
-    carried = [f"document.{quoted(name)}" for name in docs.columns if name.lower() not in SCHEDULE]
-    return placed.select(*carried, *SCHEDULE)
+    scheduled = (_by_table if isinstance(weights, DataFrame) else _by_period)(rows, weights, block_docs, repeat, seed)
+    return _unpacked(scheduled.withColumn("position", F.expr("slot * block_docs + turn % block_docs")), docs.columns)
 
 
-def _by_table(rows: DataFrame, weights: DataFrame, block_docs: int, repeat: bool) -> DataFrame:
+def mix_documents(
+    docs: DataFrame,
+    weights: Weights | DataFrame,
+    block_docs: int = BLOCK_DOCS,
+    repeat: bool = True,
+    shuffle_by: Sequence[str] = ("doc_id",),
+    seed: int = SEED,
+) -> DataFrame:
+    """The mixture of ``mix_sources`` in training order, with one shard of positions for each shuffle partition.
+
+    While the schedule is measured to be small it goes to the texts, and they are shuffled only into their shards.
+    Otherwise they are shuffled once before that to meet it, each distinct row only once.
+    """
+    # Repeated rows are interchangeable, so they may share a key.
+    key = F.unhex(F.md5(F.to_json(whole_row(docs)))).alias("key")
+    keys = pin(docs.select(key, "source", F.struct(*shuffle_by).alias("shuffled_by")))
+    with releasing_shuffles(docs.sparkSession):
+        mixed = mix_sources(keys, weights, block_docs, repeat, ["shuffled_by"], seed)
+        schedule, is_small = pin_and_weigh(mixed.select("key", *SCHEDULE))
+        # Unpacking a list of one hides the key's formula. The optimiser would restate it for every subset of columns.
+        texts = docs.select(F.inline(F.array(F.struct(key, whole_row(docs)))))
+        if not keys.groupBy("key").count().where("count > 1").isEmpty():
+            texts = pin(first_per_key(texts, ["key"], ["key"]))
+    placed = _unpacked(texts.join(F.broadcast(schedule) if is_small else schedule, "key"), docs.columns)
+    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shard = F.expr(f"int(position * {shards} div {max(1, schedule.count())})")
+    return placed.repartitionById(shards, shard).sortWithinPartitions("position")
+
+
+def _unpacked(scheduled: DataFrame, columns: Sequence[str]) -> DataFrame:
+    carried = [f"document.{quoted(name)}" for name in columns if name.lower() not in SCHEDULE]
+    return scheduled.select(*carried, *SCHEDULE)
+
+
+def _by_table(rows: DataFrame, weights: DataFrame, block_docs: int, repeat: bool, seed: int) -> DataFrame:
     """Only distinct weights are collected. Weights by size have at most ``sqrt(2 * n)`` of them for n documents."""
     stream = F.expr("coalesce(concat('=', source), 'null') AS stream")
     rows = rows.select("document", "draw", stream)
@@ -89,23 +131,21 @@ def _by_table(rows: DataFrame, weights: DataFrame, block_docs: int, repeat: bool
     )
     sized = rows.groupBy("stream").agg(F.count("*").alias("size")).join(given.where("weight != 0"), "stream")
     streams = OrderedRows(sized, ["stream"], ["weight"])
-    extents = map(F.expr, ["count(*) AS members", "min(size) AS least", "max(size) AS most", "sum(size) AS docs"])
-    levels = streams.rows.groupBy("weight").agg(*extents, F.max("entries").alias("entries")).collect()
-    levels.sort(reverse=True)
+    extents = map(F.expr, ["count(*) AS members", "min(size) AS least", "max(size) AS most"])
+    by_weight = streams.rows.groupBy("weight").agg(*extents, F.max("entries").alias("entries"))
+    levels = sorted(by_weight.take(MAX_DISTINCT_WEIGHTS + 1), reverse=True)
+    if len(levels) > MAX_DISTINCT_WEIGHTS:
+        raise InvalidInputError(f"There are over {MAX_DISTINCT_WEIGHTS} different weights. Round them to fewer digits.")
     if not all(0 < level.weight < math.inf and level.entries == 1 for level in levels):
         raise InvalidInputError("A source can have only one weight, which must be finite and from 0.")
 
     tiers = Tiers([level.weight for level in levels], [level.members for level in levels])
+    block_docs = min([block_docs, *(level.least for level in levels if repeat)])
     ending, short = (max, 1) if repeat else (min, 0)
     last_blocks = [(ending(level.least, level.most) - short) // block_docs for level in levels]
     latest_end = ending((tiers.deadline(tier, block) for tier, block in enumerate(last_blocks)), default=0)
-    described = [
-        {"weight": level.weight, "tier": tier, "target_weight": share / tiers.total}
-        for tier, (level, share) in enumerate(zip(levels, tiers.shares))
-    ]
-    of_weight = rows.sparkSession.range(0, 1, 1, 1).select(
-        F.inline(constant(described, "array<struct<weight double, tier long, target_weight double>>"))
-    )
+    described = [(levels[tier].weight, tier, share / tiers.total) for tier, share in enumerate(tiers.shares)]
+    of_weight = rows.sparkSession.createDataFrame(pa.table(batch_of(described, _TIERS)))
     members = streams.numbered("member").withColumn("member", F.col("member") - 1)
     members = pin(members.join(F.broadcast(of_weight), "weight"))
     epochs = F.col("target_weight") * float(latest_end * block_docs) / F.col("size")
@@ -117,11 +157,12 @@ def _by_table(rows: DataFrame, weights: DataFrame, block_docs: int, repeat: bool
     end = slots.join(last, last.columns).agg(F.max("slot") + 1 if repeat else F.min("slot")).first()[0] or 0
     draws = slots.where(f"slot < {end}").groupBy("tier", "member").agg((F.count("*") * block_docs).alias("draws"))
     members = pin(members.join(draws, ["tier", "member"]).drop("source", "weight", "entries"))
-    ranked = _ranked(join_lookup(rows, members, "stream", ["draw"], "inner"), sum(level.docs for level in levels))
-    return _in_blocks(ranked, block_docs).join(F.broadcast(slots) if are_few else slots, last.columns)
+    named = join_lookup(rows, members, "stream", ["draw"], "inner")
+    numbered = named.withColumn("stream", F.col("member") * len(levels) + F.col("tier"))
+    return _in_blocks(numbered, block_docs, seed).join(F.broadcast(slots) if are_few else slots, last.columns)
 
 
-def _by_period(rows: DataFrame, weights: Weights, block_docs: int, repeat: bool) -> DataFrame:
+def _by_period(rows: DataFrame, weights: Weights, block_docs: int, repeat: bool, seed: int) -> DataFrame:
     if min(weights.values(), default=0) < 0 or sum(weights.values()) > MAX_PERIOD:
         raise InvalidInputError(f"Weights must be from 0 and total at most {MAX_PERIOD}.")
     names = list(weights)
@@ -133,12 +174,13 @@ def _by_period(rows: DataFrame, weights: Weights, block_docs: int, repeat: bool)
     sizes = [counted.get(stream, 0) for stream in range(len(names))]
     shares = [weight if size else 0 for weight, size in zip(weights.values(), sizes)]
     slots, period = pfair_period(shares), max(1, sum(shares))
+    block_docs = min([block_docs, *(size for size in sizes if size and repeat)])
     draws = [block_docs * blocks for blocks in _blocks_drawn(slots, sizes, block_docs, repeat)]
     if too_small := [name for name, drawn, size in zip(names, draws, sizes) if drawn > MAX_EPOCHS * size]:
         raise InvalidInputError(f"At these weights, {too_small} would be repeated more than {MAX_EPOCHS} times.")
 
     sized = rows.withColumns({"size": _of_stream(sizes), "draws": _of_stream(draws), "share": _of_stream(shares)})
-    blocked = _in_blocks(_ranked(sized, sum(sizes)), block_docs)
+    blocked = _in_blocks(sized, block_docs, seed)
     entry = _of_stream(list(accumulate(shares, initial=0))) + F.col("block") % F.col("share")
     in_period = F.get(constant([slot for own in slots for slot in own], "array<long>"), entry.cast("int"))
     return blocked.withColumn("slot", F.expr(f"block div share * {period}") + in_period).withColumns(
@@ -183,26 +225,32 @@ def _of_stream(values: list[int]) -> Column:
     return F.get(constant(values, "array<long>"), "stream")
 
 
-def _in_blocks(ranked: DataFrame, block_docs: int) -> DataFrame:
-    """One row for each of a stream's ``draws``, with its ``epoch`` and ``block``."""
-    drawn = ranked.where("rank < draws").selectExpr("*", "explode(sequence(0L, (draws - 1 - rank) div size)) AS epoch")
-    return drawn.withColumn("block", F.expr(f"(epoch * size + rank) div {block_docs}"))
+def _in_blocks(rows: DataFrame, block_docs: int, seed: int) -> DataFrame:
+    """One row for each of the ``draws`` from a ``stream`` of ``size`` rows, with its ``epoch``, ``turn`` and ``block``."""
+    # Only repeated rows tie before the serial number, so it spreads them over tasks and decides nothing.
+    untied = rows.withColumns({"tie": F.xxhash64(F.to_json("document")), "serial": F.monotonically_increasing_id()})
+    ranked = OrderedRows(untied, ["draw", "tie", "serial"], ["stream"], use_all_tasks=True).numbered("rank")
+    return (
+        ranked.selectExpr("*", "explode(sequence(0L, (draws - 1) div size)) AS epoch", f"{block_docs} AS block_docs")
+        .withColumn("turn", F.col("epoch") * F.col("size") + _reshuffled(F.col("rank") - 1, block_docs, seed))
+        .where("turn < draws")
+        .withColumn("block", F.expr("turn div block_docs"))
+    )
 
 
-def _ranked(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Add each row's ``rank`` by ``draw``, from 0, in its stream of ``size`` rows.
+def _reshuffled(rank: Column, block_docs: int, seed: int) -> Column:
+    """A row's place in its epoch, by the swap-or-not shuffle (Hoang et al., 2012), which needs no sorting.
 
-    A stream is cut into ranges of draws, the more the larger it is, and only a range is sorted in one task.
-    The streams that are cut have at most twice ``MAX_BUCKETS`` ranges together, and their number changes no rank.
+    The first few places keep their rows. The end of one epoch and the start of the next then have no row in common,
+    so neither has the block that spans them.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(MAX_BUCKETS, tasks * BUCKETS_PER_TASK)
-    cuts = F.ceil(F.col("size") * wanted / max(1, n_rows))
-    bucketed = rows.withColumn("bucket", F.shiftright(F.shiftright("draw", 31) * cuts, 32))
-
-    counts = bucketed.where(cuts > 1).groupBy("stream", "bucket").count()
-    before = F.sum("count").over(Window.partitionBy("stream").orderBy("bucket")) - F.col("count")
-    offsets = F.broadcast(counts.select("stream", "bucket", before.alias("before")))
-    in_bucket = Window.partitionBy("stream", "bucket").orderBy("draw", F.xxhash64(F.to_json("document")))
-    placed = bucketed.withColumn("place", F.row_number().over(in_bucket)).join(offsets, ["stream", "bucket"], "left")
-    return placed.withColumn("rank", F.expr("coalesce(before, 0) + place - 1"))
+    fixed = max(1, block_docs - 1)
+    free = F.col("size") - fixed
+
+    def swap_or_not(place: Column, round_no: Column) -> Column:
+        key = F.xxhash64(F.lit(seed), "size", "epoch", round_no)
+        partner = F.pmod(F.pmod(key, free) - place, free)
+        return F.when(F.xxhash64(key, F.greatest(place, partner)) < 0, partner).otherwise(place)
+
+    shuffled = fixed + F.aggregate(F.lit(list(range(SHUFFLE_ROUNDS))), rank - fixed, swap_or_not)
+    return F.when((F.col("epoch") == 0) | (rank < fixed), rank).otherwise(shuffled)

@@ -6,6 +6,9 @@ and one count of served blocks for each tier is all the state that earliest-dead
 Each stretch is first run as if nothing were left over from before it. What it cannot serve even then is carried on
 in any case. The rest competes with the true leftovers by deadline alone (Dekel and Sahni, "Binary Trees and
 Parallel Scheduling Algorithms", 1983). That gives every stretch the state in which a single run would reach it.
+
+These states are all that passes through the driver. There are only as many stretches as keep them within
+``MAX_STATE_BYTES``, and each task gets only its own.
 """
 
 import heapq
@@ -17,6 +20,9 @@ from itertools import batched
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from keepline.llm.arrays import values_of
+
+MAX_STATE_BYTES = 64 * 2**20
 ROWS_AT_ONCE = 16_384
 
 _STRETCH = "start long, stop long, served array<long>"
@@ -40,18 +46,19 @@ class Tiers:
 
     def schedule(self, spark: SparkSession, n_slots: int) -> DataFrame:
         """One row for each of the first slots. Equal deadlines are served by ``tier``, and then by ``member``."""
-        tasks = max(1, min(n_slots, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-        stretches = spark.range(0, tasks, 1, min(tasks, spark.sparkContext.defaultParallelism)).selectExpr(
+        affordable = MAX_STATE_BYTES // (8 * max(1, len(self.members)))
+        tasks = max(1, min(n_slots, affordable, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        at_once = min(tasks, spark.sparkContext.defaultParallelism)
+        stretches = spark.range(0, tasks, 1, at_once).selectExpr(
             f"id * {n_slots} div {tasks} AS start", f"(id + 1) * {n_slots} div {tasks} AS stop"
         )
-        served, states = [0] * len(self.members), {}
         alone = stretches.mapInArrow(self._without_leftovers, _STRETCH).toArrow().sort_by("start")
-        for start, stop, most in zip(*alone.columns):
-            states[start.as_py()] = pa.array(served, pa.int64())
+        served, states = [0] * len(self.members), []
+        for stop, most in zip(alone["stop"], alone["served"]):
+            states.append(pa.array([served], pa.list_(pa.int64())))
             served = self._carried(served, most.as_py(), stop.as_py())
-        shared = spark.sparkContext.broadcast(states)
-        columns = ", ".join(f"{name} long" for name in _SLOT)
-        return stretches.mapInArrow(lambda batches: self._slots(batches, shared.value), columns)
+        begun = spark.createDataFrame(alone.drop_columns("served").append_column("served", pa.concat_arrays(states)))
+        return begun.repartition(at_once).mapInArrow(self._slots, ", ".join(f"{name} long" for name in _SLOT))
 
     def _runs(self, served: list[int], start: int, stop: int) -> Iterator[tuple[int, int, int, range]]:
         """The first slot, tier, block and members of each run of slots in a stretch. ``served`` is kept up to date."""
@@ -76,7 +83,7 @@ class Tiers:
 
     def _without_leftovers(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The counts at the end of each stretch, had every block released before it been served before it."""
-        for start, stop in _bounds(batches):
+        for start, stop in _rows(batches):
             served = [-(-start * share // self.total) * count for share, count in zip(self.shares, self.members)]
             for _ in self._runs(served, start, stop):
                 pass
@@ -94,17 +101,17 @@ class Tiers:
             spare -= taken
         return served
 
-    def _slots(self, batches: Iterator[pa.RecordBatch], states: dict[int, pa.Array]) -> Iterator[pa.RecordBatch]:
+    def _slots(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = (
             (slot, tier, member, block, self.release(tier, block), self.deadline(tier, block))
-            for start, stop in _bounds(batches)
-            for first, tier, block, members in self._runs(states[start].to_pylist(), start, stop)
+            for start, stop, served in _rows(batches)
+            for first, tier, block, members in self._runs(served, start, stop)
             for slot, member in enumerate(members, first)
         )
         for some in batched(slots, ROWS_AT_ONCE):
             yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*some)], _SLOT)
 
 
-def _bounds(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        yield from zip(batch["start"].to_pylist(), batch["stop"].to_pylist())
+        yield from zip(*map(values_of, batch.columns))

@@ -2,8 +2,10 @@
 
 import math
 import random
+import re
 from collections import Counter
 from fractions import Fraction
+from itertools import batched, combinations, pairwise
 
 import pytest
 from hypothesis import given
@@ -11,8 +13,8 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from keepline.errors import InvalidInputError
-from keepline.llm import queries
-from keepline.llm.mixing import OTHERS, mix_sources, pfair_period, smoothed_weights
+from keepline.llm import mixing, pfair, queries
+from keepline.llm.mixing import OTHERS, mix_documents, mix_sources, pfair_period, smoothed_weights
 from keepline.llm.pfair import Tiers
 from tests.llm.corpora import documents, in_order, odd_rows, stored_documents, with_clashing_columns
 
@@ -86,12 +88,13 @@ def test_thousands_of_small_sources_keep_their_weights_beside_a_hot_one(spark):
     assert [row.position for row in mixed] == list(range(len(mixed)))
     assert sorted(row.doc_id for row in mixed if row.epoch == 0) == list(range(sizes.total()))
     total, done = sum(size**0.7 for size in sizes.values()), Counter()
-    for row in mixed[::4]:
+    block_docs = min(sizes.values())
+    for row in mixed[::block_docs]:
         assert math.isclose(row.target_weight, sizes[row.source] ** 0.7 / total)
         assert row.block == done[row.source] and row.release <= row.slot < row.deadline
         assert all(abs(row.block + step - (row.slot + step) * row.target_weight) < 1 for step in (0, 1))
         done[row.source] += 1
-    assert all(abs(done[source] - len(mixed) / 4 * size**0.7 / total) < 1 for source, size in sizes.items())
+    assert all(abs(done[source] - done.total() * size**0.7 / total) < 1 for source, size in sizes.items())
 
 
 @pytest.mark.parametrize("stretches", [1, 2, 7, 31, 90, 400])
@@ -104,8 +107,51 @@ def test_stretches_join_up_to_the_schedule_of_a_single_run(spark, settings, stre
     assert found == [(slot, *name, *block) for slot, (name, *block) in enumerate(slot_by_slot(each, 400))]
 
 
+def test_the_states_on_the_driver_stay_within_their_budget(spark, settings, monkeypatch):
+    monkeypatch.setattr(pfair, "MAX_STATE_BYTES", 3 * 8 * 40)
+    settings({"spark.sql.shuffle.partitions": "500"})
+    handed_out, create = [], spark.createDataFrame
+    monkeypatch.setattr(spark, "createDataFrame", lambda table: handed_out.append(table) or create(table))
+    found = sorted(Tiers(range(1, 41), [1] * 40).schedule(spark, 900).collect())
+    assert [row.tier for row in found] == [tier for tier, *_ in slot_by_slot(dict(enumerate(range(1, 41))), 900)]
+    assert [len(table) for table in handed_out] == [3]
+
+
+def test_every_epoch_has_a_new_order_and_no_block_holds_a_document_twice(spark, rows):
+    docs = documents(spark, rows[:238], ["source"])
+    mixed = sorted(mix_sources(docs, {"web": 1, "books": 1, "forum": 1}).collect(), key=lambda row: row.position)
+    assert all(len({row.doc_id for row in block}) == 4 for block in batched(mixed, 4))
+    epochs = list(batched((row.doc_id for row in mixed if row.source == "books"), 31))[:-1]
+    assert len(epochs) == 6 and all(sorted(epoch) == list(range(200, 231)) for epoch in epochs)
+    assert all(len(set(pairwise(one)) & set(pairwise(other))) < 8 for one, other in combinations(epochs, 2))
+
+
+def test_the_only_document_of_a_source_is_spread_out(spark, rows):
+    docs = documents(spark, rows[:201], ["source"])
+    mixed = mix_sources(docs, smoothed_weights(docs)).collect()
+    positions = sorted(row.position for row in mixed if row.source == "books")
+    assert len(positions) >= 4 and min(later - earlier for earlier, later in pairwise(positions)) > 20
+
+
+def assert_in_training_order(spark, rows, n_text_shuffles):
+    docs = with_clashing_columns(documents(spark, rows, ["source"])).checkpoint()
+    mixture = mix_documents(docs, WEIGHTS)
+    found, expected = mixture.collect(), mix_sources(docs, WEIGHTS).orderBy("position").collect()
+    assert [(row.doc_id, *row[2:]) for row in found] == [(row.doc_id, *row[2:]) for row in expected]
+    assert in_order(row[:3] for row in found if row.epoch == 0) == in_order(rows)
+    plan = mixture._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[2]
+    assert len(re.findall(r"(?<!Broadcast)Exchange", plan)) == 2 * n_text_shuffles - 1
+
+
+def test_texts_are_shuffled_once_into_training_order(spark, rows):
+    assert_in_training_order(spark, rows, n_text_shuffles=1)
+
+
 @pytest.mark.usefixtures("as_if_huge")
 class TestWithoutBroadcasts:
+    def test_texts_meet_a_large_schedule_in_one_more_shuffle(self, spark, rows):
+        assert_in_training_order(spark, rows[:238], n_text_shuffles=2)
+
     @pytest.mark.parametrize("repeat", [True, False])
     def test_a_table_of_weights_mixes_like_the_same_mapping(self, spark, rows, repeat):
         docs, weights = documents(spark, rows, ["source"]), {"web": 5, "books": 2, "forum": 2, None: 1}
@@ -120,6 +166,13 @@ def test_bad_tables_of_weights_are_refused(spark, rows, weights):
         mix_sources(documents(spark, rows, ["source"]), spark.createDataFrame(weights, "source string, weight int"))
 
 
+def test_more_weights_than_the_driver_may_hold_are_refused(spark, rows, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_DISTINCT_WEIGHTS", 3)
+    docs = documents(spark, rows, ["source"])
+    with pytest.raises(InvalidInputError, match="different weights"):
+        mix_sources(docs, smoothed_weights(docs))
+
+
 def test_endless_repeats_are_refused(spark, rows):
     with pytest.raises(InvalidInputError, match="forum"):
         mix_sources(documents(spark, rows, ["source"]), {"web": 1, "forum": 999})

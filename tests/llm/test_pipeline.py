@@ -62,5 +62,12 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert all(row.n_chars == len(row.text) and row.kept == "not ours" for row in mixed)
 
 
-def test_empty_corpus(spark, tmp_path):
+def test_redaction_adds_no_column(spark, odd_tables):
+    docs = documents(spark, odd_rows()[:5])
+    assert corpus_pipeline.redact(spark, docs, odd_tables).dtypes == docs.dtypes
+
+
+def test_an_empty_corpus_passes_and_the_session_stays_as_it_was(spark, tmp_path):
+    before = spark.conf.getAll
     assert run_on(spark, tmp_path, [], []) == []
+    assert spark.conf.getAll == before
