@@ -3,7 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder that holds the
 tables ``labels`` and ``benchmark``. All but the last return the columns that they were given. Null and
 empty texts go in the first stage, and repeated rows become one in the second. Null ids, languages and
-sources are no reason to drop a document, and an empty table passes through every stage.
+sources are no reason to drop a document, and an empty table passes through every stage. The last stage adds
+the columns of the schedule, which replace any of the same names. The session's settings stay as they were.
 
     python corpus_pipeline.py TABLES OUTPUT
 """
@@ -15,51 +16,46 @@ from pyspark.sql import functions as F
 
 from keepline.llm.decontamination import drop_contaminated
 from keepline.llm.markov import RandomnessModel, labelled_samples
-from keepline.llm.mixing import mix_sources, smoothed_weights
+from keepline.llm.mixing import mix_documents, smoothed_weights
 from keepline.llm.quality_rules import QualityFilter
 from keepline.llm.secret_scans import redact_secrets
 from keepline.llm.simhash import drop_near_duplicates
 from keepline.queries.tables import read
-from keepline.session import start_session
+from keepline.session import start_session, unless_configured
 from keepline.sources.scratch import fresh_folder, releasing_shuffles, scratch_scope
 from keepline.sources.storage import publish_table, write_table
 
 # Python workers keep the memory of their largest batch through all later stages, so batches are kept small.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
-
-
-def _use_small_batches(spark: SparkSession) -> None:
-    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, BATCH_BYTES))
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a base rule, or a rule certified for their language."""
-    _use_small_batches(spark)
-    return QualityFilter.calibrate(docs, read(spark, sf_dir, "labels")).keep(docs)
+    """Drop the documents that break a base rule, or a rule that the labels of their own language certify."""
+    with unless_configured(spark, SMALL_BATCHES):
+        return QualityFilter.calibrate(docs, read(spark, sf_dir, "labels")).keep(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of SimHash near copies."""
-    _use_small_batches(spark)
-    return drop_near_duplicates(docs)
+    with unless_configured(spark, SMALL_BATCHES):
+        return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark question."""
-    _use_small_batches(spark)
-    return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
+    with unless_configured(spark, SMALL_BATCHES):
+        return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with a placeholder for each secret and ``n_chars`` counted anew."""
-    return redact_secrets(docs, RandomnessModel.fit(labelled_samples(docs))).withColumn(
-        "n_chars", F.length("text").cast("long")
-    )
+    """Keep every document, with a placeholder for each secret. If there is an ``n_chars``, it is counted anew."""
+    redacted = redact_secrets(docs, RandomnessModel.fit(labelled_samples(docs)))
+    return redacted.withColumns({name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"})
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put all documents in training order, with their schedule. Small sources repeat to reach their weights."""
-    return mix_sources(docs, smoothed_weights(docs)).orderBy("position")
+    return mix_documents(docs, smoothed_weights(docs))
 
 
 STAGES = [
@@ -76,7 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         folder = fresh_folder(spark, name)
-        with scratch_scope(spark), releasing_shuffles(spark):
+        with scratch_scope(spark), releasing_shuffles(spark), unless_configured(spark, SMALL_BATCHES):
             docs = write_table(stage(spark, docs, sf_dir), folder)
     return docs
 
