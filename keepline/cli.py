@@ -49,6 +49,14 @@ LOCATIONS = {
     "stream": "the output of a stream",
     "output": "where to write the result",
 }
+STREAM_RESULTS = {
+    "customers": exports.read_customers,
+    "quarantine": exports.read_quarantine,
+    "answers": requests.read_answers,
+    "latest-risk": requests.read_latest_risk,
+    "daily-counts": requests.read_daily_counts,
+    "alerts": requests.read_alerts,
+}
 
 
 def _generate(spark: SparkSession, given: Namespace) -> None:
@@ -70,7 +78,7 @@ def _merge(spark: SparkSession, given: Namespace) -> None:
     """Add the new customers of CSV exports to the customer table."""
     ingest.merge_exports(read_export_files(spark, given.exports), given.customers, given.quarantine)
     if given.raw:
-        ingest.publish_as_raw(ingest.customer_table(spark, given.customers).read(), given.raw)
+        ingest.publish_as_raw(ingest.read_customers(spark, given.customers), given.raw)
 
 
 def _profile(spark: SparkSession, given: Namespace) -> None:
@@ -167,12 +175,9 @@ def _stream_alerts(spark: SparkSession, given: Namespace) -> None:
     requests.start_alerts(_arrivals(spark, given), clean, given.output, given.every).awaitTermination()
 
 
-def _compact(spark: SparkSession, given: Namespace) -> None:
-    """Merge the grown changes of a stream's tables, and print the folders that readers no longer need."""
-    for table in exports.tables_under(spark, given.stream) + requests.tables_under(spark, given.stream):
-        table.compact()
-        for folder in table.superseded():
-            print(folder)
+def _snapshot(spark: SparkSession, given: Namespace) -> None:
+    """Publish the current result of a stream as one compact Parquet table. It can run beside the stream."""
+    publish_table(STREAM_RESULTS[given.result](spark, given.stream).hint("rebalance"), given.output)
 
 
 def _query(spark: SparkSession, given: Namespace) -> None:
@@ -265,7 +270,7 @@ def build_parser() -> ArgumentParser:
     ):
         stream.add_argument("--every", help='keep running, with a batch this often, such as "1 minute"')
         stream.add_argument("--files-per-batch", type=int, help="default: as many as suit the cluster")
-    add(_compact, "stream")
+    add(_snapshot, "stream", "output").add_argument("result", choices=STREAM_RESULTS, help="what the stream keeps")
     _add_queries(add(_query))
     return parser
 

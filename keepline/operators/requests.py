@@ -1,7 +1,6 @@
 """Submissions of the scoring form: checking them, answering them and following them over time.
 
-Nothing here compares one request with another, except the functions that keep or count rows per
-key. Those can be applied again to their own results, which is how the streams merge batches.
+Nothing here compares one request with another, except the functions that keep or count rows per key.
 """
 
 import pyarrow as pa
@@ -127,11 +126,6 @@ def count_requests(requests: DataFrame) -> DataFrame:
     return named.groupBy(KEY).agg(F.expr("count(*) AS requests"))
 
 
-def latest_per_customer(requests: DataFrame) -> DataFrame:
-    """Each customer's row with the latest ``requested_at``, the highest request id winning a tie."""
-    return first_per_key(requests, order_by=[F.desc("requested_at"), F.desc(REQUEST)])
-
-
 def daily_contributions(answers: DataFrame) -> DataFrame:
     """What each answered request adds to the counts of its UTC day and tier."""
     return answers.select(

@@ -7,16 +7,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from keepline.errors import InvalidInputError, MissingInputError
+from keepline.errors import InvalidInputError
 from keepline.functions.csv_lines import OK
 from keepline.functions.values import nan_as_null
 from keepline.operators.cleaning import first_records
 from keepline.operators.exports import QUARANTINE_TYPES, accepted_records, check_lines, new_customers, rejected_lines
 from keepline.schema import RAW_TYPES, RECORD_TYPES, SEQUENCE, ddl
 from keepline.session import run_together
-from keepline.sources.incremental import IncrementalTable
 from keepline.sources.scratch import frees_scratch, pin
-from keepline.sources.storage import publish_table
+from keepline.sources.storage import locate, publish_table, read_appended, versions
 
 logger = logging.getLogger(__name__)
 
@@ -48,48 +47,48 @@ def ingest_exports(lines: DataFrame, raw_path: str, quarantine_path: str, source
     return Ingested(*run_together(lines.sparkSession, writes))
 
 
-def customer_table(spark: SparkSession, path: str) -> IncrementalTable:
+def read_customers(spark: SparkSession, path: str) -> DataFrame:
     """The stored table of one raw record per customer, with the ``origin`` of each."""
-    return IncrementalTable(spark, path, ddl({**RECORD_TYPES, "origin": "string"}))
+    return spark.read.parquet(_customer_folder(spark, path))
 
 
-def merge_quarantine(spark: SparkSession, path: str) -> IncrementalTable:
+def read_merge_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The lines that all merges so far have rejected, each once."""
-    return IncrementalTable(spark, path, ddl(QUARANTINE_TYPES))
+    return read_appended(spark, path, ddl(QUARANTINE_TYPES))
 
 
 @frees_scratch
 def store_customers(raw: DataFrame, path: str) -> None:
     """Start the customer table with the first raw record of every customer."""
-    table = customer_table(raw.sparkSession, path)
-    if table.last_batch():
+    spark = raw.sparkSession
+    if versions(spark, path) and not read_customers(spark, path).where("origin = 'export'").isEmpty():
         raise InvalidInputError(f"Exports have been merged into the customer table at {path}. Choose a new location.")
     values = [nan_as_null(name, kind).alias(name) for name, kind in RECORD_TYPES.items()]
-    table.apply(first_records(raw).select(*values, F.lit("stored").alias("origin")), batch=0)
+    publish_table(first_records(raw).select(*values, F.lit("stored").alias("origin")), path)
 
 
 @frees_scratch
 def merge_exports(lines: DataFrame, path: str, quarantine_path: str) -> MergeCounts:
     """Add the customers that the table does not know yet, each with their first good line.
 
-    Stored rows never change, so only the additions are written. Rejected lines join those of earlier merges
-    in the ``merge_quarantine``. Merging the same lines again adds nothing to either table.
+    Stored rows never change, so the additions are simply appended, and so are the rejected lines to the quarantine.
+    Both tables get only what they lack. A merge can therefore be repeated, or run again after it stopped at any
+    point. Two merges into one table must not run at the same time.
     """
-    table = customer_table(lines.sparkSession, path)
-    last_batch = table.last_batch()
-    if last_batch is None:
-        raise MissingInputError(f"Cannot find the customer table at {path}. Run the store-customers stage first.")
+    spark = lines.sparkSession
+    known = read_customers(spark, path)
     judged, added = Observation(), Observation()
     statuses = [F.count_if(F.col("status") == OK).alias("good"), F.count_if(F.col("status") != OK).alias("bad")]
     checked = pin(check_lines(lines).observe(judged, *statuses))
 
-    quarantine = merge_quarantine(lines.sparkSession, quarantine_path)
-    rejected, earlier = rejected_lines(checked).dropDuplicates(LINE_IDENTITY), quarantine.read()
+    rejected = rejected_lines(checked).dropDuplicates(LINE_IDENTITY)
+    earlier = read_merge_quarantine(spark, quarantine_path)
     is_known = [rejected[name].eqNullSafe(earlier[name]) for name in LINE_IDENTITY]
-    quarantine.apply(rejected.join(earlier, is_known, "left_anti"), (quarantine.last_batch() or 0) + 1)
+    rejected.join(earlier, is_known, "left_anti").write.mode("append").parquet(quarantine_path)
 
-    additions = new_customers(accepted_records(checked), table.read()).observe(added, F.count(F.lit(1)).alias("rows"))
-    table.apply(additions.select(*RECORD_TYPES, F.lit("export").alias("origin")), last_batch + 1)
+    additions = new_customers(accepted_records(checked), known).select(*RECORD_TYPES, F.lit("export").alias("origin"))
+    counted = additions.observe(added, F.count(F.lit(1)).alias("rows"))
+    counted.write.mode("append").parquet(_customer_folder(spark, path))
     counts = MergeCounts(added.get["rows"], judged.get["good"] - added.get["rows"], judged.get["bad"])
     logger.info("Merged exports: %d customers added, %d rows ignored, %d lines rejected", *counts)
     return counts
@@ -98,3 +97,7 @@ def merge_exports(lines: DataFrame, path: str, quarantine_path: str) -> MergeCou
 def publish_as_raw(customers: DataFrame, raw_path: str) -> DataFrame:
     """Publish one record per customer as the raw table, so that cleaning can take up a merge or a stream."""
     return publish_table(customers.withColumn(SEQUENCE, F.monotonically_increasing_id()).select(*RAW_TYPES), raw_path)
+
+
+def _customer_folder(spark: SparkSession, path: str) -> str:
+    return locate(spark, path, "the customer table", made_by="store-customers")

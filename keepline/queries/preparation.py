@@ -9,7 +9,7 @@ from keepline.operators.perturbation import blank_out, repeat_rows
 from keepline.operators.sketches import cap_by_estimated_quartiles
 from keepline.operators.validation import check_clean_table
 from keepline.plans.clean import run_cleaning
-from keepline.plans.ingest import customer_table, ingest_exports, merge_exports, store_customers
+from keepline.plans.ingest import ingest_exports, merge_exports, read_customers, store_customers
 from keepline.queries import tables
 from keepline.schema import FEE, RAW_TYPES, RECORD_TYPES, SEQUENCE, ddl
 from keepline.sources.csv_files import read_csv, write_csv
@@ -30,7 +30,7 @@ def merge_new_exports(spark: SparkSession, folder: str) -> DataFrame:
     output = fresh_folder(spark, "merge")
     store_customers(tables.raw(spark, folder), f"{output}/customers")
     merge_exports(tables.read(spark, folder, "export_lines"), f"{output}/customers", f"{output}/quarantine")
-    return customer_table(spark, f"{output}/customers").read()
+    return read_customers(spark, f"{output}/customers")
 
 
 def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:

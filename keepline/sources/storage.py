@@ -43,10 +43,6 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def size(self) -> int:
-        """The bytes of the file, or of all files under the folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def read_note(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -65,25 +61,22 @@ class Location:
         self._files.delete(self._path, True)
 
 
-def versions(spark: SparkSession, path: str, prefix: str = "run") -> list[Version]:
+def versions(spark: SparkSession, path: str) -> list[Version]:
     """The published versions of an output, oldest first."""
-    markers = Location(spark, f"{path}/{prefix}-*/{MARKER}").matches()
+    markers = Location(spark, f"{path}/run-*/{MARKER}").matches()
     folders = [marker.removesuffix(f"/{MARKER}") for marker in markers]
     return sorted(Version(int(folder.split("-")[-2]), folder) for folder in folders)
 
 
 @contextmanager
-def publishing(
-    spark: SparkSession, path: str, source: str = "", prefix: str = "run", number: int | None = None
-) -> Iterator[str]:
+def publishing(spark: SparkSession, path: str, source: str = "") -> Iterator[str]:
     """Yield a new folder under ``path``, which is published if the block ends without an error.
 
     ``source`` records what the output was made from, for ``is_made_from``.
     """
-    if number is None:
-        number = 1 + max((version.number for version in versions(spark, path, prefix)), default=0)
+    number = 1 + max((version.number for version in versions(spark, path)), default=0)
     attempt = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}_{uuid.uuid4().hex[:6]}"
-    folder = f"{path}/{prefix}-{number:06d}-{attempt}"
+    folder = f"{path}/run-{number:06d}-{attempt}"
     yield folder
     Location(spark, f"{folder}/{MARKER}").write_note(source)
 
@@ -129,6 +122,13 @@ def read_tables(spark: SparkSession, folder: str, parts: Mapping[str, str]) -> d
     return dict(zip(parts, run_together(spark, [partial(spark.read.parquet, f"{folder}/{name}") for name in parts])))
 
 
+def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read plain Parquet that a job appends to. Before the first append it is empty."""
+    if not Location(spark, path).matches():
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write Parquet into a folder that does not exist yet, and return the table as read back."""
     rows.write.partitionBy(*partition_by).parquet(folder)

@@ -4,6 +4,9 @@ Each job has a ``start_`` function that returns the running query, and a ``read_
 gives its result as of the last complete batch, in any session. A job keeps its tables and its
 checkpoint together under ``root``, and starting it again with the same ``root`` resumes it.
 
+Latest risks and daily counts live in Spark's state store, and answers go to its file sink. Alerts and exports are
+appended as plain Parquet. A replayed batch appends the same rows again, which their readers take only once.
+
 A job runs a batch ``every`` so often, such as ``"1 minute"``. Without that it stops once it has
 worked through what had arrived when it started.
 """

@@ -7,9 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from keepline.operators.exports import QUARANTINE_TYPES, accepted_records, check_lines, rejected_lines
 from keepline.schema import KEY, LINE_TYPES, RECORD_TYPES, ddl
 from keepline.sources.export_files import number_lines, with_file_position
-from keepline.sources.incremental import IncrementalTable
 from keepline.sources.scratch import pin, scratch_scope
-from keepline.sources.storage import locate
+from keepline.sources.storage import locate, read_appended
 from keepline.streaming.running import start, stream_parquet, stream_reader
 
 CUSTOMER_TYPES = {**RECORD_TYPES, "line_id": "bigint", "file_name": "string", "deliveries": "bigint"}
@@ -31,39 +30,31 @@ def stream_export_files(spark: SparkSession, path: str, files_per_batch: int | N
 def start_ingest(arrivals: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Keep each customer's first good line with their number of deliveries, and quarantine the bad lines."""
     spark = arrivals.sparkSession
-    customers, quarantine = _customer_table(spark, root), _quarantine_table(spark, root)
 
     @scratch_scope(spark)
     def load(batch: DataFrame, batch_id: int) -> None:
         lines = batch if "line_id" in batch.columns else number_lines(batch, batch_id * LINE_IDS_PER_BATCH + 1)
         checked = pin(check_lines(lines))
-        quarantine.apply(rejected_lines(checked), batch_id + 1)
-        customers.apply(accepted_records(checked).selectExpr("*", "1L AS deliveries"), batch_id + 1)
+        customers = _first_deliveries(accepted_records(checked).selectExpr("*", "1L AS deliveries"))
+        _append(rejected_lines(checked), batch_id, f"{root}/quarantine")
+        _append(customers, batch_id, f"{root}/customers")
 
     return start(spark, arrivals.writeStream.foreachBatch(load), root, every)
 
 
 def read_customers(spark: SparkSession, root: str) -> DataFrame:
-    """One row per customer so far."""
-    return _customer_table(spark, root).read()
+    """One row per customer so far. Each batch left one row per customer, and one shuffle settles them all."""
+    batches = read_appended(spark, f"{root}/customers", f"{ddl(CUSTOMER_TYPES)}, batch bigint")
+    return _first_deliveries(batches.repartition(KEY).dropDuplicates([KEY, "batch"]))
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every rejected line so far, with its file, line number, text and status."""
-    return _quarantine_table(spark, root).read()
+    return read_appended(spark, f"{root}/quarantine", ddl(QUARANTINE_TYPES)).distinct()
 
 
-def tables_under(spark: SparkSession, root: str) -> list[IncrementalTable]:
-    """The incremental tables that the job keeps under ``root``."""
-    return [_customer_table(spark, root), _quarantine_table(spark, root)]
-
-
-def _customer_table(spark: SparkSession, root: str) -> IncrementalTable:
-    return IncrementalTable(spark, f"{root}/customers", ddl(CUSTOMER_TYPES), _first_deliveries, [KEY])
-
-
-def _quarantine_table(spark: SparkSession, root: str) -> IncrementalTable:
-    return IncrementalTable(spark, f"{root}/quarantine", ddl(QUARANTINE_TYPES))
+def _append(rows: DataFrame, batch_id: int, path: str) -> None:
+    rows.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
 
 
 def _first_deliveries(records: DataFrame) -> DataFrame:

@@ -1,19 +1,20 @@
 """Jobs on the stream of submitted forms."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keepline.model.churn_model import ChurnModel
 from keepline.operators import requests
 from keepline.schema import COMPLAINTS, KEY, PROBABILITY, REQUEST, REQUEST_TYPES, SATISFACTION, SEGMENT, ddl
-from keepline.sources.incremental import IncrementalTable
 from keepline.sources.scratch import scratch_scope
-from keepline.streaming.running import start, stream_parquet
+from keepline.sources.storage import read_appended
+from keepline.streaming.running import read_aggregation, start, start_aggregation, stream_parquet
 
+# In this order, the newest request is the largest.
 RISK_TYPES = {
-    KEY: "string",
-    REQUEST: "bigint",
     "requested_at": "timestamp",
+    REQUEST: "bigint",
     PROBABILITY: "double",
     SEGMENT: "string",
     "next_action": "string",
@@ -61,35 +62,29 @@ def read_answers(spark: SparkSession, root: str) -> DataFrame:
 def start_latest_risk(arrivals: DataFrame, model: ChurnModel, root: str, every: str | None = None) -> StreamingQuery:
     """Keep each customer's risk according to their newest valid request.
 
-    The newest of several rows is the same however often and in whatever order they come, so the
-    table is all the state there is. Within a batch, only each customer's newest request is scored.
+    The newest of several rows is the same however often and in whatever order they come, so the table is all the
+    state there is. Each task sends on only its newest request of a customer, so a busy account is no burden.
     """
-    table, for_forms = _risk_table(arrivals.sparkSession, root), requests.form_model(model)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        answers = requests.answer_requests(requests.latest_per_customer(batch), for_forms)
-        table.apply(answers.select(*RISK_TYPES), batch_id + 1)
-
     usable = requests.check_forms(arrivals).where(f"is_valid AND {KEY} IS NOT NULL AND requested_at IS NOT NULL")
-    return start(arrivals.sparkSession, usable.writeStream.foreachBatch(upsert), root, every)
+    newest = requests.answer_requests(usable, model).groupBy(KEY).agg(F.max(F.struct(*RISK_TYPES)))
+    return start_aggregation(newest, root, every)
 
 
 def read_latest_risk(spark: SparkSession, root: str) -> DataFrame:
     """One row per customer who has sent a valid request."""
-    return _risk_table(spark, root).read()
+    state = read_aggregation(spark, root, {KEY: "string", "newest": f"struct<{ddl(RISK_TYPES)}>"})
+    return state.select(KEY, "newest.*").select(KEY, REQUEST, "requested_at", PROBABILITY, SEGMENT, "next_action")
 
 
 def start_daily_counts(arrivals: DataFrame, model: ChurnModel, root: str, every: str | None = None) -> StreamingQuery:
     """Count requests by UTC day and risk tier. A late request corrects its day, however old that is."""
-    table = _day_table(arrivals.sparkSession, root)
     contributions = requests.daily_contributions(requests.answer_requests(requests.drop_redeliveries(arrivals), model))
-    writer = contributions.writeStream.foreachBatch(lambda batch, batch_id: table.apply(batch, batch_id + 1))
-    return start(arrivals.sparkSession, writer, root, every)
+    return start_aggregation(requests.add_up_days(contributions), root, every)
 
 
 def read_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """One row per day and tier, with its requests, how many of them came late, and their mean probability."""
-    days = _day_table(spark, root).read()
+    days = read_aggregation(spark, root, DAY_TYPES)
     return days.selectExpr("*", "probability_sum / requests AS avg_probability").drop("probability_sum")
 
 
@@ -99,33 +94,16 @@ def start_alerts(arrivals: DataFrame, clean: DataFrame, root: str, every: str |
     Every batch is compared with the profiles in ``clean``, so that should be a stored table.
     Requests never change it.
     """
-    table, profiles = _alert_table(arrivals.sparkSession, root), clean.select(*WATCHED_COLUMNS)
+    profiles = clean.select(*WATCHED_COLUMNS)
 
     @scratch_scope(arrivals.sparkSession)
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.apply(requests.raise_alerts(batch, profiles), batch_id + 1)
+    def append(batch: DataFrame, _: int) -> None:
+        requests.raise_alerts(batch, profiles).write.mode("append").parquet(f"{root}/alerts")
 
     watched = arrivals.select(REQUEST, "received_at", *WATCHED_COLUMNS)
-    return start(arrivals.sparkSession, watched.writeStream.foreachBatch(upsert), root, every)
+    return start(arrivals.sparkSession, watched.writeStream.foreachBatch(append), root, every)
 
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:
     """One row per customer and alert, with the first request that raised it."""
-    return _alert_table(spark, root).read().drop("received_at")
-
-
-def tables_under(spark: SparkSession, root: str) -> list[IncrementalTable]:
-    """The incremental tables that a job on forms may keep under ``root``."""
-    return [_risk_table(spark, root), _day_table(spark, root), _alert_table(spark, root)]
-
-
-def _risk_table(spark: SparkSession, root: str) -> IncrementalTable:
-    return IncrementalTable(spark, f"{root}/risk", ddl(RISK_TYPES), requests.latest_per_customer, [KEY])
-
-
-def _day_table(spark: SparkSession, root: str) -> IncrementalTable:
-    return IncrementalTable(spark, f"{root}/days", ddl(DAY_TYPES), requests.add_up_days, ["request_date", SEGMENT])
-
-
-def _alert_table(spark: SparkSession, root: str) -> IncrementalTable:
-    return IncrementalTable(spark, f"{root}/alerts", ddl(ALERT_TYPES), requests.earliest_per_alert, [KEY, "alert"])
+    return requests.earliest_per_alert(read_appended(spark, f"{root}/alerts", ddl(ALERT_TYPES))).drop("received_at")

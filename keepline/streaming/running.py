@@ -1,4 +1,4 @@
-"""What the streaming jobs share: how they read arriving files, and how they are started."""
+"""What the streaming jobs share: how they read arriving files, are started, and keep their state."""
 
 from collections.abc import Mapping
 from threading import Lock
@@ -51,3 +51,22 @@ def start(spark: SparkSession, writer: DataStreamWriter, root: str, every: str |
     # A query copies the session's settings as it starts, so these need not outlast the start.
     with _changing_settings, unless_configured(spark, STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start()
+
+
+def start_aggregation(aggregated: DataFrame, root: str, every: str | None) -> StreamingQuery:
+    """Keep a streaming aggregation up to date. Spark's state store is its table, with one row for each key.
+
+    The store writes only the keys that a batch changed, commits them together with the batch, and compacts itself.
+    """
+    return start(aggregated.sparkSession, aggregated.writeStream.outputMode("update").format("noop"), root, every)
+
+
+def read_aggregation(spark: SparkSession, root: str, types: Mapping[str, str]) -> DataFrame:
+    """The keys and then the aggregates of ``start_aggregation`` as of its last complete batch, named as in ``types``.
+
+    Each aggregate must be its own state, as a sum or a maximum is and a mean is not.
+    """
+    checkpoint = f"{root}/checkpoint"
+    if not Location(spark, f"{checkpoint}/commits/[0-9]*").matches():
+        return spark.createDataFrame([], ddl(types))
+    return spark.read.format("statestore").load(checkpoint).select("key.*", "value.*").toDF(*types)

@@ -25,6 +25,7 @@ from keepline.schema import CLEAN_TYPES, FORM_TYPES, KEY, LINE_TYPES, PROBABILIT
 from keepline.sources import scratch
 from keepline.sources.csv_files import read_csv
 from keepline.sources.storage import locate, publishing, read_table, versions
+from keepline.streaming.requests import read_latest_risk
 from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import csv_line, export_lines, frame, subscriber
 
@@ -59,7 +60,7 @@ def test_the_stages_from_the_command_line(spark, awkward_tables, tmp_path, capsy
     run("explain --clean @clean --model @model --output @explained")
     run("audiences --clean @clean --scores @scores --output @audiences")
     run(f"stream-latest-risk --requests {awkward_tables}/form_requests.parquet --model @model --output @latest")
-    run("compact --stream @latest")
+    run("snapshot latest-risk --stream @latest --output @risks")
     run(f"query duplicate_count --tables {awkward_tables}")
     run(f"query top_risk_customers --tables {awkward_tables} --count 7 --output @top")
 
@@ -83,6 +84,7 @@ def test_the_stages_from_the_command_line(spark, awkward_tables, tmp_path, capsy
     assert len(stored("audiences")) == 4
     assert stored("profile") == set(PROFILE_TABLES)
     assert read_table(spark, str(tmp_path / "top")).count() == 7
+    assert_same_rows(read_table(spark, str(tmp_path / "risks")), read_latest_risk(spark, str(tmp_path / "latest")))
     explained = spark.read.parquet(f"{locate(spark, str(tmp_path / 'explained'), 'explanations')}/shapley_values")
     assert_same_rows(explained.select(KEY, "margin"), read_table(spark, str(tmp_path / "scores")).select(KEY, "margin"))
 
@@ -148,7 +150,7 @@ def test_a_merge_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):
     raw = frame(spark, [subscriber(1, usia=None), subscriber(2, usia=20)], RAW_TYPES)
 
     def ages():
-        return sorted(map(tuple, ingest.customer_table(spark, path).read().select(KEY, "usia", "origin").collect()))
+        return sorted(map(tuple, ingest.read_customers(spark, path).select(KEY, "usia", "origin").collect()))
 
     with pytest.raises(MissingInputError, match="customer table"):
         ingest.merge_exports(lines, path, quarantine)
@@ -163,7 +165,7 @@ def test_a_merge_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):
     assert ingest.merge_exports(lines, path, quarantine) == (1, 2, 1)
     assert ingest.merge_exports(lines, path, quarantine) == (0, 3, 1)
     assert ages() == [*stored, ("CUST-00003", 30, "export")]
-    ingest.publish_as_raw(ingest.customer_table(spark, path).read(), str(tmp_path / "raw"))
+    ingest.publish_as_raw(ingest.read_customers(spark, path), str(tmp_path / "raw"))
     assert run_cleaning(spark, str(tmp_path / "raw"), str(tmp_path / "clean")).audit["rows_after"] == 3
     with pytest.raises(InvalidInputError, match="have been merged"):
         ingest.store_customers(raw, path)
@@ -175,7 +177,7 @@ def test_the_quarantine_keeps_the_rejects_of_every_merge_once(spark, tmp_path):
     # Made-up junk, partly at the same place in files of the same name.
     first, second = (frame(spark, export_lines(texts), LINE_TYPES) for texts in (["junk", "junk"], ["other junk"]))
     assert [ingest.merge_exports(lines, path, quarantine).rejected for lines in (first, second, first)] == [2, 1, 2]
-    kept = ingest.merge_quarantine(spark, quarantine).read().select("line_no", "line_text")
+    kept = ingest.read_merge_quarantine(spark, quarantine).select("line_no", "line_text")
     assert sorted(kept.collect()) == [(2, "junk"), (2, "other junk"), (3, "junk")]
 
 

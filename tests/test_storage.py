@@ -5,12 +5,9 @@ from threading import Thread
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from keepline.errors import MissingInputError
 from keepline.session import run_together
-from keepline.sources import incremental
-from keepline.sources.incremental import IncrementalTable
 from keepline.sources.scratch import fresh_folder, scratch_scope, shared_folder
 from keepline.sources.storage import is_made_from, publish_table, publishing, read_table
 
@@ -43,76 +40,6 @@ def test_publishing_leaves_other_files_alone(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
-def _totals(spark, path):
-    def add_up(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n"))
-
-    return IncrementalTable(spark, str(path), "id bigint, n bigint", add_up, ["id"])
-
-
-def _folders_read(table):
-    return {file.split("/")[-2] for file in table.read().inputFiles()}
-
-
-def test_an_incremental_table_counts_every_batch_once_in_few_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(incremental, "MAX_SMALL_FOLDERS", 3)
-    for batch in [0, 1, 2, 2, 3, 3, 4, 6, 7, 8, 9]:
-        restarted = _totals(spark, tmp_path)
-        restarted.apply(spark.range(1).selectExpr("id", f"{2**batch}L AS n"), batch)
-        expected = sum(2**earlier for earlier in range(batch + 1) if earlier != 5)
-        assert list(map(tuple, restarted.read().collect())) == [(0, expected)]
-        assert len(_folders_read(restarted)) < 3
-    superseded = {folder.rpartition("/")[2] for folder in restarted.superseded()}
-    assert superseded == {folder.name for folder in tmp_path.iterdir()} - _folders_read(restarted)
-
-
-def test_a_large_base_is_rewritten_only_by_compaction_after_as_many_changes(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(incremental, "MAX_SMALL_FOLDERS", 2)
-    monkeypatch.setattr(incremental, "SMALL_BYTES", 20_000)
-    table = _totals(spark, tmp_path)
-    table.apply(spark.range(20_000).selectExpr("nullif(id, 0) AS id", "1L AS n"), 1)
-    (base,) = _folders_read(table)
-    for batch in range(2, 5):
-        table.apply(spark.range(2).selectExpr("nullif(id, 0) AS id", "1L AS n"), batch)
-    table.compact()
-    assert base in _folders_read(table) and len(_folders_read(table)) == 2
-    assert dict(table.read().groupBy("n").count().collect()) == {1: 19_998, 4: 2}
-
-    monkeypatch.setattr(incremental, "MAX_BROADCAST_KEYS", 100)
-    table.apply(spark.range(10_000, 50_000).selectExpr("id", "1L AS n"), 5)
-    table.apply(spark.range(1).selectExpr("-1L AS id", "3L AS n"), 6)
-    (newest,) = (folder for folder in _folders_read(table) if folder.startswith("batch-000006"))
-    table.compact()
-    assert base not in _folders_read(table) and newest in _folders_read(table) and len(_folders_read(table)) == 2
-    assert dict(table.read().groupBy("n").count().collect()) == {1: 39_998, 2: 10_000, 3: 1, 4: 2}
-
-
-def test_a_reader_outlives_later_batches_and_only_own_folders_expire(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(incremental, "MAX_SMALL_FOLDERS", 2)
-    one_more = spark.range(1).selectExpr("id", "1L AS n")
-    _totals(spark, tmp_path).apply(one_more, 1)
-    (of_earlier_run,) = tmp_path.iterdir()
-    table = _totals(spark, tmp_path)
-    table.apply(one_more, 2)
-    early_reader = table.read()
-    for batch in range(3, 6):
-        table.apply(one_more, batch)
-    assert early_reader.collect() == [(0, 2)]
-
-    monkeypatch.setattr(incremental, "GRACE_SECONDS", 0)
-    monkeypatch.setattr(incremental, "MAX_SMALL_FOLDERS", 9)
-    table.apply(one_more, 6)
-    assert {folder.name for folder in tmp_path.iterdir()} == {of_earlier_run.name, *_folders_read(table)}
-    assert table.read().collect() == [(0, 6)]
-
-
-def test_folders_named_only_after_their_last_batch_are_still_read(spark, tmp_path):
-    for batch, batches_held in [(0, 1), (1, 1), (2, 2), (3, 1), (4, 4), (5, 1)]:
-        with publishing(spark, str(tmp_path), prefix="batch", number=batch) as folder:
-            spark.range(1).selectExpr("id", f"{batches_held}L AS n").write.parquet(folder)
-    assert _totals(spark, tmp_path).read().collect() == [(0, 6)]
-
-
 def test_scratch_data_goes_to_the_configured_folder(spark):
     assert fresh_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
     assert fresh_folder(spark, "trial") != fresh_folder(spark, "trial")

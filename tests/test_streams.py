@@ -14,7 +14,6 @@ from keepline.operators.requests import thin_copies
 from keepline.queries import streams, streams_sql, tables
 from keepline.queries.preparation_sql import INGEST_EXPORT_FILES
 from keepline.schema import KEY, RECORD_TYPES, REQUEST, REQUEST_TYPES
-from keepline.sources.incremental import IncrementalTable
 from keepline.streaming import exports, requests
 from keepline.streaming.running import STATE_SETTINGS
 from tests.comparing import assert_same_rows, run_sql
@@ -55,11 +54,31 @@ def test_request_streams_survive_a_replayed_batch(spark, awkward_tables, tmp_pat
         arrivals = requests.stream_requests(spark, str(tmp_path / "inbox"), files_per_batch=1)
         start(arrivals, given, str(tmp_path / "job")).awaitTermination()
         _lose_last_commit(tmp_path / "job")
+    start(arrivals, given, str(tmp_path / "job")).awaitTermination()
     expected = run_sql(sql, awkward_tables)
     assert_same_rows(read(spark, str(tmp_path / "job")).select(expected.column_names), expected)
     assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
 
 
+def test_a_table_in_the_state_store_is_read_while_its_stream_runs(spark, awkward_tables, tmp_path):
+    model, root = ChurnModel.load(spark, awkward_tables), str(tmp_path / "job")
+    assert requests.read_latest_risk(spark, root).collect() == requests.read_daily_counts(spark, root).collect() == []
+    landing = _deliveries(f"{awkward_tables}/form_requests.parquet", tmp_path / "inbox")
+    next(landing)
+    arrivals = requests.stream_requests(spark, str(tmp_path / "inbox"))
+    running = requests.start_latest_risk(arrivals, model, root, every="1 second")
+    try:
+        running.processAllAvailable()
+        halfway = requests.read_latest_risk(spark.newSession(), root).count()
+        next(landing)
+        running.processAllAvailable()
+        expected = run_sql(streams_sql.LATEST_RISK_STREAM, awkward_tables)
+        assert_same_rows(requests.read_latest_risk(spark.newSession(), root), expected)
+        assert 0 < halfway < len(expected)
+    finally:
+        running.stop()
+
+
 def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, awkward_tables, tmp_path):
     flood = [request(1)] * 30_000 + [request(2), request(3)]
     pq.write_table(arrow_table(flood, REQUEST_TYPES), tmp_path / "flood.parquet")
@@ -75,19 +94,20 @@ def test_thinning_tells_apart_ids_that_no_double_can(spark):
     assert [row[0] for row in thin_copies(ids).collect()] == [None, *(2**60 + rest for rest in (2, 3, 4, 0, 1))]
 
 
-def test_export_stream_survives_a_crash_between_its_two_tables(spark, awkward_tables, tmp_path, monkeypatch):
-    apply, calls = IncrementalTable.apply, itertools.count(1)
+def test_export_stream_survives_crashes_between_and_after_its_two_tables(spark, awkward_tables, tmp_path, monkeypatch):
+    append, calls = exports._append, itertools.count(1)
 
-    def apply_or_crash(table, changes, batch):
-        if next(calls) == 4:
+    def append_and_crash(*arguments):
+        append(*arguments)
+        if next(calls) in (3, 7):
             raise OSError("made-up outage")
-        apply(table, changes, batch)
 
-    monkeypatch.setattr(IncrementalTable, "apply", apply_or_crash)
+    monkeypatch.setattr(exports, "_append", append_and_crash)
     list(_deliveries(f"{awkward_tables}/export_lines.parquet", tmp_path / "inbox"))
     lines, root = exports.stream_export_lines(spark, str(tmp_path / "inbox"), files_per_batch=1), str(tmp_path / "job")
-    with pytest.raises(StreamingQueryException, match="made-up outage"):
-        exports.start_ingest(lines, root).awaitTermination()
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="made-up outage"):
+            exports.start_ingest(lines, root).awaitTermination()
 
     exports.start_ingest(lines, root).awaitTermination()
     assert_same_rows(exports.read_customers(spark, root), run_sql(streams_sql.INGEST_EXPORT_STREAM, awkward_tables))
