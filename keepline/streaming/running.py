@@ -69,4 +69,8 @@ def read_aggregation(spark: SparkSession, root: str, types: Mapping[str, str]) -
     checkpoint = f"{root}/checkpoint"
     if not Location(spark, f"{checkpoint}/commits/[0-9]*").matches():
         return spark.createDataFrame([], ddl(types))
-    return spark.read.format("statestore").load(checkpoint).select("key.*", "value.*").toDF(*types)
+    state = spark.read.format("statestore").load(checkpoint)
+    # The state calls every sum "sum", and Spark would read the same one each time. A cast goes by position.
+    aggregates = dict(list(types.items())[len(state.schema["key"].dataType) :])
+    named = state.withColumn("value", state["value"].cast(f"struct<{ddl(aggregates)}>"))
+    return named.select("key.*", "value.*").toDF(*types)
