@@ -8,6 +8,7 @@ from keepline.functions.tiers import HIGH, next_action
 from keepline.model import explanations
 from keepline.model.churn_model import ChurnModel
 from keepline.operators.evaluation import model_outcomes
+from keepline.operators.offers import rank_offers
 from keepline.operators.perturbation import draw_label
 from keepline.operators.requests import count_requests
 from keepline.operators.retention import brief_agents, list_reasons, summarise_tiers
@@ -71,6 +72,12 @@ def agent_briefings(spark: SparkSession, folder: str) -> DataFrame:
     return brief_agents(model.score_customers(clean))
 
 
+def offer_what_if(spark: SparkSession, folder: str) -> DataFrame:
+    """Rescore current customers as if they took each offer, and pick the one that lowers their risk most."""
+    model, clean = tables.model_and_clean(spark, folder)
+    return rank_offers(clean, model)
+
+
 def stored_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The 15 features that the stored model gains most from."""
     nodes, features = tables.read(spark, folder, "model_nodes"), tables.read(spark, folder, "model_inputs")

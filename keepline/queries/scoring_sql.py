@@ -107,6 +107,29 @@ FROM ({SCORED_CUSTOMERS})
 JOIN (SELECT customer_id, count(DISTINCT request_id) AS requests FROM form_requests GROUP BY ALL) USING (customer_id)
 """
 
+_VARIANTS = f"""
+    SELECT customers.* REPLACE (
+            if(offer = 'bundle_trial', 'Yes', punya_streaming_bundle) AS punya_streaming_bundle,
+            if(offer = 'wallet_link', 'Yes', punya_ewallet_linked) AS punya_ewallet_linked,
+            CASE offer WHEN 'to_postpaid' THEN 'Pascabayar' WHEN 'to_hybrid' THEN 'Hybrid' ELSE paket END AS paket
+        ), offer, offer || ':' || customer_id AS variant
+    FROM ({CUSTOMER_FEATURES}) customers, unnest([
+        'none', if(punya_streaming_bundle = 'No', 'bundle_trial', NULL),
+        if(punya_ewallet_linked = 'No', 'wallet_link', NULL),
+        if(paket = 'Prabayar', 'to_postpaid', NULL), if(paket = 'Prabayar', 'to_hybrid', NULL)
+    ]) offers (offer)
+    WHERE churn IS DISTINCT FROM 1 AND offer IS NOT NULL
+"""
+
+OFFER_WHAT_IF = f"""
+WITH scored AS MATERIALIZED ({_scored(_VARIANTS, "variant")})
+SELECT customer_id, taken.offer, own.churn_probability, taken.churn_probability AS offer_probability,
+    taken.margin - own.margin AS margin_change,
+    (row_number() OVER (PARTITION BY customer_id ORDER BY margin_change, taken.offer))::INTEGER AS offer_rank,
+    offer_rank = 1 AND margin_change < 0 AS is_best
+FROM scored taken JOIN scored own USING (customer_id) WHERE own.offer = 'none' AND taken.offer <> 'none'
+"""
+
 RULE_SCORE = f"""
 SELECT customer_id,
     5 + if(jumlah_komplain_6bln >= 2, 25, 0) + if(skor_kepuasan_csat <= 2, 20, 0) + if(tenure_bulan < 6, 15, 0)
