@@ -23,6 +23,7 @@ from keepline.plans.features import run_features
 from keepline.plans.metrics import run_evaluation
 from keepline.plans.profile import run_profiling
 from keepline.plans.refresh import run_refresh
+from keepline.plans.retrain import run_retraining
 from keepline.plans.study import run_retention_study
 from keepline.plans.train import run_training
 from keepline.queries import Query, all_queries
@@ -106,6 +107,12 @@ def _refresh(spark: SparkSession, given: Namespace) -> None:
     run_refresh(spark, given.exports, given.output, _settings(TrainingSettings, given), given.force)
 
 
+def _retrain(spark: SparkSession, given: Namespace) -> None:
+    """Merge CSV exports, retrain, and publish the better of the new and the given model with its scores."""
+    lines = read_export_files(spark, given.exports)
+    run_retraining(lines, given.customers, given.model, given.output, _settings(TrainingSettings, given))
+
+
 def _explore(spark: SparkSession, given: Namespace) -> None:
     """Write the table behind every exploratory chart."""
     run_exploration(spark, given.clean, given.output)
@@ -254,6 +261,7 @@ def build_parser() -> ArgumentParser:
         stage.add_argument("--csv", metavar="PATH", help="also export the resulting table as CSV here")
     add(_train, "features", "model", settings=TrainingSettings(), cross_validate=True)
     add(_refresh, "exports", "output", settings=TrainingSettings(), force=False)
+    add(_retrain, "exports", "customers", "model", "output", settings=TrainingSettings())
     add(_explore, "clean", "output")
     add(_study, "features", "model", "output", settings=TrainingSettings(), campaign=Campaign(), cross_validate=False)
     add(_score, "clean", "model", "scores")

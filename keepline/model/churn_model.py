@@ -11,9 +11,9 @@ from keepline.errors import require_columns
 from keepline.functions.features import TENURE_BANDS, derived_features
 from keepline.functions.tiers import prediction, risk_segment
 from keepline.model import shapley, trees
-from keepline.operators.encoding import Encoder
+from keepline.operators.encoding import Encoder, vocabulary_of
 from keepline.schema import KEY, PROBABILITY, PROFILE, SEGMENT, TENURE, TENURE_GROUP, UNLIMITED
-from keepline.sources.storage import is_published, locate, read_tables
+from keepline.sources.storage import Location, is_published, locate, read_tables
 
 INPUTS = "inputs"
 CONTRIBUTIONS = "contributions"
@@ -102,6 +102,21 @@ class ChurnModel:
         )
 
 
+def model_tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """All tables of the model at ``path``, to publish it elsewhere. An imported model gets the form of a saved one."""
+    folder = locate(spark, path, "the model", made_by="train")
+    if is_published(spark, folder):
+        names = [table.rpartition("/")[2] for table in Location(spark, f"{folder}/[a-z]*").matches()]
+        return read_tables(spark, folder, dict.fromkeys(names, "a table of the model") | SAVED_PARTS)
+    model_inputs, nodes = read_tables(spark, folder, IMPORTED_PARTS).values()
+    return {
+        "vocabulary": vocabulary_of(model_inputs),
+        "scaler": model_inputs.where("size(classes) = 0").select("feature", "center", "spread"),
+        "feature_order": model_inputs.select("slot", "feature"),
+        "nodes": nodes,
+    }
+
+
 def with_inputs(encoded: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the array of ``inputs`` to rows whose features are encoded and scaled already."""
     return encoded.withColumn(INPUTS, F.array(*features).cast("array<double>"))

@@ -12,8 +12,10 @@ from keepline.model.training import Experiment
 from keepline.operators.churn_rates import churn_by
 from keepline.operators.requests import check_forms, drop_redeliveries, form_features, form_model
 from keepline.operators.sampling import Strata, weigh_classes
+from keepline.plans.ingest import store_customers
 from keepline.plans.metrics import load_metrics, performance_sheet
 from keepline.plans.refresh import run_refresh
+from keepline.plans.retrain import run_retraining
 from keepline.plans.study import run_retention_study
 from keepline.plans.train import run_training
 from keepline.queries import tables
@@ -108,5 +110,12 @@ def refresh_from_exports(spark: SparkSession, folder: str, settings: TrainingSet
     return run_refresh(spark, lines_path, fresh_folder(spark, "refresh"), settings, read_lines=read_table)
 
 
+def retrain_and_promote(spark: SparkSession, folder: str, settings: TrainingSettings = STANDARD) -> DataFrame:
+    """Retrain on the base and later exports, and score everybody with the better of the new and the stored model."""
+    root = fresh_folder(spark, "retraining")
+    store_customers(tables.raw(spark, folder), f"{root}/customers")
+    return run_retraining(tables.read(spark, folder, "export_lines"), f"{root}/customers", folder, root, settings)
+
+
 def _labels(spark: SparkSession, folder: str) -> DataFrame:
     return tables.customers(spark, folder, [LABEL])
