@@ -10,7 +10,7 @@
    repeats at the same places, and different names stay different. One conflict clears the passage.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -33,6 +33,7 @@ from keepline.sources.scratch import pin, pin_and_count
 
 WINDOW_TOKENS = 8
 PASSAGE_TOKENS = 13
+MIN_TEMPLATE_TOKENS = 5
 MIN_PLAIN_WORDS = 3
 MAX_GAP_TOKENS = 3
 # A word that follows a number once for every so many other uses is a thing that is counted.
@@ -65,7 +66,8 @@ def find_contamination(
     without any token, such as a null one, matches nothing.
 
     Other values in the slots are accepted in a passage that has at least ``min_plain_words`` words beside them, since
-    mere placeholders match any table, and only for items of at least eight places. Others must be verbatim.
+    mere placeholders match any table. An item of under five words and slots must be verbatim, and so must one of
+    under eight that has a name: "X was born in 1879" with other values is any biography.
 
     ``leaked_tokens`` measures the longest passage. ``reparameterised`` tells whether other values hide the leak from a
     verbatim comparison. ``item_ids`` names every item that contaminates the document on its own, also one that
@@ -109,7 +111,7 @@ def _leaks(
     ordinary = _ordinary_words(items)
     indexed = partial(_item_windows, ordinary=ordinary, min_item_tokens=min_item_tokens)
     index, n_windows = pin_and_count(items.mapInArrow(indexed, _ITEM_WINDOWS).distinct())
-    lengths = [length for (length,) in index.select(F.size("expected")).distinct().collect()]
+    lengths = dict(index.groupBy("verbatim").agg(F.sort_array(F.collect_set(F.size("expected")))).collect())
 
     likely = BloomFilter.of(index, n_windows)
     chained = partial(_stretches, ordinary=ordinary, likely=likely, lengths=lengths, min_plain_words=min_plain_words)
@@ -192,10 +194,8 @@ def _tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
             yield some.drop_columns("text"), tokenise(some["text"].to_pylist())
 
 
-def _forms(tokens: Tokens, ordinary: BloomFilter, lengths: Sequence[int]) -> Iterator[tuple[bool, Template, list]]:
-    """Whether each form is the verbatim one, its template, and the lengths of its windows."""
-    yield True, Template.verbatim(tokens), list(lengths)
-    yield False, Template.with_slots(tokens, ordinary.passing(tokens.stems)), [WINDOW_TOKENS]
+def _form(tokens: Tokens, ordinary: BloomFilter, verbatim: bool) -> Template:
+    return Template.verbatim(tokens) if verbatim else Template.with_slots(tokens, ordinary.passing(tokens.stems))
 
 
 def _hashes(template: Template, verbatim: bool, length: int) -> np.ndarray:
@@ -205,18 +205,20 @@ def _hashes(template: Template, verbatim: bool, length: int) -> np.ndarray:
 def _item_windows(
     batches: Iterator[pa.RecordBatch], ordinary: BloomFilter, min_item_tokens: int
 ) -> Iterator[pa.RecordBatch]:
-    """All windows of the items. One that is shorter than a window is a verbatim window of its own length."""
+    """All windows of the items. One that is shorter than a window is a window of its own length."""
     for keys, tokens in _tokenised(batches):
         is_wanted = np.bincount(tokens.owners, minlength=len(keys)) >= min_item_tokens
-        for verbatim, template, lengths in _forms(tokens, ordinary, range(1, WINDOW_TOKENS + 1)):
+        for verbatim in (True, False):
+            template = _form(tokens, ordinary, verbatim)
             owners = template.owners
+            has_name = np.isin(owners, owners[template.kinds == NAME])
             sizes, leads = np.bincount(owners)[owners], np.arange(len(owners)) - owners.searchsorted(owners)
             extents = pairwise([*run_starts(owners), len(owners)])
             expected = np.array([back for extent in extents for back in template.distances_back(*extent)], np.int64)
             expected[(expected == 0) & (template.kinds != NAME)] = -1
-            for length in lengths:
-                fits = (np.minimum(sizes, WINDOW_TOKENS) == length) & (leads + length <= sizes)
-                starts = np.flatnonzero(fits & is_wanted[owners])
+            own_length = np.where(has_name, WINDOW_TOKENS, np.minimum(sizes, WINDOW_TOKENS))
+            for length in range(1 if verbatim else MIN_TEMPLATE_TOKENS, WINDOW_TOKENS + 1):
+                starts = np.flatnonzero((own_length == length) & (leads + length <= sizes) & is_wanted[owners])
                 covered, bits = starts[:, None] + np.arange(length), 2 ** np.arange(length)
                 columns = {
                     "verbatim": np.full(len(starts), verbatim),
@@ -234,13 +236,14 @@ def _stretches(
     batches: Iterator[pa.RecordBatch],
     ordinary: BloomFilter,
     likely: BloomFilter,
-    lengths: Sequence[int],
+    lengths: Mapping[bool, Sequence[int]],
     min_plain_words: int,
 ) -> Iterator[pa.RecordBatch]:
     """Each distinct stretch of each document, under a digest of all that its verdict depends on."""
     for keys, tokens in _tokenised(batches):
         row_keys, found = list(zip(*keys.to_pydict().values())), {}
-        for verbatim, template, own_lengths in _forms(tokens, ordinary, lengths or [WINDOW_TOKENS]):
+        for verbatim, own_lengths in lengths.items():
+            template = _form(tokens, ordinary, verbatim)
             for places, hashes, end in _chains(template, verbatim, own_lengths, likely):
                 start = places[0]
                 if verbatim or np.count_nonzero(template.kinds[start:end] == WORD) >= min_plain_words:

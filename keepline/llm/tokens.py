@@ -6,11 +6,9 @@ no Python object is made for any of them.
 """
 
 import re
-import sys
 import unicodedata
 from collections import Counter
 from collections.abc import Sequence
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -95,16 +93,14 @@ def tokenise(texts: Sequence[str]) -> Tokens:
 
     following = np.searchsorted(starts, break_places)
     np.bitwise_or.at(traits, following[following < len(starts)], breaks[following < len(starts)])
-    listed, their_traits = _listed_words()
-    traits |= their_traits.take(pc.index_in(values, listed).fill_null(len(listed)))
+    traits |= _LISTED_TRAITS.take(pc.index_in(values, _LISTED).fill_null(len(_LISTED)))
     return Tokens(np.repeat(np.arange(len(texts)), np.diff(firsts)), values, stems, traits)
 
 
 def _scan(text: str, offset: int = 0) -> tuple[np.ndarray, ...]:
     """Each token's start, hash, stem and spelling, and then the place and kind of each character that parts tokens."""
-    character_flags, folded_lengths = _character_tables()
     points = _code_points(text)
-    flags = character_flags.take(points)
+    flags = _FLAGS.take(points, mode="clip")
     flags[1:-1][(flags[1:-1] & _POINT != 0) & (flags[:-2] == DIGITS) & (flags[2:] == DIGITS)] = DIGITS
     break_places = np.flatnonzero(flags & BREAKS != 0)
     breaks = flags[break_places] & BREAKS
@@ -119,7 +115,7 @@ def _scan(text: str, offset: int = 0) -> tuple[np.ndarray, ...]:
     traits[is_shouted] = 0
 
     folded = _code_points(points.tobytes().decode("utf-32-le").casefold())
-    lengths = np.add.reduceat(folded_lengths.take(points), heads, dtype=np.int64)
+    lengths = np.add.reduceat(_FOLDED_LENGTHS.take(points), heads, dtype=np.int64)
     return offset + inside[heads], *_hash_tokens(folded, lengths), traits, offset + break_places, breaks
 
 
@@ -139,10 +135,9 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
-@cache
 def _character_tables() -> tuple[np.ndarray, np.ndarray]:
-    """For every code point, its flags, and how many code points it becomes when its case is folded."""
-    characters = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
+    """Each code point's flags, and how many it becomes when its case is folded. Only four planes have letters."""
+    characters = np.arange(4 * 2**16, dtype=np.uint32).view("U1")
     flags = np.where(np.strings.isalnum(characters), _LETTER, AFTER_STOP).astype(np.uint16)
     flags[[point for point in MARKED_SCRIPTS if unicodedata.category(chr(point)).startswith("M")]] = _LETTER
     for first, last in UNSPACED_SCRIPTS:
@@ -159,10 +154,13 @@ def _character_tables() -> tuple[np.ndarray, np.ndarray]:
     return flags, folded_lengths
 
 
-@cache
 def _listed_words() -> tuple[pa.Array, np.ndarray]:
     """The hashes of all listed words, and the traits of each, followed by those of any other word."""
     traits: Counter[int] = Counter()
     for trait, words in WORD_LISTS.items():
         traits.update(dict.fromkeys(_scan(words)[1].tolist(), trait))
     return pa.array(list(traits), pa.uint64()), np.array([*traits.values(), 0], np.uint16)
+
+
+_FLAGS, _FOLDED_LENGTHS = _character_tables()
+_LISTED, _LISTED_TRAITS = _listed_words()

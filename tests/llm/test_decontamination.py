@@ -82,7 +82,7 @@ def test_short_unspaced_and_reworded_items(spark):
     border = "{} is the capital city of the country that lies north of {}"
     items = ["Who wrote Anna Karenina?", chinese.format(12, 5), apples.format("Tom", "Ann", 12, 5)]
     items += ["What is the capital of France?", pens.format(*["Tom", "Ann"] * 3), border.format("What", "Spain")]
-    items.append("Quark")
+    items += ["Quark", "What is the square root of 144?", "Einstein was born in 1879."]
     cases = {
         "Who wrote Anna Karenina?": [0],
         "Who wrote Madame Bovary?": [],
@@ -103,6 +103,8 @@ def test_short_unspaced_and_reworded_items(spark):
         pens.format("Mei", "Olu", "Mei", "Olu", "Sam", "Ida"): [],
         pens.format("Mei", "Olu", "Mei", "Olu", "Olu", "Mei"): [],
         "a quark": [6],
+        "What is the square root of eighty-one?": [7],
+        "Curie was born in 1867.": [],
     }
     rows = [(number, f"{prose(100 + number, 30)} {text} {prose(200, 30)}") for number, text in enumerate(cases)]
     found = sorted(find_contamination(documents(spark, rows), benchmark_of(spark, enumerate(items))).collect())
