@@ -50,10 +50,8 @@ class Layout:
         return self.arity**self.block_levels
 
     def leaf(self) -> Column:
-        """The SHA-256 of a row's fields, each as ``-`` if null and otherwise as its length in bytes, ``:`` and value."""
-        values = [f"string({quoted(name)})" for name in self.fields]
-        framed = [F.expr(f"coalesce(concat(octet_length({value}), ':', {value}), '-')") for value in values]
-        return F.sha2(F.concat(*framed), 256).alias("leaf")
+        """The SHA-256 of a row's fields, each as ``-`` if null, or else as its length in bytes, ``:`` and value."""
+        return F.sha2(F.concat(*map(_framed, self.fields)), 256).alias("leaf")
 
 
 @dataclass(frozen=True)
@@ -75,12 +73,13 @@ class Manifest:
         require_columns(docs, layout.fields, "the documents")
         # Only repeated rows tie before the serial number, so it spreads them over tasks and decides nothing.
         serial = F.monotonically_increasing_id().alias("serial")
-        hashed = docs.select(F.struct("source").alias("tree"), "doc_id", layout.leaf(), serial)
+        tree = F.unhex(F.sha2(_framed("source"), 256)).alias("tree")
+        hashed = docs.select(tree, "source", "doc_id", layout.leaf(), serial)
         leaves = pin(_placed(hashed, ["doc_id", "leaf", "serial"]).drop("serial"))
 
         def under_root(subroots: DataFrame) -> DataFrame:
-            named = subroots.selectExpr("0 AS tree", "tree AS of_source", "digest")
-            sources = pin(_placed(named, ["of_source.source"]))
+            named = subroots.join(leaves.where("place = 0").select("tree", "source"), "tree")
+            sources = pin(_placed(named.selectExpr("0 AS tree", "tree AS of_source", "source", "digest"), ["source"]))
             paths = _paths(_grow(sources, layout, at_root), layout).drop("subroot")
             found = sources.join(paths, ["tree", "place"])
             return found.selectExpr("of_source AS tree", "0L AS place", "path", "digest AS subroot", "root")
@@ -110,7 +109,7 @@ class Manifest:
         return block.root if block else None
 
     def proofs(self) -> DataFrame:
-        """Each leaf's ``doc_id``, ``leaf``, ``subroot``, ``root``, and the ``path`` that proves it to be under the root."""
+        """Each leaf's ``doc_id``, ``leaf``, ``subroot``, ``root``, and the ``path`` that leads from it to the root."""
         return self._with_paths(self.leaves, ["doc_id", "leaf"])
 
     def audit(self, received: DataFrame) -> DataFrame:
@@ -181,12 +180,17 @@ def digest_of(digests: Column) -> Column:
     return F.sha2(F.array_join(digests, ""), 256)
 
 
+def _framed(field: str) -> Column:
+    value = f"string({quoted(field)})"
+    return F.expr(f"coalesce(concat(octet_length({value}), ':', {value}), '-')")
+
+
 def _copied_path(leaf: Column, path: Column) -> Column:
-    """A new leaf and a copy of each ancestor, which points to the copy below it and to its other children as they are."""
+    """A new leaf and a copy of each ancestor, which points to the copy below it and shares its other children."""
 
     def copy(copies: Column, step: Column) -> Column:
         below = F.element_at(copies, -1)["digest"]
-        children = F.transform(step["children"], lambda child, slot: F.when(slot == step["slot"], below).otherwise(child))
+        children = F.transform(step["children"], lambda child, at: F.when(at == step["slot"], below).otherwise(child))
         return F.array_append(copies, F.struct(digest_of(children).alias("digest"), children.alias("children")))
 
     none = F.array().cast("array<struct<digest string, children array<string>>>")
@@ -214,7 +218,7 @@ def _grow(nodes: DataFrame, layout: Layout, crown: Callable[[DataFrame], DataFra
 
 
 def _levels(layout: Layout) -> Column:
-    """A block's levels, from its lowest. A level gets one above it while its whole tree has more than one node there."""
+    """A block's levels, from its lowest. A level gets one above it while its whole tree has several nodes there."""
     arity = layout.arity
 
     def add_level(levels: Column, span: Column) -> Column:
