@@ -17,8 +17,7 @@ MARKUP_FEATURES = {
     "next_gap": "the same towards the next block",
     "element": "0 for loose text, 1 in a paragraph, item or cell, 2 in a heading and 3 in a main heading",
     "frame_hint": "the strongest hint of a frame around the block, unless its element wraps the whole page",
-    "article_hint": "the strongest hint of the article around the block",
-    "rival_words": "the words outside links and frames that lie under a stronger hint of the article",
+    "article_hint": "the strongest hint of the article on a fair share of the page, negative for a block outside it",
 }
 FEATURES = [*SHALLOW_FEATURES, *MARKUP_FEATURES]
 
@@ -31,8 +30,8 @@ INLINE_EMPTY = {"br": " ", "img": "", "wbr": ""}
 EMPTY = frozenset("area base col embed hr input link meta param source track".split())
 UNSEEN = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
 ENDED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
-TEXT_ELEMENTS = dict.fromkeys("blockquote dd dt figcaption li p pre td th".split(), 1)
-TEXT_ELEMENTS |= dict.fromkeys("h2 h3 h4 h5 h6".split(), 2) | {"h1": 3}
+HEADINGS = dict.fromkeys("h2 h3 h4 h5 h6".split(), 2) | {"h1": 3}
+TEXT_ELEMENTS = dict.fromkeys("blockquote dd dt figcaption li p pre td th".split(), 1) | HEADINGS
 
 # Elements, and words in a class, id or role, that hint at the frame or at the article, by the strength of the hint.
 # An ambiguous word may also be a topic, most of all in an id, which is often made from a heading.
@@ -40,22 +39,25 @@ TOPICAL, AMBIGUOUS, CLEAR, CERTAIN = 1, 2, 3, 4
 FRAME_TAGS = dict.fromkeys("aside button dialog footer label menu nav".split(), CERTAIN)
 FRAME_TAGS |= {"form": CLEAR, "header": AMBIGUOUS}
 AMBIGUOUS_NAMES = frozenset(
-    """advertising alert banner cookie cookies discussion header login menu navigation notice recommended related
-    share sharing side social""".split()
+    """advertising alert banner cookie cookies discussion header login menu navigation recommended related share
+    sharing side social widget""".split()
 )
 CLEAR_NAMES = frozenset(
     """ad ads adsbygoogle advert advertisement adverts breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo copyright dialog disclaimer footer gdpr masthead modal nav navbar newsletter pager pagination popup
-    promo replies reply sidebar signup sponsor sponsored subscribe topbar widget""".split()
+    contentinfo copyright dialog disclaimer foot footer gdpr masthead modal nav navbar newsletter notice pager
+    pagination popup promo replies reply sidebar signup sponsor sponsored subscribe topbar""".split()
 )
 ARTICLE_TAGS = {"main": 1, "article": 2}
 ARTICLE_NAMES = {"content": 1, "main": 1, "article": 2, "entry": 2, "post": 2, "story": 2}
+MIN_ARTICLE_SHARE = 0.3
 OPENING_WORDS = 20
 
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# A name such as "has-sidebar" or "category-social" describes the element's content or state, not the element.
-_MODIFIER = re.compile(r"(?<![A-Za-z])(?:category|has|no|tag|topic|with|without)[-_A-Z]\S*")
+# A name such as "has-sidebar", "category-social" or "comments-open" tells the element's content or state, not its role.
+_MODIFIER = re.compile(
+    r"(?<![A-Za-z])(?:category|has|no|tag|topic|with|without)[-_A-Z]\S*|(?<!\S)\S+[-_](?:closed|enabled|free|open)\b"
+)
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -94,14 +96,17 @@ def text_blocks(html: str) -> list[tuple]:
     return rows
 
 
-def _hints(elements: list[_Element], blocks: list[tuple[_Element, int]]) -> list[tuple[int, int, int]]:
-    """The last three features of blocks, given as their elements and their words outside links."""
-    frame = _frame_hints(elements, blocks)
-    unframed = Counter()
+def _hints(elements: list[_Element], blocks: list[tuple[_Element, int]]) -> list[tuple[int, int]]:
+    """The two hints of blocks, which are given as their elements and their words outside links.
+
+    Teasers and bylines are marked like articles too, but hold little of the text that lies in no clear frame.
+    """
+    frame, under_hint = _frame_hints(elements, blocks), Counter()
     for element, words in blocks:
-        unframed[element.article_hint] += words if frame[element] < CLEAR else 0
-    rivals = {own: sum(words for hint, words in unframed.items() if hint > own) for own in unframed}
-    return [(frame[element], element.article_hint, rivals[element.article_hint]) for element, _ in blocks]
+        if frame[element] < CLEAR:
+            under_hint.update(dict.fromkeys(range(element.article_hint + 1), words))
+    best = max((hint for hint, words in under_hint.items() if words > MIN_ARTICLE_SHARE * under_hint[0]), default=0)
+    return [(frame[element], best if element.article_hint >= best else -best) for element, _ in blocks]
 
 
 def _frame_hints(elements: list[_Element], blocks: list[tuple[_Element, int]]) -> dict[_Element | None, int]:
@@ -126,7 +131,7 @@ def _frame_hints(elements: list[_Element], blocks: list[tuple[_Element, int]]) -
     hints = inherited(large)
     if not large:
         return hints
-    free = [(element, own) for element, own in blocks if own and hints[element] < AMBIGUOUS]
+    free = [(element, own) for element, own in blocks if own and not hints[element]]
     openings = [at for at, _ in free if at.article_hint > 1] + [at for at, own in free if own >= OPENING_WORDS]
     opening, around_opening = next(iter(openings), None), set()
     while opening:
@@ -213,7 +218,7 @@ class _Flattener(HTMLParser):
         for name, value in attrs:
             if name == "hidden" or (name == "style" and _INVISIBLE_STYLE.search(value or "")):
                 element.unseen = True
-            elif name in ("class", "id", "role"):
+            elif name in ("class", "role") or (name == "id" and tag not in HEADINGS):
                 for word in map(str.lower, _NAME_PARTS.findall(_MODIFIER.sub("", value or ""))):
                     doubtful = (word in AMBIGUOUS_NAMES) * (TOPICAL if name == "id" else AMBIGUOUS)
                     element.frame_hint = max(element.frame_hint, doubtful, (word in CLEAR_NAMES) * CLEAR)

@@ -47,45 +47,51 @@ class _PageMaker:
         self.choose = choose
         self.marked_share = choose.choice([0, 0, 0.6, 1, 1])
         self.is_fully_marked = self.marked_share == 1
-        self.p, self.h1, self.h2 = choose.choice([("p", "h1", "h2")] * 8 + [("p", "h2", "h3"), ("div",) * 3])
+        self.article_mark = choose.choice([*["article"] * 3, "main", ".content", ".post", ".post social", ".text"])
+        self.p, self.h1, self.h2 = choose.choice([("p", "h1", "h2")] * 8 + [("p", "h2", "h3"), ("div", "h1", "h2")])
 
     def page(self) -> str:
         if self.choose.random() < 0.12:
-            return self.choose.choice([self.article, self.paragraph, lambda: self.words(ARTICLE_WORD, 1, 50)])()
-        top = self.some((0.4, self.masthead), (0.85, self.menu), (0.15, self.notice), (0.3, self.advert))
+            return self.choose.choice([self.article, self.article, self.paragraph, self.bare_text])()
+        top = self.some((0.2 * self.is_fully_marked, self.notice), (0.4, self.masthead), (0.8, self.menu))
+        top += self.some((0.1, self.notice), (0.3, self.advert))
         if self.is_fully_marked and self.choose.random() < 0.05:
             return top + self.some((0.5, self.footer))
-        after = self.some((0.2, self.link_list), (0.35, self.comments), (0.1, self.advert), (0.1, self.form))
+        after = self.some((0.2, self.link_list), (0.15, self.teasers), (0.3, self.comments))
+        after += self.some((0.1, self.advert), (0.1, self.form))
         columns = [self.article() + after, self.some((0.3, self.sidebar))]
         if self.choose.random() < 0.3:
             columns[0] = self.marked(columns[0], "main", ".content")
         middle = "".join(columns[:: self.choose.choice([1, 1, -1])])
         if self.choose.random() < 0.2:
-            middle = self.marked(middle, "form", ".sidebar-left", ".nav-closed", ".header-fixed")
+            middle = self.marked(middle, "form", ".sidebar-left", ".nav-top", ".header-fixed")
         return top + middle + self.some((0.8, self.footer))
 
     def article(self) -> str:
-        headline = self.some((0.85, lambda: self.text(self.h1, ARTICLE_WORD, 1, 14)))
-        if self.choose.random() < 0.15:
-            headline = self.marked(headline, "header", ".entry-header")
+        title = self.link(ARTICLE_WORD) if self.choose.random() < 0.1 else self.words(ARTICLE_WORD, 1, 14)
+        headline = self.some((0.85, lambda: f"<{self.h1}>{title}</{self.h1}>"))
+        if self.choose.random() < 0.25:
+            headline = self.marked(headline, "header", ".entry-header", ".post-title")
+        headline += self.some((0.15, self.links))
         parts = [self.paragraph] * 10 + [self.listing] + [self.section, self.inset] * (4 if self.is_fully_marked else 1)
         body = self.paragraph() + "".join(part() for part in self.choose.choices(parts, k=self.count(1, 9) - 1))
         if self.choose.random() < 0.15:
             body = self.marked(body, ".entry-content", ".text")
         above, inside = (headline, body) if self.choose.random() < 0.15 else ("", headline + body)
-        return above + self.marked(inside, "article", "article", "article", ".post", ".story", ".post social", ".text")
+        return above + self.marked(inside, self.article_mark)
+
+    def bare_text(self) -> str:
+        return self.words(ARTICLE_WORD, 1, 50)
 
     def paragraph(self) -> str:
         fewest, most = self.choose.choice([(1, 20), (15, 120), (15, 120), (30, 300)])
-        link = self.some((0.2, lambda: f"{self.words(ARTICLE_WORD, 4, 9)} {self.link(ARTICLE_WORD)}"))
+        link = self.some((0.3, lambda: f"{self.words(ARTICLE_WORD, 1, 9)} {self.link(ARTICLE_WORD)} "))
         advert = self.some((0.02 * self.marked_share, lambda: f'<ins class="ad">{self.words(FRAME_WORD, 1, 30)}</ins>'))
-        return f"<{self.p}>{self.words(ARTICLE_WORD, fewest, most)} {link} {advert}</{self.p}>"
+        return f"<{self.p}>{self.words(ARTICLE_WORD, fewest, most)} {link * self.count(1, 6)}{advert}</{self.p}>"
 
     def section(self) -> str:
         heading = self.some((0.8, lambda: self.text(self.h2, ARTICLE_WORD, 1, 8)))
         paragraphs = self.several(2, lambda: self.text(self.p, ARTICLE_WORD, 20, 200))
-        if self.is_fully_marked and self.choose.random() < 0.3:
-            return heading.replace(">", ' id="cookies">', 1) + paragraphs
         return self.marked(heading + paragraphs, "section", "#discussion", "#related-work", ".discussion")
 
     def listing(self) -> str:
@@ -101,18 +107,19 @@ class _PageMaker:
         return self.choose.choice([self.advert, self.appeal, self.link_list, self.sidebar, self.form, self.replies])()
 
     def appeal(self) -> str:
-        return self.marked(self.choose.choice([self.words(FRAME_WORD, 2, 25), self.line()]), ".share", ".notice")
+        return self.marked(self.choose.choice([self.words(FRAME_WORD, 2, 25), self.line()]), ".share", ".social")
 
     def masthead(self) -> str:
-        name = self.text(self.choose.choice([self.h1, "div"]), FRAME_WORD, 1, 4)
-        return self.marked(name + self.some((0.4, self.line)), "header", ".masthead", "#header")
+        tag, is_linked = self.choose.choice([self.h1, "div"]), self.choose.random() > 0.2 + self.marked_share / 2
+        name = f"<{tag}>{self.link(FRAME_WORD) if is_linked else self.words(FRAME_WORD, 1, 4)}</{tag}>"
+        return self.marked(name + self.some((0.4, self.line)), "header", "#header")
 
     def menu(self) -> str:
         return self.marked(self.links(), "nav", "#menu", ".breadcrumbs")
 
     def notice(self) -> str:
         text = self.text(self.choose.choice([self.p, "div"]), FRAME_WORD, 8, 70) + self.some((0.6, self.links))
-        return self.marked(text, ".cookie", "#notice", ".consent")
+        return self.marked(text, ".cookie", ".banner", "#cookies", ".notice")
 
     def advert(self) -> str:
         text = self.words(FRAME_WORD, 1, 60 if self.is_fully_marked else 16)
@@ -121,11 +128,21 @@ class _PageMaker:
     def link_list(self) -> str:
         return self.marked(self.some((0.5, self.label)) + self.links(), ".related", ".share", "nav")
 
+    def teasers(self) -> str:
+        def teaser() -> str:
+            return self.marked(f"<{self.h2}>{self.link(FRAME_WORD)}</{self.h2}>{self.line()}", "article", ".item")
+
+        return self.marked(self.several(3, teaser), ".related", ".recommended") if self.marked_share in (0, 1) else ""
+
     def comments(self) -> str:
-        return self.marked(self.some((0.7, self.label)) + self.several(4, self.comment), ".comments", "#discussion")
+        by_id = "#discussion" if self.article_mark == "article" else "#comments"
+        return self.marked(self.thread(), ".comments", by_id)
 
     def replies(self) -> str:
-        return self.marked(self.some((0.7, self.label)) + self.several(4, self.comment), ".replies")
+        return self.marked(self.thread(), ".replies")
+
+    def thread(self) -> str:
+        return self.some((0.7, self.label)) + self.several(4, self.comment)
 
     def comment(self) -> str:
         author = self.choose.choice(["", self.text("div", FRAME_WORD, 1, 6), f"<div>{self.link(FRAME_WORD)}</div>"])

@@ -15,7 +15,7 @@ from keepline.llm.html_blocks import FEATURES, text_blocks
 from keepline.sources.scratch import fresh_folder, pin_and_count, scratch_scope
 
 MAX_LABELLED_BLOCKS = 100_000
-MAX_DEPTH = 14
+MAX_DEPTH = 16
 MIN_LEAF_BLOCKS = 10
 
 

@@ -46,6 +46,9 @@ MISLEADING = {
     f'<div class="sidebar-right"><div>{MENU}</div><div><h1>Title</h1>{BODY}</div></div><footer>{NOISE}': WHOLE,
     f'<h1>Title</h1><article class="post category-social">{BODY}</article>': WHOLE,
     f'<h1>Title</h1><article class="social">{BODY}</article>': WHOLE,
+    f'<article class="post comments-open"><h1>Title</h1>{BODY}</article><aside>{prose(5, 240)}</aside>': WHOLE,
+    f'<div class="post-title"><h1>Title</h1></div><div class="body">{BODY}</div><footer>{NOISE}': WHOLE,
+    f'<nav>{MENU}</nav><article><h1><a href="/here">Title</a></h1>{BODY}</article>': WHOLE,
     f"<form><nav>{MENU}</nav><div><h1>Title</h1>{BODY}</div><footer>{NOISE}</footer></form>": WHOLE,
     f"<article><header><h1>Title</h1></header>{BODY}<footer>{NOISE}</footer></article>": WHOLE,
     f'<article><h1>Title</h1><p>{FIRST}<section id="discussion"><h2>Discussion</h2><p>{SECOND}</section></article>': (
