@@ -116,7 +116,7 @@ class ChunkedCorpus:
         return self._grouped().select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
     def keep_one_of_each(self, docs: DataFrame) -> DataFrame:
-        """Of the ``docs`` that this corpus was made from, one row for each text, with the largest id and all columns."""
+        """Of the ``docs`` that this corpus was made from, the whole row with the largest id for each text."""
         copied = pin(self._grouped().where("group_size > 1").select(*ROW_KEY, "kept"))
         return without_rows(docs, copied).union(one_row_each(docs, copied.where("kept")))
 

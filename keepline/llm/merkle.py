@@ -166,6 +166,11 @@ class Manifest:
         return members.join(self.blocks, ["tree", "block"]).select(F.inline(F.transform("own", with_path)))
 
 
+def root_above(leaf: Column, path: Column) -> Column:
+    """The root that a leaf and its path lead to. Whoever trusts that root can check one document with nothing else."""
+    return F.try_element_at(_copied_path(leaf, path)["digest"], F.lit(-1))
+
+
 def siblings(path: Column | str = "path") -> Column:
     """The digests beside a path, level by level from the leaf up, and from left to right."""
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keepline.errors import InvalidInputError
-from keepline.llm.merkle import Layout, Manifest
+from keepline.llm.merkle import Layout, Manifest, root_above
 from keepline.llm.reports import audit_report
 from tests.llm.corpora import in_order, odd_rows, with_clashing_columns
 
@@ -101,6 +101,11 @@ def test_a_version_copies_only_ancestors_and_shares_all_other_nodes(spark, rows,
         assert leaves_under(row.folded_root, shared | dict(row.version)) == expected
 
 
+def test_a_proof_alone_leads_its_own_leaf_and_no_other_to_the_root(binary_manifest):
+    holds = [root_above(leaf, F.col("path")) == binary_manifest.root() for leaf in (F.col("leaf"), F.reverse("leaf"))]
+    assert binary_manifest.proofs().select(holds).distinct().collect() == [(True, False)]
+
+
 def test_a_saved_manifest_tells_missing_moved_and_added_rows(spark, rows, binary_manifest, tmp_path):
     binary_manifest.save(str(tmp_path))
     loaded = Manifest.load(spark, str(tmp_path))
