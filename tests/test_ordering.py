@@ -54,6 +54,12 @@ def test_one_huge_group_is_spread_over_the_tasks(spark, monkeypatch):
     assert _largest_partition(correct) < 3_000
 
 
+def test_a_small_table_can_use_all_tasks(spark):
+    numbered = OrderedRows(spark.range(4_000), ["id"], use_all_tasks=True).numbered("place")
+    assert sorted(numbered.collect()) == [(number, number + 1) for number in range(4_000)]
+    assert _largest_partition(numbered.where("place > 0")) < 800
+
+
 def test_long_keys_are_sampled_within_a_size_and_still_ranked_exactly(spark, monkeypatch):
     monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 100)
     monkeypatch.setattr(ordering, "MAX_SAMPLE_BYTES", 6_000_000)

@@ -31,7 +31,8 @@ def test_a_worse_model_is_compared_on_the_merged_customers_and_not_promoted(spar
     scores = retrain_and_promote(spark, small_tables, STUMP)
     as_raw = f"WITH merged AS ({MERGE_NEW_EXPORTS}), subscribers AS (SELECT 1 AS ingest_seq, * FROM merged)"
     columns = "customer_id, origin, churn, churn_probability AS stored_probability, churn_probability, risk_segment"
-    expected = run_sql(f"{as_raw} SELECT {columns} FROM merged JOIN ({SCORE_CUSTOMER_BASE}) USING ({KEY})", small_tables)
+    scored = f"merged JOIN ({SCORE_CUSTOMER_BASE}) USING ({KEY})"
+    expected = run_sql(f"{as_raw} SELECT {columns} FROM {scored}", small_tables)
     assert_same_rows(scores.select(expected.column_names), expected)
 
     rows = scores.collect()
