@@ -19,7 +19,7 @@ from keepline.llm.markov import SEPARATORS, RandomnessModel
 
 PLACEHOLDER = "[SECRET]"
 # The evidence that a stretch gives up for an end at a separator, and for one in the middle of letters and digits.
-SEPARATOR_COST, INNER_COST = 2.0, 6.0
+SEPARATOR_COST, INNER_COST = 2.0, 9.0
 
 _RANGES = "array<struct<start int, end int>>"
 _SPANS = "array<struct<start int, precedence int, end int, kind string>>"
