@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from keepline.functions.values import quoted, seeded_uniform
 from keepline.operators.lookup import pin_and_weigh
@@ -33,6 +34,16 @@ def whole_row(docs: DataFrame) -> Column:
     return F.struct(*map(quoted, docs.columns)).alias("document")
 
 
+def whole_row_key(docs: DataFrame) -> Column:
+    """128 bits that are equal only for rows that agree in every column."""
+    parts = []
+    for field in docs.schema:
+        value = F.col(quoted(field.name))
+        # Spark's hash passes over nulls and refuses maps, so nulls are flagged and nested values spelled out.
+        parts += [value.isNull(), value if isinstance(field.dataType, AtomicType) else F.to_json(value)]
+    return F.struct(*[F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")])
+
+
 def known_labels(labels: DataFrame, column: str) -> DataFrame:
     """``doc_id`` and ``label`` of the documents that are labelled 0 or 1 in ``column``, and not both."""
     usable = labels.select("doc_id", F.col(column).alias("label")).where("doc_id IS NOT NULL AND label IN (0, 1)")

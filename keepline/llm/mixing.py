@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from keepline.errors import InvalidInputError
 from keepline.functions.values import constant, quoted, translate
 from keepline.llm.arrays import batch_of
-from keepline.llm.documents import SEED, whole_row
+from keepline.llm.documents import SEED, whole_row, whole_row_key
 from keepline.llm.pfair import Tiers
 from keepline.operators.lookup import join_lookup, pin_and_weigh
 from keepline.operators.ordering import OrderedRows
@@ -102,7 +102,7 @@ def mix_documents(
     Otherwise they are shuffled once before that to meet it, each distinct row only once.
     """
     # Repeated rows are interchangeable, so they may share a key.
-    key = F.unhex(F.md5(F.to_json(whole_row(docs)))).alias("key")
+    key = whole_row_key(docs).alias("key")
     keys = pin(docs.select(key, "source", F.struct(*shuffle_by).alias("shuffled_by")))
     with releasing_shuffles(docs.sparkSession):
         mixed = mix_sources(keys, weights, block_docs, repeat, ["shuffled_by"], seed)
@@ -226,7 +226,7 @@ def _of_stream(values: list[int]) -> Column:
 
 
 def _in_blocks(rows: DataFrame, block_docs: int, seed: int) -> DataFrame:
-    """One row for each of the ``draws`` from a ``stream`` of ``size`` rows, with its ``epoch``, ``turn`` and ``block``."""
+    """A row for each of the ``draws`` from a stream of ``size`` rows, with its ``epoch``, ``turn`` and ``block``."""
     # Only repeated rows tie before the serial number, so it spreads them over tasks and decides nothing.
     untied = rows.withColumns({"tie": F.xxhash64(F.to_json("document")), "serial": F.monotonically_increasing_id()})
     ranked = OrderedRows(untied, ["draw", "tie", "serial"], ["stream"], use_all_tasks=True).numbered("rank")
