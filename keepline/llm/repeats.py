@@ -108,10 +108,12 @@ def _find(stretches: DataFrame, level: "_Level") -> tuple[DataFrame, int]:
     place = [*ROW_KEY, "offset"]
     runs = pin(stretches.mapInArrow(level.anchor_runs, from_arrow_schema(_RUNS)))
     runs = runs.withColumn("segment", F.hash("row_digest", "offset", F.expr(f"start div {SEGMENT}")))
-    # Anchors that share their first segment share a block, which keeps a copied passage in one piece.
     crowds = F.sum(F.col("length") + (level.window - 1)) / (level.crowd * level.window)
     shares = F.pow(2, F.ceil(F.log2(F.greatest(crowds, F.lit(1))))).cast("long").alias("shares")
-    anchors = runs.groupBy("anchor").agg(F.sum("uses").alias("all_uses"), F.min("segment").alias("home"), shares)
+    # Anchors with the same first and last segment share a block, which keeps a copied passage in one piece. By the
+    # first alone, one member of a family of near copies would draw the anchors of all the others into its block.
+    home = F.xxhash64(F.min("segment"), F.max("segment")).alias("home")
+    anchors = runs.groupBy("anchor").agg(F.sum("uses").alias("all_uses"), home, shares)
     # Both sides of this join are stored tables, so Spark can split the partition of a very common anchor.
     routed = runs.join(pin(anchors.where("all_uses > 1").drop("all_uses")), "anchor")
     block = F.xxhash64("home", "shares", F.pmod("segment", "shares")).alias("block")

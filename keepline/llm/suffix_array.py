@@ -11,9 +11,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from keepline.llm.arrays import run_starts
-from keepline.llm.repeats import BYTES, CROWD, remove_repeats
+from keepline.llm.repeats import BYTES, remove_repeats
 
 WINDOW_BYTES = 400
+# Sorting suffixes is costly, so an anchor is split over blocks once it has this many windows' worth of text.
+CROWD = 32
 BYTES_IN_KEY = 4
 MAX_COMPARED_BYTES = 2**22
 
