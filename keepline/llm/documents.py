@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from keepline.functions.values import quoted, seeded_uniform
 from keepline.operators.lookup import pin_and_weigh
@@ -40,7 +40,8 @@ def whole_row_key(docs: DataFrame) -> Column:
     for field in docs.schema:
         value = F.col(quoted(field.name))
         # Spark's hash passes over nulls and refuses maps, so nulls are flagged and nested values spelled out.
-        parts += [value.isNull(), value if isinstance(field.dataType, AtomicType) else F.to_json(value)]
+        is_nested = isinstance(field.dataType, ArrayType | MapType | StructType)
+        parts += [value.isNull(), F.to_json(value) if is_nested else value]
     return F.struct(*[F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")])
 
 

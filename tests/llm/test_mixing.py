@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 
 from keepline.errors import InvalidInputError
 from keepline.llm import mixing, pfair, queries
+from keepline.llm.documents import whole_row_key
 from keepline.llm.mixing import OTHERS, mix_documents, mix_sources, pfair_period, smoothed_weights
 from keepline.llm.pfair import Tiers
 from tests.llm.corpora import documents, in_order, odd_rows, stored_documents, with_clashing_columns
@@ -133,6 +134,13 @@ def test_the_only_document_of_a_source_is_spread_out(spark, rows):
     assert len(positions) >= 4 and min(later - earlier for earlier, later in pairwise(positions)) > 20
 
 
+def test_only_rows_that_agree_in_every_column_share_a_key(spark):
+    different = [("a", None, None), (None, "a", None), ("a", None, {"k": 1}), ("a", None, {"k": 2})]
+    table = spark.createDataFrame(different * 2, "one string, other string, extras map<string, int>")
+    table = table.selectExpr("*", "NULL AS untyped")
+    assert list(Counter(table.select(whole_row_key(table)).collect()).values()) == [2] * len(different)
+
+
 def assert_in_training_order(spark, rows, n_text_shuffles):
     docs = with_clashing_columns(documents(spark, rows, ["source"])).checkpoint()
     mixture = mix_documents(docs, WEIGHTS)
