@@ -37,10 +37,13 @@ class MergeCounts(NamedTuple):
     rejected: int
 
 
-@frees_scratch
 def ingest_exports(lines: DataFrame, raw_path: str, quarantine_path: str, source: str = "") -> Ingested:
-    """Publish the good lines as the raw table, in the order of their ``line_id``, and the rest as quarantine."""
-    checked = pin(check_lines(lines))
+    """Publish the good lines as the raw table, in the order of their ``line_id``, and the rest as quarantine.
+
+    Each output picks its own lines at the scan, so every line is written once and no copy is stored on the way.
+    ``lines`` is thus read twice, and must give the same rows both times, as stored tables and numbered files do.
+    """
+    checked = check_lines(lines)
     raw = accepted_records(checked).withColumnRenamed("line_id", SEQUENCE).select(*RAW_TYPES)
     outputs = [(raw, raw_path), (rejected_lines(checked), quarantine_path)]
     writes = [partial(publish_table, rows, path, source=source) for rows, path in outputs]

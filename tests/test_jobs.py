@@ -143,6 +143,14 @@ def test_rejected_forms_are_kept_as_submitted(spark, awkward_tables, tmp_path):
     assert_same_rows(rejected, run_sql(f"{expected} WHERE violations <> ''", awkward_tables))
 
 
+def test_an_ingest_writes_each_line_once_and_nothing_else(spark, awkward_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: pytest.fail("The lines were stored on the way."))
+    lines = tables.read(spark, awkward_tables, "export_lines")
+    raw, quarantine = ingest.ingest_exports(lines, str(tmp_path / "raw"), str(tmp_path / "quarantine"))
+    written = raw.selectExpr("ingest_seq AS line_id", "'ok' AS status").union(quarantine.select("line_id", "status"))
+    assert_same_rows(written, run_sql(f"SELECT line_id, status FROM ({INGEST_EXPORT_FILES})", awkward_tables))
+
+
 def test_a_merge_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):
     path, quarantine = str(tmp_path / "customers"), str(tmp_path / "quarantine")
     records = [subscriber(1, usia=99), subscriber(3, usia=30), subscriber(3, usia=31)]
