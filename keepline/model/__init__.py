@@ -1 +1 @@
-"""The boosted-tree churn model: training with MLlib, storage, scoring and explanation."""
+"""The boosted-tree churn model: training, storage, scoring and explanation."""
