@@ -8,6 +8,7 @@ from keepline.queries import training
 
 MODELS_FITTED = {
     "saved_model_metrics": 6,
+    "train_churn_model": 6,
 }
 
 
