@@ -71,3 +71,16 @@ def test_a_better_model_is_promoted_and_outlasts_a_failed_successor(spark, small
     with pytest.raises(OSError, match="made-up outage"):
         retrain.run_retraining(lines, customers, serving, root, STUMP)
     assert locate(spark, serving, "the model") == in_service
+
+
+def test_the_comparison_stores_only_the_scores_of_held_out_customers(spark, awkward_tables, monkeypatch):
+    stored, pin = [], retrain.pin
+
+    def pin_and_measure(rows):
+        pinned = pin(rows)
+        stored.append((pinned.count(), pinned.columns))
+        return pinned
+
+    monkeypatch.setattr(retrain, "pin", pin_and_measure)
+    scores = retrain_and_promote(spark, awkward_tables, STUMP)
+    assert stored == [(scores.where("split = 'test'").count(), ["churn", "stored_probability", "new_probability"])]

@@ -9,6 +9,7 @@ from keepline.queries import training
 MODELS_FITTED = {
     "saved_model_metrics": 6,
     "train_churn_model": 6,
+    "retrain_and_promote": 1,
 }
 
 
