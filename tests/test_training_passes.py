@@ -10,6 +10,7 @@ MODELS_FITTED = {
     "saved_model_metrics": 6,
     "train_churn_model": 6,
     "retrain_and_promote": 1,
+    "retention_report": 1,
 }
 
 
