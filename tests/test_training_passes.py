@@ -11,6 +11,7 @@ MODELS_FITTED = {
     "train_churn_model": 6,
     "retrain_and_promote": 1,
     "retention_report": 1,
+    "reload_and_score": 1,
 }
 
 
