@@ -12,6 +12,7 @@ MODELS_FITTED = {
     "retrain_and_promote": 1,
     "retention_report": 1,
     "reload_and_score": 1,
+    "boosting_progress": 1,
 }
 
 
