@@ -13,6 +13,7 @@ MODELS_FITTED = {
     "retention_report": 1,
     "reload_and_score": 1,
     "boosting_progress": 1,
+    "trained_feature_importance": 1,
 }
 
 
