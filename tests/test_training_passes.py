@@ -14,6 +14,7 @@ MODELS_FITTED = {
     "reload_and_score": 1,
     "boosting_progress": 1,
     "trained_feature_importance": 1,
+    "refresh_from_exports": 1,
 }
 
 
