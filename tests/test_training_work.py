@@ -27,3 +27,10 @@ def test_the_study_scores_each_test_row_once(spark, awkward_tables, monkeypatch)
     scored = count_rows_given_to("margin", spark, monkeypatch)
     report = training.retention_report(spark, awkward_tables, FEW_TREES).collect()
     assert scored.value == report[0].test_rows
+
+
+def test_reloading_shuffles_scores_rather_than_forms(spark, awkward_tables):
+    scores = training.reload_and_score(spark, awkward_tables, FEW_TREES)
+    after_shuffle, before_shuffle = scores._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "sum_of_leaves" in before_shuffle and "sum_of_leaves" not in after_shuffle
+    assert "biaya_bulanan" not in after_shuffle
