@@ -1,12 +1,14 @@
 """The steps around a fit apply the trees to no row more often than needed, and shuffle only what they return."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from keepline.model import trees
 from keepline.model.boosting import TrainingSettings
-from keepline.queries import training
+from keepline.model.training import Experiment
+from keepline.queries import tables, training
 
 FEW_TREES = TrainingSettings(trees=3, max_depth=2)
 
@@ -34,3 +36,17 @@ def test_reloading_shuffles_scores_rather_than_forms(spark, awkward_tables):
     after_shuffle, before_shuffle = scores._jdf.queryExecution().executedPlan().toString().split("Exchange")
     assert "sum_of_leaves" in before_shuffle and "sum_of_leaves" not in after_shuffle
     assert "biaya_bulanan" not in after_shuffle
+
+
+def test_the_learning_curve_makes_no_row_per_train_row_and_stage(spark, awkward_tables, monkeypatch):
+    experiment = Experiment(tables.stored_features(spark, awkward_tables).table, FEW_TREES)
+    nodes = experiment.fit()
+    staged = trees.staged_margins(trees.read_ensemble(nodes, experiment.features), "inputs", [1, 2, 3])
+    train = experiment.examples.where("split = 'train'").select("churn", staged).collect()
+    stayers, churners = (np.array([margins for churn, margins in train if churn == label]) for label in (0, 1))
+    expected = (np.logaddexp(0, stayers).mean(axis=0) + np.logaddexp(0, -churners).mean(axis=0)) / 2
+
+    expanded = count_rows_given_to("staged_margins", spark, monkeypatch)
+    curve = sorted(experiment.learning_curve(nodes, every=1).collect())
+    assert [row.train_loss for row in curve] == pytest.approx(list(expected), rel=1e-12)
+    assert expanded.value == curve[0].test_rows
