@@ -50,3 +50,9 @@ def test_the_learning_curve_makes_no_row_per_train_row_and_stage(spark, awkward_
     curve = sorted(experiment.learning_curve(nodes, every=1).collect())
     assert [row.train_loss for row in curve] == pytest.approx(list(expected), rel=1e-12)
     assert expanded.value == curve[0].test_rows
+
+
+def test_a_refresh_scores_the_test_side_for_its_metrics_and_everybody_once(spark, awkward_tables, monkeypatch):
+    scored = count_rows_given_to("margin", spark, monkeypatch)
+    sides = [row.split for row in training.refresh_from_exports(spark, awkward_tables, FEW_TREES).collect()]
+    assert scored.value == len(sides) + sides.count("test")
