@@ -48,8 +48,11 @@ def start_answers(arrivals: DataFrame, model: ChurnModel, root: str, every: str
     Answers are appended to ``answers/status=scored``, and invalid requests to the quarantine
     ``answers/status=rejected``. The file sink commits both together. There is no watermark, since
     one would drop late requests or answer late redeliveries again.
+
+    Copies get the same answer, so they are dropped after scoring. Forms then go to Python only once,
+    and valid ones are not shuffled.
     """
-    answers = requests.answers_for_storage(requests.drop_redeliveries(arrivals), model)
+    answers = requests.drop_redeliveries(requests.answers_for_storage(arrivals, model))
     writer = answers.writeStream.format("parquet").partitionBy("status").option("path", f"{root}/answers")
     return start(arrivals.sparkSession, writer, root, every)
 

@@ -2,15 +2,18 @@
 
 import itertools
 import random
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from keepline.errors import MissingInputError
 from keepline.model.churn_model import ChurnModel
-from keepline.operators.requests import thin_copies
+from keepline.operators.requests import ANSWER_TYPES, answers_for_storage, drop_redeliveries, thin_copies
 from keepline.queries import streams, streams_sql, tables
 from keepline.queries.preparation_sql import INGEST_EXPORT_FILES
 from keepline.schema import KEY, RECORD_TYPES, REQUEST, REQUEST_TYPES
@@ -38,6 +41,35 @@ def _lose_last_commit(root: Path) -> None:
         record.unlink()
 
 
+def _last_plan(running: StreamingQuery) -> str:
+    """The physical plan of a stream's last batch, once it has caught up."""
+    running.awaitTermination()
+    return running._jsq.explainInternal(False)
+
+
+def _shuffled_by_request(plan: str) -> set[str]:
+    """The columns that enter the shuffle by request id."""
+    (projection,) = re.findall(rf"Exchange hashpartitioning\({REQUEST}.*\n.*Project \[(.*)]", plan)
+    return set(re.findall(r"(?:^|, | AS )(\w+)#\d+L?(?=, |$)", projection))
+
+
+def _odd_requests(spark: SparkSession, inbox: Path) -> DataFrame:
+    """Land made-up requests that lack an id, a customer, a time or every field, each twice in each of two files."""
+    blank = dict.fromkeys(set(REQUEST_TYPES) - {REQUEST, "received_at"})
+    rows = [
+        request(1),
+        request(2, customer_id=None),
+        request(3, requested_at=None),
+        request(4, kota="", biaya_bulanan=float("nan")),
+        request(5, **blank),
+        request(6) | {REQUEST: None},
+    ]
+    inbox.mkdir()
+    for part in range(2):
+        pq.write_table(arrow_table(rows * 2, REQUEST_TYPES), inbox / f"{part}.parquet")
+    return requests.stream_requests(spark, str(inbox), files_per_batch=1)
+
+
 @pytest.mark.parametrize(
     ("start", "read", "sql"),
     [
@@ -89,6 +121,23 @@ def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, awkward
     assert running.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
 
 
+def test_forms_go_to_python_once_and_only_their_answers_are_shuffled(spark, awkward_tables, tmp_path):
+    arrivals = requests.stream_requests(spark, f"{awkward_tables}/form_requests.parquet")
+    plan = _last_plan(requests.start_answers(arrivals, ChurnModel.load(spark, awkward_tables), str(tmp_path)))
+    assert plan.count("ArrowEvalPython") == plan.count("sum_of_leaves") == 1
+    assert _shuffled_by_request(plan) == set(ANSWER_TYPES)
+
+
+def test_odd_requests_and_their_copies_get_the_answers_of_a_batch(spark, awkward_tables, tmp_path):
+    model, root = ChurnModel.load(spark, awkward_tables), str(tmp_path / "job")
+    requests.start_answers(_odd_requests(spark, tmp_path / "inbox"), model, root).awaitTermination()
+    expected = answers_for_storage(drop_redeliveries(spark.read.parquet(str(tmp_path / "inbox"))), model)
+    answers = requests.read_answers(spark, root).collect()
+    assert sorted(map(repr, answers)) == sorted(map(repr, expected.collect()))
+    statuses = {1: "scored", 2: "scored", 3: "scored", 4: "rejected", 5: "rejected", None: "scored"}
+    assert {row[REQUEST]: row.status for row in answers} == statuses
+
+
 def test_thinning_tells_apart_ids_that_no_double_can(spark):
     ids = spark.range(12, numPartitions=1).selectExpr(f"IF(id < 2, NULL, {2**60}L + id % 5) AS {REQUEST}")
     assert [row[0] for row in thin_copies(ids).collect()] == [None, *(2**60 + rest for rest in (2, 3, 4, 0, 1))]
