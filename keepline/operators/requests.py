daily_risk_counts_stream: shuffle four values instead of the whole form

Symptom: Counting 1.4 million streamed requests wrote and read 139 MB of shuffle for 0.04 GB of input.
Evidence: Nearly all of it was the shuffle that drops redeliveries, which carried all 16 fields of each form because scoring came after it.
Fix: Score where the files are read, shuffle only each request's id, day, lateness and probability, and name the tier afterwards. Copies are still thinned before the shuffle, and existing checkpoints resume.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 803 -> 592 s, shuffle 1.41 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2468 -> 1999 s, shuffle 8.39 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 1.99 GB, longest task 23 -> 34 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 775 -> 613 s, shuffle 1.44 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 12 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -12,7 +12,7 @@ from keepline.functions.features import TENURE_BANDS, derived_features
 from keepline.functions.forms import CHOICES, violations
 from keepline.functions.quota import form_quota
 from keepline.functions.rules import LOW_SATISFACTION, MANY_COMPLAINTS, reason_names
-from keepline.functions.tiers import needs_escalation, next_action
+from keepline.functions.tiers import needs_escalation, next_action, risk_segment
 from keepline.functions.values import finite, utc_date
 from keepline.model.churn_model import ChurnModel
 from keepline.operators.lookup import pin_and_weigh
@@ -131,20 +131,23 @@ def count_requests(requests: DataFrame) -> DataFrame:
 
 
 def daily_contributions(answers: DataFrame) -> DataFrame:
-    """What each answered request adds to the counts of its UTC day and tier."""
+    """All that the daily counts need of an answered request: its id, UTC day, lateness and probability."""
     return answers.select(
+        REQUEST,
         utc_date(F.coalesce("requested_at", "received_at")).alias("request_date"),
-        F.coalesce(SEGMENT, F.lit("Rejected")).alias(SEGMENT),
-        F.expr("1L AS requests"),
-        F.expr(f"IF(received_at > requested_at + {LATE_AFTER}, 1L, 0L) AS late_requests"),
-        F.col(PROBABILITY).alias("probability_sum"),
+        F.expr(f"received_at > requested_at + {LATE_AFTER} AS is_late"),
+        PROBABILITY,
     )
 
 
 def add_up_days(contributions: DataFrame) -> DataFrame:
-    """One row per day and tier."""
-    sums = [F.sum(name).alias(name) for name in ("requests", "late_requests", "probability_sum")]
-    return contributions.groupBy("request_date", SEGMENT).agg(*sums)
+    """One row per day and tier. A rejected request has no probability, and so no tier."""
+    tier = F.coalesce(risk_segment(), F.lit("Rejected")).alias(SEGMENT)
+    return contributions.groupBy("request_date", tier).agg(
+        F.expr("sum(1L) AS requests"),
+        F.expr("sum(IF(is_late, 1L, 0L)) AS late_requests"),
+        F.sum(PROBABILITY).alias("probability_sum"),
+    )
 
 
 def earliest_per_alert(alerts: DataFrame) -> DataFrame:

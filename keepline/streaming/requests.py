@@ -80,9 +80,12 @@ def read_latest_risk(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_daily_counts(arrivals: DataFrame, model: ChurnModel, root: str, every: str | None = None) -> StreamingQuery:
-    """Count requests by UTC day and risk tier. A late request corrects its day, however old that is."""
-    contributions = requests.daily_contributions(requests.answer_requests(requests.drop_redeliveries(arrivals), model))
-    return start_aggregation(requests.add_up_days(contributions), root, every)
+    """Count requests by UTC day and risk tier. A late request corrects its day, however old that is.
+
+    Forms are scored where they are read, so dropping redeliveries shuffles four numbers of each rather than all of it.
+    """
+    contributions = requests.daily_contributions(requests.answer_requests(arrivals, model))
+    return start_aggregation(requests.add_up_days(requests.drop_redeliveries(contributions)), root, every)
 
 
 def read_daily_counts(spark: SparkSession, root: str) -> DataFrame:

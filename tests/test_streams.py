@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keepline.errors import MissingInputError
@@ -16,7 +17,7 @@ from keepline.model.churn_model import ChurnModel
 from keepline.operators.requests import ANSWER_TYPES, answers_for_storage, drop_redeliveries, thin_copies
 from keepline.queries import streams, streams_sql, tables
 from keepline.queries.preparation_sql import INGEST_EXPORT_FILES
-from keepline.schema import KEY, RECORD_TYPES, REQUEST, REQUEST_TYPES
+from keepline.schema import KEY, PROBABILITY, RECORD_TYPES, REQUEST, REQUEST_TYPES, SEGMENT
 from keepline.streaming import exports, requests
 from keepline.streaming.running import STATE_SETTINGS
 from tests.comparing import assert_same_rows, run_sql
@@ -138,6 +139,27 @@ def test_odd_requests_and_their_copies_get_the_answers_of_a_batch(spark, awkward
     assert {row[REQUEST]: row.status for row in answers} == statuses
 
 
+def test_daily_counts_shuffle_no_field_of_the_form(spark, awkward_tables, tmp_path):
+    arrivals = requests.stream_requests(spark, f"{awkward_tables}/form_requests.parquet")
+    plan = _last_plan(requests.start_daily_counts(arrivals, ChurnModel.load(spark, awkward_tables), str(tmp_path)))
+    assert plan.count("ArrowEvalPython") == plan.count("sum_of_leaves") == 1
+    assert _shuffled_by_request(plan) == {REQUEST, "request_date", "is_late", PROBABILITY}
+
+
+def test_odd_requests_and_their_copies_are_counted_once(spark, awkward_tables, tmp_path):
+    model, root = ChurnModel.load(spark, awkward_tables), str(tmp_path / "job")
+    requests.start_daily_counts(_odd_requests(spark, tmp_path / "inbox"), model, root).awaitTermination()
+    answers = answers_for_storage(drop_redeliveries(spark.read.parquet(str(tmp_path / "inbox"))), model)
+    expected = (
+        answers.fillna({SEGMENT: "Rejected"})
+        .groupBy(F.expr("DATE '2026-03-01' AS request_date"), SEGMENT)
+        .agg(F.expr("count(*) AS requests"), F.expr("0L AS late_requests"), F.avg(PROBABILITY).alias("avg_probability"))
+    )
+    days = requests.read_daily_counts(spark, root)
+    assert_same_rows(days, expected)
+    assert sum(day.requests for day in days.collect()) == 6
+
+
 def test_thinning_tells_apart_ids_that_no_double_can(spark):
     ids = spark.range(12, numPartitions=1).selectExpr(f"IF(id < 2, NULL, {2**60}L + id % 5) AS {REQUEST}")
     assert [row[0] for row in thin_copies(ids).collect()] == [None, *(2**60 + rest for rest in (2, 3, 4, 0, 1))]
