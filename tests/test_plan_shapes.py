@@ -72,6 +72,12 @@ def test_a_join_by_customer_reuses_the_shuffle_of_deduplication(spark, small_tab
     assert plan_of(retention.attach_scores(spark, small_tables)).count("Exchange") == 2
 
 
+def test_tiers_are_named_after_the_join_rather_than_shuffled(spark, small_tables, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    after_join, before_join = plan_of(retention.attach_scores(spark, small_tables)).split("SortMergeJoin")
+    assert "High Risk" in after_join and "High Risk" not in before_join
+
+
 @pytest.mark.parametrize("inline_entries", [64, 1], ids=["few categories", "many categories"])
 def test_scoring_needs_no_shuffle_and_walks_the_trees_once(spark, small_tables, monkeypatch, inline_entries):
     monkeypatch.setattr(encoding, "MAX_INLINE_ENTRIES", inline_entries)

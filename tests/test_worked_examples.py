@@ -1,14 +1,16 @@
 """Queries on a few made-up customers, against results worked out by hand."""
 
 import math
+from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
 
 from keepline import schema
+from keepline.operators.retention import profiles_with_scores
 from keepline.queries import evaluation, exploration, features, preparation, profiling, retention, scoring
 from keepline.schema import CITY, COMPLAINTS, FEE, KEY, LOGINS, PLAN, SATISFACTION, TENURE, USAGE
-from tests.made_up import TABLE_TYPES, request, subscriber, write_tables
+from tests.made_up import TABLE_TYPES, frame, request, subscriber, write_tables
 
 COLUMNS = (CITY, PLAN, TENURE, COMPLAINTS, SATISFACTION, "churn")
 CUSTOMERS = [
@@ -157,6 +159,23 @@ def test_quality_of_past_scores(spark, folder):
     )
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_odd_scores_and_ids_beside_profiles(spark, how):
+    names = ["high", "twice", "blank", "nan", "beyond", "unscored", None]
+    profiles = frame(spark, [{KEY: name, CITY: "Medan"} for name in names], {KEY: "string", CITY: "string"})
+    given = [("high", 0.7), ("twice", 0.4), ("twice", 0.0), ("blank", None), ("nan", math.nan), ("beyond", 64.0)]
+    given += [("unknown", 0.9), (None, 0.9)]
+    rows = [{KEY: name, "score": score, "actual_churn": 1} for name, score in given]
+    scores = frame(spark, rows, TABLE_TYPES["legacy_scores"])
+    expected = [("high", 1, 0.7, "High Risk"), ("twice", 1, 0.4, "Medium Risk"), ("twice", 1, 0.0, "Low Risk")]
+    expected += [(name, 1, None, None) for name in ("blank", "nan", "beyond")]
+    expected += [(name, None, None, None) for name in ("unscored", None) if how == "left"]
+    joined = profiles_with_scores(profiles, scores, how)
+    assert joined.columns == [KEY, CITY, "actual_churn", "churn_probability", "risk_segment"]
+    assert Counter(map(tuple, joined.drop(CITY).collect())) == Counter(expected)
+    assert profiles_with_scores(profiles, scores.limit(0), how).count() == (len(names) if how == "left" else 0)
+
+
 def test_audiences(spark, folder):
     audiences, lists = retention.campaign_audiences(spark, folder), {}
     for programme, _, customer in rows_of(audiences, "true", "programme", "contact_rank", KEY):
